@@ -1,15 +1,9 @@
-"""Exact Shapley attributions of the mean path length (path-dependent TreeSHAP; Lundberg et al., 2020).
-
-A leaf's contribution depends only on which of the features on its path the row fails. So it is
-tabulated once per pattern and looked up for a whole batch (Yang, 2021). The sum over coalitions is
-the integral of a polynomial, which a few Gauss-Legendre points give exactly.
-"""
+"""Attribute each row's path length to its features, and rank the features by their influence."""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +13,9 @@ from oddspend.operators.batches import to_lists
 from oddspend.operators.forest import Forest
 from oddspend.operators.matrix import CATEGORIES, NUMBERS, Matrix
 from oddspend.operators.sampling import draw, is_sampled
-from oddspend.operators.statistics import clamped, small_table
-from oddspend.operators.trees import Trees, dense_cells
+from oddspend.operators.shapley import TreeShapley
+from oddspend.operators.statistics import clamped, name_at, small_table
+from oddspend.operators.trees import dense_cells
 
 ATTRIBUTIONS = "_attributions"
 
@@ -28,60 +23,6 @@ _FIRST_SAMPLE = 8192
 _STANDARD_ERRORS = 4.5
 
 
-@cache
-def _quadrature(features: int) -> tuple[np.ndarray, np.ndarray]:
-    points, weights = np.polynomial.legendre.leggauss((features + 1) // 2)
-    return (points + 1) / 2, weights / 2
-
-
-def _bits(patterns: np.ndarray, features: int) -> np.ndarray:
-    return (patterns >> np.arange(features)[:, None] & 1).astype(float)
-
-
-@cache
-def _all_patterns(features: int) -> np.ndarray:
-    return _bits(np.arange(1 << features), features)
-
-
-def _leaf_contributions(length: float, shares: list[float], failed: np.ndarray) -> np.ndarray:
-    """What a leaf adds to each feature on its path (rows) under each pattern of failed features (columns)."""
-    points, weights = _quadrature(len(shares))
-    share = np.array(shares)[:, None]
-    if_failed = share * (1 - points)
-    if_passed = if_failed + points
-    products = np.exp(np.log(if_failed / if_passed).T @ failed)
-    weights = length * weights * if_passed.prod(axis=0)
-    return np.where(failed, weights / (points - 1) @ products, weights * (1 - share) / if_passed @ products)
-
-
-def shapley_values(trees: Trees, cells: np.ndarray) -> np.ndarray:
-    """One attribution per cell. A row's attributions and ``trees.base_value`` add up to its mean path length."""
-    columns = np.ascontiguousarray(cells.T)
-    totals = np.zeros_like(columns)
-
-    def visit(node: int, path: dict[int, float], failed: np.ndarray) -> np.ndarray:
-        """Return what the leaves below add to the features in ``path``; features met further down are booked."""
-        left = trees.first_child[node]
-        if left == node:
-            length, shares = trees.path_length[node], list(path.values())
-            if len(failed) < 1 << len(path):
-                return _leaf_contributions(length, shares, _bits(failed, len(path)))
-            return _leaf_contributions(length, shares, _all_patterns(len(path))).take(failed, axis=1)
-        column = trees.column[node]
-        slot = list(path).index(column) if column in path else len(path)
-        goes_right, share = columns[column] > trees.threshold[node], path.get(column, 1.0)
-        below = visit(left, path | {column: share * trees.share[left]}, failed | (goes_right << slot))
-        below += visit(left + 1, path | {column: share * trees.share[left + 1]}, failed | (~goes_right << slot))
-        if column not in path:
-            totals[column] += below[slot]
-        return below[: len(path)]
-
-    for root in range(trees.count):
-        if trees.first_child[root] != root:
-            visit(root, {}, np.zeros(len(cells), np.intp))
-    return totals.T / trees.count
-
-
 def with_attributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add an array with the attributions of the numeric features, then of the indicators the forest splits on.
 
@@ -90,9 +31,10 @@ def with_attributions(rows: DataFrame, forest: Forest) -> DataFrame:
     shared = forest.broadcast
 
     @F.arrow_udf("array<double>")
-    def tree_shapley_values(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-        trees = shared.value
-        return to_lists(shapley_values(trees, dense_cells(numbers, categories, trees.indicators)))
+    def tree_shapley_values(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        shapley = TreeShapley(shared.value)
+        for numbers, categories in batches:
+            yield to_lists(shapley.values(dense_cells(numbers, categories, shared.value.indicators)))
 
     return rows.withColumn(ATTRIBUTIONS, tree_shapley_values.asNondeterministic()(NUMBERS, CATEGORIES))
 
@@ -106,7 +48,7 @@ def attribution_table(matrix: Matrix, forest: Forest) -> DataFrame:
     return attributed.selectExpr(*matrix.ids, "cells", f"posexplode({ATTRIBUTIONS}) AS (feature_pos, attribution)").selectExpr(
         *matrix.ids,
         "feature_pos",
-        f"array({', '.join(map(string, forest.feature_names))})[feature_pos] AS feature",
+        f"{name_at(forest.feature_names, 'feature_pos')} AS feature",
         "cells[feature_pos] AS value",
         "attribution",
         f"{double(forest.trees.base_value)} AS base_value",

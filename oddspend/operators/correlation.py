@@ -8,10 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.literals import double, quoted, string
+from oddspend.functions.literals import double, quoted
 from oddspend.operators.encoding import number_indicators, stack_categories
 from oddspend.operators.joins import lookup
-from oddspend.operators.statistics import Summary, clamped, pairwise_moments, summarize
+from oddspend.operators.statistics import Summary, clamped, name_at, pairwise_moments, summarize
 from oddspend.runtime import materialize
 
 _PARTNERS_PER_ROW = 4096
@@ -77,15 +77,15 @@ def one_side(indicators: DataFrame, side: str, *columns: str) -> DataFrame:
 def all_correlations(rows: DataFrame, row_count: int, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """``(feature_a, feature_b, pair_count, r)`` for every two features, numeric ones first. Scans ``rows`` thrice."""
     summaries = summarize(rows, numeric)
-    names = f"array({', '.join(map(string, numeric))})"
+    name_a, name_b = (f"{name_at(numeric, side)} AS feature_{side}" for side in "ab")
     counts = f"array({', '.join(f'{of.count}L' for of in summaries.values())})"
     moments = pairwise_moments(rows, {column: of.mean for column, of in summaries.items()}).where("a < b")
-    both_numeric = moments.selectExpr(f"{names}[a] AS feature_a", f"{names}[b] AS feature_b", "pair_count", "r")
+    both_numeric = moments.selectExpr(name_a, name_b, "pair_count", "r")
 
     statistics = IndicatorStatistics(rows, row_count, summaries, categorical)
     indicators = materialize(number_indicators(statistics.indicators(), "place"))
     mixed = indicators.selectExpr("feature", "posexplode(numeric_r) AS (a, r)")
-    mixed = mixed.selectExpr(f"{names}[a] AS feature_a", "feature AS feature_b", f"{counts}[a] AS pair_count", "r")
+    mixed = mixed.selectExpr(name_a, "feature AS feature_b", f"{counts}[a] AS pair_count", "r")
 
     # The report has a line for every two indicators; each one lists those before it, in bounded runs.
     later = one_side(indicators.where("place > 0"), "b", "feature", "ones", "place")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.literals import double, quoted, string
 from oddspend.operators.ordering import with_position
 from oddspend.operators.quantiles import exact_quantiles
-from oddspend.operators.statistics import small_table, summarize
+from oddspend.operators.statistics import name_at, small_table, stack_numbers, summarize
 from oddspend.schema import MISSING_TOKEN, NO_DATA
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -22,12 +22,6 @@ _TERMS = 10
 _REACH = 11
 
 
-def _stack(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """One ``(feature, value)`` row per non-null cell of the named expressions."""
-    cells = rows.selectExpr(*(f"{expression} AS {quoted(name)}" for name, expression in expressions.items()))
-    return cells.unpivot([], None, "feature", "value").where("value IS NOT NULL")
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: position, type, and exact numbers of rows, nulls, placeholders and distinct values."""
     cells = rows.selectExpr(*(f"string({quoted(column)}) AS `{at}`" for at, column in enumerate(rows.columns)))
@@ -44,10 +38,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return columns.join(totals, "column_pos", "left").select(*columns.columns, *measures).fillna(0)
 
 
-def count_values(rows: DataFrame, columns: Sequence[str], name: str = "txn_count") -> DataFrame:
-    """``(column_name, value, name)`` for every non-null value of the columns, as text, in one scan."""
-    stacked = _stack(rows, {column: f"string({quoted(column)})" for column in columns})
-    return stacked.groupBy(F.expr("feature AS column_name"), "value").agg(F.expr(f"count(*) AS {name}"))
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, txn_count)`` for every non-null value of the columns, as text, in one scan."""
+    texts = rows.selectExpr(*(f"string({quoted(column)}) AS {quoted(column)}" for column in columns))
+    stacked = texts.unpivot([], None, "column_name", "value").where("value IS NOT NULL")
+    return stacked.groupBy("column_name", "value").agg(F.expr("count(*) AS txn_count"))
 
 
 def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,33 +62,31 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _per_feature(rows: DataFrame, columns: Sequence[str], *measures: str) -> DataFrame:
+    """``feature``, ``value_count`` and ``measures`` of ``value``, also for a column without values."""
+    grouped = stack_numbers(rows, map(quoted, columns)).groupBy("position")
+    measured = grouped.agg(F.expr("count(*) AS value_count"), *map(F.expr, measures))
+    features = small_table(rows.sparkSession, list(enumerate(columns)), "position int, feature string")
+    return features.join(measured, "position", "left").drop("position").fillna(0, ["value_count"])
+
+
 def describe_approximately(rows: DataFrame, columns: Sequence[str], accuracy: int = 2500) -> DataFrame:
     """Exact counts and extremes, and quartiles whose rank is off by at most ``1 / accuracy``, in one scan."""
-    levels = ", ".join(map(double, QUARTILES))
-    template = (
-        "struct({name} AS feature, count({value}) AS value_count, min({value}) AS min_value, max({value}) AS max_value,"
-        f" percentile_approx({{value}}, array({levels}), {accuracy}) AS quartiles)"
-    )
-    sketches = ", ".join(template.format(name=string(column), value=f"double({quoted(column)})") for column in columns)
-    return rows.selectExpr(f"inline(array({sketches}))").selectExpr(
+    sketch = f"percentile_approx(value, array({', '.join(map(double, QUARTILES))}), {accuracy}) AS quartiles"
+    return _per_feature(rows, columns, "min(value) AS min_value", "max(value) AS max_value", sketch).selectExpr(
         "feature",
         "value_count",
         "min_value",
-        *(f"quartiles[{at}] AS {name}" for at, name in enumerate(("p25", "p50", "p75"))),
+        *(f"get(quartiles, {at}) AS {name}" for at, name in enumerate(("p25", "p50", "p75"))),
         "max_value",
-        "if(quartiles[2] = quartiles[0], 1D, quartiles[2] - quartiles[0]) AS robust_divisor",
+        "if(p75 = p25, 1D, p75 - p25) AS robust_divisor",
     )
 
 
 def variances(rows: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """Both kinds of variance per column; ``is_low`` marks a population variance below ``threshold``."""
-    template = (
-        "struct({name} AS feature, count({value}) AS value_count,"
-        " var_pop({value}) AS population_variance, var_samp({value}) AS sample_variance)"
-    )
-    measured = ", ".join(template.format(name=string(column), value=quoted(column)) for column in columns)
-    is_low = f"coalesce(population_variance < {double(threshold)}, false) AS is_low"
-    return rows.selectExpr(f"inline(array({measured}))").selectExpr("*", is_low)
+    measured = _per_feature(rows, columns, "var_pop(value) AS population_variance", "var_samp(value) AS sample_variance")
+    return measured.selectExpr("*", f"coalesce(population_variance < {double(threshold)}, false) AS is_low")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -115,11 +108,11 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     all_bins = small_table(rows.sparkSession, edges, "feature string, bin int, bin_low double, bin_high double")
     if not ranges:
         return all_bins.withColumn("value_count", F.expr("0L"))
-    positions = {
-        column: f"{bins} * ({quoted(column)} - {double(low)}) / {double(span)}" for column, (low, span) in ranges.items()
-    }
-    binned = _stack(rows, positions).groupBy("feature", F.expr(f"int(least(floor(value + 1e-9), {bins - 1})) AS bin"))
-    return all_bins.join(binned.agg(F.expr("count(*) AS value_count")), ["feature", "bin"], "left").fillna(0)
+    in_bins = (f"{bins} * ({quoted(column)} - {double(low)}) / {double(span)}" for column, (low, span) in ranges.items())
+    bin_number = F.expr(f"int(least(floor(value + 1e-9), {bins - 1})) AS bin")
+    counts = stack_numbers(rows, in_bins).groupBy("position", bin_number).count()
+    counts = counts.selectExpr(f"{name_at(ranges)} AS feature", "bin", "count AS value_count")
+    return all_bins.join(counts, ["feature", "bin"], "left").fillna(0)
 
 
 def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
@@ -135,26 +128,31 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> Dat
         for column, of in summarize(rows, columns).items()
         if of.count and of.minimum < of.maximum
     ]
-    grid = small_table(rows.sparkSession, grids, "feature string, low double, step double, bandwidth double, n bigint")
+    grid = small_table(
+        rows.sparkSession,
+        [(at, *fields) for at, fields in enumerate(grids)],
+        "position int, feature string, low double, step double, bandwidth double, n bigint",
+    )
     curve = grid.selectExpr("*", f"explode(sequence(0, {points - 1})) AS grid_pos")
     if grids:
-        in_bandwidths = {name: f"({quoted(name)} - {double(low)}) / {double(width)}" for name, low, _, width, _ in grids}
-        curve = curve.join(_kernel_sums(_stack(rows, in_bandwidths), grid, points), ["feature", "grid_pos"], "left")
+        in_bandwidths = (f"({quoted(name)} - {double(low)}) / {double(width)}" for name, low, _, width, _ in grids)
+        sums = _kernel_sums(stack_numbers(rows, in_bandwidths), grid, points)
+        curve = curve.join(sums, ["position", "grid_pos"], "left")
     density = f"coalesce(kernel_sum, 0) / (n * bandwidth * {double(math.sqrt(2 * math.pi))})" if grids else "0D"
     return curve.selectExpr("feature", "grid_pos", "low + grid_pos * step AS x", "bandwidth", f"{density} AS density")
 
 
 def _kernel_sums(values: DataFrame, grid: DataFrame, points: int) -> DataFrame:
     """Uses exp(-(d - u)^2 / 2) = exp(-d^2 / 2) * sum over k of d^k / k! * u^k * exp(-u^2 / 2)."""
-    centered = values.selectExpr("feature", "value", f"rint(value * {_CELLS}) / {_CELLS} AS center")
-    offsets = centered.selectExpr("feature", "center", "value - center AS u").selectExpr("*", "exp(-u * u / 2) AS weight")
-    cells = offsets.groupBy("feature", "center").agg(*(F.expr(f"sum(weight{' * u' * k}) AS m{k}") for k in range(_TERMS)))
+    centered = values.selectExpr("*", f"rint(value * {_CELLS}) / {_CELLS} AS center")
+    offsets = centered.selectExpr("*", "value - center AS u").selectExpr("*", "exp(-u * u / 2) AS weight")
+    cells = offsets.groupBy("position", "center").agg(*(F.expr(f"sum(weight{' * u' * k}) AS m{k}") for k in range(_TERMS)))
     first = f"greatest(0, floor((center - {_REACH}) * bandwidth / step))"
     last = f"least({points - 1}, ceil((center + {_REACH}) * bandwidth / step))"
-    reached = cells.join(F.broadcast(grid), "feature").selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS grid_pos")
+    reached = cells.join(F.broadcast(grid), "position").selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS grid_pos")
     series = " + ".join(f"m{k} * pow(d, {k}) / {math.factorial(k)}" for k in range(_TERMS))
     return (
         reached.selectExpr("*", "grid_pos * step / bandwidth - center AS d")
-        .groupBy("feature", "grid_pos")
+        .groupBy("position", "grid_pos")
         .agg(F.expr(f"sum(exp(-d * d / 2) * ({series})) AS kernel_sum"))
     )

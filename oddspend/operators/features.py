@@ -70,7 +70,8 @@ def _in_lanes(
     spark = rows.sparkSession
     limit = GROUP_ROWS.of(spark)
     if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return ordinary(rows)
+        # Too small to hold a busy user, and so small that adaptive execution would leave cores idle.
+        return ordinary(rows.repartition(spark.sparkContext.defaultParallelism, "user_id"))
     sizes = rows.groupBy("user_id").agg(F.expr("count(*) AS _user_rows"))
     busy_users, found = materialize_counted(sizes.where(f"_user_rows > {limit}"))
     if not found:

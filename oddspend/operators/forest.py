@@ -170,7 +170,8 @@ def grow_trees(matrix: Matrix, params: ForestParams = ForestParams()) -> DataFra
         indicators = [sorted(set(column) - {None}) for column in zip(*sample[CATEGORIES].to_pylist())]
         tests = [(at, None) for at in range(len(layout.numeric))]
         tests += [(at, value) for at, values in enumerate(indicators, len(layout.numeric)) for value in values]
-        cells, first_id, nodes = dense_cells(sample[NUMBERS], sample[CATEGORIES], indicators), tree * 4 * len(sample), []
+        cells = dense_cells(sample[NUMBERS], sample[CATEGORIES], indicators)
+        first_id, nodes = tree * 4 * len(sample), []
         for number, depth, rows, column, threshold in _grow(cells, np.random.default_rng([params.seed, tree])):
             node = {"tree_id": tree, "node_id": first_id + number, "depth": depth, "n_samples": rows}
             if column is not None:

@@ -94,14 +94,15 @@ class FeatureState:
     """All that was learned from the training rows and is needed to prepare later ones in the same way.
 
     ``scalers`` lists the kept numeric features in matrix order. ``vocabulary`` has a row
-    ``(column_pos, source_column, value, correlated_with)`` for every indicator that was seen.
+    ``(column_pos, source_column, value, correlated_with)`` for every indicator that was seen, and
+    ``dropped_indicators`` counts the correlated ones of each categorical column.
     """
 
     decisions: tuple[Decision, ...]
     scalers: tuple[Scaler, ...]
     categorical: tuple[str, ...]
     vocabulary: DataFrame
-    dropped_indicators: int
+    dropped_indicators: tuple[int, ...]
 
     @property
     def layout(self) -> Layout:
@@ -151,7 +152,7 @@ class FeatureState:
         return transformed.select(*ids, *numbers, *columns)
 
     def kept_feature_count(self) -> int:
-        return len(self.scalers) + self.vocabulary.count() - self.dropped_indicators
+        return len(self.scalers) + self.vocabulary.count() - sum(self.dropped_indicators)
 
     def feature_names(self) -> DataFrame:
         """``(feature_pos, feature)`` for the kept features in matrix order."""
@@ -178,7 +179,7 @@ class FeatureState:
         """Add, for each categorical column, its value if the indicator is kept and whether the value is new."""
         for at, column in enumerate(self.categorical):
             value, is_kept = quoted(column), "true"
-            if self.dropped_indicators or not seen:
+            if self.dropped_indicators[at] or not seen:
                 known = self.vocabulary.where(f"column_pos = {at}" + " AND correlated_with IS NOT NULL" * seen)
                 known = known.selectExpr(f"value AS {value}", "correlated_with IS NULL AS _is_kept")
                 rows, is_kept = lookup(rows, known, [column], ids), "coalesce(_is_kept, true)" if seen else "_is_kept"
@@ -197,15 +198,15 @@ def fit_feature_state(features: Features) -> FeatureState:
     if not recipe.prune:
         vocabulary = stack_categories(rows, recipe.categorical).distinct().selectExpr("*", "string(NULL) AS correlated_with")
         decisions = tuple(Decision(feature, "kept") for feature in recipe.numeric)
-        return FeatureState(decisions, tuple(fit_scalers(rows, summaries)), recipe.categorical, vocabulary, 0)
+        return FeatureState(decisions, tuple(fit_scalers(rows, summaries)), recipe.categorical, vocabulary, (0,) * len(recipe.categorical))
 
     varied = selection.varied_features(summaries, recipe.min_variance)
 
-    def screen() -> tuple[DataFrame, int]:
+    def screen() -> tuple:
         screened = selection.screen_indicators(rows, features.size, varied, recipe.categorical, recipe.max_correlation)
-        return materialize_counted(screened, "correlated_with IS NOT NULL")
+        return materialize_counted(screened, *(f"column_pos = {at} AND correlated_with IS NOT NULL" for at in range(len(recipe.categorical))))
 
-    (vocabulary, dropped), scalers, repeated = concurrently(
+    (vocabulary, *dropped), scalers, repeated = concurrently(
         rows.sparkSession,
         screen,
         lambda: fit_scalers(rows, varied),
@@ -218,4 +219,4 @@ def fit_feature_state(features: Features) -> FeatureState:
         return Decision(feature, "kept" if feature in varied else "low_variance")
 
     kept = tuple(scaler for scaler in scalers if scaler.feature not in repeated)
-    return FeatureState(tuple(map(decide, recipe.numeric)), kept, recipe.categorical, vocabulary, dropped)
+    return FeatureState(tuple(map(decide, recipe.numeric)), kept, recipe.categorical, vocabulary, tuple(dropped))

@@ -1,42 +1,45 @@
 """Exact quantiles of columns of any length.
 
-The built-in ``percentile`` gathers every distinct value in one task. Here a sketch proposes two
-pivots around each wanted rank, exact counts confirm on which side of them the rank lies, and the
-search repeats inside that interval until few enough values are left to fetch. The sketch decides
-only how fast this goes, never the result, and nothing is shuffled.
+The built-in ``percentile`` gathers every distinct value in one task. Here a bounded sample proposes
+two pivots around each wanted rank (Floyd and Rivest, 1975). One scan then counts the values on each
+side of them and samples those in between, and so on until that sample is all there is. Chance
+decides only how many scans it takes, never the result: each one narrows a search some thirtyfold.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, quoted
 from oddspend.session import QUANTILE_VALUES
 
-_FINEST_SKETCH = 1e-4
-_COARSEST_SKETCH = 1e-2
+_STANDARD_ERRORS = 3.5
+_BELOW, _AT_LOW, _BETWEEN, _AT_HIGH, _ABOVE = range(5)
 
 
 @dataclass(frozen=True)
-class _Search:
-    """``ranks`` lie among the ``size`` values strictly between ``low`` and ``high``; ``skipped`` values come before."""
+class _Bracket:
+    """Two pivots in a column, and the share of the values strictly between them to fetch."""
 
-    column: str
-    ranks: tuple[int, ...]
-    size: int
-    low: float | None = None
-    high: float | None = None
-    skipped: int = 0
+    column: int
+    low: float
+    high: float
+    rate: float
 
-    def values(self) -> str:
-        value = f"double({quoted(self.column)})"
-        limits = [f"{value} {test} {double(end)}" for test, end in ((">", self.low), ("<", self.high)) if end is not None]
-        return f"if({' AND '.join(limits)}, {value}, NULL)" if limits else value
+
+@dataclass(frozen=True)
+class _Census:
+    """The number of values in each zone of a bracket, and the fetched ones in ascending order."""
+
+    zones: np.ndarray
+    sample: np.ndarray
 
 
 def exact_quantiles(
@@ -47,70 +50,88 @@ def exact_quantiles(
     Nulls are ignored, and a column without values gives ``None``. The columns must not hold NaN.
     ``counts`` passes the numbers of non-null values if they are known already.
     """
-    if not columns:
-        return {}
-    if counts is None:
+    if columns and counts is None:
         counts = dict(zip(columns, rows.selectExpr(*(f"count({quoted(column)})" for column in columns)).first()))
-    positions = {column: [Fraction(str(level)) * (counts[column] - 1) for level in levels] for column in columns}
-    searches = [
-        _Search(column, (math.floor(position), math.ceil(position)), counts[column])
-        for column in columns
-        for position in positions[column]
-        if counts[column]
-    ]
-    found: dict[tuple[str, int], float] = {}
+    sizes, limit = [counts[column] for column in columns], QUANTILE_VALUES.of(rows.sparkSession)
+    positions = [[Fraction(str(level)) * (size - 1) for level in levels] for size in sizes]
+    searches = {
+        (at, rank): _Bracket(at, -math.inf, math.inf, _rate(size, limit))
+        for at, size in enumerate(sizes)
+        for position in positions[at]
+        for rank in (math.floor(position), math.ceil(position))
+        if size
+    }
+    found: dict[tuple[int, int], float] = {}
     while searches:
-        searches = _narrow(rows, searches, found)
+        censuses = _take_census(rows, columns, list(dict.fromkeys(searches.values())))
+        outcomes = dict(_advance(searches, censuses, limit))
+        searches = {key: outcome for key, outcome in outcomes.items() if isinstance(outcome, _Bracket)}
+        found |= {key: outcome for key, outcome in outcomes.items() if key not in searches}
 
-    def interpolate(column: str, position: Fraction) -> float | None:
-        if not counts[column]:
-            return None
-        below, above = found[column, math.floor(position)], found[column, math.ceil(position)]
+    def interpolate(at: int, position: Fraction) -> float | None:
+        below, above = found.get((at, math.floor(position))), found.get((at, math.ceil(position)))
         return below if below == above else below + (above - below) * float(position % 1)
 
-    return {column: [interpolate(column, position) for position in positions[column]] for column in columns}
-
-
-def _propose_pivots(rows: DataFrame, searches: list[_Search], error: float) -> list[tuple[float, float]]:
-    def levels_around(search: _Search) -> tuple[float, float]:
-        first, last = search.ranks[0] - search.skipped, search.ranks[-1] - search.skipped + 1
-        return max(first / search.size - 2 * error, 0.0), min(last / search.size + 2 * error, 1.0)
-
-    inputs = list(dict.fromkeys(search.values() for search in searches))
-    levels = sorted({level for search in searches for level in levels_around(search)})
-    candidates = rows.selectExpr(*(f"{values} AS v{at}" for at, values in enumerate(inputs)))
-    sketches = dict(zip(inputs, candidates.approxQuantile(candidates.columns, levels, error)))
-    return [tuple(sketches[search.values()][levels.index(level)] for level in levels_around(search)) for search in searches]
-
-
-def _narrow(rows: DataFrame, searches: list[_Search], found: dict[tuple[str, int], float]) -> list[_Search]:
-    """One sketch and one counting pass. Settles ranks into ``found`` and returns the searches that go on."""
-    limit = QUANTILE_VALUES.of(rows.sparkSession)
-    # Pivots asked for 2 errors away from a rank enclose at most 6 errors' worth of values.
-    error = min(max(limit / (8 * max(search.size for search in searches)), _FINEST_SKETCH), _COARSEST_SKETCH)
-    pivots = _propose_pivots(rows, searches, error)
-
-    def census(search: _Search, low: float, high: float) -> str:
-        value = f"double({quoted(search.column)})"
-        counts = ", ".join(f"count_if({value} {test} {double(pivot)})" for pivot in (low, high) for test in ("<", "<="))
-        fetch = 6 * error * search.size <= limit
-        between = f"collect_list(if({value} > {double(low)} AND {value} < {double(high)}, {value}, NULL))"
-        return f"struct(array({counts}), {between if fetch else 'NULL'})"
-
-    results = rows.selectExpr(*(census(search, *pair) for search, pair in zip(searches, pivots))).first()
-    going_on = []
-    for search, (low, high), ((under_low, up_to_low, under_high, up_to_high), between) in zip(searches, pivots, results):
-        for rank in search.ranks:
-            if under_low <= rank < up_to_low or under_high <= rank < up_to_high:
-                found[search.column, rank] = low if rank < up_to_low else high
-            elif between is not None and up_to_low <= rank < under_high:
-                found[search.column, rank] = sorted(between)[rank - up_to_low]
-        for lower, upper, start, stop in (
-            (search.low, low, search.skipped, under_low),
-            (low, high, up_to_low, under_high),
-            (high, search.high, up_to_high, search.skipped + search.size),
-        ):
-            ranks = tuple(rank for rank in search.ranks if start <= rank < stop and (search.column, rank) not in found)
-            if ranks:
-                going_on.append(_Search(search.column, ranks, stop - start, lower, upper, start))
-    return going_on
+    return {column: [interpolate(at, position) for position in positions[at]] for at, column in enumerate(columns)}
+
+
+def _rate(size: float, limit: int) -> float:
+    return min(limit / size, 1.0)
+
+
+def _take_census(rows: DataFrame, columns: Sequence[str], brackets: list[_Bracket]) -> dict[_Bracket, _Census]:
+    """One scan for all brackets. They enter as data, so the generated code stays one small loop."""
+    cells = ", ".join(f"double({quoted(columns[bracket.column])})" for bracket in brackets)
+    low, high, rate = (
+        f"array({', '.join(double(getattr(bracket, field)) for bracket in brackets)})[bracket]"
+        for field in ("low", "high", "rate")
+    )
+    zone = f"""
+        CASE WHEN value < {low} THEN {_BELOW} WHEN value = {low} THEN {_AT_LOW} WHEN value < {high} THEN {_BETWEEN}
+             WHEN value = {high} THEN {_AT_HIGH} ELSE {_ABOVE} END AS zone"""
+    zoned = rows.selectExpr(f"posexplode(array({cells})) AS (bracket, value)").where("value IS NOT NULL")
+    fetched = F.expr(f"if(zone = {_BETWEEN} AND rand(0) < {rate}, value, NULL) AS fetched")
+    tally = zoned.selectExpr("*", zone).select("bracket", "zone", fetched).groupBy("bracket", "zone", "fetched").count()
+    which, zones, values, counts = (column.to_numpy() for column in tally.toArrow().sort_by("fetched").columns)
+
+    def census(own: np.ndarray) -> _Census:
+        sampled = own & ~np.isnan(values)
+        return _Census(np.bincount(zones[own], counts[own], _ABOVE + 1), values[sampled].repeat(counts[sampled]))
+
+    return {bracket: census(which == at) for at, bracket in enumerate(brackets)}
+
+
+def _advance(
+    searches: Mapping[tuple[int, int], _Bracket], censuses: Mapping[_Bracket, _Census], limit: int
+) -> Iterator[tuple[tuple[int, int], float | _Bracket]]:
+    """For each ``(column, rank)``, the value if the census shows it, or else the next bracket."""
+    narrowed: dict[tuple[_Bracket, int], _Bracket] = {}
+    for (column, rank), bracket in sorted(searches.items()):
+        zones, sample = censuses[bracket].zones, censuses[bracket].sample
+        zone, offset = np.searchsorted(zones.cumsum(), rank, side="right"), rank - int(zones[:_BETWEEN].sum())
+        if zone in (_AT_LOW, _AT_HIGH):
+            outcome = bracket.low if zone == _AT_LOW else bracket.high
+        elif zone == _BETWEEN and bracket.rate == 1:
+            outcome = float(sample[offset])
+        elif zone == _BETWEEN:
+            # The two ranks around one position share a bracket.
+            shared = narrowed.pop((bracket, rank - 1), None)
+            outcome = shared or narrowed.setdefault((bracket, rank), _narrow(bracket, sample, offset, zones[zone], limit))
+        elif zone == _BELOW:
+            outcome = _Bracket(column, -math.inf, bracket.low, _rate(zones[zone], limit))
+        elif zone == _ABOVE and bracket.high < math.inf:
+            outcome = _Bracket(column, bracket.high, math.inf, _rate(zones[zone], limit))
+        else:
+            raise ValueError("Cannot take quantiles of a column that holds NaN or has fewer values than stated")
+        yield (column, rank), outcome
+
+
+def _narrow(bracket: _Bracket, sample: np.ndarray, offset: int, size: float, limit: int) -> _Bracket:
+    """Pivots that very likely enclose the value at ``offset`` among the ``size`` values that ``sample`` comes from."""
+    share = offset / size
+    middle, margin = share * len(sample), _STANDARD_ERRORS * math.sqrt(len(sample) * share * (1 - share)) + 2
+    first, last = math.floor(middle - margin), math.ceil(middle + margin)
+    low = float(sample[first]) if first >= 0 else bracket.low
+    high = float(sample[last]) if last < len(sample) else bracket.high
+    expected = (np.count_nonzero((low < sample) & (sample < high)) + 3) / bracket.rate
+    return _Bracket(bracket.column, low, high, _rate(expected, limit))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddspend.functions.literals import double, quoted
+from oddspend.functions.literals import double, quoted, string
 from oddspend.operators.batches import to_matrix
 from oddspend.runtime import ship_package
 
@@ -37,14 +37,29 @@ class Summary:
         return math.sqrt(self.sample_variance) if self.count > 1 else None
 
 
+def stack_numbers(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """One ``(position, value)`` row per non-null cell.
+
+    Grouping these by position keeps the generated code one small loop. A separate aggregate per
+    column makes a method so large that the JVM runs it several times slower.
+    """
+    cells = ", ".join(f"double({expression})" for expression in expressions)
+    return rows.selectExpr(f"posexplode(array({cells})) AS (position, value)").where("value IS NOT NULL")
+
+
+def name_at(names: Iterable[str], position: str = "position") -> str:
+    """The expression that turns a position back into a name."""
+    return f"array({', '.join(map(string, names))})[{position}]"
+
+
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """Count, mean, variance and extremes of each column, in one pass."""
-    template = "struct(count({0}), avg({0}), var_pop({0}), min({0}), max({0}))"
-    results = rows.selectExpr(*(template.format(f"double({quoted(column)})") for column in columns)).first()
-    return {
-        column: Summary(count, low, 0.0, low, high) if count and low == high else Summary(count, mean, variance, low, high)
-        for column, (count, mean, variance, low, high) in zip(columns, results)
-    }
+    measures = (F.expr(f"{measure}(value)") for measure in ("count", "avg", "var_pop", "min", "max"))
+    results = stack_numbers(rows, map(quoted, columns)).groupBy("position").agg(*measures).collect()
+    summaries = dict.fromkeys(columns, Summary(0, None, None, None, None))
+    for at, count, mean, variance, low, high in results:
+        summaries[columns[at]] = Summary(count, *((low, 0.0) if low == high else (mean, variance)), low, high)
+    return summaries
 
 
 def small_table(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,8 +20,10 @@ NODE_SCHEMA = (
     " feature_pos int, category string, threshold double, left_id bigint, right_id bigint"
 )
 _SPLIT = ["feature_pos", "threshold", "left_id", "right_id"]
-_CACHE_FRIENDLY_CELLS = 24_000
+_CACHE_FRIENDLY_CELLS = 25_000
 
+# For indices that are valid by construction: leaving out the bounds check doubles the speed.
+gather = partial(np.ndarray.take, mode="wrap")
 log = logging.getLogger(__name__)
 
 
@@ -35,7 +38,7 @@ def dense_cells(numbers: pa.Array, categories: pa.Array, indicators: Sequence[Se
     blocks = [to_matrix(numbers)]
     for at, values in enumerate(indicators):
         codes = pc.index_in(pc.list_element(categories, at), pa.array(values, pa.string())).fill_null(-1)
-        blocks.append(np.asarray(codes)[:, None] == np.arange(len(values)))
+        blocks.append(np.asarray(codes)[:, None] == np.arange(len(values), dtype=np.int32))
     return np.hstack(blocks, dtype=float)
 
 
@@ -43,8 +46,10 @@ def dense_cells(numbers: pa.Array, categories: pa.Array, indicators: Sequence[Se
 class Trees:
     """Nodes in level order, so node ``t`` is the root of tree ``t`` and a right child follows its sibling.
 
-    A leaf is its own first child and has an infinite threshold. ``column`` indexes ``dense_cells``
-    over ``indicators``: only the categories that the trees split on, however many the data has.
+    A leaf is its own first child and has an infinite threshold. ``share`` is a node's part of its
+    parent's training rows, and ``base_value`` is the mean path length of those rows. ``column``
+    indexes ``dense_cells`` over ``indicators``: only the categories that the trees split on, however
+    many the data has.
     """
 
     count: int
@@ -57,20 +62,21 @@ class Trees:
     path_length: np.ndarray
     base_value: float
 
+    def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
+        return self.first_child[nodes] == nodes
+
     def mean_path_lengths(self, cells: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
         """For each row and each count, the mean path length over that many of the first trees."""
         step = max(_CACHE_FRIENDLY_CELLS // self.count, 1)
         means = np.empty((len(cells), len(tree_counts)))
         for start in range(0, len(cells), step):
-            chunk = cells[start : start + step]
-            row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            node = np.tile(np.arange(self.count), (len(chunk), 1))
+            chunk = np.ascontiguousarray(cells[start : start + step])
+            row_starts, node = np.arange(len(chunk)) * chunk.shape[1], np.arange(self.count)[:, None]
             for _ in range(self.height):
-                goes_right = chunk.take(row_starts + self.column.take(node)) > self.threshold.take(node)
-                node = self.first_child.take(node) + goes_right
-            lengths = self.path_length.take(node)
-            for at, trees in enumerate(tree_counts):
-                means[start : start + step, at] = lengths[:, :trees].sum(axis=1) / trees
+                goes_right = gather(chunk, row_starts + gather(self.column, node)) > gather(self.threshold, node)
+                node = gather(self.first_child, node) + goes_right
+            running_totals = gather(self.path_length, node).cumsum(axis=0)
+            means[start : start + step] = running_totals[np.subtract(tree_counts, 1)].T / tree_counts
         return means
 
 

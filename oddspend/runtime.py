@@ -81,11 +81,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialise ``rows`` and, in the same pass, count those that meet ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+def materialize_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Materialise ``rows`` and, in the same pass, count them, or those that meet each of ``conditions``."""
+    observation, conditions = Observation(), conditions or ("true",)
+    counts = (F.expr(f"count_if({condition}) AS n{at}") for at, condition in enumerate(conditions))
+    stored = materialize(rows.observe(observation, *counts))
+    observed = observation.get
+    return stored, *(observed[f"n{at}"] for at in range(len(conditions)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

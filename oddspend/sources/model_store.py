@@ -86,7 +86,7 @@ def load_feature_state(spark: SparkSession, path: str) -> FeatureState:
         scalers=tuple(Scaler(**fields) for fields in manifest["scalers"]),
         categorical=tuple(manifest["categorical"]),
         vocabulary=spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
-        dropped_indicators=manifest["dropped_indicators"],
+        dropped_indicators=tuple(manifest["dropped_indicators"]),
     )
 
 
