@@ -17,7 +17,7 @@ from oddspend.operators.trees import Trees, gather
 # Beyond this many table cells at one depth, the leaves there are worked out row by row instead.
 _TABLE_CELLS = 1 << 25
 _CHUNK_CELLS = 1 << 16
-_CHUNK_ROWS = 2048
+_CHUNK_ROWS = 4096
 
 
 class _Paths(NamedTuple):

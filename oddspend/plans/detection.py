@@ -157,9 +157,9 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None =
     A month's registry line is written after its model, so a rerun goes on with the months that lack one.
     """
     output, by_month = output_folder(spark, output_dir, "monthly-models"), scratch_path(spark)
-    registered = [marker.split("/")[-2] for marker in files.matching(spark, f"{output}/registry/*/_SUCCESS")]
+    registered = [folder.rpartition("=")[2] for folder in files.completed(spark, f"{output}/registry")]
     rows = usable(history(spark, data_dir)).withColumn("month_start", F.expr("trunc(date(timestamp), 'month')"))
-    rows.where(~F.expr("concat('month_start=', month_start)").isin(registered)).write.partitionBy("month_start").parquet(by_month)
+    rows.where(~F.expr("string(month_start)").isin(registered)).write.partitionBy("month_start").parquet(by_month)
     pending = spark.read.schema(rows.schema).parquet(by_month)
 
     def train(month: datetime.date) -> None:
@@ -179,4 +179,4 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None =
     concurrently(spark, *(partial(train, month) for month in sorted(months)))
     if not months and not registered:
         return small_table(spark, [], _REGISTRY_SCHEMA).drop("model_path")
-    return spark.read.schema(_REGISTRY_SCHEMA).parquet(f"{output}/registry").selectExpr("month_start", "* EXCEPT (month_start, model_path)")
+    return spark.read.schema(_REGISTRY_SCHEMA).parquet(files.literal(f"{output}/registry")).selectExpr("month_start", "* EXCEPT (month_start, model_path)")

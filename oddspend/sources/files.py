@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,22 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input path not found: {path}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, in name order."""
-    file_system, target = locate(spark, pattern)
+def literal(path: str) -> str:
+    """``path`` in the form that readers, which expand globs, take as it is."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob, in name order."""
+    file_system, target = locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(target) or ())
 
 
+def completed(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The subfolders whose write Spark has marked as successful, in name order."""
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, f"{pattern}/_SUCCESS")]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     file_system, target = locate(spark, path)
     return file_system.getContentSummary(target).getLength()

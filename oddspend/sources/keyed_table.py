@@ -14,7 +14,7 @@ from oddspend.functions.literals import quoted
 from oddspend.sources import files
 
 DELETED = "_deleted"
-_FOLDER = re.compile(r"/(\d+)-(snapshot|changes)-([^/]+)")
+_FOLDER = re.compile(r"/(\d+)-(snapshot|changes)-([^/]+)$")
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,7 @@ class KeyedTable:
         self._stored_schema: StructType | None = None
 
     def commits(self) -> list[Commit]:
-        folders = (marker.removesuffix("/_SUCCESS") for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
-        named = ((folder, _FOLDER.fullmatch(folder, folder.rindex("/"))) for folder in folders)
+        named = ((files.literal(folder), _FOLDER.search(folder)) for folder in files.completed(self.spark, self.path))
         return [Commit(folder, name[2] == "snapshot", name[3]) for folder, name in named if name]
 
     def exists(self) -> bool:
@@ -57,7 +56,7 @@ class KeyedTable:
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label is complete, which is how a replayed batch is recognised."""
-        return bool(files.matching(self.spark, f"{self.path}/*-{{snapshot,changes}}-{label}/_SUCCESS"))
+        return bool(files.completed(self.spark, self.path, f"*-{{snapshot,changes}}-{label}"))
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are ranked; the snapshot just loses the keys they name."""
@@ -93,7 +92,7 @@ class KeyedTable:
         return commits[max(at for at, commit in enumerate(commits) if commit.is_snapshot) :]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        begun = (_FOLDER.fullmatch(folder, folder.rindex("/")) for folder in files.matching(self.spark, f"{self.path}/*"))
+        begun = map(_FOLDER.search, files.matching(self.spark, self.path, "*"))
         version = 1 + max((int(name[1]) for name in begun if name), default=0)
         versioned = rows.withColumn("_version", F.lit(version))
         versioned.write.parquet(f"{self.path}/{version:09d}-{kind}-{label}")

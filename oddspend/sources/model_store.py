@@ -64,7 +64,7 @@ def load_detector(spark: SparkSession, path: str) -> Detector:
     if manifest["score_offset"] is None:
         raise IncompleteModelError(f"The forest at {path} was saved without a threshold")
     layout = Layout(**{kind: tuple(names) for kind, names in manifest["layout"].items()})
-    nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
+    nodes = spark.read.schema(NODE_SCHEMA).parquet(files.literal(f"{path}/nodes"))
     return Detector(Forest.from_table(nodes, layout, ForestParams(**manifest["params"])), manifest["score_offset"])
 
 
@@ -85,7 +85,7 @@ def load_feature_state(spark: SparkSession, path: str) -> FeatureState:
         decisions=tuple(Decision(**fields) for fields in manifest["decisions"]),
         scalers=tuple(Scaler(**fields) for fields in manifest["scalers"]),
         categorical=tuple(manifest["categorical"]),
-        vocabulary=spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
+        vocabulary=spark.read.schema(_VOCABULARY_SCHEMA).parquet(files.literal(f"{path}/vocabulary")),
         dropped_indicators=tuple(manifest["dropped_indicators"]),
     )
 

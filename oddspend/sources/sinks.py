@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddspend.sources import files
+
 # Standard double quoting, with white space kept and times written without a zone.
 CSV_FORMAT = {
     "header": "true",
@@ -17,7 +19,7 @@ CSV_FORMAT = {
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
@@ -31,4 +33,4 @@ def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
 def read_csv_verbatim(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The cells of files written by ``write_csv``, as texts; an empty cell is the empty string."""
     schema = ", ".join(f"`{column}` string" for column in columns)
-    return spark.read.options(**CSV_FORMAT, lineSep="\n").schema(schema).csv(path).fillna("")
+    return spark.read.options(**CSV_FORMAT, lineSep="\n").schema(schema).csv(files.literal(path)).fillna("")

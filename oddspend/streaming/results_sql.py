@@ -1,4 +1,4 @@
-"""What the streaming queries' tables hold at the end, stated in DuckDB SQL as batch queries."""
+"""What the streaming jobs' tables hold at the end, stated in DuckDB SQL as batch queries."""
 
 from oddspend.plans.behavior_sql import features_of, profiles_of
 from oddspend.plans.maintenance_sql import LATEST_VERSIONS

@@ -95,5 +95,4 @@ def append_once(rows: DataFrame, path: str, label: str) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The batches that ``append_once`` has written completely."""
-    batches = [marker.removesuffix("/_SUCCESS") for marker in files.matching(spark, f"{path}/*/_SUCCESS")]
-    return spark.read.schema(schema).parquet(*batches)
+    return spark.read.schema(schema).parquet(*map(files.literal, files.completed(spark, path)))

@@ -36,7 +36,7 @@ def raise_alerts(
     explained = with_explanations(detector.anomalies(_scaled_rows(spark, arrivals, detector)), detector.forest, top_n)
     alerts, path = explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation"), f"{output_dir}/alerts"
     query = arrivals.start(alerts.writeStream.format("parquet").option("path", path), output_dir)
-    return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(*files.matching(spark, path)))
+    return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(files.literal(path)))
 
 
 def track_daily_rate(spark: SparkSession, arrivals: Arrivals, output_dir: str, detector: Detector) -> StreamJob:

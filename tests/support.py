@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -80,3 +82,23 @@ def settings(spark: SparkSession, values: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def read_csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of the CSV files in a folder, in the order of the file names."""
+    rows = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
+def job_name(value: object) -> str:
+    """A test id for a ``(job, sql)`` pair."""
+    return getattr(value, "__name__", "sql")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
