@@ -5,6 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema. It needs the session, so call it outside the tasks."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -17,3 +24,19 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).reshape(-1))
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a binary column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+
+
+def unpack(packed: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """The matrix whose rows ``pack`` turned into a column."""
+    if not len(packed):
+        return np.empty((0, 0), dtype)
+    column = packed.combine_chunks()
+    _, offsets, content = column.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(content[start:end], dtype).reshape(len(column), -1)

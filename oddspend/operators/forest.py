@@ -17,11 +17,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from oddspend.functions.literals import double
-from oddspend.operators.batches import to_lists
+from oddspend.operators.batches import arrow_schema, to_lists
 from oddspend.operators.matrix import CATEGORIES, NUMBERS, Layout, Matrix
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.sampling import draw, is_sampled
@@ -163,7 +161,7 @@ def grow_trees(matrix: Matrix, params: ForestParams = ForestParams()) -> DataFra
         raise ValueError("Cannot fit a forest on an empty matrix")
     spark, layout = matrix.rows.sparkSession, matrix.layout
     ship_package(spark)
-    node_schema = to_arrow_schema(StructType.fromDDL(NODE_SCHEMA))
+    node_schema = arrow_schema(NODE_SCHEMA)
 
     def grow_tree(key: tuple, candidates: pa.Table) -> pa.Table:
         tree, sample = key[0].as_py(), candidates.sort_by("_draw").slice(0, params.max_samples)

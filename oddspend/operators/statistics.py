@@ -10,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from oddspend.functions.literals import double, quoted, string
-from oddspend.operators.batches import to_matrix
+from oddspend.operators.batches import arrow_schema, to_matrix
 from oddspend.runtime import ship_package
 
 
@@ -64,9 +62,9 @@ def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
 
 def small_table(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:
     """Fitted values as a local relation, which needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
+    fields = arrow_schema(schema)
     rows = [dict(zip(fields.names, record)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
 
 
 _PAIR_SUMS = "a int, b int, n bigint, sum_a double, sum_b double, aa double, bb double, ab double"

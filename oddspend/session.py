@@ -31,11 +31,19 @@ CELL_FANOUT = Limit("spark.oddspend.cellFanout", 256)
 FOREST_NODES = Limit("spark.oddspend.maxForestNodes", 2_000_000)
 
 
+# Speed-ups for jobs that are made of many short stages. No result depends on them.
+_TUNING = {
+    # Recording the Python call site of every column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and a class loader per session compiles each twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate clears at least one page, by default up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+}
+
+
 def build_session(app_name: str = "oddspend", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. The jobs need no particular settings, so any existing session works as well."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    # Recording the Python call site of every column operation slows down the building of wide plans.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_TUNING | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
