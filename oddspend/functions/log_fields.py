@@ -7,6 +7,7 @@ and a line with thousands of separators or filler words costs only its length.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ _DECIMAL = r"\d(?<!\d\d)\d*+\.\d++"
 _DATE = r"(?:\d\d[/-]\d\d[/-]\d{4}|\d{4}-\d\d-\d\d)(?: \d\d:\d\d:\d\d)?+"
 
 
-def _whole_word(words) -> str:
-    choices = "|".join(words)
-    return f"(?=(?i:{choices})){_WORD_START}(?i:{choices}){_WORD_END}"
+def _whole_word(words: Sequence[str]) -> str:
+    """One of the words in any case. The look at the first letter rules out most positions cheaply."""
+    return f"(?i:(?=[{''.join(sorted({word[0] for word in words}))}]){_WORD_START}(?:{'|'.join(words)})){_WORD_END}"
 
 
 def _place_pattern() -> str:
@@ -43,8 +44,8 @@ def _place_pattern() -> str:
 
     A filler word that is long enough to be a place is passed over only if another place follows.
     """
-    short_word = _whole_word(word for word in FILLER_WORDS if len(word) < SHORTEST_PLACE)
-    long_word = _whole_word(word for word in FILLER_WORDS if len(word) >= SHORTEST_PLACE)
+    short_word = _whole_word([word for word in FILLER_WORDS if len(word) < SHORTEST_PLACE])
+    long_word = _whole_word([word for word in FILLER_WORDS if len(word) >= SHORTEST_PLACE])
     gap = f"(?:[{_SPACE}{re.escape(FILLER_MARKS)}]++|{short_word})*+"
     letters = f"[A-Za-z]{{{SHORTEST_PLACE},}}+"
     return f"{_DECIMAL}[{CURRENCY_SIGNS}]?+{gap}(?:{long_word}{gap}(?={letters}))*+({letters})"

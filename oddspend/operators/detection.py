@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from oddspend.functions.literals import double
+from oddspend.functions.literals import double, quoted
 from oddspend.functions.sentences import DEFAULT_REASONS
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import Detector, ForestParams, fit_detector
 from oddspend.operators.matrix import CATEGORIES, NUMBERS
 from oddspend.operators.preparation import Features, FeatureState, fit_feature_state
+from oddspend.schema import ANOMALY
 
 
 @dataclass(frozen=True)
@@ -30,17 +31,17 @@ class TransactionModel:
         offset = f"{double(self.detector.offset)} AS score_offset"
         return self.score(rows).selectExpr("txn_id", "user_id", "timestamp", offset, "anomaly_score", "anomaly_label")
 
-    def anomalies(self, rows: DataFrame) -> DataFrame:
-        return self.detector.anomalies(self.state.assemble(rows)).drop(NUMBERS, CATEGORIES)
-
     def explain(self, rows: DataFrame, ids: Sequence[str], top_n: int = DEFAULT_REASONS) -> DataFrame:
-        return with_explanations(self.state.matrix(rows, ids).rows, self.detector.forest, top_n)
+        """The flagged rows, each with its sentence."""
+        flagged = self.score(rows).where(f"anomaly_label = {ANOMALY}")
+        explained = with_explanations(self.state.matrix(flagged, ids).rows, self.detector.forest, top_n)
+        return explained.select(*map(quoted, flagged.columns), "explanation")
 
 
 def fit_model(features: Features, params: ForestParams = ForestParams()) -> tuple[TransactionModel, DataFrame]:
-    """Fit everything on ``features``. Also returns the stored ``raw_score`` of these rows."""
+    """Fit everything on ``features``. Also returns the rows among them that the model flags."""
     if features.size < 2:
         raise ValueError(f"A model needs at least two transactions with a user and a time, but got {features.size}")
     state = fit_feature_state(features)
-    detector, raw_scores = fit_detector(state.matrix(features.rows, features.ids, features.size), params)
-    return TransactionModel(state, detector), raw_scores
+    detector, flagged = fit_detector(state.matrix(features.rows, features.ids, features.size), params)
+    return TransactionModel(state, detector), flagged

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -24,11 +25,12 @@ from oddspend.operators.matrix import CATEGORIES, NUMBERS, Layout, Matrix
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.sampling import draw, is_sampled
 from oddspend.operators.trees import NODE_SCHEMA, Trees, compile_trees, dense_cells, expected_depth
-from oddspend.runtime import materialize, ship_package
+from oddspend.runtime import materialize_counted, ship_package
 from oddspend.schema import ANOMALY, NORMAL
 from oddspend.session import FOREST_NODES
 
 _POOL_ROWS = 65_536
+_CUT_SAMPLE_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -109,11 +111,13 @@ class Detector:
     forest: Forest
     offset: float
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the raw scores, ``anomaly_score`` (below 0 for an anomaly) and ``anomaly_label``."""
+    def label(self, scored: DataFrame) -> DataFrame:
+        """Add ``anomaly_score``, which is below 0 for an anomaly, and ``anomaly_label`` to rows with a raw score."""
         score = f"raw_score - {double(self.offset)}"
-        label = f"if({score} < 0, {ANOMALY}, {NORMAL})"
-        return self.forest.with_raw_scores(rows).selectExpr("*", f"{score} AS anomaly_score", f"{label} AS anomaly_label")
+        return scored.selectExpr("*", f"{score} AS anomaly_score", f"if({score} < 0, {ANOMALY}, {NORMAL}) AS anomaly_label")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self.label(self.forest.with_raw_scores(rows))
 
     def anomalies(self, rows: DataFrame) -> DataFrame:
         return self.score(rows).where(f"anomaly_label = {ANOMALY}")
@@ -194,13 +198,31 @@ def check_scorable(matrix: Matrix, contaminations: Sequence[float]) -> None:
         raise ValueError(f"Contamination must be above 0 and at most 0.5: {contaminations}")
 
 
+def _lowest_scoring(matrix: Matrix, forest: Forest, needed: int) -> tuple[DataFrame, int]:
+    """Store the rows up to some score, at least ``needed`` and not many more, and count them.
+
+    A sample says where to cut, so the table is scored once and only its tail is written.
+    """
+    sample = matrix.rows.where(is_sampled(draw(matrix.ids, "cut"), _CUT_SAMPLE_ROWS, matrix.size))
+    scores = np.sort(forest.with_raw_scores(sample).select("raw_score").toArrow()[0]) if matrix.size > _CUT_SAMPLE_ROWS else ()
+    expected = needed / matrix.size * len(scores)
+    place = math.ceil(expected + 5 * math.sqrt(expected) + 5)
+    while True:
+        cut = scores[place] if place < len(scores) else 0.0
+        tail, size = materialize_counted(forest.with_raw_scores(matrix.rows).where(f"raw_score <= {double(cut)}"))
+        if size >= needed or place >= len(scores):
+            return tail, size
+        place *= 2
+
+
 def fit_detector(matrix: Matrix, params: ForestParams = ForestParams()) -> tuple[Detector, DataFrame]:
     """Fit a forest and put its threshold at the exact ``contamination`` quantile of all rows' raw scores.
 
-    Also returns those scores, stored, as a table with the one column ``raw_score``.
+    Also returns the rows that it flags, stored and with their scores.
     """
     check_scorable(matrix, [params.contamination])
-    forest = fit_forest(matrix, params)
-    scores = materialize(forest.with_raw_scores(matrix.rows).select("raw_score"))
-    quantiles = exact_quantiles(scores, ["raw_score"], [params.contamination], {"raw_score": matrix.size})
-    return Detector(forest, quantiles["raw_score"][0]), scores
+    forest, position = fit_forest(matrix, params), Fraction(str(params.contamination)) * (matrix.size - 1)
+    tail, size = _lowest_scoring(matrix, forest, math.ceil(position) + 1)
+    (offset,) = exact_quantiles(tail, ["raw_score"], [position / (size - 1)], {"raw_score": size})["raw_score"]
+    detector = Detector(forest, offset)
+    return detector, detector.label(tail).where(f"anomaly_label = {ANOMALY}")

@@ -3,7 +3,7 @@
 The built-in ``percentile`` gathers every distinct value in one task. Here a bounded sample proposes
 two pivots around each wanted rank (Floyd and Rivest, 1975). One scan then counts the values on each
 side of them and samples those in between, and so on until that sample is all there is. Chance
-decides only how many scans it takes, never the result: each one narrows a search some thirtyfold.
+decides only how many scans it takes, never the result: each one narrows a search some sixtyfold.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class _Census:
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[float], counts: Mapping[str, int] | None = None
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction], counts: Mapping[str, int] | None = None
 ) -> dict[str, list[float | None]]:
     """Each column's quantiles, interpolated linearly at position ``level * (n - 1)`` of its sorted values.
 
@@ -55,7 +55,7 @@ def exact_quantiles(
     sizes, limit = [counts[column] for column in columns], QUANTILE_VALUES.of(rows.sparkSession)
     positions = [[Fraction(str(level)) * (size - 1) for level in levels] for size in sizes]
     searches = {
-        (at, rank): _Bracket(at, -math.inf, math.inf, _rate(size, limit))
+        (at, rank): _Bracket(at, -math.inf, math.inf, _rate(size, _first_sample(size, limit)))
         for at, size in enumerate(sizes)
         for position in positions[at]
         for rank in (math.floor(position), math.ceil(position))
@@ -75,8 +75,13 @@ def exact_quantiles(
     return {column: [interpolate(at, position) for position in positions[at]] for at, column in enumerate(columns)}
 
 
-def _rate(size: float, limit: int) -> float:
-    return min(limit / size, 1.0)
+def _first_sample(size: int, limit: int) -> float:
+    """As large as the bracket that it will leave, which keeps the sum of the two smallest."""
+    return min(max((_STANDARD_ERRORS * size) ** (2 / 3), limit / 10), limit)
+
+
+def _rate(size: float, wanted: float) -> float:
+    return min(wanted / size, 1.0)
 
 
 def _take_census(rows: DataFrame, columns: Sequence[str], brackets: list[_Bracket]) -> dict[_Bracket, _Census]:

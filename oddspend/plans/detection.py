@@ -48,10 +48,10 @@ def detect_and_explain(
     """
     spark = transactions.sparkSession
     features = features_with_quarantine(transactions, output_dir, ids, STANDARD.with_extras_of(transactions, ids))
-    model, _ = fit_model(features, params)
+    model, flagged = fit_model(features, params)
 
     def write_report() -> DataFrame:
-        explained = model.explain(model.anomalies(features.rows), ids, top_n)
+        explained = with_explanations(flagged, model.detector.forest, top_n)
         report = materialize(explained.select("transaction.*", "anomaly_score", "anomaly_label", "explanation"))
         write_csv(report.orderBy("user_id", "timestamp", *ids), f"{output_dir}/report")
         return report
@@ -96,8 +96,8 @@ def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 def top_anomalies_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = TOP_ANOMALIES) -> DataFrame:
     """The most unusual flagged transactions under the exploratory features, exported with those features as CSV."""
     features = build_features(history(spark, data_dir), recipe=EXPLORATORY)
-    model, _ = fit_model(features)
-    top = model.anomalies(features.rows).orderBy("anomaly_score", "txn_id").limit(count)
+    _, flagged = fit_model(features)
+    top = flagged.orderBy("anomaly_score", "txn_id").limit(count)
     derived = [name for name in (*EXPLORATORY.numeric, *EXPLORATORY.categorical) if name not in TRANSACTION_COLUMNS]
     rank = "row_number() OVER (ORDER BY anomaly_score, txn_id) AS score_rank"
     as_given = (f"transaction.{column}" for column in TRANSACTION_COLUMNS)
@@ -115,14 +115,14 @@ def consensus_investigation(spark: SparkSession, data_dir: str, output_dir: str
     output = output_folder(spark, output_dir, "consensus-investigation")
     features = features_with_quarantine(history(spark, data_dir), output, TXN_ID, EXPLORATORY)
     matrix = fit_feature_state(features).matrix(features.rows, TXN_ID, features.size)
-    (detector, raw_scores), (noise, noise_count) = concurrently(
+    (detector, flagged), (noise, noise_count) = concurrently(
         spark, lambda: fit_detector(matrix), lambda: materialize_counted(noise_rows(matrix))
     )
     explained = with_explanations(detector.anomalies(noise), detector.forest, exploratory=True)
     consensus, consensus_count = materialize_counted(explained)
 
-    counts = raw_scores.selectExpr(
-        f"count_if(raw_score < {double(detector.offset)}) AS flagged_count",
+    counts = flagged.selectExpr(
+        "count(*) AS flagged_count",
         f"{noise_count}L AS noise_count",
         f"{consensus_count}L AS consensus_count",
     )
@@ -146,6 +146,17 @@ def score_feed_after_reload(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(load_model(spark, f"{output}/model").verdicts(delivered), f"{output}/scored")
 
 
+def explain_feed(spark: SparkSession, data_dir: str, model_path: str | None = None, top_n: int = DEFAULT_REASONS) -> DataFrame:
+    """The feed's unusual transactions, each with its sentence, under a saved model or else one fitted on the history."""
+    past = history(spark, data_dir)
+    model, delivered = concurrently(
+        spark,
+        lambda: load_model(spark, model_path) if model_path else fit_model(build_features(past))[0],
+        lambda: materialize(delivered_features(past, feed(spark, data_dir))),
+    )
+    return model.explain(delivered, TXN_ID, top_n).select("txn_id", *TRANSACTION_COLUMNS, "anomaly_score", "explanation")
+
+
 def train_and_save(transactions: DataFrame, model_path: str, params: ForestParams = ForestParams()) -> None:
     """Fit the standard model on the usable transactions and save it."""
     save_model(fit_model(build_features(transactions), params)[0], model_path)
@@ -164,13 +175,13 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def train(month: datetime.date) -> None:
         features = build_features(pending.where(F.col("month_start") == month).drop("month_start"))
-        model, raw_scores = fit_model(features)
+        model, flagged = fit_model(features)
         model_path, offset = f"{output}/models/{month:%Y-%m}", double(model.detector.offset)
         save_model(model, model_path)
-        line = raw_scores.selectExpr(
-            "count(*) AS train_rows",
+        line = flagged.selectExpr(
+            f"{features.size}L AS train_rows",
             f"{model.state.kept_feature_count()} AS kept_features",
-            f"count_if(raw_score < {offset}) AS num_flagged",
+            "count(*) AS num_flagged",
             f"{offset} AS score_offset",
         )
         write_table(line.withColumn("model_path", F.lit(model_path)), f"{output}/registry/month_start={month}")

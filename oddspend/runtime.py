@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from oddspend.sources import files
 
+_BYTES_WORTH_A_SCAN_TASK = 16 << 20
+
 _lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -95,6 +97,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Before work that costs far more than the scan, give every core a part of an input too small to have enough splits.
+
+    A larger input is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _BYTES_WORTH_A_SCAN_TASK else rows
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers when it runs from a source folder."""
     package = Path(__file__).parent

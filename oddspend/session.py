@@ -22,8 +22,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.oddspend.maxGroupRows", 400_000)
 # The largest stored size of a table that is broadcast; larger ones are joined with a salt.
 BROADCAST_BYTES = Limit("spark.oddspend.maxBroadcastBytes", 32 << 20)
-# About how many values are fetched per quantile and scan.
-QUANTILE_VALUES = Limit("spark.oddspend.quantileValues", 12_000)
+# About the most values that are fetched per quantile and scan.
+QUANTILE_VALUES = Limit("spark.oddspend.quantileValues", 50_000)
 # The points that a cell of the neighbour search aims for, and the cells one cell is cut into at a time.
 CELL_POINTS = Limit("spark.oddspend.cellPoints", 65_536)
 CELL_FANOUT = Limit("spark.oddspend.cellFanout", 256)

@@ -42,11 +42,6 @@ def completed(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]
     return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, f"{pattern}/_SUCCESS")]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    file_system, target = locate(spark, path)
-    return file_system.getContentSummary(target).getLength()
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = locate(spark, path)
     stream = file_system.create(target, True)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from oddspend.functions.log_fields import is_junk
 from oddspend.functions.text import strip
 from oddspend.operators.parsing import parse_lines
+from oddspend.runtime import spread_if_small
+from oddspend.schema import LINE_KEY
 from oddspend.sources.text_lines import read_lines
 
 HEADER_COLUMN = "raw_log"
@@ -23,4 +25,4 @@ def scan_logs(spark: SparkSession, path: str, skip_lines: int = METADATA_LINES)
 def parse_log_lines(lines: DataFrame, skip_lines: int = METADATA_LINES) -> DataFrame:
     """Parse numbered lines; the first ``skip_lines`` of each file are rejected as ``skipped``."""
     reason = F.when(F.col("line_no") <= skip_lines, "skipped").otherwise(F.col("reject_reason"))
-    return parse_lines(lines, "line").withColumn("reject_reason", reason)
+    return parse_lines(spread_if_small(lines, *LINE_KEY), "line").withColumn("reject_reason", reason)

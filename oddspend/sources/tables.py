@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddspend.runtime import spread_if_small
 from oddspend.sources import files
 
-_BYTES_WORTH_A_SCAN_TASK = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``data_dir/name.parquet``.
-
-    ``spread`` is for work that costs far more than the scan, such as parsing or attribution: a
-    table too small to give every core a split is dealt out over the cores by its first column.
-    A larger table is never shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
+    """Read ``data_dir/name.parquet``. ``spread`` deals a small table out over the cores by its first column."""
+    path = files.literal(f"{data_dir}/{name}.parquet")
     files.require(spark, path)
     table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and files.stored_bytes(spark, path) < cores * _BYTES_WORTH_A_SCAN_TASK:
-        return table.repartition(cores, table.columns[0])
-    return table
+    return spread_if_small(table, table.columns[0]) if spread else table

@@ -81,6 +81,10 @@ def test_the_reloaded_model_scores_the_feed(spark, odd_dir, output, report):
     assert scored["txn_id"].to_pylist() == sorted(matrix.index)
     check_scores(scored.to_pylist()[:60], matrix, load_model(spark, f"{output}/model"))
 
+    explained = detection.explain_feed(spark, odd_dir, f"{output}/model", top_n=2).toPandas().sort_values("txn_id")
+    assert explained.txn_id.tolist() == scored.to_pandas().query("anomaly_label == -1").txn_id.tolist() != []
+    assert (explained.explanation.str.count("score; ") == 1).all()
+
 
 @pytest.mark.parametrize("part", ["manifest.json", "forest/nodes/_SUCCESS", "features/manifest.json"])
 def test_a_model_that_lacks_a_part_is_refused(spark, output, report, tmp_path, part):

@@ -81,6 +81,13 @@ def test_planted_outliers_are_flagged(spark):
     assert sorted(row.row_id for row in fit_detector(matrix)[0].anomalies(matrix.rows).collect()) == list(range(10))
 
 
+def test_the_threshold_of_a_larger_table_is_exact_though_only_its_tail_is_stored(spark):
+    matrix = scaled_matrix(spark, data_dir("sf0.1"))
+    detector, flagged = fit_detector(matrix)
+    assert detector.offset == pytest.approx(detector.score(matrix.rows).select("raw_score").toPandas().raw_score.quantile(0.01), abs=1e-15)
+    assert flagged.count() == math.ceil(0.01 * (matrix.size - 1))
+
+
 def test_too_few_rows_fail(spark, small_dir):
     matrix = scaled_matrix(spark, small_dir)
     with pytest.raises(ValueError, match="empty matrix"):
