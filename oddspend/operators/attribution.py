@@ -44,8 +44,9 @@ def attribution_table(matrix: Matrix, forest: Forest) -> DataFrame:
     values = [NUMBERS]
     for at, categories in enumerate(forest.trees.indicators):
         values += [f"array(double({CATEGORIES}[{at}] <=> {string(category)}))" for category in categories]
-    attributed = with_attributions(matrix.rows, forest).selectExpr(*matrix.ids, ATTRIBUTIONS, f"concat({', '.join(values)}) AS cells")
-    return attributed.selectExpr(*matrix.ids, "cells", f"posexplode({ATTRIBUTIONS}) AS (feature_pos, attribution)").selectExpr(
+    attributed = with_attributions(matrix.rows, forest).withColumn("cells", F.expr(f"concat({', '.join(values)})"))
+    per_feature = f"posexplode({ATTRIBUTIONS}) AS (feature_pos, attribution)"
+    return attributed.selectExpr(*matrix.ids, "cells", per_feature).selectExpr(
         *matrix.ids,
         "feature_pos",
         f"{name_at(forest.feature_names, 'feature_pos')} AS feature",
@@ -82,7 +83,9 @@ def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05,
     wanted = _FIRST_SAMPLE
     while True:
         sample = matrix.rows.where(is_sampled(draw(matrix.ids, "importance"), wanted, matrix.size))
-        by_feature = attribution_table(Matrix(sample, matrix.ids, matrix.layout), forest).groupBy("feature_pos", "feature")
+        by_feature = attribution_table(Matrix(sample, matrix.ids, matrix.layout), forest).groupBy(
+            "feature_pos", "feature"
+        )
         estimates = by_feature.agg(
             F.expr("avg(abs(attribution)) AS importance"),
             F.expr(f"{_STANDARD_ERRORS} * stddev_pop(abs(attribution)) / sqrt(count(*)) AS margin"),

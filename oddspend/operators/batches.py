@@ -29,7 +29,9 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def pack(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a binary column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
 
 
 def unpack(packed: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:

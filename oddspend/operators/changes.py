@@ -27,14 +27,14 @@ def latest_versions(feed: DataFrame, *measures: str) -> DataFrame:
 
 
 def apply_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """The history with ``versions``, one per transaction, in place of its own rows; ``from_feed`` tells which is which."""
+    """The history with ``versions``, one per transaction, in place of its own rows; ``from_feed`` marks them."""
     columns = ("txn_id", *TRANSACTION_COLUMNS)
     kept = history.join(versions, "txn_id", "left_anti").selectExpr(*columns, "false AS from_feed")
     return kept.unionByName(versions.selectExpr(*columns, "true AS from_feed"))
 
 
 def newer_versions(versions: DataFrame, stored: DataFrame, *stored_columns: str) -> DataFrame:
-    """The ``versions`` that are later than the stored row, with that row's ``stored_columns`` in the struct ``stored``."""
+    """The ``versions`` later than the stored row, with its ``stored_columns`` in the struct ``stored``."""
     before = stored.selectExpr("txn_id", f"struct({', '.join((*VERSION, *stored_columns))}) AS stored")
     is_later = "(received_at, delivery_id) > (stored.received_at, stored.delivery_id)"
     return versions.join(before, "txn_id", "left").where(f"stored.delivery_id IS NULL OR {is_later}")
@@ -74,7 +74,7 @@ def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataF
     if removed is not None:
         changes = changes.union(removed.select("user_id", "timestamp"))
     spans = changes.groupBy("user_id").agg(F.expr("min(timestamp) AS _first"), F.expr("max(timestamp) AS _last"))
-    side = f"CASE WHEN timestamp <= _first - {TRAILING_SPAN} THEN -1 WHEN timestamp >= _last + {TRAILING_SPAN} THEN 1 ELSE 0 END"
+    side = f"int(timestamp >= _last + {TRAILING_SPAN}) - int(timestamp <= _first - {TRAILING_SPAN})"
     features = f"struct({', '.join(SEQUENCE_FEATURES)})"
     staying = stored if removed is None else stored.join(removed, "txn_id", "left_anti")
     staying = lookup(staying, spans, ["user_id"], TXN_ID, "inner").selectExpr(
@@ -82,7 +82,11 @@ def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataF
         f"{side} AS _side",
         f"struct(timestamp, txn_id, location, device, {features} AS _before, timestamp >= _first AS _in_reach) AS _row",
     )
-    beyond = staying.where("_side != 0").groupBy("user_id", "_side").agg(F.expr("if(_side < 0, max(_row), min(_row)) AS _row"))
+    beyond = (
+        staying.where("_side != 0")
+        .groupBy("user_id", "_side")
+        .agg(F.expr("if(_side < 0, max(_row), min(_row)) AS _row"))
+    )
     context = staying.where("_side = 0").unionByName(beyond).select("user_id", "_row.*")
     stretch = context.unionByName(added.selectExpr(*TIMELINE_COLUMNS, "true AS _in_reach"), allowMissingColumns=True)
     revised = with_sequence_features(materialize(stretch)).where(f"_in_reach AND NOT _before <=> {features}")

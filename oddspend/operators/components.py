@@ -13,7 +13,7 @@ from oddspend.session import GROUP_ROWS
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the sets of ``a[i]`` and ``b[i]``. ``roots`` names, before and after, the smallest member of each element's set."""
+    """Join the sets of ``a[i]`` and ``b[i]``. ``roots`` names the smallest member of each element's set."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
@@ -28,13 +28,15 @@ def _solve_in_one_task(edges: pa.Table) -> pa.Table:
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """``(node, component)`` for the nodes that the edges ``(a, b)`` link to another; a component is named by its smallest node.
+    """``(node, component)`` for the linked nodes of the edges ``(a, b)``; the smallest node names a component.
 
     While the graph is too large for one task, each node merges into the neighbour with the lowest
     random priority, which shrinks even a long chain by a constant factor (Bögeholz et al., 2020).
     """
     spark = edges.sparkSession
-    edges, size = materialize_counted(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    edges, size = materialize_counted(
+        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    )
     if not size:
         return edges.toDF("node", "component").limit(0)
     if size <= GROUP_ROWS.of(spark):

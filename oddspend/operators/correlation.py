@@ -63,7 +63,7 @@ class IndicatorStatistics:
         return stacked.groupBy("column_pos_a", "value_a", "column_pos_b", "value_b").agg(F.expr("sum(_rows) AS shared"))
 
     def pair_r(self) -> str:
-        """The correlation of two indicators with ``ones_a`` and ``ones_b`` ones, ``shared`` of them in the same rows."""
+        """The correlation of two indicators with ``ones_a`` and ``ones_b`` ones, ``shared`` of them in common."""
         n = double(self.row_count)
         spread = f"sqrt(({n} - ones_a) * ones_a * ({n} - ones_b) * ones_b)"
         return f"try_divide({n} * coalesce(shared, 0) - double(ones_a) * ones_b, {spread})"
@@ -93,5 +93,7 @@ def all_correlations(rows: DataFrame, row_count: int, numeric: Sequence[str], ca
     pairs = runs.selectExpr("*", f"explode(sequence(run, least(run + {_PARTNERS_PER_ROW}, place_b) - 1)) AS place_a")
     pairs = lookup(pairs, one_side(indicators, "a", "feature", "ones", "place"), ["place_a"], ["place_b"])
     pairs = pairs.join(statistics.overlaps(), ["column_pos_a", "value_a", "column_pos_b", "value_b"], "left")
-    both_indicators = pairs.selectExpr("feature_a", "feature_b", f"{row_count}L AS pair_count", f"{statistics.pair_r()} AS r")
+    both_indicators = pairs.selectExpr(
+        "feature_a", "feature_b", f"{row_count}L AS pair_count", f"{statistics.pair_r()} AS r"
+    )
     return both_numeric.unionByName(mixed).unionByName(both_indicators).withColumn("r", F.expr(clamped("r")))

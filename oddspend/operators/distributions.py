@@ -56,7 +56,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(rows, columns, QUARTILES, {column: of.count for column, of in summaries.items()})
     return small_table(
         rows.sparkSession,
-        [(name, of.count, of.mean, of.sample_std, of.minimum, *quartiles[name], of.maximum) for name, of in summaries.items()],
+        [
+            (name, of.count, of.mean, of.sample_std, of.minimum, *quartiles[name], of.maximum)
+            for name, of in summaries.items()
+        ],
         "feature string, value_count bigint, mean double, std double,"
         " min_value double, p25 double, p50 double, p75 double, max_value double",
     )
@@ -85,7 +88,9 @@ def describe_approximately(rows: DataFrame, columns: Sequence[str], accuracy: in
 
 def variances(rows: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """Both kinds of variance per column; ``is_low`` marks a population variance below ``threshold``."""
-    measured = _per_feature(rows, columns, "var_pop(value) AS population_variance", "var_samp(value) AS sample_variance")
+    measured = _per_feature(
+        rows, columns, "var_pop(value) AS population_variance", "var_samp(value) AS sample_variance"
+    )
     return measured.selectExpr("*", f"coalesce(population_variance < {double(threshold)}, false) AS is_low")
 
 
@@ -108,7 +113,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     all_bins = small_table(rows.sparkSession, edges, "feature string, bin int, bin_low double, bin_high double")
     if not ranges:
         return all_bins.withColumn("value_count", F.expr("0L"))
-    in_bins = (f"{bins} * ({quoted(column)} - {double(low)}) / {double(span)}" for column, (low, span) in ranges.items())
+    in_bins = (
+        f"{bins} * ({quoted(column)} - {double(low)}) / {double(span)}" for column, (low, span) in ranges.items()
+    )
     bin_number = F.expr(f"int(least(floor(value + 1e-9), {bins - 1})) AS bin")
     counts = stack_numbers(rows, in_bins).groupBy("position", bin_number).count()
     counts = counts.selectExpr(f"{name_at(ranges)} AS feature", "bin", "count AS value_count")
@@ -146,10 +153,14 @@ def _kernel_sums(values: DataFrame, grid: DataFrame, points: int) -> DataFrame:
     """Uses exp(-(d - u)^2 / 2) = exp(-d^2 / 2) * sum over k of d^k / k! * u^k * exp(-u^2 / 2)."""
     centered = values.selectExpr("*", f"rint(value * {_CELLS}) / {_CELLS} AS center")
     offsets = centered.selectExpr("*", "value - center AS u").selectExpr("*", "exp(-u * u / 2) AS weight")
-    cells = offsets.groupBy("position", "center").agg(*(F.expr(f"sum(weight{' * u' * k}) AS m{k}") for k in range(_TERMS)))
+    cells = offsets.groupBy("position", "center").agg(
+        *(F.expr(f"sum(weight{' * u' * k}) AS m{k}") for k in range(_TERMS))
+    )
     first = f"greatest(0, floor((center - {_REACH}) * bandwidth / step))"
     last = f"least({points - 1}, ceil((center + {_REACH}) * bandwidth / step))"
-    reached = cells.join(F.broadcast(grid), "position").selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS grid_pos")
+    reached = cells.join(F.broadcast(grid), "position").selectExpr(
+        "*", f"explode(sequence(int({first}), int({last}))) AS grid_pos"
+    )
     series = " + ".join(f"m{k} * pow(d, {k}) / {math.factorial(k)}" for k in range(_TERMS))
     return (
         reached.selectExpr("*", "grid_pos * step / bandwidth - center AS d")

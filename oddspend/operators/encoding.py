@@ -18,7 +18,9 @@ from oddspend.operators.ordering import with_position
 
 def indicator_names(columns: Sequence[str]) -> list[str]:
     """For each column, the expression ``<column>_indicator``: its name, an underscore and the value."""
-    return [f"concat({string(column + '_')}, {quoted(column)}) AS {quoted(column + '_indicator')}" for column in columns]
+    return [
+        f"concat({string(column + '_')}, {quoted(column)}) AS {quoted(column + '_indicator')}" for column in columns
+    ]
 
 
 def stack_categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -37,7 +39,9 @@ def number_indicators(indicators: DataFrame, name: str, start: int = 0) -> DataF
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every indicator as ``(source_column, value, feature, indicator_pos)``; none is left out."""
     numbered = number_indicators(stack_categories(rows, columns).distinct(), "indicator_pos")
-    return numbered.selectExpr("source_column", "value", "concat(source_column, '_', value) AS feature", "indicator_pos")
+    return numbered.selectExpr(
+        "source_column", "value", "concat(source_column, '_', value) AS feature", "indicator_pos"
+    )
 
 
 def one_hot(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def one_hot(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], vocabul
 
 
 def frequency_encode(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], counts: DataFrame) -> DataFrame:
-    """Replace each category by its count in ``counts``, as ``count_values`` gives them: 0 if unseen, null if missing."""
+    """Replace each category by its count in ``counts`` (see ``count_values``): 0 if unseen, null if missing."""
     for column in columns:
         learned = counts.where(f"column_name = {string(column)}")
         learned = learned.selectExpr(f"value AS {quoted(column)}", f"txn_count AS {quoted('_' + column)}")

@@ -96,7 +96,9 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checked = requests.withColumn("reject_reason", F.expr(_REQUEST_PROBLEM))
     entries = sentences.entries_from_lists("feature_names", "feature_values", "attributions")
-    valid, invalid = (checked.where(f"reject_reason {test}").dropDuplicates(["request_id"]) for test in ("IS NULL", "IS NOT NULL"))
+    valid, invalid = (
+        checked.where(f"reject_reason {test}").dropDuplicates(["request_id"]) for test in ("IS NULL", "IS NOT NULL")
+    )
     ranked = valid.select(
         "request_id",
         F.expr(f"coalesce(top_n, {sentences.DEFAULT_REASONS}) AS top_n"),

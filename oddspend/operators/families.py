@@ -16,14 +16,17 @@ from oddspend.operators.matrix import Matrix
 from oddspend.operators.statistics import small_table
 from oddspend.runtime import materialize
 
-_FAMILY_SCHEMA = "_cluster int, family_id int, family_size bigint, family_causes string"
+_FAMILY_SCHEMA = "_cluster int, family_id int, family_size bigint, family_causes string, family_mark string"
 _NAMED_CAUSES = 3
 
 
 def with_families(
     flagged: Matrix, forest: Forest, keep: Sequence[str], max_families: int = 8, min_share: float = 0.03
 ) -> DataFrame:
-    """The ``keep`` columns with ``family_id`` (0 is the largest), ``family_size`` and the features that mark the family.
+    """The ``keep`` columns with ``family_id`` (0 is the largest), ``family_size`` and a description.
+
+    ``family_causes`` names the features that do most to isolate the family's rows, and ``family_mark``
+    the one that sets it apart from the other families.
 
     Rows are clustered by k-means on the direction of their negative attributions. Two rows thus
     belong together if the same features isolate them, whatever their other values. There are as
@@ -41,21 +44,27 @@ def with_families(
         .select(*keep, "_suspicion")
     ).withColumn("_direction", array_to_vector(F.col("_suspicion")))
 
-    causes = [count for _, count in rows.groupBy(F.expr("array_position(_suspicion, array_max(_suspicion))")).count().collect()]
+    causes = [
+        count
+        for _, count in rows.groupBy(F.expr("array_position(_suspicion, array_max(_suspicion))")).count().collect()
+    ]
     if len(causes) < 2:
         width = len(forest.feature_names)
         centers = [rows.selectExpr(*(f"coalesce(avg(_suspicion[{at}]), 0D)" for at in range(width))).first()]
         assigned, sizes = rows.withColumn("_cluster", F.lit(0)), [sum(causes)]
     else:
         families = min(max(sum(count >= min_share * sum(causes) for count in causes), 2), max_families)
-        model = KMeans(featuresCol="_direction", predictionCol="_cluster", k=families, seed=forest.params.seed, tol=0.01).fit(rows)
+        model = KMeans(
+            featuresCol="_direction", predictionCol="_cluster", k=families, seed=forest.params.seed, tol=0.01
+        ).fit(rows)
         centers, assigned, sizes = model.clusterCenters(), model.transform(rows), model.summary.clusterSizes
 
-    def describe(center) -> str:
+    def describe(center) -> tuple[str, str | None]:
         strongest = np.argsort(np.negative(center), kind="stable")[:_NAMED_CAUSES].tolist()
-        return ", ".join(forest.feature_names[at] for at in strongest if center[at] >= max(center) / 2)
+        mark = forest.feature_names[np.argmax(center - np.mean(centers, axis=0))] if len(centers) > 1 else None
+        return ", ".join(forest.feature_names[at] for at in strongest if center[at] >= max(center) / 2), mark
 
     by_size = sorted(range(len(centers)), key=lambda cluster: -sizes[cluster])
-    records = [(cluster, family, sizes[cluster], describe(centers[cluster])) for family, cluster in enumerate(by_size)]
+    records = [(cluster, family, sizes[cluster], *describe(centers[cluster])) for family, cluster in enumerate(by_size)]
     named = assigned.join(F.broadcast(small_table(forest.spark, records, _FAMILY_SCHEMA)), "_cluster")
     return named.drop("_cluster", "_suspicion", "_direction")

@@ -50,7 +50,9 @@ def with_sequence_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> Data
 
 def with_habit_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> DataFrame:
     """Add the user's amount profile, type entropy and usual place, and the amount's distance from the habit."""
-    habits = _in_lanes(rows, ordinary=lambda lane: _habits_by_window(lane, ids), busy=lambda lane, _: _habits_by_join(lane))
+    habits = _in_lanes(
+        rows, ordinary=lambda lane: _habits_by_window(lane, ids), busy=lambda lane, _: _habits_by_join(lane)
+    )
     return habits.selectExpr("*", *_DEVIATIONS)
 
 
@@ -109,4 +111,6 @@ def _habits_by_join(rows: DataFrame) -> DataFrame:
     habits = list(_HABITS)
     if "is_new_location" in rows.columns:
         habits.append("location_changes / txn_count AS location_change_freq")
-    return lookup(rows, user_profiles(rows).selectExpr("user_id", *habits), ["user_id"], list(map(quoted, rows.columns)))
+    return lookup(
+        rows, user_profiles(rows).selectExpr("user_id", *habits), ["user_id"], list(map(quoted, rows.columns))
+    )

@@ -114,7 +114,9 @@ class Detector:
     def label(self, scored: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, which is below 0 for an anomaly, and ``anomaly_label`` to rows with a raw score."""
         score = f"raw_score - {double(self.offset)}"
-        return scored.selectExpr("*", f"{score} AS anomaly_score", f"if({score} < 0, {ANOMALY}, {NORMAL}) AS anomaly_label")
+        return scored.selectExpr(
+            "*", f"{score} AS anomaly_score", f"if({score} < 0, {ANOMALY}, {NORMAL}) AS anomaly_label"
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         return self.label(self.forest.with_raw_scores(rows))
@@ -178,12 +180,19 @@ def grow_trees(matrix: Matrix, params: ForestParams = ForestParams()) -> DataFra
             node = {"tree_id": tree, "node_id": first_id + number, "depth": depth, "n_samples": rows}
             if column is not None:
                 node["feature_pos"], node["category"] = tests[column]
-                node |= {"threshold": threshold, "left_id": first_id + 2 * number, "right_id": first_id + 2 * number + 1}
+                node |= {
+                    "threshold": threshold, "left_id": first_id + 2 * number, "right_id": first_id + 2 * number + 1
+                }
             nodes.append(node)
         return pa.Table.from_pylist(nodes, node_schema)
 
     tasks = min(params.n_estimators, spark.sparkContext.defaultParallelism)
-    return _tree_samples(matrix, params).repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow_tree, NODE_SCHEMA)
+    return (
+        _tree_samples(matrix, params)
+        .repartition(tasks, "tree_id")
+        .groupBy("tree_id")
+        .applyInArrow(grow_tree, NODE_SCHEMA)
+    )
 
 
 def fit_forest(matrix: Matrix, params: ForestParams = ForestParams()) -> Forest:
@@ -204,7 +213,11 @@ def _lowest_scoring(matrix: Matrix, forest: Forest, needed: int) -> tuple[DataFr
     A sample says where to cut, so the table is scored once and only its tail is written.
     """
     sample = matrix.rows.where(is_sampled(draw(matrix.ids, "cut"), _CUT_SAMPLE_ROWS, matrix.size))
-    scores = np.sort(forest.with_raw_scores(sample).select("raw_score").toArrow()[0]) if matrix.size > _CUT_SAMPLE_ROWS else ()
+    scores = (
+        np.sort(forest.with_raw_scores(sample).select("raw_score").toArrow()[0])
+        if matrix.size > _CUT_SAMPLE_ROWS
+        else ()
+    )
     expected = needed / matrix.size * len(scores)
     place = math.ceil(expected + 5 * math.sqrt(expected) + 5)
     while True:

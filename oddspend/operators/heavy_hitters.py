@@ -27,6 +27,11 @@ def frequent_values(rows: DataFrame, column: str, error: float) -> DataFrame:
             yield pa.record_batch([[None], [len(texts)]], schema=counts.schema)
 
     partial = rows.select(column).mapInArrow(count_batches, "value string, n bigint")
-    top = partial.groupBy("value").agg(F.expr("sum(n) AS estimate")).orderBy(F.desc("estimate")).limit(math.ceil(1 / error) + 1)
+    top = (
+        partial.groupBy("value")
+        .agg(F.expr("sum(n) AS estimate"))
+        .orderBy(F.desc("estimate"))
+        .limit(math.ceil(1 / error) + 1)
+    )
     with_total = top.selectExpr("*", "max(estimate) OVER () AS total")
     return with_total.where(f"value IS NOT NULL AND estimate >= {error} * total")

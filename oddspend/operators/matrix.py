@@ -38,7 +38,7 @@ class Matrix:
 
     @classmethod
     def of_scaled_table(cls, table: DataFrame, id_column: str = "row_id") -> Matrix:
-        """A table that is already encoded and scaled: its numeric columns, bar the id and the user, are the features."""
+        """An encoded and scaled table: its numeric columns, bar the id and the user, are the features."""
         features = tuple(
             field.name
             for field in table.schema

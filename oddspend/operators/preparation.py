@@ -44,7 +44,9 @@ class Recipe:
             raise ValueError(f"The input has columns named like computed features: {clashes}")
         numbers = (field.name for field in extras if isinstance(field.dataType, NumericType))
         texts = (field.name for field in extras if isinstance(field.dataType, StringType))
-        return replace(self, numeric=(*self.numeric[:1], *numbers, *self.numeric[1:]), categorical=(*self.categorical, *texts))
+        return replace(
+            self, numeric=(*self.numeric[:1], *numbers, *self.numeric[1:]), categorical=(*self.categorical, *texts)
+        )
 
 
 STANDARD = Recipe()
@@ -73,11 +75,15 @@ def build_features(transactions: DataFrame, ids: Sequence[str] = TXN_ID, recipe:
     rows = usable(check_columns(transactions))
     as_given = {column: quoted(column) for column in rows.columns}
     if recipe.fill_missing_categories:
-        rows = fill_categories(rows.selectExpr("*", *(f"{column} IS NULL AS _no_{column}" for column in CATEGORY_COLUMNS)))
+        rows = fill_categories(
+            rows.selectExpr("*", *(f"{column} IS NULL AS _no_{column}" for column in CATEGORY_COLUMNS))
+        )
         as_given |= {column: f"if(_no_{column}, NULL, {column}) AS {column}" for column in CATEGORY_COLUMNS}
     columns = dict.fromkeys((*rows.columns, *recipe.numeric, *recipe.categorical))
     stored, size = materialize_counted(with_all_features(rows, ids).select(*map(quoted, columns)))
-    return Features(stored.selectExpr("*", f"struct({', '.join(as_given.values())}) AS transaction"), size, tuple(ids), recipe)
+    return Features(
+        stored.selectExpr("*", f"struct({', '.join(as_given.values())}) AS transaction"), size, tuple(ids), recipe
+    )
 
 
 @dataclass(frozen=True)
@@ -156,7 +162,9 @@ class FeatureState:
 
     def feature_names(self) -> DataFrame:
         """``(feature_pos, feature)`` for the kept features in matrix order."""
-        numeric = small_table(self.vocabulary.sparkSession, list(enumerate(self.layout.numeric)), "feature_pos int, feature string")
+        numeric = small_table(
+            self.vocabulary.sparkSession, list(enumerate(self.layout.numeric)), "feature_pos int, feature string"
+        )
         kept = number_indicators(self.vocabulary.where("correlated_with IS NULL"), "feature_pos", len(self.scalers))
         return numeric.unionByName(kept.selectExpr("feature_pos", "concat(source_column, '_', value) AS feature"))
 
@@ -196,15 +204,25 @@ def fit_feature_state(features: Features) -> FeatureState:
     rows, recipe = features.rows, features.recipe
     summaries = summarize(rows, recipe.numeric)
     if not recipe.prune:
-        vocabulary = stack_categories(rows, recipe.categorical).distinct().selectExpr("*", "string(NULL) AS correlated_with")
+        vocabulary = (
+            stack_categories(rows, recipe.categorical).distinct().selectExpr("*", "string(NULL) AS correlated_with")
+        )
         decisions = tuple(Decision(feature, "kept") for feature in recipe.numeric)
-        return FeatureState(decisions, tuple(fit_scalers(rows, summaries)), recipe.categorical, vocabulary, (0,) * len(recipe.categorical))
+        return FeatureState(
+            decisions,
+            tuple(fit_scalers(rows, summaries)),
+            recipe.categorical,
+            vocabulary,
+            (0,) * len(recipe.categorical),
+        )
 
     varied = selection.varied_features(summaries, recipe.min_variance)
 
     def screen() -> tuple:
         screened = selection.screen_indicators(rows, features.size, varied, recipe.categorical, recipe.max_correlation)
-        return materialize_counted(screened, *(f"column_pos = {at} AND correlated_with IS NOT NULL" for at in range(len(recipe.categorical))))
+        return materialize_counted(
+            screened, *(f"column_pos = {at} AND correlated_with IS NOT NULL" for at in range(len(recipe.categorical)))
+        )
 
     (vocabulary, *dropped), scalers, repeated = concurrently(
         rows.sparkSession,

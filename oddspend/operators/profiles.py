@@ -56,7 +56,7 @@ def tallies(transactions: DataFrame, facets: Sequence[str] = CATEGORY_COLUMNS) -
 
 
 def merge_tallies(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The tallies that ``added`` has keys for, with ``stored`` folded in by the pairwise update of Chan et al. (1979)."""
+    """The ``added`` tallies with the ``stored`` ones folded in, by the pairwise update of Chan et al. (1979)."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(

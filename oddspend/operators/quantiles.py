@@ -121,7 +121,9 @@ def _advance(
         elif zone == _BETWEEN:
             # The two ranks around one position share a bracket.
             shared = narrowed.pop((bracket, rank - 1), None)
-            outcome = shared or narrowed.setdefault((bracket, rank), _narrow(bracket, sample, offset, zones[zone], limit))
+            outcome = shared or narrowed.setdefault(
+                (bracket, rank), _narrow(bracket, sample, offset, zones[zone], limit)
+            )
         elif zone == _BELOW:
             outcome = _Bracket(column, -math.inf, bracket.low, _rate(zones[zone], limit))
         elif zone == _ABOVE and bracket.high < math.inf:

@@ -49,7 +49,9 @@ def screen_indicators(
     """
     statistics = IndicatorStatistics(rows, row_count, summaries, categorical)
     indicators, limit = statistics.indicators(), double(max_correlation)
-    pairs = lookup(statistics.overlaps(), one_side(indicators, "a", "feature", "ones"), ["column_pos_a", "value_a"], ["value_b"])
+    pairs = lookup(
+        statistics.overlaps(), one_side(indicators, "a", "feature", "ones"), ["column_pos_a", "value_a"], ["value_b"]
+    )
     pairs = lookup(pairs, one_side(indicators, "b", "feature", "ones"), ["column_pos_b", "value_b"], ["value_a"])
     twins = (
         pairs.where(f"{statistics.pair_r()} > {limit}")
@@ -58,4 +60,6 @@ def screen_indicators(
     )
     earlier_numeric = [f"if(numeric_r[{at}] > {limit}, {string(column)}, NULL)" for at, column in enumerate(summaries)]
     earliest = f"coalesce({', '.join([*earlier_numeric, 'earlier_indicator'])}) AS correlated_with"
-    return indicators.join(twins, ["column_pos", "value"], "left").selectExpr("column_pos", "source_column", "value", earliest)
+    return indicators.join(twins, ["column_pos", "value"], "left").selectExpr(
+        "column_pos", "source_column", "value", earliest
+    )

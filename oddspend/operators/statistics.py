@@ -74,7 +74,9 @@ _PAIR_EXTREMES = "min_a double, max_a double, min_b double, max_b double"
 def _pair_minima(cells: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Entry ``[a, b]`` is the minimum of column ``a`` over the rows where column ``b`` is present."""
     overall = np.fmin.reduce(cells, initial=np.inf)
-    return np.stack([overall if mask.all() else np.fmin.reduce(cells[mask], initial=np.inf) for mask in present.T], axis=1)
+    return np.stack(
+        [overall if mask.all() else np.fmin.reduce(cells[mask], initial=np.inf) for mask in present.T], axis=1
+    )
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +89,13 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = _pair_minima(cells, present), -_pair_minima(-cells, present)
         a, b = (side.astype(np.int32) for side in np.triu_indices(cells.shape[1]))
         yield pa.record_batch(
-            {"a": a, "b": b, "n": (weights.T @ weights)[a, b].astype(np.int64), "sum_a": sums[a, b], "sum_b": sums[b, a]}
+            {
+                "a": a,
+                "b": b,
+                "n": (weights.T @ weights)[a, b].astype(np.int64),
+                "sum_a": sums[a, b],
+                "sum_b": sums[b, a],
+            }
             | {"aa": squares[a, b], "bb": squares[b, a], "ab": (values.T @ values)[a, b]}
             | {"min_a": low[a, b], "max_a": high[a, b], "min_b": low[b, a], "max_b": high[b, a]}
         )

@@ -30,7 +30,9 @@ log = logging.getLogger(__name__)
 def expected_depth(rows: np.ndarray | int) -> np.ndarray:
     """The mean number of random splits that isolate one of ``rows`` rows."""
     many = np.maximum(rows, 3)
-    return np.where(np.less_equal(rows, 2), np.equal(rows, 2), 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many)
+    return np.where(
+        np.less_equal(rows, 2), np.equal(rows, 2), 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many
+    )
 
 
 def dense_cells(numbers: pa.Array, categories: pa.Array, indicators: Sequence[Sequence[str]]) -> np.ndarray:

@@ -53,15 +53,19 @@ def previous_txn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_count_24hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's transactions in the 24 hours up to and including each one."""
-    return with_sequence_features(usable(history(spark, data_dir))).select("txn_id", "user_id", "timestamp", "txn_count_24hr")
+    return with_sequence_features(usable(history(spark, data_dir))).select(
+        "txn_id", "user_id", "timestamp", "txn_count_24hr"
+    )
 
 
 def write_feature_table(transactions: DataFrame, output_dir: str, id_column: str = "txn_id") -> DataFrame:
-    """Write the unscaled features and indicator names to ``features``, quarantine unusable rows, and return the table."""
+    """Write and return the unscaled ``features`` with their indicator names; quarantine the unusable rows."""
 
     def write_features() -> DataFrame:
         rows = with_all_features(usable(transactions), [id_column])
-        return write_table(rows.selectExpr(id_column, *NUMERIC_FEATURES, *indicator_names(CATEGORY_COLUMNS)), f"{output_dir}/features")
+        return write_table(
+            rows.selectExpr(id_column, *NUMERIC_FEATURES, *indicator_names(CATEGORY_COLUMNS)), f"{output_dir}/features"
+        )
 
     return concurrently(transactions.sparkSession, write_features, lambda: quarantine(transactions, output_dir))[0]
 
@@ -98,7 +102,9 @@ def change_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
              ELSE 'neither' END AS pattern"""
     rows = with_sequence_features(usable(history(spark, data_dir))).fillna({"txn_type": MISSING_TOKEN})
     return rows.groupBy(F.expr(pattern), "txn_type").agg(
-        F.expr("count(*) AS txn_count"), F.expr("count(DISTINCT user_id) AS user_count"), F.expr("avg(txn_amount) AS avg_amount")
+        F.expr("count(*) AS txn_count"),
+        F.expr("count(DISTINCT user_id) AS user_count"),
+        F.expr("avg(txn_amount) AS avg_amount"),
     )
 
 
@@ -106,4 +112,6 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals and transfers away from the usual place, made at a weekend or with place and device both changed."""
     rows = with_all_features(usable(history(spark, data_dir))).where(F.col("txn_type").isin(*REVIEWED_TYPES))
     risky = rows.where("location != most_common_location AND (is_weekend = 1 OR geo_device_mismatch = 1)")
-    return risky.select("txn_id", *TRANSACTION_COLUMNS, "most_common_location", "is_weekend", "geo_device_mismatch", "amount_zscore")
+    return risky.select(
+        "txn_id", *TRANSACTION_COLUMNS, "most_common_location", "is_weekend", "geo_device_mismatch", "amount_zscore"
+    )

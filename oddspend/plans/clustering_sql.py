@@ -56,7 +56,8 @@ CONSENSUS = f"""
     WHERE point_role = 'noise' AND anomaly_label = -1"""
 
 CONSENSUS_PROFILE = f"""
-    WITH cells AS (SELECT feature, value, if(row_id IN (SELECT row_id FROM ({CONSENSUS})), value, NULL) AS x FROM ({CELLS}))
+    WITH cells AS (
+        SELECT feature, value, if(row_id IN (SELECT row_id FROM ({CONSENSUS})), value, NULL) AS x FROM ({CELLS}))
     SELECT feature, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
            quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
            max(x) AS max_value,

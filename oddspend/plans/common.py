@@ -32,7 +32,9 @@ def scaled_matrix(spark: SparkSession, data_dir: str, spread: bool = False) -> M
 
 
 def model_archive(spark: SparkSession, data_dir: str, layout: Layout) -> ModelArchive:
-    return ModelArchive(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes"), layout)
+    return ModelArchive(
+        read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes"), layout
+    )
 
 
 def matrix_and_stored_detector(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[Matrix, Detector]:
@@ -51,6 +53,8 @@ def features_with_quarantine(
 ) -> Features:
     """Build the features of the usable rows while the others are quarantined."""
     features, _ = concurrently(
-        transactions.sparkSession, lambda: build_features(transactions, ids, recipe), lambda: quarantine(transactions, output_dir)
+        transactions.sparkSession,
+        lambda: build_features(transactions, ids, recipe),
+        lambda: quarantine(transactions, output_dir),
     )
     return features

@@ -30,7 +30,9 @@ from oddspend.sources.raw_logs import METADATA_LINES
 from oddspend.sources.sinks import write_csv, write_table
 
 TOP_ANOMALIES = 50
-_REGISTRY_SCHEMA = "month_start date, train_rows bigint, kept_features int, num_flagged bigint, score_offset double, model_path string"
+_REGISTRY_SCHEMA = (
+    "month_start date, train_rows bigint, kept_features int, num_flagged bigint, score_offset double, model_path string"
+)
 
 
 def detect_and_explain(
@@ -93,7 +95,9 @@ def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(scored, f"{output}/scored")
 
 
-def top_anomalies_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = TOP_ANOMALIES) -> DataFrame:
+def top_anomalies_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = TOP_ANOMALIES
+) -> DataFrame:
     """The most unusual flagged transactions under the exploratory features, exported with those features as CSV."""
     features = build_features(history(spark, data_dir), recipe=EXPLORATORY)
     _, flagged = fit_model(features)
@@ -129,14 +133,18 @@ def consensus_investigation(spark: SparkSession, data_dir: str, output_dir: str
     concurrently(
         spark,
         lambda: write_table(describe(consensus, EXPLORATORY.numeric).coalesce(1), f"{output}/numeric_summary"),
-        lambda: write_table(count_values(consensus, ("user_id", *EXPLORATORY.categorical)), f"{output}/category_counts"),
+        lambda: write_table(
+            count_values(consensus, ("user_id", *EXPLORATORY.categorical)), f"{output}/category_counts"
+        ),
         lambda: write_table(counts, f"{output}/counts"),
     )
-    return consensus.selectExpr("transaction.*", "anomaly_score", "anomaly_label", f"{NOISE}L AS anomaly_label_dbscan", "explanation")
+    return consensus.selectExpr(
+        "transaction.*", "anomaly_score", "anomaly_label", f"{NOISE}L AS anomaly_label_dbscan", "explanation"
+    )
 
 
 def score_feed_after_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on the history, save the ``model``, and write the feed's transactions as its loaded copy has ``scored`` them."""
+    """Train on the history, save the ``model``, load it again and write the ``scored`` feed."""
     output, past = output_folder(spark, output_dir, "feed-scoring"), history(spark, data_dir)
     _, delivered = concurrently(
         spark,
@@ -146,15 +154,19 @@ def score_feed_after_reload(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(load_model(spark, f"{output}/model").verdicts(delivered), f"{output}/scored")
 
 
-def explain_feed(spark: SparkSession, data_dir: str, model_path: str | None = None, top_n: int = DEFAULT_REASONS) -> DataFrame:
-    """The feed's unusual transactions, each with its sentence, under a saved model or else one fitted on the history."""
+def explain_feed(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, top_n: int = DEFAULT_REASONS
+) -> DataFrame:
+    """The feed's unusual transactions, explained, under a saved model or else one fitted on the history."""
     past = history(spark, data_dir)
     model, delivered = concurrently(
         spark,
         lambda: load_model(spark, model_path) if model_path else fit_model(build_features(past))[0],
         lambda: materialize(delivered_features(past, feed(spark, data_dir))),
     )
-    return model.explain(delivered, TXN_ID, top_n).select("txn_id", *TRANSACTION_COLUMNS, "anomaly_score", "explanation")
+    return model.explain(delivered, TXN_ID, top_n).select(
+        "txn_id", *TRANSACTION_COLUMNS, "anomaly_score", "explanation"
+    )
 
 
 def train_and_save(transactions: DataFrame, model_path: str, params: ForestParams = ForestParams()) -> None:
@@ -190,4 +202,8 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None =
     concurrently(spark, *(partial(train, month) for month in sorted(months)))
     if not months and not registered:
         return small_table(spark, [], _REGISTRY_SCHEMA).drop("model_path")
-    return spark.read.schema(_REGISTRY_SCHEMA).parquet(files.literal(f"{output}/registry")).selectExpr("month_start", "* EXCEPT (month_start, model_path)")
+    return (
+        spark.read.schema(_REGISTRY_SCHEMA)
+        .parquet(files.literal(f"{output}/registry"))
+        .selectExpr("month_start", "* EXCEPT (month_start, model_path)")
+    )

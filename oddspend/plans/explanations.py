@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from oddspend.functions import sentences
 from oddspend.operators import attribution
-from oddspend.operators.explanation import RANKED, leading_entries, split_requests, with_explanations, with_ranked_entries
+from oddspend.operators.explanation import (
+    RANKED,
+    leading_entries,
+    split_requests,
+    with_explanations,
+    with_ranked_entries,
+)
 from oddspend.operators.families import with_families
 from oddspend.operators.forest import Detector
 from oddspend.operators.matrix import Matrix
@@ -35,14 +41,20 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking from a sample that is only as large as the precision demands."""
     matrix, detector = matrix_and_stored_detector(spark, data_dir, spread=True)
-    return attribution.estimate_importance(matrix, detector.forest).select("feature", "feature_pos", "importance", "importance_rank")
+    return attribution.estimate_importance(matrix, detector.forest).select(
+        "feature", "feature_pos", "importance", "importance_rank"
+    )
 
 
-def explain_matrix(matrix: Matrix, detector: Detector, output_dir: str, top_n: int = sentences.DEFAULT_REASONS) -> DataFrame:
+def explain_matrix(
+    matrix: Matrix, detector: Detector, output_dir: str, top_n: int = sentences.DEFAULT_REASONS
+) -> DataFrame:
     """Flag rows with a fitted detector, and write and return their explained ``report``."""
     detector.forest.check_layout(matrix.layout)
     explained = with_explanations(detector.anomalies(matrix.rows), detector.forest, top_n)
-    report = materialize(explained.select(*matrix.ids, "user_id", "timestamp", "anomaly_score", "anomaly_label", "explanation"))
+    report = materialize(
+        explained.select(*matrix.ids, "user_id", "timestamp", "anomaly_score", "anomaly_label", "explanation")
+    )
     write_csv(report.orderBy("user_id", "timestamp", *matrix.ids), f"{output_dir}/report")
     return report
 
@@ -58,7 +70,9 @@ def explain_with_saved_model(
 def leading_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature is among the reasons given for the stored forest's alerts."""
     matrix, detector = matrix_and_stored_detector(spark, data_dir)
-    reasons = leading_entries(with_ranked_entries(detector.anomalies(matrix.rows), detector.forest), F.lit(sentences.DEFAULT_REASONS))
+    reasons = leading_entries(
+        with_ranked_entries(detector.anomalies(matrix.rows), detector.forest), F.lit(sentences.DEFAULT_REASONS)
+    )
     return reasons.groupBy("feature").agg(
         F.expr("count(*) AS times_cited"),
         F.expr("count_if(reason_rank = 1) AS times_first"),

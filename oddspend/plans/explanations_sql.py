@@ -27,7 +27,9 @@ def _words(name: str) -> str:
 
 
 _CATEGORY = f"{_words('feature[len(prefix) + 1:]')} || ', which ' || direction"
-_GENERAL = f"{_words('feature')} || ' = ' || coalesce(printf('%.2f', value), 'nan') || ' ' || direction || ' the anomaly score'"
+_GENERAL = f"""
+    {_words("feature")} || ' = ' || coalesce(printf('%.2f', value), 'nan') || ' ' || direction || ' the anomaly score'
+"""
 _REASON = f"""
     CASE prefix WHEN 'location_' THEN 'the transaction occurred in ' || {_CATEGORY} || ' the anomaly score'
                 WHEN 'most_common_location_' THEN 'the user typically transacts in ' || {_CATEGORY} || ' the score'

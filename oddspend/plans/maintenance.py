@@ -28,7 +28,9 @@ def _open_with_versions(
         if not table.exists():
             table.upsert(initial_rows(), "history")
 
-    return table, concurrently(spark, lambda: materialize(changes.latest_versions(feed(spark, data_dir))), fill_if_new)[0]
+    return (
+        table, concurrently(spark, lambda: materialize(changes.latest_versions(feed(spark, data_dir))), fill_if_new)[0]
+    )
 
 
 def merge_versions(table: KeyedTable, versions: DataFrame) -> None:
@@ -41,7 +43,9 @@ def merge_versions(table: KeyedTable, versions: DataFrame) -> None:
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored ``transactions`` and return what that table then holds."""
     path = f"{output_folder(spark, output_dir, 'merge')}/transactions"
-    unversioned = ("'kept' AS merge_action", "bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS received_at")
+    unversioned = (
+        "'kept' AS merge_action", "bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS received_at"
+    )
     rows = history(spark, data_dir).selectExpr("txn_id", *TRANSACTION_COLUMNS, *unversioned)
     table, versions = _open_with_versions(spark, data_dir, path, "txn_id", lambda: rows)
     merge_versions(table, versions)
@@ -52,12 +56,18 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str |
     """Rebuild the stored ``profiles`` of the users whom the feed touches, and delete those left without rows."""
     past, path = history(spark, data_dir), f"{output_folder(spark, output_dir, 'profiles')}/profiles"
     table, versions = _open_with_versions(
-        spark, data_dir, path, "user_id", lambda: user_profiles(usable(past)).selectExpr(*PROFILE_COLUMNS, "false AS is_touched")
+        spark,
+        data_dir,
+        path,
+        "user_id",
+        lambda: user_profiles(usable(past)).selectExpr(*PROFILE_COLUMNS, "false AS is_touched"),
     )
     users = materialize(changes.touched_users(past, versions))
     profiles = user_profiles(changes.rows_of_users(changes.apply_versions(past, versions), users))
     refreshed = users.join(profiles, "user_id", "left")
-    table.upsert(refreshed.selectExpr(*PROFILE_COLUMNS, "true AS is_touched", f"txn_count IS NULL AS {DELETED}"), "feed")
+    table.upsert(
+        refreshed.selectExpr(*PROFILE_COLUMNS, "true AS is_touched", f"txn_count IS NULL AS {DELETED}"), "feed"
+    )
     return table.read()
 
 

@@ -25,7 +25,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The indicators that are 1 for each transaction. Saves the numbered ``vocabulary``."""
     rows = history(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'one-hot')}/vocabulary"
-    return encoding.one_hot(rows, TXN_ID, CATEGORY_COLUMNS, write_table(encoding.fit_vocabulary(rows, CATEGORY_COLUMNS), path))
+    return encoding.one_hot(
+        rows, TXN_ID, CATEGORY_COLUMNS, write_table(encoding.fit_vocabulary(rows, CATEGORY_COLUMNS), path)
+    )
 
 
 def count_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -81,7 +81,11 @@ _FITTED = f"""
     kept AS (SELECT feature FROM selection WHERE decision = 'kept'),
     scalers AS MATERIALIZED (FROM ({SCALERS}) SEMI JOIN kept USING (feature))"""
 _PREPARED = ", ".join(
-    ["txn_id", _scaled(NUMERIC_FEATURES), *(f"if({name} IN (FROM kept), {name}, NULL) AS {name}" for name in _INDICATORS)]
+    [
+        "txn_id",
+        _scaled(NUMERIC_FEATURES),
+        *(f"if({name} IN (FROM kept), {name}, NULL) AS {name}" for name in _INDICATORS),
+    ]
 )
 _UNSEEN = " + ".join(f"if(delivered.{name} NOT IN (SELECT feature FROM selection), 1, 0)" for name in _INDICATORS)
 

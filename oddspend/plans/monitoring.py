@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from oddspend.functions.literals import double, quoted, string
 from oddspend.operators.density import noise_rows
 from oddspend.operators.explanation import indicator_family
+from oddspend.operators.forest import Detector
 from oddspend.operators.ordering import with_position
 from oddspend.operators.statistics import small_table
 from oddspend.plans.common import matrix_and_stored_detector, model_archive, scaled_matrix
-from oddspend.runtime import concurrently, materialize_counted
+from oddspend.runtime import concurrently, materialize, materialize_counted
 from oddspend.schema import ANOMALY, FLAG_FEATURES, NORMAL
 
 _IS_FLAGGED = f"anomaly_label = {ANOMALY}"
+_FORESTS_PER_SCAN = 8
 _COMPARISON_SCHEMA = (
     "old_model_id bigint, old_label int, new_label int, row_count bigint, user_count bigint,"
     " old_mean_score double, new_mean_score double"
@@ -27,22 +29,19 @@ _COMPARISON_SCHEMA = (
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's path length, score and label under the newest stored forest."""
     matrix, detector = matrix_and_stored_detector(spark, data_dir)
-    return detector.score(matrix.rows).select("row_id", "mean_path_length", "raw_score", "anomaly_score", "anomaly_label")
+    return detector.score(matrix.rows).select(
+        "row_id", "mean_path_length", "raw_score", "anomaly_score", "anomaly_label"
+    )
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each older stored forest and the newest agree and disagree. All of them score in one scan."""
-    matrix = scaled_matrix(spark, data_dir, spread=True)
-    archive = model_archive(spark, data_dir, matrix.layout)
-    entries = archive.entries()
-    if len(entries) == 1:
-        return small_table(spark, [], _COMPARISON_SCHEMA)
-    detectors = concurrently(spark, *(partial(archive.load, entry) for entry in entries))
-    lengths = {f"_lengths{at}": of.forest.mean_path_lengths([of.forest.trees.count]) for at, of in enumerate(detectors)}
-    newest, *older = (f"{of.forest.raw_score(f'{name}[0]')} - {double(of.offset)}" for name, of in zip(lengths, detectors))
-    old_scores = ", ".join(f"{entry.model_id}L, {score}" for entry, score in zip(entries[1:], older))
-    pairs = matrix.rows.withColumns(lengths).selectExpr(
-        "user_id", f"{newest} AS new_score", f"stack({len(older)}, {old_scores}) AS (old_model_id, old_score)"
+def _agreement(rows: DataFrame, newest: Detector, older: Mapping[int, Detector]) -> DataFrame:
+    """Compare the labels of ``newest`` with those of each older detector, by id, in one scan."""
+    detectors = {f"_lengths{at}": detector for at, detector in enumerate([newest, *older.values()])}
+    lengths = {name: of.forest.mean_path_lengths([of.forest.trees.count]) for name, of in detectors.items()}
+    new, *old = (f"{of.forest.raw_score(f'{name}[0]')} - {double(of.offset)}" for name, of in detectors.items())
+    old_scores = ", ".join(f"{model_id}L, {score}" for model_id, score in zip(older, old))
+    pairs = rows.withColumns(lengths).selectExpr(
+        "user_id", f"{new} AS new_score", f"stack({len(old)}, {old_scores}) AS (old_model_id, old_score)"
     )
     labels = (F.expr(f"if({side}_score < 0, {ANOMALY}, {NORMAL}) AS {side}_label") for side in ("old", "new"))
     return pairs.groupBy("old_model_id", *labels).agg(
@@ -53,6 +52,18 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each older stored forest and the newest agree and disagree. Only a few forests are held at a time."""
+    matrix = scaled_matrix(spark, data_dir, spread=True)
+    archive = model_archive(spark, data_dir, matrix.layout)
+    newest_entry, *older_entries = archive.entries()
+    newest, compared = archive.load(newest_entry), small_table(spark, [], _COMPARISON_SCHEMA)
+    for done, entries in enumerate(batched(older_entries, _FORESTS_PER_SCAN)):
+        older = {entry.model_id: archive.load(entry) for entry in entries}
+        compared = (materialize(compared) if done else compared).union(_agreement(matrix.rows, newest, older))
+    return compared
+
+
 def score_threshold_approx(
     spark: SparkSession, data_dir: str, contaminations: Sequence[float] = (0.01, 0.02), rank_error: float = 0.0002
 ) -> DataFrame:

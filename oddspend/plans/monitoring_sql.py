@@ -29,6 +29,7 @@ ALERTS_BY_SEGMENT = f"""
            count(*) FILTER (value = 1 AND flagged = 1) AS flagged_count,
            avg(flagged) FILTER (value = 1) AS flagged_rate, avg(flagged) FILTER (value <> 1) AS rate_outside,
            flagged_rate / nullif(avg(flagged), 0) AS lift
-    FROM ({CELLS}) JOIN (SELECT row_id, (anomaly_label = -1)::INT AS flagged FROM ({STORED_MODEL_SCORES})) USING (row_id)
+    FROM ({CELLS})
+    JOIN (SELECT row_id, (anomaly_label = -1)::INT AS flagged FROM ({STORED_MODEL_SCORES})) USING (row_id)
     WHERE feature IN {FLAG_FEATURES} OR regexp_matches(feature, '^(txn_type|location|device|most_common_location)_')
     GROUP BY feature"""

@@ -27,9 +27,11 @@ def _numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Types and numbers of missing and distinct values of the history's columns. Writes its first rows to ``preview``."""
+    """The type and the missing and distinct values of each column. Writes the first rows to ``preview``."""
     rows = read_table(spark, data_dir, "txn_history")
-    write_csv(rows.orderBy("txn_id").limit(PREVIEW_ROWS), f"{output_folder(spark, output_dir, 'table-profile')}/preview")
+    write_csv(
+        rows.orderBy("txn_id").limit(PREVIEW_ROWS), f"{output_folder(spark, output_dir, 'table-profile')}/preview"
+    )
     return distributions.column_profile(rows)
 
 
@@ -53,10 +55,15 @@ def user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and estimated distinct users, overall and per type, place and device. Only sketches are shuffled."""
-    rows = history(spark, data_dir).where("user_id IS NOT NULL").selectExpr("*", "'all' AS `all`", "xxhash64(user_id) AS user_hash")
+    rows = (
+        history(spark, data_dir)
+        .where("user_id IS NOT NULL")
+        .selectExpr("*", "'all' AS `all`", "xxhash64(user_id) AS user_hash")
+    )
     groups = rows.unpivot("user_hash", ["all", *CATEGORY_COLUMNS], "column_name", "value").where("value IS NOT NULL")
     return groups.groupBy("column_name", "value").agg(
-        F.expr("count(*) AS txn_count"), F.expr(f"hll_sketch_estimate(hll_sketch_agg(user_hash, {_SKETCH_BITS})) AS user_estimate")
+        F.expr("count(*) AS txn_count"),
+        F.expr(f"hll_sketch_estimate(hll_sketch_agg(user_hash, {_SKETCH_BITS})) AS user_estimate"),
     )
 
 
@@ -67,7 +74,9 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     values = old.union(new).unpivot("is_old", list(CATEGORY_COLUMNS), "column_name", "value").where("value IS NOT NULL")
     sides = (F.expr("count_if(is_old) AS history_count"), F.expr("count_if(NOT is_old) AS feed_count"))
     counts = values.groupBy("column_name", "value").agg(*sides)
-    one_row_per_column = counts.groupBy("column_name").agg(F.expr("sum(history_count) AS old"), F.expr("sum(feed_count) AS new"))
+    one_row_per_column = counts.groupBy("column_name").agg(
+        F.expr("sum(history_count) AS old"), F.expr("sum(feed_count) AS new")
+    )
     return counts.join(F.broadcast(one_row_per_column), "column_name").selectExpr(
         *counts.columns,
         "try_divide(history_count, old) AS history_share",

@@ -6,7 +6,8 @@ CELLS = "UNPIVOT scaled_rows ON COLUMNS(* EXCLUDE (row_id, user_id, timestamp))
 
 
 def _expected_depth(rows: str) -> str:
-    return f"if({rows} <= 2, {rows} - 1, 2 * (ln(greatest({rows} - 1, 1)) + 0.5772156649015329) - 2 * ({rows} - 1) / {rows})"
+    harmonic_number = f"(ln(greatest({rows} - 1, 1)) + 0.5772156649015329)"
+    return f"if({rows} <= 2, {rows} - 1, 2 * {harmonic_number} - 2 * ({rows} - 1) / {rows})"
 
 
 def scores_under(models: str) -> str:

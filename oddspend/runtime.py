@@ -98,9 +98,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Before work that costs far more than the scan, give every core a part of an input too small to have enough splits.
+    """Give every core a part of an input that is too small to have enough splits.
 
-    A larger input is never shuffled.
+    This is for work that costs far more than the scan, such as parsing. A larger input is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _BYTES_WORTH_A_SCAN_TASK else rows

@@ -1,8 +1,8 @@
-"""Writers for job outputs. A rerun replaces what the previous run wrote."""
+"""Writers for job outputs. A rerun replaces the job's own earlier output, and nothing else."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from oddspend.sources import files
 
@@ -16,9 +16,20 @@ CSV_FORMAT = {
 }
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace ``path``. A hidden marker beside the folder tells it from somebody else's."""
+    spark, (parent, _, name) = rows.sparkSession, str(path).rstrip("/").rpartition("/")
+    marker = f"{parent or '.'}/.{name}.oddspend"
+    if not files.exists(spark, marker):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists and was not written by this library, so it is left alone")
+        files.write_bytes(spark, marker, b"")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
@@ -27,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
 
     Sorted rows stay sorted when the files are taken in name order.
     """
-    rows.write.mode("overwrite").options(**CSV_FORMAT, nullValue=missing).csv(path)
+    _replacing(rows, path).options(**CSV_FORMAT, nullValue=missing).csv(path)
 
 
 def read_csv_verbatim(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -65,4 +65,6 @@ def keep_sequence_features(spark: SparkSession, arrivals: Arrivals, output_dir:
     def revised(rows: DataFrame) -> DataFrame:
         return revise_sequence_features(table.read(), rows).drop("is_added") if table.exists() else from_scratch(rows)
 
-    return _follow(spark, arrivals, output_dir, table, lambda rows, label: upsert_once(table, label, lambda: revised(rows)))
+    return _follow(
+        spark, arrivals, output_dir, table, lambda rows, label: upsert_once(table, label, lambda: revised(rows))
+    )

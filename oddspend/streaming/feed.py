@@ -6,6 +6,10 @@ watermark and remember every delivery id. Give a long-running one the RocksDB st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +27,23 @@ _QUALITY_CHECKS = {
     "delivery_count": "true",
     "late_count": "received_at > timestamp + INTERVAL '24' HOUR",
     "unusable_count": f"NOT ({IS_USABLE})",
-    "missing_context_count": " OR ".join(f"coalesce({name}, '') IN ('', '{NO_DATA}', '{MISSING_TOKEN}')" for name in _CONTEXT),
+    "missing_context_count": " OR ".join(
+        f"coalesce({name}, '') IN ('', '{NO_DATA}', '{MISSING_TOKEN}')" for name in _CONTEXT
+    ),
     "unseen_count": " OR ".join(f"{name} IS NOT NULL AND _known_{name} IS NULL" for name in _CONTEXT),
 }
 
 
 def _distinct_deliveries(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
-    return arrivals.read(spark, DELIVERY_SCHEMA).dropDuplicates(["delivery_id"])
+    """A stream drops duplicates only after the shuffle, so a storm of resent copies is thinned before it."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
+
+    return (
+        arrivals.read(spark, DELIVERY_SCHEMA).mapInArrow(first_copies, DELIVERY_SCHEMA).dropDuplicates(["delivery_id"])
+    )
 
 
 def keep_current_transactions(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamJob:
@@ -40,7 +54,7 @@ def keep_current_transactions(spark: SparkSession, arrivals: Arrivals, output_di
 
 
 def watch_feed_quality(spark: SparkSession, arrivals: Arrivals, output_dir: str, history: DataFrame) -> StreamJob:
-    """Count in ``hours`` the deliveries that are late, unusable, lack a place or device, or bring one that ``history`` lacks."""
+    """Count in ``hours`` the deliveries that are late or unusable, or whose place or device is missing or new."""
     known = materialize(stack_categories(history, _CONTEXT).distinct())
     schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _QUALITY_CHECKS)])
     hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], schema)
@@ -50,10 +64,17 @@ def watch_feed_quality(spark: SparkSession, arrivals: Arrivals, output_dir: str,
             values = known.where(f"source_column = '{name}'").selectExpr(f"value AS {name}", f"true AS _known_{name}")
             deliveries = lookup(deliveries, values, [name], ["delivery_id"])
         hour = F.expr("CAST(date(received_at) AS timestamp_ntz) + make_dt_interval(0, hour(received_at)) AS hour_start")
-        added = deliveries.groupBy(hour).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _QUALITY_CHECKS.items()))
+        added = deliveries.groupBy(hour).agg(
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in _QUALITY_CHECKS.items())
+        )
         both = added.withColumn("_changed", F.lit(True)).unionByName(hours.read().withColumn("_changed", F.lit(False)))
         sums = (F.expr(f"sum({name}) AS {name}") for name in _QUALITY_CHECKS)
-        return both.groupBy("hour_start").agg(*sums, F.expr("bool_or(_changed) AS _changed")).where("_changed").drop("_changed")
+        return (
+            both.groupBy("hour_start")
+            .agg(*sums, F.expr("bool_or(_changed) AS _changed"))
+            .where("_changed")
+            .drop("_changed")
+        )
 
     def handle(deliveries: DataFrame, label: str) -> None:
         upsert_once(hours, label, lambda: changed_hours(deliveries))

@@ -17,13 +17,18 @@ from oddspend.sources.keyed_table import DELETED, KeyedTable
 from oddspend.sources.model_store import load_model
 from oddspend.streaming.runner import DELIVERY_SCHEMA, Arrivals, StreamJob, for_each_batch, keep_table, upsert_once
 
-_SCORE_SCHEMA = "txn_id bigint, user_id string, timestamp timestamp_ntz, score_offset double, anomaly_score double, anomaly_label int"
+_SCORE_SCHEMA = (
+    "txn_id bigint, user_id string, timestamp timestamp_ntz,"
+    " score_offset double, anomaly_score double, anomaly_label int"
+)
 
 
 def _scaled_rows(spark: SparkSession, arrivals: Arrivals, detector: Detector) -> DataFrame:
     """The arriving rows with the detector's features."""
     features = [quoted(name) for name in detector.forest.layout.numeric]
-    schema = ", ".join(["row_id bigint, user_id string, timestamp timestamp_ntz", *(f"{name} double" for name in features)])
+    schema = ", ".join(
+        ["row_id bigint, user_id string, timestamp timestamp_ntz", *(f"{name} double" for name in features)]
+    )
     matrix = Matrix.of_scaled_table(arrivals.read(spark, schema))
     detector.forest.check_layout(matrix.layout)
     return matrix.rows
@@ -34,7 +39,9 @@ def raise_alerts(
 ) -> StreamJob:
     """Append one explained alert per flagged row to ``alerts``. The job has no state and no shuffle."""
     explained = with_explanations(detector.anomalies(_scaled_rows(spark, arrivals, detector)), detector.forest, top_n)
-    alerts, path = explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation"), f"{output_dir}/alerts"
+    alerts, path = (
+        explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation"), f"{output_dir}/alerts"
+    )
     query = arrivals.start(alerts.writeStream.format("parquet").option("path", path), output_dir)
     return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(files.literal(path)))
 
@@ -53,7 +60,9 @@ def track_daily_rate(spark: SparkSession, arrivals: Arrivals, output_dir: str, d
     return keep_table(rates, arrivals, output_dir, "days", "txn_date")
 
 
-def score_feed(spark: SparkSession, arrivals: Arrivals, output_dir: str, history: DataFrame, model_path: str) -> StreamJob:
+def score_feed(
+    spark: SparkSession, arrivals: Arrivals, output_dir: str, history: DataFrame, model_path: str
+) -> StreamJob:
     """Keep in ``scores`` the score of every delivered transaction, in its latest version.
 
     A delivery changes its user's profile and timeline, so that user's other delivered transactions

@@ -60,7 +60,9 @@ def _same(a: object, b: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by 1e-9."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert len(actual) == len(expected)
     pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
     different = [(ours, theirs) for ours, theirs in pairs if not all(map(_same, ours, theirs))]

@@ -26,9 +26,15 @@ TIMELINE = [
 def test_hand_traced_timeline(spark, group_rows):
     rows = [(txn, datetime.fromisoformat(time), *fields) for txn, time, *fields, _ in TIMELINE]
     with settings(spark, {GROUP_ROWS: group_rows}):
-        found = {row.txn_id: row for row in with_all_features(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect()}
-    names = ("time_since_last_txn", "txn_count_24hr", "is_new_location", "geo_device_mismatch", "is_weekend", "is_night")
-    assert {txn: tuple(row[name] for name in names) for txn, row in found.items()} == {row[0]: row[-1] for row in TIMELINE}
+        found = {
+            row.txn_id: row for row in with_all_features(spark.createDataFrame(rows, TRANSACTION_SCHEMA)).collect()
+        }
+    names = (
+        "time_since_last_txn", "txn_count_24hr", "is_new_location", "geo_device_mismatch", "is_weekend", "is_night"
+    )
+    assert {
+        txn: tuple(row[name] for name in names) for txn, row in found.items()
+    } == {row[0]: row[-1] for row in TIMELINE}
     first, lone = found[1], found[6]
     assert (first.avg_user_transaction_amount, first.user_max_transaction_amount) == (30, 50)
     assert (first.std_user_transaction_amount, first.amount_zscore) == pytest.approx((15.811388, -1.264911))
@@ -86,6 +92,8 @@ def test_timeline_files_are_in_order_by_name(spark, skewed_dir, tmp_path):
 
 
 def test_wrong_columns_are_named(spark):
-    table = spark.createDataFrame([], "timestamp string, user_id string, txn_type string, txn_amount double, location string")
+    table = spark.createDataFrame(
+        [], "timestamp string, user_id string, txn_type string, txn_amount double, location string"
+    )
     with pytest.raises(ValueError, match="timestamp must be timestamp_ntz but is string; device .* missing"):
         check_columns(table)

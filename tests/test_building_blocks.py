@@ -37,8 +37,12 @@ def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, how):
 def test_positions_equal_row_numbers(spark):
     rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 0, id % 11) AS team", "id * 7919 % 13 AS points")
     with settings(spark, AS_IF_LARGE):
-        numbered = with_position(rows, [F.desc("points"), "id"], "place", within=["team"]).select(*rows.columns, "place")
-        expected = rows.selectExpr("*", "bigint(row_number() OVER (PARTITION BY team ORDER BY points DESC, id)) AS place")
+        numbered = with_position(
+            rows, [F.desc("points"), "id"], "place", within=["team"]
+        ).select(*rows.columns, "place")
+        expected = rows.selectExpr(
+            "*", "bigint(row_number() OVER (PARTITION BY team ORDER BY points DESC, id)) AS place"
+        )
         assert_same_rows(numbered, expected)
 
 
@@ -52,7 +56,9 @@ def test_quantiles_are_exact(spark, fetched):
         "sparse": np.where(np.arange(size) % 1000 == 1, np.arange(size), np.nan),
         "empty": np.full(size, np.nan),
     }
-    rows = spark.createDataFrame(pa.table({name: pa.array(values, from_pandas=True) for name, values in columns.items()}))
+    rows = spark.createDataFrame(
+        pa.table({name: pa.array(values, from_pandas=True) for name, values in columns.items()})
+    )
     with settings(spark, {QUANTILE_VALUES: fetched}):
         found = exact_quantiles(rows, list(columns), levels)
     assert found.pop("empty") == [None] * len(levels)
@@ -64,7 +70,9 @@ def test_components_of_a_graph_too_large_for_one_task(spark):
     chain = [(node, node + 1) for node in range(100, 220)]
     star = [(1000, node) for node in range(-40, 0)]
     with settings(spark, {GROUP_ROWS: 50}):
-        found = connected_components(spark.createDataFrame([*chain, *star, (7, 8), (8, 7), (9, 9)], "a bigint, b bigint"))
+        found = connected_components(
+            spark.createDataFrame([*chain, *star, (7, 8), (8, 7), (9, 9)], "a bigint, b bigint")
+        )
     expected = dict.fromkeys(range(100, 221), 100) | dict.fromkeys([1000, *range(-40, 0)], -40) | {7: 7, 8: 7}
     assert dict(found.collect()) == expected
 

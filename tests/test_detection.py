@@ -22,7 +22,9 @@ def flag_count(rows: int) -> int:
 
 def check_rows_are_unchanged(found, folder: str) -> None:
     source = read_arrow(folder, "txn_history")
-    assert_same_rows(found.select(source.column_names), source.join(found.select(["txn_id"]), "txn_id", join_type="left semi"))
+    assert_same_rows(
+        found.select(source.column_names), source.join(found.select(["txn_id"]), "txn_id", join_type="left semi")
+    )
 
 
 def check_scores(found: list[dict], matrix: pd.DataFrame, model) -> None:
@@ -30,8 +32,12 @@ def check_scores(found: list[dict], matrix: pd.DataFrame, model) -> None:
     nodes, layout = model.detector.forest.nodes.to_pylist(), model.state.layout
     for row in found:
         cells = matrix.loc[row["txn_id"]]
-        categories = (cells[f"{name}_indicator"] and cells[f"{name}_indicator"][len(name) + 1 :] for name in layout.categorical)
-        length = brute_force.mean_path_length(nodes, [*cells[list(layout.numeric)].astype(float).fillna(0), *categories])
+        categories = (
+            cells[f"{name}_indicator"] and cells[f"{name}_indicator"][len(name) + 1 :] for name in layout.categorical
+        )
+        length = brute_force.mean_path_length(
+            nodes, [*cells[list(layout.numeric)].astype(float).fillna(0), *categories]
+        )
         raw_score = -(2 ** (-length / brute_force.expected_depth(128)))
         assert row["anomaly_score"] == pytest.approx(raw_score - model.detector.offset)
 
@@ -65,7 +71,9 @@ def test_report_is_written_in_user_and_time_order(spark, output, report):
     ordered = report.sort_by([(column, "ascending") for column in ("user_id", "timestamp", "txn_id")])
     written = [(int(row["txn_id"]), row["explanation"]) for row in read_csv_rows(output / "report")]
     assert written == [(row["txn_id"], row["explanation"]) for row in ordered.to_pylist()]
-    assert spark.read.parquet(f"{output}/quarantine").where("txn_id = 10").first().reject_reason == "no_user_no_timestamp"
+    assert spark.read.parquet(f"{output}/quarantine").where(
+        "txn_id = 10"
+    ).first().reject_reason == "no_user_no_timestamp"
 
 
 def test_scoring_flags_the_same_rows_whatever_their_order(spark, odd_dir, report, tmp_path):
@@ -115,7 +123,9 @@ def test_command_line_on_raw_logs(spark, small_dir, tmp_path, capsys):
 def test_extra_export_columns_become_features(spark, tmp_path):
     lines = [f"2025-03-01 12:00:00,user{at},debit,5,Leeds,A,{'web' if at % 2 else 'card'},{at % 7}" for at in range(90)]
     lines.insert(40, "2025-03-01 12:00:00,odd,debit,5,Leeds,A,pigeon,30")
-    (tmp_path / "a.csv").write_text("\n".join(["timestamp,user_id,txn_type,txn_amount,location,device,channel,fee", *lines]))
+    (tmp_path / "a.csv").write_text(
+        "\n".join(["timestamp,user_id,txn_type,txn_amount,location,device,channel,fee", *lines])
+    )
     (row,) = detection.detect_and_explain_files(spark, tmp_path / "a.csv", tmp_path / "out").collect()
     assert (row.line_no, row.channel, row.fee) == (42, "pigeon", 30)
     assert "Fee = 30.00 decreased" in row.explanation and "Channel pigeon = 1.00 decreased" in row.explanation
@@ -146,12 +156,16 @@ def test_monthly_training_goes_on_with_the_months_not_yet_saved(spark, small_dir
 
     march, output = months("march", "month(timestamp) = 3"), tmp_path / "out"
     (first,) = detection.retrain_monthly(spark, march, output).collect()
-    rows, kept = len(run_sql(matrices_sql.MODEL_MATRIX, march)), run_sql(matrices_sql.SELECTION, march)["decision"].to_pylist()
+    rows, kept = (
+        len(run_sql(matrices_sql.MODEL_MATRIX, march)), run_sql(matrices_sql.SELECTION, march)["decision"].to_pylist()
+    )
     assert first[:4] == (date(2025, 3, 1), rows, kept.count("kept"), flag_count(rows))
     saved_at = (output / "models/2025-03/manifest.json").stat().st_mtime_ns
 
     one_row_of_may = "txn_id = (SELECT max_by(txn_id, timestamp) FROM txn_history)"
-    registry = sorted(detection.retrain_monthly(spark, months("later", f"month(timestamp) < 5 OR {one_row_of_may}"), output).collect())
+    registry = sorted(
+        detection.retrain_monthly(spark, months("later", f"month(timestamp) < 5 OR {one_row_of_may}"), output).collect()
+    )
     assert [row.month_start.month for row in registry] == [3, 4] and registry[0] == first
     assert (output / "models/2025-03/manifest.json").stat().st_mtime_ns == saved_at
     assert load_model(spark, f"{output}/models/2025-04").detector.offset == registry[1].score_offset

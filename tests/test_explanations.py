@@ -102,7 +102,9 @@ def cells(spark, odd_dir):
 def test_attributions_add_up_to_the_path_length(odd_dir, cells):
     lengths = run_sql(scoring_sql.STORED_MODEL_SCORES, odd_dir).to_pandas().sort_values("row_id").mean_path_length
     assert len(cells) == 38 * len(lengths) and cells.base_value.nunique() == 1
-    np.testing.assert_allclose(cells.groupby("row_id").attribution.sum() + cells.base_value.iloc[0], lengths, rtol=1e-10)
+    np.testing.assert_allclose(
+        cells.groupby("row_id").attribution.sum() + cells.base_value.iloc[0], lengths, rtol=1e-10
+    )
 
 
 def test_importance_summarises_the_attributions(spark, odd_dir, cells):
@@ -127,7 +129,9 @@ def test_estimated_importance_grows_its_sample_until_it_is_precise(spark, monkey
 def flagged_as_requests(odd_dir, cells, tmp_path_factory) -> str:
     """The flagged rows' values and attributions in the form in which outside models hand them in."""
     flagged = run_sql(scoring_sql.STORED_MODEL_SCORES, odd_dir).to_pandas().query("anomaly_label == -1").row_id
-    lists = cells[cells.row_id.isin(flagged)].groupby("row_id")[["feature", "value", "attribution"]].agg(list).reset_index()
+    lists = (
+        cells[cells.row_id.isin(flagged)].groupby("row_id")[["feature", "value", "attribution"]].agg(list).reset_index()
+    )
     lists.columns = ["request_id", "feature_names", "feature_values", "attributions"]
     return put_table(tmp_path_factory.mktemp("requests"), "explain_requests", pa.table(lists.assign(top_n=3)))
 
@@ -136,7 +140,9 @@ def test_stored_model_report(spark, odd_dir, flagged_as_requests, tmp_path):
     report = explanations.explain_with_saved_model(spark, odd_dir, tmp_path)
     expected = run_sql(explanations_sql.SENTENCES, flagged_as_requests)
     assert_same_rows(report.selectExpr("row_id AS request_id", "explanation"), expected)
-    assert sorted(row["explanation"] for row in read_csv_rows(tmp_path / "report")) == sorted(expected["explanation"].to_pylist())
+    assert sorted(row["explanation"] for row in read_csv_rows(tmp_path / "report")) == sorted(
+        expected["explanation"].to_pylist()
+    )
 
     matrix, detector = matrix_and_stored_detector(spark, odd_dir)
     assert explanations.explain_matrix(matrix, Detector(detector.forest, -1.0), tmp_path).collect() == []

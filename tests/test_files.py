@@ -32,7 +32,9 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
 
 def test_scan_leaves_out_metadata_and_junk(spark, tmp_path):
     contents = {"a.log": f'raw_log\n{RECORD}\n "x, y" \nMALFORMED_LOG\n""\n\nlast', "header-only.log": "raw_log\n"}
-    assert sorted(scan_logs(spark, put_files(tmp_path, contents)).collect()) == [("a.log", 3, '"x, y"'), ("a.log", 7, "last")]
+    assert sorted(scan_logs(spark, put_files(tmp_path, contents)).collect()) == [
+        ("a.log", 3, '"x, y"'), ("a.log", 7, "last")
+    ]
 
 
 def test_missing_path_fails_clearly(spark, tmp_path):
@@ -52,7 +54,9 @@ def test_unusable_header_fails_clearly(spark, tmp_path, content, message):
 def test_parsed_csv_survives_the_round_trip_and_is_replaced(spark, tmp_path):
     lines = ["raw_log", RECORD, 'x::::Gift::12345678.90::a, "b"::7" \\ 星', "deposit", "MALFORMED_LOG", "nothing"]
     source, output = put_files(tmp_path / "in", {"a.log": "\r\n".join(lines)}), tmp_path / "out"
-    assert convert_logs_to_csv(spark, source, output, skip_lines=1).where("timestamp = '2025-03-09 02:30:00'").count() == 1
+    assert convert_logs_to_csv(spark, source, output, skip_lines=1).where(
+        "timestamp = '2025-03-09 02:30:00'"
+    ).count() == 1
     assert sorted(convert_logs_to_csv(spark, source, output).collect()) == [
         ("No data", "", "gift", 12345678.9, 'a, "b"', '7" \\ 星'),
         ("No data", "No data", "deposit", None, "No data", "No data"),
@@ -62,6 +66,13 @@ def test_parsed_csv_survives_the_round_trip_and_is_replaced(spark, tmp_path):
     assert dict(quarantine.collect()) == {1: "skipped", 2: "skipped", 5: "junk", 6: "empty_record"}
 
 
+def test_a_folder_that_somebody_else_made_is_not_replaced(spark, tmp_path):
+    put_files(tmp_path, {"in/a.log": "raw_log", "out/parsed/notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="parsed"):
+        convert_logs_to_csv(spark, tmp_path / "in", tmp_path / "out")
+    assert (tmp_path / "out/parsed/notes.txt").read_text() == "keep"
+
+
 def test_export_cells_are_typed(spark, tmp_path):
     lines = [
         f"﻿{HEADER},channel,fee",
@@ -87,7 +98,8 @@ def test_export_cells_are_typed(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header_and_loaded_once(spark, tmp_path):
     contents = {
         "export.csv": f"raw_log\nMALFORMED_LOG\n{RECORD}\n",
-        "gateway.log": "fee,device,location,txn_amount,txn_type,user_id,timestamp,a.b\n1,A,Leeds,2,debit,u2,,web\n2\nn/a\n?\n",
+        "gateway.log": "fee,device,location,txn_amount,txn_type,user_id,timestamp,a.b\n"
+        "1,A,Leeds,2,debit,u2,,web\n2\nn/a\n?\n",
     }
     source = put_files(tmp_path / "in", contents)
     load_landing_folder(spark, source, tmp_path / "out")

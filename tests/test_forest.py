@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from oddspend.operators.forest import Forest, ForestParams, fit_detector, fit_forest
+from oddspend.operators.forest import Forest, fit_detector, fit_forest
 from oddspend.operators.matrix import Layout, Matrix, assemble
 from oddspend.plans import monitoring, scoring_sql, training
 from oddspend.plans.common import matrix_and_stored_detector, scaled_matrix
@@ -48,7 +48,9 @@ def test_row_order_and_partitioning_do_not_change_the_forest(spark, odd_dir, nod
 
 def test_a_small_matrix_is_used_whole_and_split_until_rows_are_equal(spark):
     points = [(0, 1.0, 5.0), (1, 1.0, 5.0), (2, 1.0, 5.0), (3, 2.0, 5.0), (4, 2.0, 5.0)]
-    forest = fit_forest(Matrix.of_scaled_table(spark.createDataFrame(points, "row_id bigint, a double, constant double")))
+    forest = fit_forest(
+        Matrix.of_scaled_table(spark.createDataFrame(points, "row_id bigint, a double, constant double"))
+    )
     table = forest.nodes.to_pandas()
     assert forest.params.max_samples == 5
     assert table.groupby("n_samples").size().to_dict() == {2: 100, 3: 100, 5: 100}
@@ -75,7 +77,9 @@ def test_scores_follow_the_definition(odd_dir, nodes, scores):
 
 def test_planted_outliers_are_flagged(spark):
     random = np.random.default_rng(3)
-    points = np.vstack([random.uniform(20, 60, (10, 4)) * random.choice([-1, 1], (10, 4)), random.normal(size=(990, 4))])
+    points = np.vstack(
+        [random.uniform(20, 60, (10, 4)) * random.choice([-1, 1], (10, 4)), random.normal(size=(990, 4))]
+    )
     table = spark.createDataFrame(pa.table({"row_id": np.arange(1000), **dict(zip("abcd", points.T))}))
     matrix = Matrix.of_scaled_table(table)
     assert sorted(row.row_id for row in fit_detector(matrix)[0].anomalies(matrix.rows).collect()) == list(range(10))
@@ -84,7 +88,9 @@ def test_planted_outliers_are_flagged(spark):
 def test_the_threshold_of_a_larger_table_is_exact_though_only_its_tail_is_stored(spark):
     matrix = scaled_matrix(spark, data_dir("sf0.1"))
     detector, flagged = fit_detector(matrix)
-    assert detector.offset == pytest.approx(detector.score(matrix.rows).select("raw_score").toPandas().raw_score.quantile(0.01), abs=1e-15)
+    assert detector.offset == pytest.approx(
+        detector.score(matrix.rows).select("raw_score").toPandas().raw_score.quantile(0.01), abs=1e-15
+    )
     assert flagged.count() == math.ceil(0.01 * (matrix.size - 1))
 
 
@@ -99,7 +105,9 @@ def test_too_few_rows_fail(spark, small_dir):
 def test_grid_and_tradeoff_agree_with_a_single_fit(spark, odd_dir, scores):
     grid = {row[:3]: row for row in training.forest_grid(spark, odd_dir).collect()}
     assert len(grid) == 8
-    assert grid[100, 128, 0.01][3:] == pytest.approx((len(scores), scores.anomaly_score.mean(), (scores.anomaly_score < 0).sum()))
+    assert grid[100, 128, 0.01][3:] == pytest.approx(
+        (len(scores), scores.anomaly_score.mean(), (scores.anomaly_score < 0).sum())
+    )
     tradeoff = training.grid_tradeoff(spark, odd_dir).collect()
     assert len(tradeoff) == 4
     for row in tradeoff:
@@ -119,7 +127,9 @@ def test_grid_lists_the_lowest_rows(spark, odd_dir, scores):
 def test_tuning_detects_with_the_default_forest_and_saves_it(spark, small_dir, tmp_path):
     flagged = training.tune_and_detect(spark, small_dir, tmp_path).select("row_id", "anomaly_score").toArrow()
     assert len(flagged) == math.ceil(0.01 * 299)
-    assert_same_rows(training.forest_scores(spark, small_dir).where("anomaly_label = -1").select(flagged.column_names), flagged)
+    assert_same_rows(
+        training.forest_scores(spark, small_dir).where("anomaly_label = -1").select(flagged.column_names), flagged
+    )
     reloaded = load_detector(spark, f"{tmp_path}/model").anomalies(scaled_matrix(spark, small_dir).rows)
     assert_same_rows(reloaded.select(flagged.column_names), flagged)
     assert [len(row.preview) for row in spark.read.parquet(f"{tmp_path}/grid").collect()] == [3] * 8
@@ -140,7 +150,12 @@ def test_a_stored_model_is_checked(spark, small_dir):
 def test_a_node_with_half_a_split_is_read_as_a_leaf(spark, small_dir, caplog):
     forest = matrix_and_stored_detector(spark, small_dir)[1].forest
     thresholds = pc.if_else(pc.equal(forest.nodes["depth"], 0), None, forest.nodes["threshold"])
-    stumps = Forest(spark, forest.nodes.drop_columns("threshold").append_column("threshold", thresholds), forest.layout, forest.params)
+    stumps = Forest(
+        spark,
+        forest.nodes.drop_columns("threshold").append_column("threshold", thresholds),
+        forest.layout,
+        forest.params,
+    )
     assert stumps.trees.mean_path_lengths(np.zeros((2, 38)), [100]) == pytest.approx(brute_force.expected_depth(256))
     assert "100 nodes have an incomplete split" in caplog.text
 

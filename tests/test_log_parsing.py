@@ -98,7 +98,9 @@ def test_rendered_transactions_parse_back(spark, small_dir):
     layout = F.get(F.lit(layouts), F.expr(f"int(txn_id % {len(layouts)})"))
     line = F.printf(layout, F.expr("string(timestamp)"), *TRANSACTION_COLUMNS[1:])
     assert clean.count() > 300
-    assert_same_rows(parsing.records(parsing.parse_lines(clean.select("txn_id", line.alias("raw_log"))), "txn_id"), clean)
+    assert_same_rows(
+        parsing.records(parsing.parse_lines(clean.select("txn_id", line.alias("raw_log"))), "txn_id"), clean
+    )
 
 
 def test_parsing_stays_in_the_jvm_and_runs_each_pattern_once(spark, small_dir):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oddspend.operators.embedding import with_embedding
+from oddspend.operators.embedding import embed
 from oddspend.operators.families import with_families
 from oddspend.operators.forest import fit_forest
 from oddspend.operators.matrix import Layout, Matrix, assemble
@@ -34,7 +34,9 @@ def test_cluster_projection(spark, odd_dir):
     found = clustering.cluster_projection(spark, odd_dir).toArrow()
     expected = brute_force.principal_components(features_by_row(odd_dir).loc[found["row_id"].to_numpy()].to_numpy())
     np.testing.assert_allclose(np.column_stack([found["x"], found["y"]]), expected, atol=1e-7)
-    assert_same_rows(found.drop_columns(["x", "y"]), run_sql(clustering_sql.DENSITY_CLUSTERS, odd_dir).drop_columns("point_role"))
+    assert_same_rows(
+        found.drop_columns(["x", "y"]), run_sql(clustering_sql.DENSITY_CLUSTERS, odd_dir).drop_columns("point_role")
+    )
 
 
 def test_each_scope_has_its_own_components(spark, odd_dir):
@@ -50,7 +52,7 @@ def test_rows_on_a_line(spark, size):
     matrix = Matrix(assemble(spark.range(size), ["0.1 - 3 * id", "4 * id"]), ("id",), Layout(("a", "b")))
     found = matrix.rows.withColumns(principal_components(matrix)).collect()
     assert [(row.x, row.y) for row in found] == [(pytest.approx(5 * (at - (size - 1) / 2)), 0) for at in range(size)]
-    places = with_embedding(matrix).select("x", "y").collect()
+    places = embed(matrix).select("x", "y").collect()
     assert len(set(places)) == size and np.isfinite(places).all()
 
 
@@ -83,12 +85,14 @@ def test_planted_causes_become_families(spark):
     random = np.random.default_rng(2)
     points = random.normal(size=(3000, 5))
     points[np.arange(60), np.arange(60) % 3] += random.uniform(15, 30, 60)
-    matrix = Matrix.of_scaled_table(spark.createDataFrame(pa.table({"row_id": np.arange(3000), **dict(zip("abcde", points.T))})))
+    matrix = Matrix.of_scaled_table(
+        spark.createDataFrame(pa.table({"row_id": np.arange(3000), **dict(zip("abcde", points.T))}))
+    )
     forest = fit_forest(matrix)
 
     def families(condition: str) -> list:
         return with_families(replace(matrix, rows=matrix.rows.where(condition)), forest, ["row_id"]).collect()
 
     assert {(row.row_id % 3, row.family_causes) for row in families("row_id < 60")} == {(0, "a"), (1, "b"), (2, "c")}
-    assert families("row_id = 1") == [(1, 0, 1, "b")]
+    assert families("row_id = 1") == [(1, 0, 1, "b", None)]
     assert families("row_id < 0") == []

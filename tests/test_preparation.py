@@ -15,7 +15,9 @@ def test_the_three_scalers_and_their_order(spark):
     rows = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     rows = rows.selectExpr(*(f"x AS {name}" for name in names), "0.3D AS hour_of_day_sin", "double(NULL) AS is_night")
     scalers = fit_scalers(rows, summarize(rows, rows.columns))
-    scaled = rows.orderBy("fee").selectExpr(*(f"{of.expression()} AS {of.feature}" for of in scalers)).toArrow().to_pydict()
+    scaled = (
+        rows.orderBy("fee").selectExpr(*(f"{of.expression()} AS {of.feature}" for of in scalers)).toArrow().to_pydict()
+    )
     assert list(scaled.items()) == [
         ("amount_zscore", pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], abs=1e-6)),
         ("hour_of_day_sin", [0, 0, 0, 0]),
@@ -27,7 +29,14 @@ def test_the_three_scalers_and_their_order(spark):
 
 
 def test_selection_uses_signed_correlation_with_any_earlier_feature(spark):
-    numbers = {"flat": "id / 1e4", "x": "id", "twice": "2 * id", "negated": "-id", "odd": "id % 2", "lone": "if(id = 0, 1, NULL)"}
+    numbers = {
+        "flat": "id / 1e4",
+        "x": "id",
+        "twice": "2 * id",
+        "negated": "-id",
+        "odd": "id % 2",
+        "lone": "if(id = 0, 1, NULL)",
+    }
     texts = {"parity": "string(id % 2)", "city": "string(id % 5)", "shop": "if(id % 5 = 0, 'a', NULL)"}
     rows = spark.range(100).selectExpr(*(f"{value} AS {name}" for name, value in (numbers | texts).items()))
     report = fit_feature_state(Features(rows, 100, ("x",), Recipe(tuple(numbers), tuple(texts)))).selection_report()
@@ -57,5 +66,7 @@ def test_a_large_vocabulary_stays_a_table(spark, odd_dir, tmp_path, monkeypatch)
     put_table(tmp_path, "txn_feed", read_arrow(odd_dir, "txn_feed"))
     monkeypatch.setattr(preparation, "MAX_INDICATOR_COLUMNS", 50)
     with settings(spark, {BROADCAST_BYTES: 0}):
-        assert_same_rows(matrices.feature_matrix(spark, folder, tmp_path / "out"), run_sql(matrices_sql.MODEL_MATRIX, folder))
+        assert_same_rows(
+            matrices.feature_matrix(spark, folder, tmp_path / "out"), run_sql(matrices_sql.MODEL_MATRIX, folder)
+        )
     assert spark.read.parquet(f"{tmp_path}/out/matrix").columns[-1] == "device_indicator"

@@ -18,7 +18,9 @@ def test_estimated_quartiles_are_within_their_ranks(spark):
         assert (row.value_count, row.min_value, row.max_value) == pytest.approx((len(values), values[0], values[-1]))
         assert row.robust_divisor == (row.p75 - row.p25 or 1)
         for level, estimate in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
-            first, last = math.floor((level - 0.001) * (len(values) - 1)), math.ceil((level + 0.001) * (len(values) - 1))
+            first, last = (
+                math.floor((level - 0.001) * (len(values) - 1)), math.ceil((level + 0.001) * (len(values) - 1))
+            )
             assert values[first] - 1e-9 <= estimate <= values[last] + 1e-9
 
 

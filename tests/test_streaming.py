@@ -87,7 +87,9 @@ def test_feed_scores_equal_those_of_one_batch(spark, odd_dir, tmp_path, output,
     past, model_path = history(spark, odd_dir), f"{tmp_path}/model"
     train_and_save(past, model_path)
     found = run_with_a_crash(scoring.score_feed, "txn_feed", past, model_path)
-    assert_same_rows(found, load_model(spark, model_path).verdicts(delivered_features(past, feed_table(spark, odd_dir))))
+    assert_same_rows(
+        found, load_model(spark, model_path).verdicts(delivered_features(past, feed_table(spark, odd_dir)))
+    )
     rejected = KeyedTable(spark, output / "quarantine", ["delivery_id"]).read().drop("reject_reason")
     assert_same_rows(rejected, run_sql(f"SELECT DISTINCT * FROM txn_feed WHERE {UNUSABLE}", odd_dir))
 
