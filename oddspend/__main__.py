@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from oddspend.functions.sentences import DEFAULT_REASONS
+from oddspend.operators.intake import as_transactions
 from oddspend.plans.detection import detect_and_explain, detect_and_explain_files
 from oddspend.session import build_session
 
@@ -15,12 +16,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("input", help="a file, folder or glob of raw logs or CSV exports")
     parser.add_argument("output", help="the folder for the report, the model and the quarantine")
     parser.add_argument("--top-n", type=int, default=DEFAULT_REASONS, help="reasons per sentence")
-    parser.add_argument("--parquet", action="store_true", help="the input is a typed table with a txn_id column")
+    parser.add_argument("--parquet", action="store_true", help="the input is a table of transactions or log lines")
     options = parser.parse_args(arguments)
 
     spark = build_session()
     if options.parquet:
-        report = detect_and_explain(spark.read.parquet(options.input), options.output, options.top_n)
+        report = detect_and_explain(as_transactions(spark.read.parquet(options.input)), options.output, options.top_n)
     else:
         report = detect_and_explain_files(spark, options.input, options.output, options.top_n)
     print(f"{report.count()} unusual transactions are explained in {options.output}/report")

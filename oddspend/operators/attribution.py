@@ -66,13 +66,12 @@ def feature_importance(matrix: Matrix, forest: Forest) -> DataFrame:
     r = "try_divide(covar_pop(value, attribution), stddev_pop(value) * stddev_pop(attribution))"
     both_vary = "min(value) < max(value) AND min(attribution) < max(attribution)"
     by_feature = attribution_table(matrix, forest).groupBy("feature_pos", "feature")
-    return _ranked(
-        by_feature.agg(
-            F.expr("avg(abs(attribution)) AS importance"),
-            F.expr("avg(attribution) AS mean_attribution"),
-            F.expr(f"if({both_vary}, {clamped(r)}, NULL) AS value_correlation"),
-        )
+    measured = by_feature.agg(
+        F.expr("avg(abs(attribution)) AS importance"),
+        F.expr("avg(attribution) AS mean_attribution"),
+        F.expr(f"if({both_vary}, {clamped(r)}, NULL) AS value_correlation"),
     )
+    return _ranked(measured).select("feature", "importance", "importance_rank", "mean_attribution", "value_correlation")
 
 
 def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05, of_largest: float = 0.01) -> DataFrame:
@@ -83,16 +82,16 @@ def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05,
     wanted = _FIRST_SAMPLE
     while True:
         sample = matrix.rows.where(is_sampled(draw(matrix.ids, "importance"), wanted, matrix.size))
-        by_feature = attribution_table(Matrix(sample, matrix.ids, matrix.layout), forest).groupBy(
-            "feature_pos", "feature"
-        )
-        estimates = by_feature.agg(
+        attributions = attribution_table(Matrix(sample, matrix.ids, matrix.layout), forest)
+        estimates = attributions.groupBy("feature_pos", "feature").agg(
             F.expr("avg(abs(attribution)) AS importance"),
             F.expr(f"{_STANDARD_ERRORS} * stddev_pop(abs(attribution)) / sqrt(count(*)) AS margin"),
         ).collect()
-        floor = of_largest * max((of.importance for of in estimates), default=0.0)
-        excess = max((of.margin / max(relative * of.importance, floor) for of in estimates if of.margin), default=0.0)
+        floor = of_largest * max((row.importance for row in estimates), default=0.0)
+        excess = max(
+            (row.margin / max(relative * row.importance, floor) for row in estimates if row.margin), default=0.0
+        )
         if excess <= 1 or wanted >= matrix.size:
-            records = [of[:3] for of in estimates]
+            records = [row[:3] for row in estimates]
             return _ranked(small_table(forest.spark, records, "feature_pos int, feature string, importance double"))
         wanted *= max(1.25 * excess**2, 2)

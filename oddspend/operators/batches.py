@@ -34,11 +34,19 @@ def pack(matrix: np.ndarray) -> pa.Array:
     )
 
 
+def pack_lists(table: pa.Table) -> pa.Table:
+    """The table with its list columns packed."""
+    for at, field in enumerate(table.schema):
+        if pa.types.is_list(field.type):
+            table = table.set_column(at, field.name, pack(to_matrix(table[at])))
+    return table
+
+
 def unpack(packed: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """The matrix whose rows ``pack`` turned into a column."""
     if not len(packed):
         return np.empty((0, 0), dtype)
-    column = packed.combine_chunks()
+    column = packed.combine_chunks().cast(pa.binary())
     _, offsets, content = column.buffers()
     start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]]
     return np.frombuffer(content[start:end], dtype).reshape(len(column), -1)

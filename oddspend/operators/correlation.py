@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, quoted
-from oddspend.operators.encoding import number_indicators, stack_categories
+from oddspend.operators.encoding import FEATURE_NAME, number_indicators, stack_categories
 from oddspend.operators.joins import lookup
 from oddspend.operators.statistics import Summary, clamped, name_at, pairwise_moments, summarize
 from oddspend.runtime import materialize
@@ -20,7 +20,8 @@ _PARTNERS_PER_ROW = 4096
 class IndicatorStatistics:
     """Sums per combination of category values, from which every correlation of an indicator follows.
 
-    ``summaries`` describes the numeric features, and ``row_count`` is the number of ``rows``.
+    ``summaries`` describes the numeric features, and ``row_count`` is the number of ``rows``. Per
+    feature, a combination keeps how many of its cells are filled and by how much they exceed the mean.
     """
 
     def __init__(self, rows: DataFrame, row_count: int, summaries: Mapping[str, Summary], categorical: Sequence[str]):
@@ -28,7 +29,7 @@ class IndicatorStatistics:
         sums = {"_rows": "count(*)"}
         for at, (column, summary) in enumerate(summaries.items()):
             sums[f"_filled{at}"] = f"count({quoted(column)})"
-            sums[f"_excess{at}"] = f"sum({quoted(column)} - {double(summary.mean)})"
+            sums[f"_excess{at}"] = f"sum(double({quoted(column)}) - {double(summary.mean)})"
         self._sums = list(sums)
         grouped = rows.groupBy(*map(quoted, categorical))
         self._cells = materialize(grouped.agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items())))
@@ -38,16 +39,17 @@ class IndicatorStatistics:
         stacked = stack_categories(self._cells, self.categorical, *self._sums)
         grouped = stacked.groupBy("column_pos", "source_column", "value")
         totals = grouped.agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
-        spread = "sqrt({variance} * _filled{at} * ({count} - _filled{at}))"
-        correlations = ", ".join(
-            f"try_divide(_excess{at}, {spread.format(variance=double(of.population_variance), at=at, count=of.count)})"
-            for at, of in enumerate(self.summaries.values())
-        )
+
+        def r_with(at: int, stats: Summary) -> str:
+            spread = f"sqrt({double(stats.population_variance)} * _filled{at} * ({stats.count} - _filled{at}))"
+            return f"try_divide(_excess{at}, {spread})"
+
+        correlations = ", ".join(r_with(at, stats) for at, stats in enumerate(self.summaries.values()))
         return totals.selectExpr(
             "column_pos",
             "source_column",
             "value",
-            "concat(source_column, '_', value) AS feature",
+            FEATURE_NAME,
             "_rows AS ones",
             f"CAST(array({correlations}) AS array<double>) AS numeric_r",
         )
@@ -78,8 +80,8 @@ def all_correlations(rows: DataFrame, row_count: int, numeric: Sequence[str], ca
     """``(feature_a, feature_b, pair_count, r)`` for every two features, numeric ones first. Scans ``rows`` thrice."""
     summaries = summarize(rows, numeric)
     name_a, name_b = (f"{name_at(numeric, side)} AS feature_{side}" for side in "ab")
-    counts = f"array({', '.join(f'{of.count}L' for of in summaries.values())})"
-    moments = pairwise_moments(rows, {column: of.mean for column, of in summaries.items()}).where("a < b")
+    counts = f"array({', '.join(f'{stats.count}L' for stats in summaries.values())})"
+    moments = pairwise_moments(rows, {column: stats.mean for column, stats in summaries.items()}).where("a < b")
     both_numeric = moments.selectExpr(name_a, name_b, "pair_count", "r")
 
     statistics = IndicatorStatistics(rows, row_count, summaries, categorical)

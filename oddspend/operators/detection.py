@@ -12,7 +12,8 @@ from oddspend.functions.sentences import DEFAULT_REASONS
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import Detector, ForestParams, fit_detector
 from oddspend.operators.matrix import CATEGORIES, NUMBERS
-from oddspend.operators.preparation import Features, FeatureState, fit_feature_state
+from oddspend.operators.preparation import FeatureState, fit_feature_state
+from oddspend.operators.recipes import Features
 from oddspend.schema import ANOMALY
 
 

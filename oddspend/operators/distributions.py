@@ -53,12 +53,12 @@ def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per column. Scans ``rows`` several times."""
     summaries = summarize(rows, columns)
-    quartiles = exact_quantiles(rows, columns, QUARTILES, {column: of.count for column, of in summaries.items()})
+    quartiles = exact_quantiles(rows, columns, QUARTILES, {column: stats.count for column, stats in summaries.items()})
     return small_table(
         rows.sparkSession,
         [
-            (name, of.count, of.mean, of.sample_std, of.minimum, *quartiles[name], of.maximum)
-            for name, of in summaries.items()
+            (name, stats.count, stats.mean, stats.sample_std, stats.minimum, *quartiles[name], stats.maximum)
+            for name, stats in summaries.items()
         ],
         "feature string, value_count bigint, mean double, std double,"
         " min_value double, p25 double, p50 double, p75 double, max_value double",
@@ -101,9 +101,11 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     given a range of one around its value.
     """
     ranges = {
-        column: (of.minimum, of.maximum - of.minimum) if of.minimum < of.maximum else (of.minimum - 0.5, 1.0)
-        for column, of in summarize(rows, columns).items()
-        if of.count
+        column: (stats.minimum, stats.maximum - stats.minimum)
+        if stats.minimum < stats.maximum
+        else (stats.minimum - 0.5, 1.0)
+        for column, stats in summarize(rows, columns).items()
+        if stats.count
     }
     edges = [
         (column, at, low + at * span / bins, low + (at + 1) * span / bins)
@@ -131,9 +133,15 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> Dat
     with fewer than two distinct values gives no rows. Scans ``rows`` twice.
     """
     grids = [
-        (column, of.minimum, (of.maximum - of.minimum) / (points - 1), of.sample_std * of.count**-0.2, of.count)
-        for column, of in summarize(rows, columns).items()
-        if of.count and of.minimum < of.maximum
+        (
+            column,
+            stats.minimum,
+            (stats.maximum - stats.minimum) / (points - 1),
+            stats.sample_std * stats.count**-0.2,
+            stats.count,
+        )
+        for column, stats in summarize(rows, columns).items()
+        if stats.count and stats.minimum < stats.maximum
     ]
     grid = small_table(
         rows.sparkSession,

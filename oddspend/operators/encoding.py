@@ -15,12 +15,12 @@ from oddspend.functions.literals import quoted, string
 from oddspend.operators.joins import lookup
 from oddspend.operators.ordering import with_position
 
+FEATURE_NAME = "concat(source_column, '_', value) AS feature"
 
-def indicator_names(columns: Sequence[str]) -> list[str]:
-    """For each column, the expression ``<column>_indicator``: its name, an underscore and the value."""
-    return [
-        f"concat({string(column + '_')}, {quoted(column)}) AS {quoted(column + '_indicator')}" for column in columns
-    ]
+
+def indicator_name(column: str, value: str | None = None) -> str:
+    """The expression ``<column>_indicator``: the column's name, an underscore, and its cell or another ``value``."""
+    return f"concat({string(column + '_')}, {value or quoted(column)}) AS {quoted(column + '_indicator')}"
 
 
 def stack_categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -39,9 +39,7 @@ def number_indicators(indicators: DataFrame, name: str, start: int = 0) -> DataF
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every indicator as ``(source_column, value, feature, indicator_pos)``; none is left out."""
     numbered = number_indicators(stack_categories(rows, columns).distinct(), "indicator_pos")
-    return numbered.selectExpr(
-        "source_column", "value", "concat(source_column, '_', value) AS feature", "indicator_pos"
-    )
+    return numbered.selectExpr("source_column", "value", FEATURE_NAME, "indicator_pos")
 
 
 def one_hot(rows: DataFrame, ids: Sequence[str], columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from oddspend.functions import sentences
 from oddspend.operators.attribution import ATTRIBUTIONS, with_attributions
 from oddspend.operators.forest import Forest
 from oddspend.operators.matrix import CATEGORIES, NUMBERS
+from oddspend.runtime import spread_if_small
 
 RANKED = "_ranked"
 
@@ -99,7 +100,7 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid, invalid = (
         checked.where(f"reject_reason {test}").dropDuplicates(["request_id"]) for test in ("IS NULL", "IS NOT NULL")
     )
-    ranked = valid.select(
+    ranked = spread_if_small(valid, "request_id").select(
         "request_id",
         F.expr(f"coalesce(top_n, {sentences.DEFAULT_REASONS}) AS top_n"),
         sentences.strongest_first(entries).alias(RANKED),

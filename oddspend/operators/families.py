@@ -44,10 +44,8 @@ def with_families(
         .select(*keep, "_suspicion")
     ).withColumn("_direction", array_to_vector(F.col("_suspicion")))
 
-    causes = [
-        count
-        for _, count in rows.groupBy(F.expr("array_position(_suspicion, array_max(_suspicion))")).count().collect()
-    ]
+    main_cause = F.expr("array_position(_suspicion, array_max(_suspicion))")
+    causes = [count for _, count in rows.groupBy(main_cause).count().collect()]
     if len(causes) < 2:
         width = len(forest.feature_names)
         centers = [rows.selectExpr(*(f"coalesce(avg(_suspicion[{at}]), 0D)" for at in range(width))).first()]

@@ -21,9 +21,9 @@ from oddspend.functions.literals import quoted
 from oddspend.operators.joins import lookup
 from oddspend.operators.profiles import user_profiles
 from oddspend.operators.timeline import sequence_by_slice, sequence_by_user, user_timeline
-from oddspend.runtime import estimated_bytes, materialize, materialize_counted
+from oddspend.runtime import input_bytes, materialize, materialize_counted
 from oddspend.schema import TXN_ID
-from oddspend.session import GROUP_ROWS
+from oddspend.session import GROUP_ROWS, STAGE_TASKS
 
 _HABITS = (
     "avg_user_transaction_amount",
@@ -71,7 +71,7 @@ def _in_lanes(
 ) -> DataFrame:
     spark = rows.sparkSession
     limit = GROUP_ROWS.of(spark)
-    if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+    if input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
         # Too small to hold a busy user, and so small that adaptive execution would leave cores idle.
         return ordinary(rows.repartition(spark.sparkContext.defaultParallelism, "user_id"))
     sizes = rows.groupBy("user_id").agg(F.expr("count(*) AS _user_rows"))
@@ -79,7 +79,7 @@ def _in_lanes(
     if not found:
         return ordinary(rows)
     busy_rows = busy_users.agg(F.sum("_user_rows")).first()[0]
-    slices = max(math.ceil(busy_rows / limit), spark.sparkContext.defaultParallelism)
+    slices = min(max(math.ceil(busy_rows / limit), spark.sparkContext.defaultParallelism), STAGE_TASKS.of(spark))
     tagged = lookup(rows, busy_users, ["user_id"], list(map(quoted, rows.columns)))
     ordinary_rows, rows_of_busy = (tagged.where(f"_user_rows {test}").drop("_user_rows") for test in ("IS NULL", "> 0"))
     return ordinary(ordinary_rows).unionByName(busy(rows_of_busy, slices))

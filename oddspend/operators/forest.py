@@ -180,9 +180,7 @@ def grow_trees(matrix: Matrix, params: ForestParams = ForestParams()) -> DataFra
             node = {"tree_id": tree, "node_id": first_id + number, "depth": depth, "n_samples": rows}
             if column is not None:
                 node["feature_pos"], node["category"] = tests[column]
-                node |= {
-                    "threshold": threshold, "left_id": first_id + 2 * number, "right_id": first_id + 2 * number + 1
-                }
+                node.update(threshold=threshold, left_id=first_id + 2 * number, right_id=first_id + 2 * number + 1)
             nodes.append(node)
         return pa.Table.from_pylist(nodes, node_schema)
 
@@ -212,12 +210,10 @@ def _lowest_scoring(matrix: Matrix, forest: Forest, needed: int) -> tuple[DataFr
 
     A sample says where to cut, so the table is scored once and only its tail is written.
     """
-    sample = matrix.rows.where(is_sampled(draw(matrix.ids, "cut"), _CUT_SAMPLE_ROWS, matrix.size))
-    scores = (
-        np.sort(forest.with_raw_scores(sample).select("raw_score").toArrow()[0])
-        if matrix.size > _CUT_SAMPLE_ROWS
-        else ()
-    )
+    scores = []
+    if matrix.size > _CUT_SAMPLE_ROWS:
+        sample = matrix.rows.where(is_sampled(draw(matrix.ids, "cut"), _CUT_SAMPLE_ROWS, matrix.size))
+        scores = np.sort(forest.with_raw_scores(sample).select("raw_score").toArrow()[0])
     expected = needed / matrix.size * len(scores)
     place = math.ceil(expected + 5 * math.sqrt(expected) + 5)
     while True:

@@ -1,89 +1,25 @@
-"""From transactions to a model matrix: features, encoding, selection and scaling."""
+"""From unscaled features to a model matrix: encoding, selection and scaling, fitted once and applied again."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from oddspend.functions.literals import quoted, string
 from oddspend.operators import selection
-from oddspend.operators.encoding import indicator_names, number_indicators, stack_categories
-from oddspend.operators.features import with_all_features
+from oddspend.operators.encoding import FEATURE_NAME, indicator_name, number_indicators, stack_categories
 from oddspend.operators.joins import lookup
 from oddspend.operators.matrix import Layout, Matrix, assemble
+from oddspend.operators.recipes import Features
 from oddspend.operators.scaling import Scaler, fit_scalers
-from oddspend.operators.statistics import small_table, summarize
-from oddspend.operators.validation import check_columns, fill_categories, usable
+from oddspend.operators.statistics import Summary, small_table, summarize
 from oddspend.runtime import concurrently, materialize_counted
-from oddspend.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, TRANSACTION_COLUMNS, TXN_ID
 
 MAX_INDICATOR_COLUMNS = 1000
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """Which features a matrix starts from, and how they are thinned out."""
-
-    numeric: tuple[str, ...] = NUMERIC_FEATURES
-    categorical: tuple[str, ...] = CATEGORY_COLUMNS
-    fill_missing_categories: bool = False
-    prune: bool = True
-    min_variance: float = selection.MIN_VARIANCE
-    max_correlation: float = selection.MAX_CORRELATION
-
-    def with_extras_of(self, transactions: DataFrame, ids: Sequence[str]) -> Recipe:
-        """Let the table's further columns take part: numbers after the amount, texts after the other categories."""
-        known = {*ids, *TXN_ID, *TRANSACTION_COLUMNS}
-        extras = [field for field in transactions.schema if field.name not in known]
-        clashes = sorted({field.name.lower() for field in extras} & {*NUMERIC_FEATURES, "most_common_location"})
-        if clashes:
-            raise ValueError(f"The input has columns named like computed features: {clashes}")
-        numbers = (field.name for field in extras if isinstance(field.dataType, NumericType))
-        texts = (field.name for field in extras if isinstance(field.dataType, StringType))
-        return replace(
-            self, numeric=(*self.numeric[:1], *numbers, *self.numeric[1:]), categorical=(*self.categorical, *texts)
-        )
-
-
-STANDARD = Recipe()
-# The analysts' hand-picked variant: three features left out, the usual place added, nothing pruned.
-_LEFT_OUT = ("amount_to_avg_ratio", "location_change_freq", "transaction_type_entropy")
-EXPLORATORY = Recipe(
-    numeric=tuple(feature for feature in NUMERIC_FEATURES if feature not in _LEFT_OUT),
-    categorical=(*CATEGORY_COLUMNS, "most_common_location"),
-    fill_missing_categories=True,
-    prune=False,
-)
-
-
-@dataclass(frozen=True)
-class Features:
-    """Stored unscaled features. ``transaction`` is a struct that keeps each row's input columns as they came."""
-
-    rows: DataFrame
-    size: int
-    ids: tuple[str, ...]
-    recipe: Recipe
-
-
-def build_features(transactions: DataFrame, ids: Sequence[str] = TXN_ID, recipe: Recipe = STANDARD) -> Features:
-    """Compute the features of the usable rows once, for the several passes that fitting makes."""
-    rows = usable(check_columns(transactions))
-    as_given = {column: quoted(column) for column in rows.columns}
-    if recipe.fill_missing_categories:
-        rows = fill_categories(
-            rows.selectExpr("*", *(f"{column} IS NULL AS _no_{column}" for column in CATEGORY_COLUMNS))
-        )
-        as_given |= {column: f"if(_no_{column}, NULL, {column}) AS {column}" for column in CATEGORY_COLUMNS}
-    columns = dict.fromkeys((*rows.columns, *recipe.numeric, *recipe.categorical))
-    stored, size = materialize_counted(with_all_features(rows, ids).select(*map(quoted, columns)))
-    return Features(
-        stored.selectExpr("*", f"struct({', '.join(as_given.values())}) AS transaction"), size, tuple(ids), recipe
-    )
+_IS_KEPT = "correlated_with IS NULL"
 
 
 @dataclass(frozen=True)
@@ -120,38 +56,36 @@ class FeatureState:
 
     def matrix(self, rows: DataFrame, ids: Sequence[str], size: int | None = None) -> Matrix:
         """Rows ready for fitting or explaining, in which a category whose indicator was dropped is missing."""
-        kept = (quoted(f"_kept_{column}") for column in self.categorical)
-        assembled = assemble(self._screen(rows, ids, seen=True), (scaler.expression() for scaler in self.scalers), kept)
-        return Matrix(assembled, tuple(ids), self.layout, size)
-
-    def transform(self, rows: DataFrame, ids: Sequence[str], seen: bool = False) -> DataFrame:
-        """The scaled features under their names, the row's kept indicators, and ``unseen_values``.
-
-        A dropped numeric feature is null. ``seen`` says that these are the training rows.
-        """
-        scaled = {scaler.feature: scaler.expression() for scaler in self.scalers}
-        numbers = (f"{scaled.get(of.feature, 'double(NULL)')} AS {quoted(of.feature)}" for of in self.decisions)
-        kept = (f"{quoted('_kept_' + column)} AS {quoted(column)}" for column in self.categorical)
-        unseen = " + ".join(f"int({quoted('_unseen_' + column)})" for column in self.categorical)
-        prepared = self._screen(rows, ids, seen).selectExpr(*ids, *numbers, *kept, f"{unseen} AS unseen_values")
-        names = (quoted(of.feature) for of in self.decisions)
-        return prepared.selectExpr(*ids, *names, *indicator_names(self.categorical), "unseen_values")
+        rows, categories = self._without_dropped(rows, ids)
+        numbers = (scaler.expression() for scaler in self.scalers)
+        return Matrix(assemble(rows, numbers, categories), tuple(ids), self.layout, size)
+
+    def transform_training_rows(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """The scaled features under their names, null if dropped, and the name of each kept indicator that is 1."""
+        rows, categories = self._without_dropped(rows, ids)
+        return rows.selectExpr(*ids, *self._named_columns(categories))
+
+    def transform(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """The same for new rows, with ``unseen_values``: how many of their categories the fit never saw."""
+        rows = self._look_up(rows, ids, self.vocabulary, range(len(self.categorical)))
+        columns = list(enumerate(map(quoted, self.categorical)))
+        categories = [f"if(_is_kept{at}, {column}, NULL)" for at, column in columns]
+        unseen = " + ".join(f"int({column} IS NOT NULL AND _is_kept{at} IS NULL)" for at, column in columns)
+        return rows.selectExpr(*ids, *self._named_columns(categories), f"{unseen} AS unseen_values")
 
     def widen(self, transformed: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The output of ``transform`` with just the kept features, in matrix order, and a 0/1 column per indicator.
+        """Transformed rows with just the kept features, in matrix order, and a 0/1 column per indicator.
 
         Spark cannot tell names apart by case, so a name that repeats in this way ends in its position.
         With more than ``MAX_INDICATOR_COLUMNS`` indicators, rows go on naming the ones that are 1.
         """
-        numbers = [quoted(scaler.feature) for scaler in self.scalers]
-        kept = self.vocabulary.where("correlated_with IS NULL").select("column_pos", "value")
-        indicators = kept.orderBy("column_pos", "value").take(MAX_INDICATOR_COLUMNS + 1)
+        numbers = [quoted(feature) for feature in self.layout.numeric]
+        kept = self.vocabulary.where(_IS_KEPT).orderBy("column_pos", "value")
+        indicators = kept.selectExpr("source_column", FEATURE_NAME).take(MAX_INDICATOR_COLUMNS + 1)
         if len(indicators) > MAX_INDICATOR_COLUMNS:
             return transformed.select(*ids, *numbers, *(quoted(f"{column}_indicator") for column in self.categorical))
         taken, columns = {name.lower() for name in (*ids, *self.layout.numeric)}, []
-        for position, (column_pos, value) in enumerate(indicators, len(numbers)):
-            column = self.categorical[column_pos]
-            feature = f"{column}_{value}"
+        for position, (column, feature) in enumerate(indicators, len(numbers)):
             name = f"{feature}#{position}" if feature.lower() in taken else feature
             taken.add(name.lower())
             columns.append(F.expr(f"int({quoted(column + '_indicator')} <=> {string(feature)})").alias(name))
@@ -162,71 +96,73 @@ class FeatureState:
 
     def feature_names(self) -> DataFrame:
         """``(feature_pos, feature)`` for the kept features in matrix order."""
-        numeric = small_table(
-            self.vocabulary.sparkSession, list(enumerate(self.layout.numeric)), "feature_pos int, feature string"
-        )
-        kept = number_indicators(self.vocabulary.where("correlated_with IS NULL"), "feature_pos", len(self.scalers))
-        return numeric.unionByName(kept.selectExpr("feature_pos", "concat(source_column, '_', value) AS feature"))
+        spark, numeric = self.vocabulary.sparkSession, list(enumerate(self.layout.numeric))
+        kept = number_indicators(self.vocabulary.where(_IS_KEPT), "feature_pos", start=len(numeric))
+        indicators = kept.selectExpr("feature_pos", FEATURE_NAME)
+        return small_table(spark, numeric, "feature_pos int, feature string").union(indicators)
 
     def selection_report(self) -> DataFrame:
         """``(feature_pos, feature, decision, correlated_with)`` for every candidate feature."""
         numeric = small_table(
             self.vocabulary.sparkSession,
-            [(at, of.feature, of.decision, of.correlated_with) for at, of in enumerate(self.decisions)],
+            [(at, *astuple(decision)) for at, decision in enumerate(self.decisions)],
             "feature_pos int, feature string, decision string, correlated_with string",
         )
-        indicators = number_indicators(self.vocabulary, "feature_pos", len(self.decisions)).selectExpr(
-            "feature_pos",
-            "concat(source_column, '_', value) AS feature",
-            "nvl2(correlated_with, 'correlated', 'kept') AS decision",
-            "correlated_with",
-        )
-        return numeric.unionByName(indicators)
-
-    def _screen(self, rows: DataFrame, ids: Sequence[str], seen: bool) -> DataFrame:
-        """Add, for each categorical column, its value if the indicator is kept and whether the value is new."""
-        for at, column in enumerate(self.categorical):
-            value, is_kept = quoted(column), "true"
-            if self.dropped_indicators[at] or not seen:
-                known = self.vocabulary.where(f"column_pos = {at}" + " AND correlated_with IS NOT NULL" * seen)
-                known = known.selectExpr(f"value AS {value}", "correlated_with IS NULL AS _is_kept")
-                rows, is_kept = lookup(rows, known, [column], ids), "coalesce(_is_kept, true)" if seen else "_is_kept"
-            rows = rows.selectExpr(
-                "*",
-                f"if({is_kept}, {value}, NULL) AS {quoted('_kept_' + column)}",
-                f"{value} IS NOT NULL AND {is_kept} IS NULL AS {quoted('_unseen_' + column)}",
-            ).drop("_is_kept")
+        indicators = number_indicators(self.vocabulary, "feature_pos", start=len(self.decisions))
+        decision = f"if({_IS_KEPT}, 'kept', 'correlated') AS decision"
+        return numeric.union(indicators.selectExpr("feature_pos", FEATURE_NAME, decision, "correlated_with"))
+
+    def _named_columns(self, categories: Sequence[str]) -> list[str]:
+        numbers = {decision.feature: "double(NULL)" for decision in self.decisions}
+        numbers |= {scaler.feature: scaler.expression() for scaler in self.scalers}
+        indicators = map(indicator_name, self.categorical, categories)
+        return [*(f"{number} AS {quoted(feature)}" for feature, number in numbers.items()), *indicators]
+
+    def _without_dropped(self, rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The rows, and for each categorical column an expression that is null where the indicator was dropped."""
+        pruned = [at for at, dropped in enumerate(self.dropped_indicators) if dropped]
+        categories = [
+            f"nvl2(_is_kept{at}, NULL, {quoted(column)})" if at in pruned else quoted(column)
+            for at, column in enumerate(self.categorical)
+        ]
+        return self._look_up(rows, ids, self.vocabulary.where(f"NOT {_IS_KEPT}"), pruned), categories
+
+    def _look_up(self, rows: DataFrame, ids: Sequence[str], entries: DataFrame, columns: Iterable[int]) -> DataFrame:
+        """Add ``_is_kept<position>`` for the categorical ``columns``; null if ``entries`` lacks the row's value."""
+        for at in columns:
+            column = self.categorical[at]
+            verdicts = entries.where(f"column_pos = {at}").selectExpr("value", _IS_KEPT).toDF(column, f"_is_kept{at}")
+            rows = lookup(rows, verdicts, [column], ids)
         return rows
 
 
 def fit_feature_state(features: Features) -> FeatureState:
-    """Learn the vocabulary, the selection and the scalers. After a first pass the three run side by side."""
+    """Learn the vocabulary, the selection and the scalers."""
     rows, recipe = features.rows, features.recipe
     summaries = summarize(rows, recipe.numeric)
-    if not recipe.prune:
-        vocabulary = (
-            stack_categories(rows, recipe.categorical).distinct().selectExpr("*", "string(NULL) AS correlated_with")
-        )
-        decisions = tuple(Decision(feature, "kept") for feature in recipe.numeric)
-        return FeatureState(
-            decisions,
-            tuple(fit_scalers(rows, summaries)),
-            recipe.categorical,
-            vocabulary,
-            (0,) * len(recipe.categorical),
-        )
+    if recipe.prune:
+        return _fit_with_pruning(features, summaries)
+    return FeatureState(
+        decisions=tuple(Decision(feature, "kept") for feature in recipe.numeric),
+        scalers=tuple(fit_scalers(rows, summaries)),
+        categorical=recipe.categorical,
+        vocabulary=stack_categories(rows, recipe.categorical, "string(NULL) AS correlated_with").distinct(),
+        dropped_indicators=(0,) * len(recipe.categorical),
+    )
+
 
+def _fit_with_pruning(features: Features, summaries: dict[str, Summary]) -> FeatureState:
+    rows, recipe = features.rows, features.recipe
     varied = selection.varied_features(summaries, recipe.min_variance)
 
-    def screen() -> tuple:
+    def screen_indicators() -> tuple:
         screened = selection.screen_indicators(rows, features.size, varied, recipe.categorical, recipe.max_correlation)
-        return materialize_counted(
-            screened, *(f"column_pos = {at} AND correlated_with IS NOT NULL" for at in range(len(recipe.categorical)))
-        )
+        dropped_from = (f"column_pos = {at} AND NOT {_IS_KEPT}" for at in range(len(recipe.categorical)))
+        return materialize_counted(screened, *dropped_from)
 
     (vocabulary, *dropped), scalers, repeated = concurrently(
         rows.sparkSession,
-        screen,
+        screen_indicators,
         lambda: fit_scalers(rows, varied),
         lambda: selection.repeated_numeric(rows, varied, recipe.max_correlation),
     )
@@ -236,5 +172,10 @@ def fit_feature_state(features: Features) -> FeatureState:
             return Decision(feature, "correlated", repeated[feature])
         return Decision(feature, "kept" if feature in varied else "low_variance")
 
-    kept = tuple(scaler for scaler in scalers if scaler.feature not in repeated)
-    return FeatureState(tuple(map(decide, recipe.numeric)), kept, recipe.categorical, vocabulary, tuple(dropped))
+    return FeatureState(
+        decisions=tuple(map(decide, recipe.numeric)),
+        scalers=tuple(scaler for scaler in scalers if scaler.feature not in repeated),
+        categorical=recipe.categorical,
+        vocabulary=vocabulary,
+        dropped_indicators=tuple(dropped),
+    )

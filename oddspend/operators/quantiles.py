@@ -9,18 +9,19 @@ decides only how many scans it takes, never the result: each one narrows a searc
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, quoted
+from oddspend.operators.statistics import stack_numbers
 from oddspend.session import QUANTILE_VALUES
 
 _STANDARD_ERRORS = 3.5
+_FEWEST_VALUES = 100
 _BELOW, _AT_LOW, _BETWEEN, _AT_HIGH, _ABOVE = range(5)
 
 
@@ -28,7 +29,7 @@ _BELOW, _AT_LOW, _BETWEEN, _AT_HIGH, _ABOVE = range(5)
 class _Bracket:
     """Two pivots in a column, and the share of the values strictly between them to fetch."""
 
-    column: int
+    column: str
     low: float
     high: float
     rate: float
@@ -38,107 +39,102 @@ class _Bracket:
 class _Census:
     """The number of values in each zone of a bracket, and the fetched ones in ascending order."""
 
+    bracket: _Bracket
     zones: np.ndarray
     sample: np.ndarray
 
+    def find(self, rank: int, position: Fraction, limit: int) -> float | _Bracket:
+        """The value at ``rank`` if this census shows it, or else the bracket to count next.
+
+        That bracket is centred on ``position``, so the two ranks around one position share it.
+        """
+        bracket, before = self.bracket, int(self.zones[:_BETWEEN].sum())
+        zone = np.searchsorted(self.zones.cumsum(), rank, side="right")
+        if zone in (_AT_LOW, _AT_HIGH):
+            return bracket.low if zone == _AT_LOW else bracket.high
+        if zone == _BETWEEN:
+            return float(self.sample[rank - before]) if bracket.rate == 1 else self._narrow(position - before, limit)
+        if zone == _BELOW:
+            return _Bracket(bracket.column, -math.inf, bracket.low, _rate(self.zones[zone], limit))
+        if zone == _ABOVE and bracket.high < math.inf:
+            return _Bracket(bracket.column, bracket.high, math.inf, _rate(self.zones[zone], limit))
+        raise ValueError(f"Cannot take quantiles of {bracket.column}: it holds NaN or has fewer values than stated")
+
+    def _narrow(self, offset: Fraction, limit: int) -> _Bracket:
+        """Pivots that very likely enclose the value at ``offset`` among those between the present ones."""
+        sample, share = self.sample, max(offset / self.zones[_BETWEEN], 0.0)
+        margin = _STANDARD_ERRORS * math.sqrt(len(sample) * share * (1 - share)) + 2
+        first, last = math.floor(share * len(sample) - margin), math.ceil(share * len(sample) + margin)
+        low = float(sample[first]) if first >= 0 else self.bracket.low
+        high = float(sample[last]) if last < len(sample) else self.bracket.high
+        expected = (np.count_nonzero((low < sample) & (sample < high)) + 3) / self.bracket.rate
+        return _Bracket(self.bracket.column, low, high, _rate(expected, limit))
+
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction], counts: Mapping[str, int] | None = None
 ) -> dict[str, list[float | None]]:
     """Each column's quantiles, interpolated linearly at position ``level * (n - 1)`` of its sorted values.
 
-    Nulls are ignored, and a column without values gives ``None``. The columns must not hold NaN.
+    Nulls are ignored, and a column without values gives ``None``. The columns must not hold NaN,
+    and ``rows`` should be a stored table, which reads the same in every scan and every retried task.
     ``counts`` passes the numbers of non-null values if they are known already.
     """
     if columns and counts is None:
         counts = dict(zip(columns, rows.selectExpr(*(f"count({quoted(column)})" for column in columns)).first()))
-    sizes, limit = [counts[column] for column in columns], QUANTILE_VALUES.of(rows.sparkSession)
-    positions = [[Fraction(str(level)) * (size - 1) for level in levels] for size in sizes]
-    searches = {
-        (at, rank): _Bracket(at, -math.inf, math.inf, _rate(size, _first_sample(size, limit)))
-        for at, size in enumerate(sizes)
-        for position in positions[at]
+    limit = max(QUANTILE_VALUES.of(rows.sparkSession), _FEWEST_VALUES)
+    positions = {column: [Fraction(str(level)) * (counts[column] - 1) for level in levels] for column in columns}
+    # Each wanted rank maps to the bracket in which it is being looked for, and in the end to its value.
+    found: dict[tuple[str, Fraction, int], float | _Bracket] = {
+        (column, position, rank): _whole_column(column, counts[column], limit)
+        for column in columns
+        if counts[column]
+        for position in positions[column]
         for rank in (math.floor(position), math.ceil(position))
-        if size
     }
-    found: dict[tuple[int, int], float] = {}
-    while searches:
-        censuses = _take_census(rows, columns, list(dict.fromkeys(searches.values())))
-        outcomes = dict(_advance(searches, censuses, limit))
-        searches = {key: outcome for key, outcome in outcomes.items() if isinstance(outcome, _Bracket)}
-        found |= {key: outcome for key, outcome in outcomes.items() if key not in searches}
-
-    def interpolate(at: int, position: Fraction) -> float | None:
-        below, above = found.get((at, math.floor(position))), found.get((at, math.ceil(position)))
-        return below if below == above else below + (above - below) * float(position % 1)
-
-    return {column: [interpolate(at, position) for position in positions[at]] for at, column in enumerate(columns)}
+    while searches := {wanted: bracket for wanted, bracket in found.items() if isinstance(bracket, _Bracket)}:
+        censuses = _take_census(rows, list(dict.fromkeys(searches.values())))
+        for (column, position, rank), bracket in searches.items():
+            found[column, position, rank] = censuses[bracket].find(rank, position, limit)
 
+    def interpolate(column: str, position: Fraction) -> float | None:
+        below, above = (found.get((column, position, rank)) for rank in (math.floor(position), math.ceil(position)))
+        return below if below == above else below + (above - below) * float(position % 1)
 
-def _first_sample(size: int, limit: int) -> float:
-    """As large as the bracket that it will leave, which keeps the sum of the two smallest."""
-    return min(max((_STANDARD_ERRORS * size) ** (2 / 3), limit / 10), limit)
+    return {column: [interpolate(column, position) for position in positions[column]] for column in columns}
 
 
 def _rate(size: float, wanted: float) -> float:
     return min(wanted / size, 1.0)
 
 
-def _take_census(rows: DataFrame, columns: Sequence[str], brackets: list[_Bracket]) -> dict[_Bracket, _Census]:
+def _whole_column(column: str, size: int, limit: int) -> _Bracket:
+    """The first sample is as large as the bracket that it will leave, which keeps the sum of the two smallest."""
+    wanted = min(max((_STANDARD_ERRORS * size) ** (2 / 3), limit / 10), limit)
+    return _Bracket(column, -math.inf, math.inf, _rate(size, wanted))
+
+
+def _take_census(rows: DataFrame, brackets: list[_Bracket]) -> dict[_Bracket, _Census]:
     """One scan for all brackets. They enter as data, so the generated code stays one small loop."""
-    cells = ", ".join(f"double({quoted(columns[bracket.column])})" for bracket in brackets)
     low, high, rate = (
-        f"array({', '.join(double(getattr(bracket, field)) for bracket in brackets)})[bracket]"
+        f"array({', '.join(double(getattr(bracket, field)) for bracket in brackets)})[position]"
         for field in ("low", "high", "rate")
     )
     zone = f"""
         CASE WHEN value < {low} THEN {_BELOW} WHEN value = {low} THEN {_AT_LOW} WHEN value < {high} THEN {_BETWEEN}
              WHEN value = {high} THEN {_AT_HIGH} ELSE {_ABOVE} END AS zone"""
-    zoned = rows.selectExpr(f"posexplode(array({cells})) AS (bracket, value)").where("value IS NOT NULL")
-    fetched = F.expr(f"if(zone = {_BETWEEN} AND rand(0) < {rate}, value, NULL) AS fetched")
-    tally = zoned.selectExpr("*", zone).select("bracket", "zone", fetched).groupBy("bracket", "zone", "fetched").count()
+    tally = (
+        stack_numbers(rows, (quoted(bracket.column) for bracket in brackets))
+        .selectExpr("*", zone)
+        .selectExpr("position", "zone", f"if(zone = {_BETWEEN} AND rand(0) < {rate}, value, NULL) AS fetched")
+        .groupBy("position", "zone", "fetched")
+        .count()
+    )
     which, zones, values, counts = (column.to_numpy() for column in tally.toArrow().sort_by("fetched").columns)
 
-    def census(own: np.ndarray) -> _Census:
+    def census(bracket: _Bracket, own: np.ndarray) -> _Census:
         sampled = own & ~np.isnan(values)
-        return _Census(np.bincount(zones[own], counts[own], _ABOVE + 1), values[sampled].repeat(counts[sampled]))
+        sizes = np.bincount(zones[own], counts[own], _ABOVE + 1)
+        return _Census(bracket, sizes, values[sampled].repeat(counts[sampled]))
 
-    return {bracket: census(which == at) for at, bracket in enumerate(brackets)}
-
-
-def _advance(
-    searches: Mapping[tuple[int, int], _Bracket], censuses: Mapping[_Bracket, _Census], limit: int
-) -> Iterator[tuple[tuple[int, int], float | _Bracket]]:
-    """For each ``(column, rank)``, the value if the census shows it, or else the next bracket."""
-    narrowed: dict[tuple[_Bracket, int], _Bracket] = {}
-    for (column, rank), bracket in sorted(searches.items()):
-        zones, sample = censuses[bracket].zones, censuses[bracket].sample
-        zone, offset = np.searchsorted(zones.cumsum(), rank, side="right"), rank - int(zones[:_BETWEEN].sum())
-        if zone in (_AT_LOW, _AT_HIGH):
-            outcome = bracket.low if zone == _AT_LOW else bracket.high
-        elif zone == _BETWEEN and bracket.rate == 1:
-            outcome = float(sample[offset])
-        elif zone == _BETWEEN:
-            # The two ranks around one position share a bracket.
-            shared = narrowed.pop((bracket, rank - 1), None)
-            outcome = shared or narrowed.setdefault(
-                (bracket, rank), _narrow(bracket, sample, offset, zones[zone], limit)
-            )
-        elif zone == _BELOW:
-            outcome = _Bracket(column, -math.inf, bracket.low, _rate(zones[zone], limit))
-        elif zone == _ABOVE and bracket.high < math.inf:
-            outcome = _Bracket(column, bracket.high, math.inf, _rate(zones[zone], limit))
-        else:
-            raise ValueError("Cannot take quantiles of a column that holds NaN or has fewer values than stated")
-        yield (column, rank), outcome
-
-
-def _narrow(bracket: _Bracket, sample: np.ndarray, offset: int, size: float, limit: int) -> _Bracket:
-    """Pivots that very likely enclose the value at ``offset`` among the ``size`` values that ``sample`` comes from."""
-    share = offset / size
-    middle, margin = share * len(sample), _STANDARD_ERRORS * math.sqrt(len(sample) * share * (1 - share)) + 2
-    first, last = math.floor(middle - margin), math.ceil(middle + margin)
-    low = float(sample[first]) if first >= 0 else bracket.low
-    high = float(sample[last]) if last < len(sample) else bracket.high
-    expected = (np.count_nonzero((low < sample) & (sample < high)) + 3) / bracket.rate
-    return _Bracket(bracket.column, low, high, _rate(expected, limit))
+    return {bracket: census(bracket, which == at) for at, bracket in enumerate(brackets)}

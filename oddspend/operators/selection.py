@@ -18,7 +18,9 @@ MAX_CORRELATION = 0.9
 
 def varied_features(summaries: Mapping[str, Summary], min_variance: float = MIN_VARIANCE) -> dict[str, Summary]:
     """The numeric features whose unscaled sample variance is undefined or at least ``min_variance``."""
-    return {column: of for column, of in summaries.items() if of.count < 2 or of.sample_variance >= min_variance}
+    return {
+        column: stats for column, stats in summaries.items() if stats.count < 2 or stats.sample_variance >= min_variance
+    }
 
 
 def repeated_numeric(
@@ -31,7 +33,7 @@ def repeated_numeric(
     if len(summaries) < 2:
         return {}
     names = list(summaries)
-    moments = pairwise_moments(rows, {column: of.mean for column, of in summaries.items()})
+    moments = pairwise_moments(rows, {column: stats.mean for column, stats in summaries.items()})
     too_close = moments.where(f"a < b AND r > {double(max_correlation)}").select("a", "b").collect()
     return {names[b]: names[a] for a, b in sorted(too_close, reverse=True)}
 

@@ -88,17 +88,19 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, squares = values.T @ weights, np.square(values).T @ weights
         low, high = _pair_minima(cells, present), -_pair_minima(-cells, present)
         a, b = (side.astype(np.int32) for side in np.triu_indices(cells.shape[1]))
-        yield pa.record_batch(
-            {
-                "a": a,
-                "b": b,
-                "n": (weights.T @ weights)[a, b].astype(np.int64),
-                "sum_a": sums[a, b],
-                "sum_b": sums[b, a],
-            }
-            | {"aa": squares[a, b], "bb": squares[b, a], "ab": (values.T @ values)[a, b]}
-            | {"min_a": low[a, b], "max_a": high[a, b], "min_b": low[b, a], "max_b": high[b, a]}
-        )
+        by_pair = {
+            "n": (weights.T @ weights).astype(np.int64),
+            "sum_a": sums,
+            "sum_b": sums.T,
+            "aa": squares,
+            "bb": squares.T,
+            "ab": values.T @ values,
+            "min_a": low,
+            "max_a": high,
+            "min_b": low.T,
+            "max_b": high.T,
+        }
+        yield pa.record_batch({"a": a, "b": b} | {name: matrix[a, b] for name, matrix in by_pair.items()})
 
 
 def pairwise_moments(rows: DataFrame, centers: Mapping[str, float | None]) -> DataFrame:

@@ -126,7 +126,7 @@ def compile_trees(table: pa.Table, layout: Layout, expected_trees: int) -> Trees
     return Trees(
         count=len(roots),
         height=len(levels) - 1,
-        indicators=tuple(tuple(value for of, value in used if of == at) for at in range(len(layout.numeric), width)),
+        indicators=tuple(tuple(value for pos, value in used if pos == at) for at in range(len(layout.numeric), width)),
         column=np.array([column_of.get(test, test[0]) for test in tests], np.intp),
         threshold=np.where(splits, nodes.threshold, np.inf),
         first_child=np.where(splits, len(roots) + 2 * (np.cumsum(splits) - 1), np.arange(len(order))),

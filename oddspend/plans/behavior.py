@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions import clock
-from oddspend.operators.encoding import indicator_names
+from oddspend.operators.encoding import indicator_name
 from oddspend.operators.features import with_all_features, with_habit_features, with_sequence_features
 from oddspend.operators.ordering import number_slices, sorted_slices
 from oddspend.operators.profiles import PROFILE_COLUMNS, user_profiles
@@ -53,9 +53,8 @@ def previous_txn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_count_24hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's transactions in the 24 hours up to and including each one."""
-    return with_sequence_features(usable(history(spark, data_dir))).select(
-        "txn_id", "user_id", "timestamp", "txn_count_24hr"
-    )
+    rows = with_sequence_features(usable(history(spark, data_dir)))
+    return rows.select("txn_id", "user_id", "timestamp", "txn_count_24hr")
 
 
 def write_feature_table(transactions: DataFrame, output_dir: str, id_column: str = "txn_id") -> DataFrame:
@@ -63,9 +62,8 @@ def write_feature_table(transactions: DataFrame, output_dir: str, id_column: str
 
     def write_features() -> DataFrame:
         rows = with_all_features(usable(transactions), [id_column])
-        return write_table(
-            rows.selectExpr(id_column, *NUMERIC_FEATURES, *indicator_names(CATEGORY_COLUMNS)), f"{output_dir}/features"
-        )
+        features = rows.selectExpr(id_column, *NUMERIC_FEATURES, *map(indicator_name, CATEGORY_COLUMNS))
+        return write_table(features, f"{output_dir}/features")
 
     return concurrently(transactions.sparkSession, write_features, lambda: quarantine(transactions, output_dir))[0]
 

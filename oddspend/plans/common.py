@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.operators.forest import Detector
 from oddspend.operators.matrix import Layout, Matrix
-from oddspend.operators.preparation import STANDARD, Features, Recipe, build_features
+from oddspend.operators.recipes import STANDARD, Features, Recipe, build_features
 from oddspend.operators.validation import check_columns, rejects
 from oddspend.runtime import concurrently
 from oddspend.sources.model_store import ModelArchive

@@ -17,7 +17,8 @@ from oddspend.operators.detection import fit_model
 from oddspend.operators.distributions import count_values, describe
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import ForestParams, fit_detector
-from oddspend.operators.preparation import EXPLORATORY, STANDARD, build_features, fit_feature_state
+from oddspend.operators.preparation import fit_feature_state
+from oddspend.operators.recipes import EXPLORATORY, STANDARD, build_features
 from oddspend.operators.statistics import small_table
 from oddspend.operators.validation import usable
 from oddspend.plans.common import features_with_quarantine, feed, history

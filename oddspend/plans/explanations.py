@@ -17,9 +17,11 @@ from oddspend.operators.explanation import (
     with_ranked_entries,
 )
 from oddspend.operators.families import with_families
-from oddspend.operators.forest import Detector
+from oddspend.operators.forest import Detector, fit_forest
 from oddspend.operators.matrix import Matrix
-from oddspend.plans.common import matrix_and_stored_detector
+from oddspend.operators.preparation import fit_feature_state
+from oddspend.operators.recipes import EXPLORATORY, build_features
+from oddspend.plans.common import history, matrix_and_stored_detector
 from oddspend.runtime import materialize, output_folder
 from oddspend.sources.sinks import write_csv, write_table
 from oddspend.sources.tables import read_table
@@ -34,8 +36,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their influence on the stored forest, and which way high values push."""
     matrix, detector = matrix_and_stored_detector(spark, data_dir, spread=True)
-    ranked = attribution.feature_importance(matrix, detector.forest)
-    return ranked.select("feature", "importance", "importance_rank", "mean_attribution", "value_correlation")
+    return attribution.feature_importance(matrix, detector.forest)
 
 
 def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,16 @@ def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exploratory_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that drive a forest fitted on the history's exploratory matrix.
+
+    An indicator that no tree splits on has no influence and is not listed.
+    """
+    features = build_features(history(spark, data_dir), recipe=EXPLORATORY)
+    matrix = fit_feature_state(features).matrix(features.rows, features.ids, features.size)
+    return attribution.feature_importance(matrix, fit_forest(matrix))
+
+
 def explain_matrix(
     matrix: Matrix, detector: Detector, output_dir: str, top_n: int = sentences.DEFAULT_REASONS
 ) -> DataFrame:
@@ -89,7 +100,7 @@ def anomaly_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    valid, invalid = split_requests(read_table(spark, data_dir, "explain_requests", spread=True))
+    valid, invalid = split_requests(read_table(spark, data_dir, "explain_requests"))
     write_table(invalid, f"{output_folder(spark, output_dir, 'explain-requests')}/quarantine")
     return valid
 

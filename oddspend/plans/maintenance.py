@@ -28,9 +28,8 @@ def _open_with_versions(
         if not table.exists():
             table.upsert(initial_rows(), "history")
 
-    return (
-        table, concurrently(spark, lambda: materialize(changes.latest_versions(feed(spark, data_dir))), fill_if_new)[0]
-    )
+    versions, _ = concurrently(spark, lambda: materialize(changes.latest_versions(feed(spark, data_dir))), fill_if_new)
+    return table, versions
 
 
 def merge_versions(table: KeyedTable, versions: DataFrame) -> None:
@@ -43,10 +42,8 @@ def merge_versions(table: KeyedTable, versions: DataFrame) -> None:
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored ``transactions`` and return what that table then holds."""
     path = f"{output_folder(spark, output_dir, 'merge')}/transactions"
-    unversioned = (
-        "'kept' AS merge_action", "bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS received_at"
-    )
-    rows = history(spark, data_dir).selectExpr("txn_id", *TRANSACTION_COLUMNS, *unversioned)
+    unversioned = ("bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS received_at")
+    rows = history(spark, data_dir).selectExpr("txn_id", *TRANSACTION_COLUMNS, "'kept' AS merge_action", *unversioned)
     table, versions = _open_with_versions(spark, data_dir, path, "txn_id", lambda: rows)
     merge_versions(table, versions)
     return table.read().drop("received_at")

@@ -10,7 +10,8 @@ from oddspend.operators import changes, encoding
 from oddspend.operators.correlation import all_correlations
 from oddspend.operators.distributions import count_values
 from oddspend.operators.features import with_all_features
-from oddspend.operators.preparation import EXPLORATORY, STANDARD, Recipe, build_features, fit_feature_state
+from oddspend.operators.preparation import fit_feature_state
+from oddspend.operators.recipes import EXPLORATORY, STANDARD, Recipe, build_features
 from oddspend.operators.scaling import fit_scalers
 from oddspend.operators.statistics import small_table, summarize
 from oddspend.operators.validation import usable
@@ -25,9 +26,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The indicators that are 1 for each transaction. Saves the numbered ``vocabulary``."""
     rows = history(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'one-hot')}/vocabulary"
-    return encoding.one_hot(
-        rows, TXN_ID, CATEGORY_COLUMNS, write_table(encoding.fit_vocabulary(rows, CATEGORY_COLUMNS), path)
-    )
+    vocabulary = write_table(encoding.fit_vocabulary(rows, CATEGORY_COLUMNS), path)
+    return encoding.one_hot(rows, TXN_ID, CATEGORY_COLUMNS, vocabulary)
 
 
 def count_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,14 +66,14 @@ def write_matrix(transactions: DataFrame, output_dir: str, recipe: Recipe = STAN
     """
     features = features_with_quarantine(transactions, output_dir, TXN_ID, recipe)
     state = fit_feature_state(features)
-    transformed = state.transform(features.rows, TXN_ID, seen=True)
+    transformed = state.transform_training_rows(features.rows, TXN_ID)
     concurrently(
         transactions.sparkSession,
         lambda: write_table(state.widen(transformed, TXN_ID), f"{output_dir}/matrix"),
         lambda: write_table(state.feature_names(), f"{output_dir}/feature_names"),
         lambda: save_feature_state(state, f"{output_dir}/feature_state"),
     )
-    return transformed.drop("unseen_values")
+    return transformed
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

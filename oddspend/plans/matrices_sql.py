@@ -1,6 +1,6 @@
 """The results of the encoding, selection and scaling jobs, stated in DuckDB SQL over a dense matrix."""
 
-from oddspend.operators.preparation import EXPLORATORY
+from oddspend.operators.recipes import EXPLORATORY
 from oddspend.operators.scaling import SCALED_FEATURES
 from oddspend.plans.behavior_sql import FEATURE_TABLE, feature_table_of, features_of
 from oddspend.plans.maintenance_sql import LATEST_VERSIONS, MERGED_HISTORY

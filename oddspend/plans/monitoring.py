@@ -37,8 +37,10 @@ def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _agreement(rows: DataFrame, newest: Detector, older: Mapping[int, Detector]) -> DataFrame:
     """Compare the labels of ``newest`` with those of each older detector, by id, in one scan."""
     detectors = {f"_lengths{at}": detector for at, detector in enumerate([newest, *older.values()])}
-    lengths = {name: of.forest.mean_path_lengths([of.forest.trees.count]) for name, of in detectors.items()}
-    new, *old = (f"{of.forest.raw_score(f'{name}[0]')} - {double(of.offset)}" for name, of in detectors.items())
+    lengths = {name: model.forest.mean_path_lengths([model.forest.trees.count]) for name, model in detectors.items()}
+    new, *old = (
+        f"{model.forest.raw_score(f'{name}[0]')} - {double(model.offset)}" for name, model in detectors.items()
+    )
     old_scores = ", ".join(f"{model_id}L, {score}" for model_id, score in zip(older, old))
     pairs = rows.withColumns(lengths).selectExpr(
         "user_id", f"{new} AS new_score", f"stack({len(old)}, {old_scores}) AS (old_model_id, old_score)"

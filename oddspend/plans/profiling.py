@@ -53,6 +53,14 @@ def user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.groupBy("measure", "value").agg(F.expr("count(*) AS user_count"))
 
 
+def entropy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, each counted once, by the diversity of their transaction types, to judge whether it tells them apart."""
+    profiles = user_profiles(usable(history(spark, data_dir)), facets=["txn_type"])
+    entropies = materialize(profiles.select("transaction_type_entropy"))
+    bins = distributions.histograms(entropies, entropies.columns)
+    return bins.selectExpr("bin", "bin_low", "bin_high", "value_count AS user_count")
+
+
 def distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and estimated distinct users, overall and per type, place and device. Only sketches are shuffled."""
     rows = (

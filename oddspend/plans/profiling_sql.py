@@ -61,19 +61,28 @@ FEATURE_VARIANCES = f"""
            var_samp(value) AS sample_variance, coalesce(var_pop(value) < 0.01, false) AS is_low
     FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS feature) LEFT JOIN {_VALUES} USING (feature) GROUP BY feature"""
 
-FEATURE_HISTOGRAMS = f"""
-    WITH cells AS {_VALUES},
-    ranges AS (
-        SELECT feature, min(value) - if(min(value) = max(value), 0.5, 0) AS low,
-               max(value) + if(min(value) = max(value), 0.5, 0) AS high
-        FROM cells GROUP BY feature),
-    binned AS (
-        SELECT feature, least(floor(10 * (value - low) / (high - low) + 1e-9), 9)::INT AS bin, value
-        FROM cells JOIN ranges USING (feature))
-    SELECT feature, bin, low + bin * (high - low) / 10 AS bin_low, low + (bin + 1) * (high - low) / 10 AS bin_high,
-           count(value) AS value_count
-    FROM (SELECT *, unnest(range(10))::INT AS bin FROM ranges) LEFT JOIN binned USING (feature, bin)
-    GROUP BY feature, bin, low, high"""
+
+def _histograms_of(cells: str) -> str:
+    return f"""
+        WITH cells AS {cells},
+        ranges AS (
+            SELECT feature, min(value) - if(min(value) = max(value), 0.5, 0) AS low,
+                   max(value) + if(min(value) = max(value), 0.5, 0) AS high
+            FROM cells GROUP BY feature),
+        binned AS (
+            SELECT feature, least(floor(10 * (value - low) / (high - low) + 1e-9), 9)::INT AS bin, value
+            FROM cells JOIN ranges USING (feature))
+        SELECT feature, bin, low + bin * (high - low) / 10 AS bin_low, low + (bin + 1) * (high - low) / 10 AS bin_high,
+               count(value) AS value_count
+        FROM (SELECT *, unnest(range(10))::INT AS bin FROM ranges) LEFT JOIN binned USING (feature, bin)
+        GROUP BY feature, bin, low, high"""
+
+
+FEATURE_HISTOGRAMS = _histograms_of(_VALUES)
+
+ENTROPY_HISTOGRAM = f"""
+    SELECT bin, bin_low, bin_high, value_count AS user_count
+    FROM ({_histograms_of(f"(SELECT 1 AS feature, transaction_type_entropy AS value FROM ({USER_PROFILES}))")})"""
 
 FEATURE_DENSITIES = f"""
     WITH cells AS {_VALUES},

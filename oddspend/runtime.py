@@ -93,17 +93,23 @@ def materialize_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's size estimate: the size of the files read, with filters counted as keeping everything."""
+    """The optimiser's cautious size estimate, in which a filter keeps every row and a join multiplies its sides."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+
+
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a part of an input that is too small to have enough splits.
 
     This is for work that costs far more than the scan, such as parsing. A larger input is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * _BYTES_WORTH_A_SCAN_TASK else rows
+    return rows.repartition(cores, *by) if input_bytes(rows) < cores * _BYTES_WORTH_A_SCAN_TASK else rows
 
 
 def ship_package(spark: SparkSession) -> None:

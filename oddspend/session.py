@@ -21,12 +21,14 @@ class Limit:
 # The most rows that one group (a user, a cell of points, a graph) may bring to a single task.
 GROUP_ROWS = Limit("spark.oddspend.maxGroupRows", 400_000)
 # The largest stored size of a table that is broadcast; larger ones are joined with a salt.
-BROADCAST_BYTES = Limit("spark.oddspend.maxBroadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.oddspend.maxBroadcastBytes", 10 << 20)
 # About the most values that are fetched per quantile and scan.
 QUANTILE_VALUES = Limit("spark.oddspend.quantileValues", 50_000)
 # The points that a cell of the neighbour search aims for, and the cells one cell is cut into at a time.
 CELL_POINTS = Limit("spark.oddspend.cellPoints", 65_536)
 CELL_FANOUT = Limit("spark.oddspend.cellFanout", 256)
+# The most tasks that one stage is given, however large the input.
+STAGE_TASKS = Limit("spark.oddspend.maxStageTasks", 50_000)
 # The largest forest that is broadcast for scoring.
 FOREST_NODES = Limit("spark.oddspend.maxForestNodes", 2_000_000)
 

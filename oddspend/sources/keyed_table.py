@@ -63,11 +63,10 @@ class KeyedTable:
         if self.schema and not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         snapshot, *changes = self._live_commits()
-        if self._stored_schema is None:
-            self._stored_schema = self.spark.read.parquet(snapshot.folder).schema
-        rows = self.spark.read.schema(self._stored_schema).parquet(snapshot.folder)
+        reader = self.spark.read.schema(self._columns())
+        rows = reader.parquet(snapshot.folder)
         if changes:
-            changed = self.spark.read.schema(self._stored_schema).parquet(*(commit.folder for commit in changes))
+            changed = reader.parquet(*(commit.folder for commit in changes))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             latest = changed.withColumn("_age", F.row_number().over(newest_first)).where(f"_age = 1 AND NOT {DELETED}")
             same_key = F.expr(" AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in self.key))
@@ -81,10 +80,18 @@ class KeyedTable:
         if not self.exists():
             self._commit(rows.where(f"NOT {DELETED}"), "snapshot", label)
             return
+        stored = {field.name: field.dataType.simpleString() for field in self._columns() if field.name != "_version"}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"The table at {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         self._commit(rows, "changes", label)
         if len(self._live_commits()) > self.compact_after:
             self._commit(self.read().withColumn(DELETED, F.lit(False)), "snapshot", "compacted")
 
+    def _columns(self) -> StructType:
+        if self._stored_schema is None:
+            self._stored_schema = self.spark.read.parquet(self._live_commits()[0].folder).schema
+        return self._stored_schema
+
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
         if not commits:

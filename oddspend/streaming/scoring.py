@@ -39,9 +39,8 @@ def raise_alerts(
 ) -> StreamJob:
     """Append one explained alert per flagged row to ``alerts``. The job has no state and no shuffle."""
     explained = with_explanations(detector.anomalies(_scaled_rows(spark, arrivals, detector)), detector.forest, top_n)
-    alerts, path = (
-        explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation"), f"{output_dir}/alerts"
-    )
+    alerts = explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation")
+    path = f"{output_dir}/alerts"
     query = arrivals.start(alerts.writeStream.format("parquet").option("path", path), output_dir)
     return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(files.literal(path)))
 

@@ -20,7 +20,7 @@ HISTORY = [
     (5, at("2025-03-10 02:30:00"), "edge", "withdrawal", 0.0, None, None),
     (6, at("2025-04-01 12:00:00"), "one price", "debit", 0.1, "it's", "${x} `y` \\"),
     (7, at("2025-04-02 12:00:00"), "one price", "debit", 0.1, "\U0001f600", "a.b"),
-    (8, at("2025-04-03 12:00:00"), "one price", "debit", 0.1, "￮", "a.b"),
+    (8, at("2025-04-03 12:00:00"), "one price", "debit", 0.1, "\uffee", "a.b"),
     (9, at("2025-05-01 21:00:00"), "", None, None, None, None),
     (10, None, None, None, None, None, None),
 ]
@@ -37,12 +37,12 @@ LOG_LINES = [
     "raw_log",
     "2025-03-09 02:30:00::user1::debit::1.0::Leeds::A",
     None,
-    " MALFORMED_LOG ",
+    "\u2003MALFORMED_LOG\u00a0",
     "::::::::::",
     "2025-1-2\t3:4:5 :: usr:user:x :: ÉCU :: 1. :: :: ",
     "2025-01-02 03:04:60::::gift::+1.0::a::b",
     "é2025-01-02 user2 1.2.3 of of at@atm",
-    "debit_ xUSER77y 5.00from Leeds2025-01-01|DEV:　<> .",
+    "debit_ xUSER77y 5.00from Leeds2025-01-01|DEV:\u3000<> .",
 ]
 REQUESTS = [
     (1, None, ["location_x", "device_y"], [0.0, None], [0.5, -0.5]),

@@ -14,8 +14,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def data_dir(scale: str) -> str:
@@ -31,11 +29,6 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
-
-
 def put_table(folder: Path, name: str, table: pa.Table) -> str:
     """Write a named table into a data folder and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -8,7 +8,7 @@ from oddspend.operators import attribution, shapley
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import Detector, ForestParams, fit_forest
 from oddspend.operators.matrix import CATEGORIES, NUMBERS, Layout, Matrix, assemble
-from oddspend.plans import explanations, explanations_sql, scoring_sql
+from oddspend.plans import explanations, explanations_sql, matrices_sql, scoring_sql
 from oddspend.plans.common import matrix_and_stored_detector
 from tests import brute_force
 from tests.support import assert_same_rows, data_dir, put_table, read_csv_rows, run_sql
@@ -117,6 +117,17 @@ def test_importance_summarises_the_attributions(spark, odd_dir, cells):
         assert (row.importance, row.mean_attribution, row.value_correlation) == pytest.approx(expected)
 
 
+def test_exploratory_importance_ranks_numbers_and_indicators(spark, odd_dir):
+    found = explanations.exploratory_importance(spark, odd_dir).toPandas().sort_values("importance_rank")
+    matrix = run_sql(matrices_sql.EXPLORATORY_MATRIX, odd_dir).to_pandas()
+    indicators = matrix.filter(like="_indicator").stack().value_counts()
+    numbers = set(matrix.select_dtypes(float))
+    assert numbers | set(indicators[indicators > 100].index) <= set(found.feature) <= numbers | set(indicators.index)
+    assert found.importance.is_monotonic_decreasing
+    # Having a rare category isolates a row.
+    assert (found[found.feature.map(indicators).between(20, 200)].value_correlation < 0).all()
+
+
 def test_estimated_importance_grows_its_sample_until_it_is_precise(spark, monkeypatch):
     folder = data_dir("sf0.01")
     true = dict(explanations.shap_importance(spark, folder).select("feature", "importance").collect())

@@ -31,7 +31,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
 
 
 def test_scan_leaves_out_metadata_and_junk(spark, tmp_path):
-    contents = {"a.log": f'raw_log\n{RECORD}\n "x, y" \nMALFORMED_LOG\n""\n\nlast', "header-only.log": "raw_log\n"}
+    contents = {"a.log": f'raw_log\n{RECORD}\n\u2003"x, y" \nMALFORMED_LOG\n""\n\nlast', "header-only.log": "raw_log\n"}
     assert sorted(scan_logs(spark, put_files(tmp_path, contents)).collect()) == [
         ("a.log", 3, '"x, y"'), ("a.log", 7, "last")
     ]
@@ -75,7 +75,7 @@ def test_a_folder_that_somebody_else_made_is_not_replaced(spark, tmp_path):
 
 def test_export_cells_are_typed(spark, tmp_path):
     lines = [
-        f"﻿{HEADER},channel,fee",
+        f"\ufeff{HEADER},channel,fee",
         '"2025-03-09 02:30:00", u1 ,"None", -1.5e2 ,"a, ""b""",No data,"",.5',
         '2025-02-30 00:00:00,N/A,none,"1,234.56",<NA>,#N/A,web,No data',
         "2025-03-09T02:30:00,u2,debit,1e999",

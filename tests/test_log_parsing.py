@@ -2,20 +2,23 @@
 
 from collections import Counter
 from datetime import datetime
+from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from oddspend.operators import parsing
+from oddspend.operators.intake import as_transactions
 from oddspend.plans import ingestion, ingestion_sql
 from oddspend.plans.common import history
 from oddspend.schema import TRANSACTION_COLUMNS
-from tests.support import assert_same_rows, data_dir, physical_plan, run_sql
+from tests.support import assert_same_rows, data_dir, physical_plan, put_table, run_sql
 
 RECORDS = {
     "2025-07-05 19:18:10::usr:user1001::DEBIT::12.50::Leeds::Orbell S4":
         ("strict", "2025-07-05 19:18:10", "user1001", "debit", 12.5, "Leeds", "Orbell S4"),
-    " 5/7/2025 :: user1002::gift::3.00::New York::Lumora X2\r":
+    "\u00a05/7/2025 :: user1002::gift::3.00::New York::Lumora X2\r":
         ("strict", "2025-07-05", "user1002", "gift", 3.0, "New York", "Lumora X2"),
     "31/02/2025::user1003::refund::£9.99::Leeds::Orbell S4":
         ("strict", None, "user1003", "refund", None, "Leeds", "Orbell S4"),
@@ -44,7 +47,7 @@ REJECTED = {
     "paid 1.50 at Leeds": "empty_record",
     "raw_log": "empty_record",
     "malformed_log": "empty_record",
-    " MALFORMED_LOG　": "junk",
+    " MALFORMED_LOG\u3000": "junk",
     '""': "junk",
     "'": "junk",
     "\t": "junk",
@@ -83,6 +86,33 @@ def test_very_long_runs_are_read_whole_without_stalling(spark):
     assert {line: (row.location, row.device) for line, row in parse(spark, expected).items()} == expected
 
 
+def test_random_mixtures_of_tokens_parse_as_the_sql_states(spark, tmp_path):
+    tokens = [
+        *"  -|@:#./<>_$€£é1\t\xa0",
+        *("::", "::", "5.00", "12.3", "user7", "USER", "usr:", "user:", "of", "AT", "atm", "from", "None", "Leeds"),
+        *("Debit", "top-up", "dev:", "Device=", "2025-03-09", "31/04/2025", "01-02/2025", " 02:30:00", " 25:00:00"),
+    ]
+    random = Random(7)
+
+    def mixture(longest: int) -> str:
+        return "".join(random.choices(tokens, k=random.randint(0, longest)))
+
+    lines = [f"{mixture(6)}1.5{mixture(14)}" for _ in range(15_000)]
+    lines += ["::".join(mixture(2) for _ in range(6)) for _ in range(5000)]
+    folder = put_table(tmp_path, "log_lines", pa.table({"line_id": range(len(lines)), "raw_log": lines}))
+    assert_same_rows(ingestion.parse_fallback(spark, folder), run_sql(ingestion_sql.FREE_FORM_RECORDS, folder))
+    assert_same_rows(ingestion.parse_logs(spark, folder), run_sql(ingestion_sql.LOG_RECORDS, folder))
+
+
+def test_any_table_can_be_taken_in(spark):
+    expected = (datetime(2025, 3, 9, 2, 30), "user1", "debit", 1.5, "Leeds", "A")
+    lines = spark.createDataFrame([("raw_log",), ("::".join(map(str, expected)),)], "raw_log string")
+    assert [row[1:] for row in as_transactions(lines).collect()] == [expected]
+    texts = spark.createDataFrame([tuple(map(str, expected)), ("No data",) * 6], list(TRANSACTION_COLUMNS))
+    first, second = as_transactions(texts).orderBy("txn_id").collect()
+    assert first[1:] == expected and (second.timestamp, second.txn_amount) == (None, None)
+
+
 def test_rendered_transactions_parse_back(spark, small_dir):
     clean = history(spark, small_dir).dropna().where(
         "txn_amount > 0 AND location RLIKE '^[A-Za-z]{5,}$' AND device RLIKE '^[A-Za-z0-9 ]+$'"

@@ -24,6 +24,8 @@ def test_keyed_table_upserts_deletes_compacts_and_survives_a_failed_write(spark,
     assert upsert("c", "(1, 5, false)") == {1: 5, 2: 2, None: 4}
     assert table.commits()[-1].is_snapshot and table.has("b")
     assert upsert("d", "(2, 0, true)") == {1: 5, None: 4}
+    with pytest.raises(ValueError, match="has the columns"):
+        upsert("e", "(2, 'text', false)")
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from oddspend.operators import preparation
-from oddspend.operators.preparation import Features, Recipe, fit_feature_state
+from oddspend.operators.preparation import fit_feature_state
+from oddspend.operators.recipes import Features, Recipe
 from oddspend.operators.scaling import fit_scalers
 from oddspend.operators.statistics import summarize
 from oddspend.plans import matrices, matrices_sql
@@ -16,7 +17,10 @@ def test_the_three_scalers_and_their_order(spark):
     rows = rows.selectExpr(*(f"x AS {name}" for name in names), "0.3D AS hour_of_day_sin", "double(NULL) AS is_night")
     scalers = fit_scalers(rows, summarize(rows, rows.columns))
     scaled = (
-        rows.orderBy("fee").selectExpr(*(f"{of.expression()} AS {of.feature}" for of in scalers)).toArrow().to_pydict()
+        rows.orderBy("fee")
+        .selectExpr(*(f"{scaler.expression()} AS {scaler.feature}" for scaler in scalers))
+        .toArrow()
+        .to_pydict()
     )
     assert list(scaled.items()) == [
         ("amount_zscore", pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], abs=1e-6)),

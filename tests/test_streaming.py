@@ -6,8 +6,7 @@ import pytest
 
 from oddspend.operators.changes import delivered_features
 from oddspend.plans import explanations, ingestion_sql
-from oddspend.plans.common import feed as feed_table
-from oddspend.plans.common import history, matrix_and_stored_detector
+from oddspend.plans.common import feed as feed_table, history, matrix_and_stored_detector
 from oddspend.plans.detection import train_and_save
 from oddspend.sources.keyed_table import KeyedTable
 from oddspend.sources.model_store import load_model
