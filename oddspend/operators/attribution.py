@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ ATTRIBUTIONS = "_attributions"
 
 _FIRST_SAMPLE = 8192
 _STANDARD_ERRORS = 4.5
+_RUNNING_SUMS = ("count(*)", "sum(abs(attribution))", "sum(attribution * attribution)")
 
 
 def with_attributions(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -79,19 +82,18 @@ def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05,
 
     An estimate may be off by ``relative`` times itself or ``of_largest`` times the largest one, whichever is more.
     """
-    wanted = _FIRST_SAMPLE
+    drawn, taken, wanted = draw(matrix.ids, "importance"), 0, _FIRST_SAMPLE
+    sums = np.zeros((len(forest.feature_names), 3))
     while True:
-        sample = matrix.rows.where(is_sampled(draw(matrix.ids, "importance"), wanted, matrix.size))
-        attributions = attribution_table(Matrix(sample, matrix.ids, matrix.layout), forest)
-        estimates = attributions.groupBy("feature_pos", "feature").agg(
-            F.expr("avg(abs(attribution)) AS importance"),
-            F.expr(f"{_STANDARD_ERRORS} * stddev_pop(abs(attribution)) / sqrt(count(*)) AS margin"),
-        ).collect()
-        floor = of_largest * max((row.importance for row in estimates), default=0.0)
-        excess = max(
-            (row.margin / max(relative * row.importance, floor) for row in estimates if row.margin), default=0.0
-        )
-        if excess <= 1 or wanted >= matrix.size:
-            records = [row[:3] for row in estimates]
+        is_new = is_sampled(drawn, wanted, matrix.size) & ~is_sampled(drawn, taken, matrix.size)
+        added = attribution_table(replace(matrix, rows=matrix.rows.where(is_new)), forest).groupBy("feature_pos")
+        for at, *totals in added.agg(*map(F.expr, _RUNNING_SUMS)).collect():
+            sums[at] += totals
+        importance, mean_square = sums[:, 1:].T / np.maximum(sums[:, 0], 1)
+        allowed = np.maximum(relative * importance, max(of_largest * importance.max(), 1e-12))
+        if_endless = (_STANDARD_ERRORS**2 * (mean_square - importance**2) / allowed**2).max()
+        needed = if_endless / (1 + if_endless / max(matrix.size, 1))
+        if wanted >= needed:
+            records = list(zip(range(len(sums)), forest.feature_names, importance))
             return _ranked(small_table(forest.spark, records, "feature_pos int, feature string, importance double"))
-        wanted *= max(1.25 * excess**2, 2)
+        taken, wanted = wanted, 1.25 * needed

@@ -77,10 +77,11 @@ class Forest:
         if layout != self.layout:
             raise ValueError(f"The forest takes {self.layout}, but the matrix has {layout}")
 
-    def first_trees(self, count: int) -> Forest:
-        """The forest that fitting with only ``count`` trees would have given."""
+    def reduced(self, count: int, contamination: float) -> Forest:
+        """The forest that fitting with only ``count`` trees, and for this contamination, would have given."""
         nodes = self.nodes.filter(pc.field("tree_id") < count)
-        return Forest(self.spark, nodes, self.layout, replace(self.params, n_estimators=count))
+        params = replace(self.params, n_estimators=count, contamination=contamination)
+        return Forest(self.spark, nodes, self.layout, params)
 
     def mean_path_lengths(self, tree_counts: Sequence[int]) -> Column:
         """An array with a row's mean path length over the first trees, for each of ``tree_counts``."""

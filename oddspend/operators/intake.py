@@ -26,4 +26,5 @@ def as_transactions(rows: DataFrame) -> DataFrame:
     if "raw_log" in rows.columns:
         return materialize(records(parse_lines(with_row_ids(rows).select("txn_id", "raw_log")), "txn_id"))
     casts = {name: F.col(name).try_cast(kind) for name, kind in TRANSACTION_TYPES.items() if name in rows.columns}
-    return with_row_ids(check_columns(rows.withColumns(casts)))
+    finite_amount = F.expr("if(abs(txn_amount) < double('inf'), txn_amount, NULL)")
+    return with_row_ids(check_columns(rows.withColumns(casts)).withColumn("txn_amount", finite_amount))

@@ -30,14 +30,14 @@ _USER_TOTALS = {
     "user_max_transaction_amount": "max(txn_amount)",
 }
 _TYPE_COUNT = "if(facet = 'txn_type', txn_count, NULL)"
-_FROM_VALUE_COUNTS = {
-    "transaction_type_entropy": (
-        f"if(count({_TYPE_COUNT}) > 1,"
-        f" ln(sum({_TYPE_COUNT})) - sum({_TYPE_COUNT} * ln(txn_count)) / sum({_TYPE_COUNT}), 0D)"
-    ),
-    "device_count": "count_if(facet = 'device')",
-    "location_count": "count_if(facet = 'location')",
-    "most_common_location": "min(if(facet = 'location', struct(-txn_count, value), NULL)).value",
+_ENTROPY = f"ln(sum({_TYPE_COUNT})) - sum({_TYPE_COUNT} * ln(txn_count)) / sum({_TYPE_COUNT})"
+_FROM_FACET = {
+    "txn_type": {"transaction_type_entropy": f"if(count({_TYPE_COUNT}) > 1, {_ENTROPY}, 0D)"},
+    "location": {
+        "location_count": "count_if(facet = 'location')",
+        "most_common_location": "min(if(facet = 'location', struct(-txn_count, value), NULL)).value",
+    },
+    "device": {"device_count": "count_if(facet = 'device')"},
 }
 
 
@@ -81,13 +81,14 @@ def merge_tallies(stored: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def profiles_from_tallies(tallied: DataFrame) -> DataFrame:
+def profiles_from_tallies(tallied: DataFrame, facets: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """One row per user: the totals, the entropy of types, the distinct counts and the usual place."""
-    totals = {name: f"max(if(facet = 'all', {name}, NULL))" for name in tallied.columns if name not in TALLY_KEY}
-    columns = totals | _FROM_VALUE_COUNTS
+    columns = {name: f"max(if(facet = 'all', {name}, NULL))" for name in tallied.columns if name not in TALLY_KEY}
+    for facet in facets:
+        columns |= _FROM_FACET[facet]
     return tallied.groupBy("user_id").agg(*(F.expr(f"{value} AS {name}") for name, value in columns.items()))
 
 
 def user_profiles(transactions: DataFrame, facets: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Summarise each user's transactions. Leaving out ``facets`` saves the work for their columns."""
-    return profiles_from_tallies(tallies(transactions, facets))
+    """Summarise each user's transactions. The columns that come from a category are only made for ``facets``."""
+    return profiles_from_tallies(tallies(transactions, facets), facets)

@@ -74,7 +74,7 @@ def detect_and_explain_files(
     landed = read_landing_folder(spark, input_path, extras, skip_lines)
     report, _ = concurrently(
         spark,
-        lambda: detect_and_explain(landed.records.drop("source_format", "file_path"), output_dir, top_n, LINE_KEY),
+        lambda: detect_and_explain(landed.records_by_line(), output_dir, top_n, LINE_KEY),
         lambda: write_table(landed.rejected_lines, f"{output_dir}/rejected_lines"),
     )
     return report

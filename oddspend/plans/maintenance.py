@@ -50,7 +50,10 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored ``profiles`` of the users whom the feed touches, and delete those left without rows."""
+    """Rebuild the stored ``profiles`` of the users whom the feed touches, and delete those left without rows.
+
+    The feed must hold every delivery since the history, as a profile is rebuilt from those two.
+    """
     past, path = history(spark, data_dir), f"{output_folder(spark, output_dir, 'profiles')}/profiles"
     table, versions = _open_with_versions(
         spark,

@@ -45,17 +45,21 @@ def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     return str(given) if given else f"{shared_folder(spark)}/oddspend-output/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which goes away with the application."""
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own scratch folder, which goes away with the application."""
     with _lock:
         application = spark.sparkContext.applicationId
         if application not in _scratch_folders:
-            folder = f"{shared_folder(spark)}/oddspend-scratch-{uuid.uuid4().hex}"
-            file_system, created = files.locate(spark, folder)
+            file_system, created = files.locate(spark, f"{shared_folder(spark)}/oddspend-scratch-{uuid.uuid4().hex}")
             file_system.mkdirs(created)
             file_system.deleteOnExit(created)
             _scratch_folders[application] = file_system.makeQualified(created).toString()
-        return f"{_scoped_folder.get() or _scratch_folders[application]}/{uuid.uuid4().hex}"
+        return _scratch_folders[application]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in shared storage for an intermediate result."""
+    return f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -123,7 +127,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark)}.zip"
+        # An executor that joins later fetches the archive too, so it must outlive any scratch scope.
+        path = f"{_application_folder(spark)}/oddspend-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(application)

@@ -85,7 +85,7 @@ class KeyedTable:
             raise ValueError(f"The table at {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         self._commit(rows, "changes", label)
         if len(self._live_commits()) > self.compact_after:
-            self._commit(self.read().withColumn(DELETED, F.lit(False)), "snapshot", "compacted")
+            self._commit(self.read().withColumn(DELETED, F.lit(False)), "snapshot", label)
 
     def _columns(self) -> StructType:
         if self._stored_schema is None:

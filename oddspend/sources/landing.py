@@ -28,6 +28,13 @@ class Landed(NamedTuple):
     records: DataFrame
     rejected_lines: DataFrame
 
+    def records_by_line(self) -> DataFrame:
+        """The records, identified by ``file_name`` and ``line_no`` alone. If two files share a name, paths stand in."""
+        headers = self.rejected_lines.where("line_no = 1")
+        is_unique = headers.groupBy("file_name").count().where("count > 1").isEmpty()
+        named = self.records if is_unique else self.records.withColumn("file_name", F.col("file_path"))
+        return named.drop("source_format", "file_path")
+
 
 def read_landing_folder(
     spark: SparkSession, path: str, extras: Mapping[str, str] | None = None, skip_lines: int = raw_logs.METADATA_LINES

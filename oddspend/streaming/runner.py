@@ -19,6 +19,7 @@ from oddspend.sources import files
 from oddspend.sources.keyed_table import KeyedTable
 from oddspend.sources.sinks import write_table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in TRANSACTION_TYPES.items())
 LOG_LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_log string"
 TRANSACTION_SCHEMA = f"txn_id bigint, {_FIELDS}"
@@ -27,11 +28,16 @@ DELIVERY_SCHEMA = f"delivery_id bigint, received_at timestamp_ntz, {TRANSACTION_
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which Parquet files arrive. Without an ``interval``, a job works off what is there and stops."""
+    """A folder in which Parquet files arrive. Without an ``interval``, a job works off what is there and stops.
+
+    ``state_partitions`` takes the place of the session's shuffle partitions in the stream's stateful
+    steps. Each partition costs files in every batch, and the checkpoint fixes their number for good.
+    """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         files.require(spark, self.path)
@@ -39,9 +45,15 @@ class Arrivals:
         # By default the source ignores files that are a week older than its newest one.
         return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(str(self.path))
 
-    def start(self, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+        usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        # A query copies the session's settings as it starts.
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
+        try:
+            return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
 
 
 @dataclass(frozen=True)
@@ -71,7 +83,7 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(materialize(batch, spark), f"batch{batch_id}")
 
-    return arrivals.start(stream.writeStream.outputMode("update").foreachBatch(process), output_dir)
+    return arrivals.start(spark, stream.writeStream.outputMode("update").foreachBatch(process), output_dir)
 
 
 def upsert_once(table: KeyedTable, label: str, rows: Callable[[], DataFrame]) -> None:

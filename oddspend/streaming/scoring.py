@@ -41,7 +41,7 @@ def raise_alerts(
     explained = with_explanations(detector.anomalies(_scaled_rows(spark, arrivals, detector)), detector.forest, top_n)
     alerts = explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation")
     path = f"{output_dir}/alerts"
-    query = arrivals.start(alerts.writeStream.format("parquet").option("path", path), output_dir)
+    query = arrivals.start(spark, alerts.writeStream.format("parquet").option("path", path), output_dir)
     return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(files.literal(path)))
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,15 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
     assert outside.is_relative_to(urlparse(runtime.shared_folder(spark)).path)
 
 
+def test_code_shipped_inside_a_scope_stays_for_later_executors(spark, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(runtime, "_shipped_to", set())
+    monkeypatch.setattr(spark.sparkContext, "addPyFile", shipped.append)
+    with runtime.scratch_scope(spark):
+        runtime.ship_package(spark)
+    assert "oddspend/operators/trees.py" in ZipFile(urlparse(*shipped).path).namelist()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -37,6 +37,12 @@ def test_scan_leaves_out_metadata_and_junk(spark, tmp_path):
     ]
 
 
+def test_files_of_the_same_name_are_told_apart(spark, tmp_path):
+    put_files(tmp_path, {f"{day}/a.log": f"raw_log\n\n{RECORD}" for day in ("monday", "tuesday")})
+    assert read_landing_folder(spark, tmp_path / "monday").records_by_line().first()[:2] == ("a.log", 3)
+    assert len({row[:2] for row in read_landing_folder(spark, tmp_path).records_by_line().collect()}) == 2
+
+
 def test_missing_path_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_landing_folder(spark, tmp_path / "nowhere")

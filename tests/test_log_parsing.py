@@ -108,9 +108,11 @@ def test_any_table_can_be_taken_in(spark):
     expected = (datetime(2025, 3, 9, 2, 30), "user1", "debit", 1.5, "Leeds", "A")
     lines = spark.createDataFrame([("raw_log",), ("::".join(map(str, expected)),)], "raw_log string")
     assert [row[1:] for row in as_transactions(lines).collect()] == [expected]
-    texts = spark.createDataFrame([tuple(map(str, expected)), ("No data",) * 6], list(TRANSACTION_COLUMNS))
-    first, second = as_transactions(texts).orderBy("txn_id").collect()
-    assert first[1:] == expected and (second.timestamp, second.txn_amount) == (None, None)
+    texts = spark.createDataFrame(
+        [tuple(map(str, expected)), ("No data",) * 6, ("NaN",) * 6], list(TRANSACTION_COLUMNS)
+    )
+    first, *invalid = as_transactions(texts).orderBy("txn_id").collect()
+    assert first[1:] == expected and [(row.timestamp, row.txn_amount) for row in invalid] == [(None, None)] * 2
 
 
 def test_rendered_transactions_parse_back(spark, small_dir):

@@ -27,7 +27,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, output):
     def run(job, table: str, *arguments):
         rows, inbox = read_arrow(odd_dir, table), tmp_path / "inbox"
         first, *later = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
-        arrivals = Arrivals(str(inbox), files_per_batch=1)
+        arrivals = Arrivals(str(inbox), files_per_batch=1, state_partitions=2)
         inbox.mkdir()
         pq.write_table(rows.take(first), inbox / "0.parquet")
         pq.write_table(rows.take(later[0]), inbox / "1.parquet")
@@ -38,6 +38,7 @@ def run_with_a_crash(spark, odd_dir, tmp_path, output):
         resumed = job(spark, arrivals, output, *arguments)
         result = resumed.result()
         assert [progress.batchId for progress in resumed.query.recentProgress] == [1, 2]
+        assert all(state.numShufflePartitions == 2 for state in resumed.query.lastProgress.stateOperators)
         return result
 
     return run
