@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report = detect_and_explain(as_transactions(spark.read.parquet(options.input)), options.output, options.top_n)
     else:
         report = detect_and_explain_files(spark, options.input, options.output, options.top_n)
-    print(f"{report.count()} unusual transactions are explained in {options.output}/report")
+    print(f"{report.count()} unusual transactions are explained in {options.output.rstrip('/')}/report")
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; plain ``trim`` only knows the space."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def humanize(name: Column) -> Column:

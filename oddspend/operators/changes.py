@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from oddspend.operators.features import with_all_features, with_sequence_features
 from oddspend.operators.joins import lookup
-from oddspend.operators.timeline import SEQUENCE_FEATURES, TRAILING_SPAN
+from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS, TRAILING_SPAN
 from oddspend.operators.validation import usable
 from oddspend.runtime import materialize
 from oddspend.schema import TRANSACTION_COLUMNS, TXN_ID
 
 VERSION = ("received_at", "delivery_id")
-TIMELINE_COLUMNS = ("txn_id", "user_id", "timestamp", "location", "device")
 
 
 def latest_versions(feed: DataFrame, *measures: str) -> DataFrame:

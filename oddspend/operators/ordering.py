@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,7 @@ from oddspend.operators.joins import lookup
 from oddspend.runtime import materialize
 
 
-def sorted_slices(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    slices: int | None = None,
-    store: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Sort ``rows`` into consecutive ranges and store them with ``_slice`` and a rising ``_serial``.
 
     Range borders come from a sample, so the result is stored: every reader, and every retried
@@ -25,7 +20,7 @@ def sorted_slices(
     """
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     serials = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return store(ranged.sortWithinPartitions(*order).withColumns(serials))
+    return materialize(ranged.sortWithinPartitions(*order).withColumns(serials))
 
 
 def number_slices(sliced: DataFrame, name: str, within: Sequence[str] = (), start: int = 1) -> DataFrame:
@@ -46,3 +41,8 @@ def with_position(
 ) -> DataFrame:
     """Add each row's place in ``order``: ``row_number`` for groups too large for one task."""
     return number_slices(sorted_slices(rows, [*within, *order]), name, within, start)
+
+
+def with_stored_position(table: DataFrame, name: str) -> DataFrame:
+    """Add each row's place in a Parquet table whose files are taken in name order."""
+    return number_slices(table.selectExpr("*", "_metadata.file_name AS _slice", "_metadata.row_index AS _serial"), name)

@@ -16,7 +16,7 @@ from oddspend.operators.matrix import Layout, Matrix, assemble
 from oddspend.operators.recipes import Features
 from oddspend.operators.scaling import Scaler, fit_scalers
 from oddspend.operators.statistics import Summary, small_table, summarize
-from oddspend.runtime import concurrently, materialize_counted
+from oddspend.runtime import concurrently, materialize
 
 MAX_INDICATOR_COLUMNS = 1000
 _IS_KEPT = "correlated_with IS NULL"
@@ -155,12 +155,12 @@ def _fit_with_pruning(features: Features, summaries: dict[str, Summary]) -> Feat
     rows, recipe = features.rows, features.recipe
     varied = selection.varied_features(summaries, recipe.min_variance)
 
-    def screen_indicators() -> tuple:
+    def screen_indicators() -> tuple[DataFrame, dict[int, int]]:
         screened = selection.screen_indicators(rows, features.size, varied, recipe.categorical, recipe.max_correlation)
-        dropped_from = (f"column_pos = {at} AND NOT {_IS_KEPT}" for at in range(len(recipe.categorical)))
-        return materialize_counted(screened, *dropped_from)
+        stored = materialize(screened)
+        return stored, dict(stored.where(f"NOT {_IS_KEPT}").groupBy("column_pos").count().collect())
 
-    (vocabulary, *dropped), scalers, repeated = concurrently(
+    (vocabulary, dropped), scalers, repeated = concurrently(
         rows.sparkSession,
         screen_indicators,
         lambda: fit_scalers(rows, varied),
@@ -177,5 +177,5 @@ def _fit_with_pruning(features: Features, summaries: dict[str, Summary]) -> Feat
         scalers=tuple(scaler for scaler in scalers if scaler.feature not in repeated),
         categorical=recipe.categorical,
         vocabulary=vocabulary,
-        dropped_indicators=tuple(dropped),
+        dropped_indicators=tuple(dropped.get(at, 0) for at in range(len(recipe.categorical))),
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from oddspend.functions import clock
 from oddspend.operators.encoding import indicator_name
 from oddspend.operators.features import with_all_features, with_habit_features, with_sequence_features
-from oddspend.operators.ordering import number_slices, sorted_slices
+from oddspend.operators.ordering import with_stored_position
 from oddspend.operators.profiles import PROFILE_COLUMNS, user_profiles
+from oddspend.operators.timeline import TIMELINE_COLUMNS
 from oddspend.operators.validation import usable
 from oddspend.plans.common import history, quarantine
 from oddspend.plans.ingestion import parse_logs
@@ -47,13 +48,13 @@ def amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_txn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time since the user's previous transaction, and whether the place, or place and device, changed."""
-    rows = with_sequence_features(usable(history(spark, data_dir)))
+    rows = with_sequence_features(usable(history(spark, data_dir)).select(*TIMELINE_COLUMNS))
     return rows.select("txn_id", "user_id", "time_since_last_txn", "is_new_location", "geo_device_mismatch")
 
 
 def txn_count_24hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's transactions in the 24 hours up to and including each one."""
-    rows = with_sequence_features(usable(history(spark, data_dir)))
+    rows = with_sequence_features(usable(history(spark, data_dir)).select(*TIMELINE_COLUMNS))
     return rows.select("txn_id", "user_id", "timestamp", "txn_count_24hr")
 
 
@@ -86,8 +87,8 @@ def user_timeline_export(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     path = f"{output_folder(spark, output_dir, 'timeline')}/timeline"
     order = [F.asc_nulls_last(column) for column in ("user_id", "timestamp", "txn_id")]
-    exported = sorted_slices(history(spark, data_dir), order, store=lambda rows: write_table(rows, path))
-    return number_slices(exported, "timeline_pos").select("txn_id", "timeline_pos", *TRANSACTION_COLUMNS)
+    exported = write_table(history(spark, data_dir).orderBy(*order), path)
+    return with_stored_position(exported, "timeline_pos").select("txn_id", "timeline_pos", *TRANSACTION_COLUMNS)
 
 
 def change_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

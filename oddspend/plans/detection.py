@@ -22,7 +22,7 @@ from oddspend.operators.recipes import EXPLORATORY, STANDARD, build_features
 from oddspend.operators.statistics import small_table
 from oddspend.operators.validation import usable
 from oddspend.plans.common import features_with_quarantine, feed, history
-from oddspend.runtime import concurrently, materialize, materialize_counted, output_folder, scratch_path
+from oddspend.runtime import concurrently, materialize, materialize_counted, output_folder, scratch_path, scratch_scope
 from oddspend.schema import LINE_KEY, NOISE, TRANSACTION_COLUMNS, TXN_ID
 from oddspend.sources import files
 from oddspend.sources.landing import read_landing_folder
@@ -172,7 +172,9 @@ def explain_feed(
 
 def train_and_save(transactions: DataFrame, model_path: str, params: ForestParams = ForestParams()) -> None:
     """Fit the standard model on the usable transactions and save it."""
-    save_model(fit_model(build_features(transactions), params)[0], model_path)
+    with scratch_scope(transactions.sparkSession):
+        model, _ = fit_model(build_features(transactions), params)
+        save_model(model, model_path)
 
 
 def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -186,6 +188,7 @@ def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows.where(~F.expr("string(month_start)").isin(registered)).write.partitionBy("month_start").parquet(by_month)
     pending = spark.read.schema(rows.schema).parquet(by_month)
 
+    @scratch_scope(spark)
     def train(month: datetime.date) -> None:
         features = build_features(pending.where(F.col("month_start") == month).drop("month_start"))
         model, flagged = fit_model(features)

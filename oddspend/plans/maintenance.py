@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.operators import changes
 from oddspend.operators.features import with_sequence_features
 from oddspend.operators.profiles import PROFILE_COLUMNS, user_profiles
-from oddspend.operators.timeline import SEQUENCE_FEATURES
+from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS
 from oddspend.operators.validation import usable
 from oddspend.plans.common import feed, history
 from oddspend.runtime import concurrently, materialize, output_folder
@@ -73,7 +73,7 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 
 def backfill_sequence_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the stored ``sequence_features`` after the feed, and return the rows added, changed and removed."""
-    path, columns = f"{output_folder(spark, output_dir, 'backfill')}/sequence_features", changes.TIMELINE_COLUMNS
+    path, columns = f"{output_folder(spark, output_dir, 'backfill')}/sequence_features", TIMELINE_COLUMNS
     past = usable(history(spark, data_dir))
     table, versions = _open_with_versions(
         spark, data_dir, path, "txn_id", lambda: with_sequence_features(past).select(*columns, *SEQUENCE_FEATURES)

@@ -54,7 +54,7 @@ def user_variety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entropy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users, each counted once, by the diversity of their transaction types, to judge whether it tells them apart."""
+    """Users, each counted once, by the diversity of their transaction types, to see whether it tells them apart."""
     profiles = user_profiles(usable(history(spark, data_dir)), facets=["txn_type"])
     entropies = materialize(profiles.select("transaction_type_entropy"))
     bins = distributions.histograms(entropies, entropies.columns)
@@ -81,7 +81,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     new = latest_versions(feed(spark, data_dir)).selectExpr(*CATEGORY_COLUMNS, "false AS is_old")
     values = old.union(new).unpivot("is_old", list(CATEGORY_COLUMNS), "column_name", "value").where("value IS NOT NULL")
     sides = (F.expr("count_if(is_old) AS history_count"), F.expr("count_if(NOT is_old) AS feed_count"))
-    counts = values.groupBy("column_name", "value").agg(*sides)
+    counts = materialize(values.groupBy("column_name", "value").agg(*sides))
     one_row_per_column = counts.groupBy("column_name").agg(
         F.expr("sum(history_count) AS old"), F.expr("sum(feed_count) AS new")
     )

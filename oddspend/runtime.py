@@ -14,8 +14,7 @@ from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.sources import files
 
@@ -87,13 +86,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Materialise ``rows`` and, in the same pass, count them, or those that meet each of ``conditions``."""
-    observation, conditions = Observation(), conditions or ("true",)
-    counts = (F.expr(f"count_if({condition}) AS n{at}") for at, condition in enumerate(conditions))
-    stored = materialize(rows.observe(observation, *counts))
-    observed = observation.get
-    return stored, *(observed[f"n{at}"] for at in range(len(conditions)))
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``rows`` and count them, which reads only the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -68,7 +68,8 @@ class KeyedTable:
         if changes:
             changed = reader.parquet(*(commit.folder for commit in changes))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            latest = changed.withColumn("_age", F.row_number().over(newest_first)).where(f"_age = 1 AND NOT {DELETED}")
+            age = F.row_number().over(newest_first) if len(changes) > 1 else F.lit(1)
+            latest = changed.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}")
             same_key = F.expr(" AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in self.key))
             rows = rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(latest.drop("_age"))
         return rows.drop("_version", DELETED)

@@ -1,8 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from oddspend.operators.changes import TIMELINE_COLUMNS
-from oddspend.operators.timeline import SEQUENCE_FEATURES
+from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS
 from oddspend.plans import behavior_sql, maintenance, maintenance_sql
 from oddspend.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, job_name, put_table, read_arrow, run_sql
