@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +14,7 @@ from oddspend.operators.batches import to_lists
 from oddspend.operators.forest import Forest
 from oddspend.operators.matrix import CATEGORIES, NUMBERS, Matrix
 from oddspend.operators.sampling import draw, is_sampled
-from oddspend.operators.shapley import TreeShapley
+from oddspend.operators.shapley import shapley_for
 from oddspend.operators.statistics import clamped, name_at, small_table
 from oddspend.operators.trees import dense_cells
 
@@ -34,10 +33,9 @@ def with_attributions(rows: DataFrame, forest: Forest) -> DataFrame:
     shared = forest.broadcast
 
     @F.arrow_udf("array<double>")
-    def tree_shapley_values(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shapley = TreeShapley(shared.value)
-        for numbers, categories in batches:
-            yield to_lists(shapley.values(dense_cells(numbers, categories, shared.value.indicators)))
+    def tree_shapley_values(numbers: pa.Array, categories: pa.Array) -> pa.Array:
+        trees = shared.value
+        return to_lists(shapley_for(trees).values(dense_cells(numbers, categories, trees.indicators)))
 
     return rows.withColumn(ATTRIBUTIONS, tree_shapley_values.asNondeterministic()(NUMBERS, CATEGORIES))
 

@@ -9,64 +9,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, quoted
-from oddspend.operators.encoding import FEATURE_NAME, number_indicators, stack_categories
+from oddspend.operators.encoding import FEATURE_NAME, number_indicators
 from oddspend.operators.joins import lookup
 from oddspend.operators.statistics import Summary, clamped, name_at, pairwise_moments, summarize
 from oddspend.runtime import materialize
 
 _PARTNERS_PER_ROW = 4096
+_PAIR_KEY = ["column_pos_a", "value_a", "column_pos_b", "value_b"]
 
 
 class IndicatorStatistics:
-    """Sums per combination of category values, from which every correlation of an indicator follows.
+    """One stored row for each indicator and each two that occur together, from a single scan of ``rows``.
 
-    ``summaries`` describes the numeric features, and ``row_count`` is the number of ``rows``. Per
-    feature, a combination keeps how many of its cells are filled and by how much they exceed the mean.
+    ``summaries`` describes the numeric features, and ``row_count`` is the number of ``rows``.
     """
 
     def __init__(self, rows: DataFrame, row_count: int, summaries: Mapping[str, Summary], categorical: Sequence[str]):
-        self.row_count, self.summaries, self.categorical = row_count, summaries, categorical
-        sums = {"_rows": "count(*)"}
-        for at, (column, summary) in enumerate(summaries.items()):
+        self._row_count, self._categorical = row_count, categorical
+        # Per numeric feature: how many cells are filled where the indicator is 1, and how far they exceed the mean.
+        sums, correlations = {"ones": "count(*)"}, []
+        for at, (column, stats) in enumerate(summaries.items()):
             sums[f"_filled{at}"] = f"count({quoted(column)})"
-            sums[f"_excess{at}"] = f"sum(double({quoted(column)}) - {double(summary.mean)})"
-        self._sums = list(sums)
-        grouped = rows.groupBy(*map(quoted, categorical))
-        self._cells = materialize(grouped.agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items())))
+            sums[f"_excess{at}"] = f"sum(double({quoted(column)}) - {double(stats.mean)})"
+            spread = f"sqrt({double(stats.population_variance)} * _filled{at} * ({stats.count} - _filled{at}))"
+            correlations.append(f"try_divide(_excess{at}, {spread})")
+
+        columns = range(len(categorical))
+        keys = [f"{a}, c{a}, {b}, c{b}" for a, b in (*zip(columns, columns), *combinations(columns, 2))]
+        self._stored = materialize(
+            rows.groupBy(*(F.expr(f"{quoted(column)} AS c{at}") for at, column in enumerate(categorical)))
+            .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+            .selectExpr(*sums, f"stack({len(keys)}, {', '.join(keys)}) AS ({', '.join(_PAIR_KEY)})")
+            .dropna(subset=_PAIR_KEY)
+            .groupBy(*_PAIR_KEY)
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+            .selectExpr(*_PAIR_KEY, "ones", f"CAST(array({', '.join(correlations)}) AS array<double>) AS numeric_r")
+        )
 
     def indicators(self) -> DataFrame:
         """``(column_pos, source_column, value, feature, ones, numeric_r)``, with one ``r`` per numeric feature."""
-        stacked = stack_categories(self._cells, self.categorical, *self._sums)
-        grouped = stacked.groupBy("column_pos", "source_column", "value")
-        totals = grouped.agg(*(F.expr(f"sum({name}) AS {name}") for name in self._sums))
-
-        def r_with(at: int, stats: Summary) -> str:
-            spread = f"sqrt({double(stats.population_variance)} * _filled{at} * ({stats.count} - _filled{at}))"
-            return f"try_divide(_excess{at}, {spread})"
-
-        correlations = ", ".join(r_with(at, stats) for at, stats in enumerate(self.summaries.values()))
-        return totals.selectExpr(
-            "column_pos",
-            "source_column",
-            "value",
+        return self._stored.where("column_pos_a = column_pos_b").selectExpr(
+            "column_pos_a AS column_pos",
+            f"{name_at(self._categorical, 'column_pos_a')} AS source_column",
+            "value_a AS value",
             FEATURE_NAME,
-            "_rows AS ones",
-            f"CAST(array({correlations}) AS array<double>) AS numeric_r",
+            "ones",
+            "numeric_r",
         )
 
     def overlaps(self) -> DataFrame:
         """``(column_pos_a, value_a, column_pos_b, value_b, shared)`` for the indicators that occur together."""
-        pairs = [
-            f"{a}, {quoted(first)}, {b}, {quoted(second)}"
-            for (a, first), (b, second) in combinations(enumerate(self.categorical), 2)
-        ] or ["0, string(NULL), 0, string(NULL)"]
-        stack = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_pos_a, value_a, column_pos_b, value_b)"
-        stacked = self._cells.selectExpr("_rows", stack).dropna()
-        return stacked.groupBy("column_pos_a", "value_a", "column_pos_b", "value_b").agg(F.expr("sum(_rows) AS shared"))
+        return self._stored.where("column_pos_a < column_pos_b").selectExpr(*_PAIR_KEY, "ones AS shared")
 
     def pair_r(self) -> str:
         """The correlation of two indicators with ``ones_a`` and ``ones_b`` ones, ``shared`` of them in common."""
-        n = double(self.row_count)
+        n = double(self._row_count)
         spread = f"sqrt(({n} - ones_a) * ones_a * ({n} - ones_b) * ones_b)"
         return f"try_divide({n} * coalesce(shared, 0) - double(ones_a) * ones_b, {spread})"
 
@@ -80,22 +77,20 @@ def all_correlations(rows: DataFrame, row_count: int, numeric: Sequence[str], ca
     """``(feature_a, feature_b, pair_count, r)`` for every two features, numeric ones first. Scans ``rows`` thrice."""
     summaries = summarize(rows, numeric)
     name_a, name_b = (f"{name_at(numeric, side)} AS feature_{side}" for side in "ab")
-    counts = f"array({', '.join(f'{stats.count}L' for stats in summaries.values())})"
-    moments = pairwise_moments(rows, {column: stats.mean for column, stats in summaries.items()}).where("a < b")
-    both_numeric = moments.selectExpr(name_a, name_b, "pair_count", "r")
+    moments = pairwise_moments(rows, {column: stats.mean for column, stats in summaries.items()})
+    both_numeric = moments.where("a < b").selectExpr(name_a, name_b, "pair_count", "r")
 
     statistics = IndicatorStatistics(rows, row_count, summaries, categorical)
     indicators = materialize(number_indicators(statistics.indicators(), "place"))
-    mixed = indicators.selectExpr("feature", "posexplode(numeric_r) AS (a, r)")
-    mixed = mixed.selectExpr(name_a, "feature AS feature_b", f"{counts}[a] AS pair_count", "r")
+    filled = f"array({', '.join(f'{stats.count}L' for stats in summaries.values())})[a]"
+    mixed = indicators.selectExpr("*", "posexplode(numeric_r) AS (a, r)").selectExpr(name_a, "feature", filled, "r")
 
     # The report has a line for every two indicators; each one lists those before it, in bounded runs.
     later = one_side(indicators.where("place > 0"), "b", "feature", "ones", "place")
     runs = later.selectExpr("*", f"explode(sequence(0, place_b - 1, {_PARTNERS_PER_ROW})) AS run")
+    runs = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, "place_b", "run")
     pairs = runs.selectExpr("*", f"explode(sequence(run, least(run + {_PARTNERS_PER_ROW}, place_b) - 1)) AS place_a")
     pairs = lookup(pairs, one_side(indicators, "a", "feature", "ones", "place"), ["place_a"], ["place_b"])
-    pairs = pairs.join(statistics.overlaps(), ["column_pos_a", "value_a", "column_pos_b", "value_b"], "left")
-    both_indicators = pairs.selectExpr(
-        "feature_a", "feature_b", f"{row_count}L AS pair_count", f"{statistics.pair_r()} AS r"
-    )
-    return both_numeric.unionByName(mixed).unionByName(both_indicators).withColumn("r", F.expr(clamped("r")))
+    pairs = pairs.join(statistics.overlaps(), _PAIR_KEY, "left")
+    both_indicators = pairs.selectExpr("feature_a", "feature_b", f"{row_count}L", statistics.pair_r())
+    return both_numeric.union(mixed).union(both_indicators).withColumn("r", F.expr(clamped("r")))

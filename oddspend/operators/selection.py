@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.literals import double, string
+from oddspend.functions.literals import double
 from oddspend.operators.correlation import IndicatorStatistics, one_side
 from oddspend.operators.joins import lookup
-from oddspend.operators.statistics import Summary, pairwise_moments
+from oddspend.operators.statistics import Summary, name_at, pairwise_moments
 
 MIN_VARIANCE = 0.01
 MAX_CORRELATION = 0.9
@@ -50,18 +50,18 @@ def screen_indicators(
     Indicators that never occur together correlate negatively, so only those that do are compared.
     """
     statistics = IndicatorStatistics(rows, row_count, summaries, categorical)
-    indicators, limit = statistics.indicators(), double(max_correlation)
-    pairs = lookup(
-        statistics.overlaps(), one_side(indicators, "a", "feature", "ones"), ["column_pos_a", "value_a"], ["value_b"]
-    )
-    pairs = lookup(pairs, one_side(indicators, "b", "feature", "ones"), ["column_pos_b", "value_b"], ["value_a"])
-    twins = (
-        pairs.where(f"{statistics.pair_r()} > {limit}")
-        .groupBy(F.expr("column_pos_b AS column_pos"), F.expr("value_b AS value"))
-        .agg(F.expr("min(struct(column_pos_a, feature_a)).feature_a AS earlier_indicator"))
-    )
-    earlier_numeric = [f"if(numeric_r[{at}] > {limit}, {string(column)}, NULL)" for at, column in enumerate(summaries)]
-    earliest = f"coalesce({', '.join([*earlier_numeric, 'earlier_indicator'])}) AS correlated_with"
-    return indicators.join(twins, ["column_pos", "value"], "left").selectExpr(
-        "column_pos", "source_column", "value", earliest
+    indicators, pairs, limit = statistics.indicators(), statistics.overlaps(), double(max_correlation)
+    for side, other in ("ab", "ba"):
+        counts = one_side(indicators, side, "source_column", "feature", "ones")
+        pairs = lookup(pairs, counts, [f"column_pos_{side}", f"value_{side}"], [f"value_{other}"])
+
+    # Each indicator gets its too close partners as (column, name), the numeric ones before column 0.
+    first_numeric = f"nullif(array_position(transform(numeric_r, r -> r > {limit}), true), 0) - 1"
+    numeric_partner = f"nvl2(partner, struct(-1 AS at, {name_at(summaries, 'partner')} AS name), NULL) AS partner"
+    partners = indicators.withColumn("partner", F.expr(first_numeric))
+    partners = partners.selectExpr("column_pos", "source_column", "value", numeric_partner).union(
+        pairs.where(f"{statistics.pair_r()} > {limit}").selectExpr(
+            "column_pos_b", "source_column_b", "value_b", "struct(column_pos_a AS at, feature_a AS name)"
+        )
     )
+    return partners.groupBy("column_pos", "source_column", "value").agg(F.expr("min(partner).name AS correlated_with"))

@@ -7,7 +7,7 @@ for all the leaves that hang off the same path. Bit ``k`` of a pattern says "rig
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -139,3 +139,9 @@ class TreeShapley:
             _, features, added = _Table(split, leaf.columns[0], per_row).per_feature()
             totals[features] += added
         return totals / trees.count
+
+
+@lru_cache(maxsize=1)
+def shapley_for(trees: Trees) -> TreeShapley:
+    """A Python worker keeps the tables of its latest forest from one batch and task to the next."""
+    return TreeShapley(trees)

@@ -47,7 +47,7 @@ def stack_numbers(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
 
 def name_at(names: Iterable[str], position: str = "position") -> str:
     """The expression that turns a position back into a name."""
-    return f"array({', '.join(map(string, names))})[{position}]"
+    return f"string(get(array({', '.join(map(string, names))}), int({position})))"
 
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:

@@ -44,7 +44,7 @@ def dense_cells(numbers: pa.Array, categories: pa.Array, indicators: Sequence[Se
     return np.hstack(blocks, dtype=float)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Trees:
     """Nodes in level order, so node ``t`` is the root of tree ``t`` and a right child follows its sibling.
 

@@ -107,6 +107,14 @@ def test_a_failed_fit_fails_the_job(spark, odd_dir, tmp_path):
     assert not (tmp_path / "report").exists()
 
 
+def test_nothing_is_flagged_among_equal_transactions_and_the_report_keeps_its_header(spark, odd_dir, tmp_path):
+    one = history(spark, odd_dir).where("txn_id = 1").drop("txn_id", "user_id")
+    equal = one.selectExpr("explode(sequence(1L, 50L)) AS txn_id", "*").selectExpr("*", "string(txn_id) AS user_id")
+    report = detection.detect_and_explain(equal, tmp_path)
+    assert report.collect() == []
+    assert [part.read_text().split() for part in (tmp_path / "report").glob("*.csv")] == [[",".join(report.columns)]]
+
+
 def test_command_line_on_raw_logs(spark, small_dir, tmp_path, capsys):
     lines = read_arrow(small_dir, "log_lines").to_pandas().sort_values("line_no").fillna("")
     (tmp_path / "in").mkdir()
