@@ -7,30 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.runtime import estimated_bytes, materialize
-from oddspend.session import BROADCAST_BYTES
+from oddspend.runtime import estimated_bytes, materialize, materialize_counted
+from oddspend.session import BROADCAST_BYTES, GROUP_ROWS
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how="left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; ``how`` is left or inner.
 
-    The table is broadcast if its size allows. Otherwise each row takes a salt from the hash of its
-    ``spread_by`` columns, which should tell the rows of one key apart, and a table row is copied
-    only to the salts that ask for it. A hot key then spreads over all tasks while a rare one is
-    not multiplied.
+    The table is broadcast if its size allows. Otherwise the key columns of ``rows`` are counted
+    first. A key with too many rows for one task is dealt over several salts by the hash of the
+    ``spread_by`` columns, which should tell its rows apart, and only such a key's table row is
+    copied. Rows with a null key match nothing and are spread freely.
     """
     keys = list(on)
-    small = fits_broadcast(table)
-    if not small:
+    if not fits_broadcast(table):
         table = materialize(table)
-        small = fits_broadcast(table)
-    if small:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * salts)))
-    requested = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(requested, [*keys, "_salt"], how).drop("_salt")
+
+    salts = F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("_salts")
+    hot, hot_keys = materialize_counted(rows.groupBy(*keys).agg(salts).where("_salts > 1"))
+    if not hot_keys:
+        return rows.join(table, keys, how)
+    hot, spread = broadcast_if_small(hot), F.xxhash64(*spread_by)
+    keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(keyless, spread).otherwise(F.pmod(spread, F.coalesce("_salts", F.lit(1))))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    copies = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -62,28 +62,34 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free, at the end of the block, what was materialised inside it. This keeps a long-running job's scratch small."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free, at the end of the block, what was materialised inside it. This keeps a long-running job's scratch small.
+
+    The block is handed a function that materialises a result so that it outlives the block.
+    """
     folder = scratch_path(spark)
     file_system, created = files.locate(spark, folder)
     file_system.mkdirs(created)
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _stored(rows, f"{folder}-{uuid.uuid4().hex}", rows.sparkSession)
     finally:
         _scoped_folder.reset(token)
         file_system.delete(created, True)
 
 
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, in their own session unless ``reader`` is given.
 
     This cuts the lineage in a way that outlives any executor, tells the optimiser the true size,
     and lets each later pass read only the columns it needs.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession), reader or rows.sparkSession)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -92,6 +98,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's cautious size estimate, in which a filter keeps every row and a join multiplies its sides."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
