@@ -76,7 +76,7 @@ class TokenCounter:
         self._remembered = lru_cache(_CACHED_PRE_TOKENS)(self._encoded)
 
     def _encoded(self, piece: bytes) -> int:
-        return len(self._model.tokenize(spell(piece)))
+        return 1 if piece in self._splitter.specials else len(self._model.tokenize(spell(piece)))
 
     def _lengths(self, pieces: pa.Array) -> np.ndarray:
         each = pieces.to_numpy(zero_copy_only=False)
