@@ -29,7 +29,7 @@ _KEY_BITS = 63
 _MAX_DEPTH = 24
 _ENTRY_BYTES = 64
 _SMALLEST_BUCKET = 1 << 16
-_CHAIN_COLUMNS = "link int, keep_id long, group_size long, kept boolean"
+_CHAIN_COLUMNS = "text string, link int, keep_id long, group_size long, kept boolean"
 
 
 def _key(hash_bits: int) -> Column:
@@ -126,8 +126,9 @@ class TextIndex:
 
             overflow = loads.select("key", pages.alias("pages")).where("pages > 1")
             routed = lookup(index._with_bucket(entries), overflow, ["key"], ["doc_id"])
-            routed = routed.withColumn("page", F.expr("coalesce(1 + pmod(xxhash64(doc_id), pages), 0)")).drop("pages")
-            schema = StructType([*routed.schema, *StructType.fromDDL(_CHAIN_COLUMNS)]).toNullable()
+            page = F.expr("nvl2(pages, shiftrightunsigned(xxhash64(key, pmod(xxhash64(doc_id), pages)), 2) + 1, 0)")
+            routed = routed.withColumn("page", page).drop("pages")
+            schema = StructType([*routed.drop("text").schema, *StructType.fromDDL(_CHAIN_COLUMNS)])
             chained = routed.groupBy("bucket", "page").applyInArrow(_chain_page, schema)
             chained.write.parquet(f"{index.path}/buckets", compression="zstd")
         return index
