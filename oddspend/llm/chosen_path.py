@@ -15,7 +15,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from oddspend.runtime import materialize, scratch_scope
 
 # A set knows its own paths, so it descends this many levels before the buckets are counted.
 _LEVELS_PER_SHUFFLE = 4
+# A large bucket is first compared in random handfuls, which is enough to connect its dense groups.
+_HANDFUL = 32
 _PATHS_PER_BLOCK = 1 << 16
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,11 +42,14 @@ def _tokens(sketches: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChosenPathSearch:
-    """``recall`` is the chance to find a pair exactly at the ``threshold``; more similar pairs fare better."""
+    """``recall`` is the chance to find a pair exactly at the ``threshold``; more similar pairs fare better.
+
+    Up to ``small_bucket`` sets, comparing a bucket's sketches in one task is cheaper than another shuffle.
+    """
 
     threshold: float = 0.8
     recall: float = 0.9999
-    small_bucket: int = 512
+    small_bucket: int = 4096
     seed: int = 0
 
     def __post_init__(self):
@@ -63,7 +68,7 @@ class ChosenPathSearch:
         return int(np.searchsorted(np.cumsum(self._chance_of_sharing), (1 - self.recall) / 10))
 
     def runs_needed(self, depth: int) -> int:
-        """The runs that reach the recall if a pair has to stay together for ``depth`` levels."""
+        """The runs that miss at most half as often as allowed if a pair must stay together for ``depth`` levels."""
         shared = np.arange(SKETCH_TOKENS + 1)
         extra, children = math.modf(1 / self.threshold)
         parted = np.zeros(len(shared))
@@ -71,19 +76,13 @@ class ChosenPathSearch:
             in_one_child = 1 - shared / SKETCH_TOKENS * (1 - parted)
             parted = in_one_child**children * (1 - extra + extra * in_one_child)
         parted[shared < self.least_shared] = 1
-        return next(runs for runs in itertools.count(1) if self._chance_of_sharing @ parted**runs <= 1 - self.recall)
-
-    def _alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(a == b, axis=1) >= self.least_shared
+        allowed = (1 - self.recall) / 2
+        return next(runs for runs in itertools.count(1) if self._chance_of_sharing @ parted**runs <= allowed)
 
     def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Extend each set's paths. The positions that a bucket samples follow from the hash of its path."""
         for block in in_blocks(batches, "paths", _PATHS_PER_BLOCK):
-            tokens, labels = _tokens(block["sketch"]), block["label"].to_numpy()
-            if "pivot_sketch" in block.schema.names:
-                like_pivot = self._alike(tokens, _tokens(block["pivot_sketch"]))
-                labels = np.where(like_pivot, block["pivot_label"].to_numpy(), labels)
-            rows = block["paths"].value_parent_indices().to_numpy()
+            tokens, rows = _tokens(block["sketch"]), block["paths"].value_parent_indices().to_numpy()
             paths = block["paths"].flatten().to_numpy().view(np.uint64)
             for _ in range(_LEVELS_PER_SHUFFLE):
                 offsets = offsets_of((1 / self.threshold + (paths >> 32) / 2**32).astype(np.int64))
@@ -91,63 +90,71 @@ class ChosenPathSearch:
                 births = np.arange(1, len(parents) + 1) - offsets[parents]
                 rows, draws = rows[parents], scramble(paths[parents] + births.view(np.uint64) * _GOLDEN)
                 paths = scramble(draws + tokens[rows, draws % SKETCH_TOKENS])
-            yield pa.record_batch({"path": paths.view(np.int64), "node": block["node"].take(rows), "label": labels[rows]})
+            yield pa.record_batch({"path": paths.view(np.int64), "node": block["node"].take(rows)})
+
+    def _flood(self, members: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Spanning edges of one bucket. Each set in turn is compared with all that no earlier one has reached."""
+        unreached, theirs, reached = members, tokens[members], []
+        while len(unreached):
+            if not reached:
+                reached, unreached, theirs = [unreached[0]], unreached[1:], theirs[1:]
+            current = reached.pop()
+            alike = (theirs == tokens[current]).sum(axis=1, dtype=np.uint8) >= self.least_shared
+            if found := unreached[alike].tolist():
+                yield from ((current, other) for other in found)
+                reached, unreached, theirs = reached + found, unreached[~alike], theirs[~alike]
 
     def _brute_force(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare every two sets of each bucket that are not connected yet, and emit a spanning forest."""
+        """Compare within each bucket, and emit one spanning forest for a whole block of them."""
         for block in in_blocks(batches, "members", _PATHS_PER_BLOCK):
             members, offsets = block["members"].flatten(), block["members"].offsets.to_numpy()
             nodes, first, sets = np.unique(members.field("node").to_numpy(), return_index=True, return_inverse=True)
-            tokens, roots = _tokens(members.field("sketch"))[first], np.arange(len(nodes))
-            places, ends = np.arange(len(sets)), offsets[1:][owners_of(offsets)]
-            for distance in range(1, np.diff(offsets).max()):
-                places = places[places + distance < ends[places]]
-                a, b = sets[places], sets[places + distance]
-                apart = np.flatnonzero(roots[a] != roots[b])
-                alike = apart[self._alike(tokens[a[apart]], tokens[b[apart]])]
-                roots = unite(roots, a[alike], b[alike])
-            linked = np.flatnonzero(roots != np.arange(len(nodes)))
-            yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
-
-    def _split(self, frontier: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Split the buckets of ``frontier``. Return the edges found and the members of the buckets that are still large.
-
-        A set's label names a set that it is known to be connected with. Each large bucket picks a pivot whose
-        label passes to the sets like it, and a bucket with a single label has nothing left to find.
+            tokens = _tokens(members.field("sketch"))[first]
+            edges = [edge for bucket in np.split(sets, offsets[1:-1]) for edge in self._flood(bucket, tokens)]
+            roots = nodes[unite(np.arange(len(nodes)), *np.array(edges, np.int64).reshape(-1, 2).T)]
+            yield pa.record_batch({"a": nodes, "b": roots}).filter(nodes != roots)
+
+    def _split(self, frontier: DataFrame, sets: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split the buckets of ``frontier`` and compare within their children.
+
+        Returns the ``known`` neighbourhoods with the new links, and ``(path, node)`` for the buckets that need
+        another split: those that are large and hold more than one neighbourhood.
         """
         with scratch_scope(sets.sparkSession) as keep:
-            placed = materialize(frontier.mapInArrow(self._descend, "path long, node long, label long"))
-            edges = placed.where("node != label").selectExpr("node AS a", "label AS b")
-            counted = placed.groupBy("path").agg(
-                F.expr(f"count(*) > {self.small_bucket} AS large"), F.expr("min(label) != max(label) AS undecided")
-            )
-            buckets = materialize(counted.where("undecided").drop("undecided"))
-            if buckets.isEmpty():
-                return keep(edges), None
-            members = lookup(placed, buckets, ["path"], ["node"], "inner")
-
+            placed = materialize(frontier.mapInArrow(self._descend, "path long, node long"))
+            buckets = materialize(placed.groupBy("path").count().where("count > 1"))
+            members, is_large = lookup(placed, buckets, ["path"], ["node"], "inner"), f"count > {self.small_bucket}"
+            handful = F.expr(f"if({is_large}, pmod(xxhash64(path, node), ceil(count / {_HANDFUL})), 0)")
+            groups = members.groupBy("path", handful).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
             # Near copies meet in many buckets with the same members, of which one is enough.
-            small = members.where("NOT large").groupBy("path").agg(F.expr("sort_array(collect_set(node)) AS nodes"))
-            small = small.groupBy("nodes").agg(F.min("path").alias("path")).selectExpr("path", "explode(nodes) AS node")
-            small = small.join(sets, "node").groupBy("path").agg(F.expr("collect_list(struct(node, sketch)) AS members"))
-            edges = keep(edges.union(small.mapInArrow(self._brute_force, "a long, b long")))
-            if buckets.where("large").isEmpty():
-                return edges, None
-            large = keep(members.where("large").drop("large").join(sets, "node"))
-
-        pivot = F.expr("min_by(struct(label AS pivot_label, sketch AS pivot_sketch), xxhash64(path, sketch)) AS pivot")
-        pivots = large.groupBy("path").agg(pivot).select("path", "pivot.*")
-        return edges, lookup(large, pivots, ["path"], ["node"]).withColumn("paths", F.array("path"))
+            groups = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS group", "explode(nodes) AS node")
+            groups = groups.join(sets, "node").groupBy("group").agg(F.expr("collect_list(struct(node, sketch)) AS members"))
+            known = keep(connected_components(groups.mapInArrow(self._brute_force, "a long, b long").union(known)))
+
+            large = members.where(is_large).select("path", "node")
+            if buckets.where(is_large).isEmpty():
+                return known, large.limit(0)
+            labelled = lookup(large, known, ["node"], ["path"]).withColumn("label", F.coalesce("component", "node"))
+            mixed = labelled.groupBy("path").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
+            return known, keep(lookup(large, mixed.select("path"), ["path"], ["node"], "inner"))
 
     def neighborhoods(self, sets: DataFrame) -> DataFrame:
-        """``(node, component)`` for those of the stored ``sets (node, sketch)`` that have a candidate."""
-        found, done, deepest = [], 0, 2 * _LEVELS_PER_SHUFFLE
+        """``(node, component)`` for those of the stored ``sets (node, sketch)`` that have a candidate.
+
+        The first runs are enough for the pairs that meet in a small bucket. Deeper splits lose more pairs, but
+        only among the sets of large buckets, and runs on those are added to make up for the depth reached.
+        """
+        known = sets.selectExpr("node", "node AS component").limit(0)
+        searched, done, deepest = sets, 0, _LEVELS_PER_SHUFFLE
         while done < (needed := self.runs_needed(deepest)):
             roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in range(done, needed)))
-            frontier, depth = sets.withColumns({"label": F.col("node"), "paths": roots}), 0
-            while frontier is not None:
-                edges, frontier = self._split(frontier, sets)
-                found.append(edges)
+            known, undecided = self._split(searched.withColumn("paths", roots), searched, known)
+            depth, is_first, done = _LEVELS_PER_SHUFFLE, not done, needed
+            if is_first and not undecided.isEmpty():
+                searched = materialize(sets.join(undecided, "node", "left_semi"))
+            while not undecided.isEmpty():
+                frontier = undecided.groupBy("node").agg(F.collect_list("path").alias("paths")).join(searched, "node")
+                known, undecided = self._split(frontier, searched, known)
                 depth += _LEVELS_PER_SHUFFLE
-            done, deepest = needed, max(deepest, depth)
-        return connected_components(reduce(DataFrame.union, found))
+            deepest = max(deepest, depth)
+        return known
