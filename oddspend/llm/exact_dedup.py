@@ -1,7 +1,7 @@
 """Exact deduplication through an extendible-hash index on shared files (Fagin et al., 1979).
 
 A text's key is its hash. The directory maps the leading bits of a key to a bucket, which is a range of keys,
-and doubles whenever an overfull bucket needs one more bit to split. Each bucket has one owner task, which
+and doubles whenever an overfull bucket needs one more bit to split. An owner task takes a run of buckets, and
 chains the different texts under a key and tells them apart by their bytes, so a collision never merges two
 texts. A key that no split could relieve, such as that of a text with millions of copies, is dealt over
 overflow pages with owners of their own.
@@ -29,6 +29,7 @@ _KEY_BITS = 63
 _MAX_DEPTH = 24
 _ENTRY_BYTES = 64
 _SMALLEST_BUCKET = 1 << 16
+_BUCKETS_PER_OWNER = 4
 _CHAIN_COLUMNS = "text string, link int, keep_id long, group_size long, kept boolean"
 
 
@@ -117,7 +118,8 @@ class TextIndex:
         with scratch_scope(spark):
             loads = materialize(entries.groupBy("key").agg(F.sum(size).alias("bytes")))
             total = loads.agg(F.sum("bytes")).first()[0] or 0
-            capacity = min(bucket_bytes, max(_SMALLEST_BUCKET, total // shuffle_partitions(spark)))
+            owners = shuffle_partitions(spark)
+            capacity = min(bucket_bytes, max(_SMALLEST_BUCKET, total // (_BUCKETS_PER_OWNER * owners)))
             pages = F.ceil(2 * F.col("bytes") / capacity)
             directory = _directory(loads.where(pages == 1), total, capacity)
             spark.createDataFrame(directory).write.parquet(f"{index.path}/directory")
@@ -127,9 +129,11 @@ class TextIndex:
             overflow = loads.select("key", pages.alias("pages")).where("pages > 1")
             routed = lookup(index._with_bucket(entries), overflow, ["key"], ["doc_id"])
             page = F.expr("nvl2(pages, shiftrightunsigned(xxhash64(key, pmod(xxhash64(doc_id), pages)), 2) + 1, 0)")
-            routed = routed.withColumn("page", page).drop("pages")
+            owner = F.expr(f"int(if(page = 0, bucket / pow(2, {_KEY_BITS}) * {owners}, page % {owners}))")
+            routed = routed.withColumn("page", page).withColumn("owner", owner).drop("pages")
             schema = StructType([*routed.drop("text").schema, *StructType.fromDDL(_CHAIN_COLUMNS)])
-            chained = routed.groupBy("bucket", "page").applyInArrow(_chain_page, schema)
+            owned = routed.repartitionById(owners, "owner").groupBy("owner", "page", "bucket")
+            chained = owned.applyInArrow(_chain_page, schema).drop("owner")
             chained.write.parquet(f"{index.path}/buckets", compression="zstd")
         return index
 
