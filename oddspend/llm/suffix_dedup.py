@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from oddspend.llm.blocks import as_binary, in_blocks, offsets_of, per_block, raw_bytes
@@ -28,12 +28,13 @@ from oddspend.operators.joins import lookup
 from oddspend.operators.ordering import with_position
 from oddspend.operators.sampling import draw, is_sampled
 from oddspend.runtime import materialize, materialize_counted, scratch_scope, ship_package, shuffle_partitions
+from oddspend.session import STAGE_TASKS
 
 # The sample balances the tasks and has no say in the result.
 _SAMPLED_SHARE = 1 / 256
 _LEAST_SAMPLED_BYTES = 1 << 20
 _FREQUENT_IN_SAMPLE = 16
-_PIECES = "task long, piece binary"
+_PIECES = "task int, piece binary"
 _SPAN_COLUMNS = [*TEXT_KEY, "start", "end"]
 
 
@@ -75,7 +76,7 @@ def _cut(run: Run, splitters: list[bytes], first_task: int, tasks_per_part: int)
     borders = [0, *(bisect_left(run.suffixes, splitter) for splitter in splitters), len(run.suffixes)]
     pieces = {part: run.front_coded(start, end) for part, (start, end) in enumerate(pairwise(borders)) if start < end}
     tasks = [first_task + part * tasks_per_part + zlib.crc32(piece) % tasks_per_part for part, piece in pieces.items()]
-    return pa.record_batch({"task": tasks, "piece": list(pieces.values())})
+    return pa.record_batch({"task": pa.array(tasks, pa.int32()), "piece": list(pieces.values())})
 
 
 def _merged(pieces: pa.Table) -> Run:
@@ -83,11 +84,16 @@ def _merged(pieces: pa.Table) -> Run:
     return merge([Run.decoded(piece) for piece in sorted(pieces["piece"].to_pylist())])
 
 
-def _exchange_again(pieces: DataFrame, splitters: DataFrame, span: int, fan_out: int) -> DataFrame:
+def _by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    """Deal the tasks out in turn; plain hashing would pile several of them on one partition."""
+    return rows.repartitionById(min(tasks, STAGE_TASKS.of(rows.sparkSession)), "task").groupBy("task")
+
+
+def _exchange_again(pieces: DataFrame, splitters: DataFrame, ranges: int, span: int, fan_out: int) -> DataFrame:
     """Merge the pieces of each task, whose part of the order has ``span`` ranges, and cut them into finer parts."""
     finer = span // fan_out
     inner = splitters.where(f"range % {finer} = 0 AND range % {span} != 0")
-    parts = inner.groupBy(F.expr(f"range - range % {span} AS first")).agg(F.collect_list("splitter").alias("inner"))
+    parts = inner.groupBy(F.expr(f"int(range - range % {span}) AS first")).agg(F.collect_list("splitter").alias("inner"))
     by_task = parts.selectExpr(f"explode(sequence(first, first + {span - 1})) AS task", "inner")
 
     def refine(own: pa.Table, given: pa.Table) -> pa.Table:
@@ -96,7 +102,7 @@ def _exchange_again(pieces: DataFrame, splitters: DataFrame, span: int, fan_out:
         task, borders = own["task"][0].as_py(), sorted(given["inner"].combine_chunks().flatten().to_pylist())
         return pa.table(_cut(_merged(own).without_twins(), borders, task - task % span, finer))
 
-    return pieces.groupBy("task").cogroup(by_task.groupBy("task")).applyInArrow(refine, _PIECES)
+    return _by_task(pieces, ranges).cogroup(_by_task(by_task, ranges)).applyInArrow(refine, _PIECES)
 
 
 @dataclass(frozen=True)
@@ -133,8 +139,8 @@ class SuffixSort:
         # In a fixed order of rows, a retried task forms the same runs.
         pieces = texts.sortWithinPartitions(*TEXT_KEY).mapInArrow(sort, _PIECES)
         for level in range(levels - 1, 0, -1):
-            pieces = _exchange_again(pieces, splitters, fan_out**level, fan_out)
-        return pieces.groupBy("task").applyInArrow(finish, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
+            pieces = _exchange_again(pieces, splitters, ranges, fan_out**level, fan_out)
+        return _by_task(pieces, ranges).applyInArrow(finish, ", ".join(f"{name} long" for name in _SPAN_COLUMNS))
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
