@@ -63,6 +63,16 @@ DETECTORS = (
 )
 
 
+def _search(docs: DataFrame) -> DataFrame:
+    """The matches of each detector. Weak partners and scopes are only looked for in a text with some secret."""
+    found = {detector: matches(whole_text(), F.lit(detector.pattern)) for detector in DETECTORS}
+    first = {d.kind: search for d, search in found.items() if d.role == "secret" or d.kind in SURE_KINDS}
+    has_secret = F.coalesce(*(d.kind for d in DETECTORS if d.role == "secret")).isNotNull()
+    searches = F.array(*(d.kind if d.kind in first else F.when(has_secret, search) for d, search in found.items()))
+    screened = docs.select("doc_id", "text").withColumns(first)
+    return screened.select(F.monotonically_increasing_id().alias("row"), "doc_id", searches.alias("searches"))
+
+
 def _parts(searched: DataFrame) -> DataFrame:
     """``(row, scope, rank, kind, role, start, end)`` for all candidates, weak or not."""
     kinds, roles = F.lit([d.kind for d in DETECTORS]), F.lit([d.role for d in DETECTORS])
@@ -85,10 +95,7 @@ def find_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     A null or empty text has no secrets. Rows are scanned one by one, so ids may be null or repeat. Other
     columns are left out.
     """
-    searches = F.array(*(matches(whole_text(), F.lit(detector.pattern)) for detector in DETECTORS))
-    searched = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", searches.alias("searches"))
-    )
+    searched = materialize(_search(docs))
     complementary = F.expr("(role = 'secret') != (other.role = 'secret')")
     parts = with_partner_flag(
         _parts(searched), ["row", "scope"], complementary, "linked", reach=reach, bin_width=max(2 * reach, 64)
