@@ -8,7 +8,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.literals import quoted, string
+from oddspend.functions.literals import quoted
 from oddspend.operators import selection
 from oddspend.operators.encoding import FEATURE_NAME, indicator_name, number_indicators, stack_categories
 from oddspend.operators.joins import lookup
@@ -18,7 +18,6 @@ from oddspend.operators.scaling import Scaler, fit_scalers
 from oddspend.operators.statistics import Summary, small_table, summarize
 from oddspend.runtime import concurrently, materialize
 
-MAX_INDICATOR_COLUMNS = 1000
 _IS_KEPT = "correlated_with IS NULL"
 
 
@@ -66,40 +65,39 @@ class FeatureState:
         return rows.selectExpr(*ids, *self._named_columns(categories))
 
     def transform(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The same for new rows, with ``unseen_values``: how many of their categories the fit never saw."""
+        """The same for new rows, with ``unseen_values``."""
+        categories = [f"if(_is_kept{at}, {quoted(column)}, NULL)" for at, column in enumerate(self.categorical)]
+        return self.with_unseen_values(rows, ids).selectExpr(*ids, *self._named_columns(categories), "unseen_values")
+
+    def with_unseen_values(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Add ``unseen_values``: how many of a row's categories the fit never saw."""
         rows = self._look_up(rows, ids, self.vocabulary, range(len(self.categorical)))
-        columns = list(enumerate(map(quoted, self.categorical)))
-        categories = [f"if(_is_kept{at}, {column}, NULL)" for at, column in columns]
-        unseen = " + ".join(f"int({column} IS NOT NULL AND _is_kept{at} IS NULL)" for at, column in columns)
-        return rows.selectExpr(*ids, *self._named_columns(categories), f"{unseen} AS unseen_values")
+        unseen = (f"int({quoted(name)} IS NOT NULL AND _is_kept{at} IS NULL)" for at, name in enumerate(self.categorical))
+        return rows.withColumn("unseen_values", F.expr(" + ".join(unseen)))
 
-    def widen(self, transformed: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """Transformed rows with just the kept features, in matrix order, and a 0/1 column per indicator.
+    def encode(self, transformed: DataFrame, ids: Sequence[str], names: DataFrame) -> DataFrame:
+        """Transformed rows with the kept numbers in matrix order and the sparse 0/1 vector ``indicators``.
 
-        Spark cannot tell names apart by case, so a name that repeats in this way ends in its position.
-        With more than ``MAX_INDICATOR_COLUMNS`` indicators, rows go on naming the ones that are 1.
+        The vector is a struct ``(size, indices, values)`` and is indexed by the ``feature_pos`` of ``names``, the
+        stored ``feature_names``. The columns are thus the same for any vocabulary.
         """
-        numbers = [quoted(feature) for feature in self.layout.numeric]
-        kept = self.vocabulary.where(_IS_KEPT).orderBy("column_pos", "value")
-        indicators = kept.selectExpr("source_column", FEATURE_NAME).take(MAX_INDICATOR_COLUMNS + 1)
-        if len(indicators) > MAX_INDICATOR_COLUMNS:
-            return transformed.select(*ids, *numbers, *(quoted(f"{column}_indicator") for column in self.categorical))
-        taken, columns = {name.lower() for name in (*ids, *self.layout.numeric)}, []
-        for position, (column, feature) in enumerate(indicators, len(numbers)):
-            name = f"{feature}#{position}" if feature.lower() in taken else feature
-            taken.add(name.lower())
-            columns.append(F.expr(f"int({quoted(column + '_indicator')} <=> {string(feature)})").alias(name))
-        return transformed.select(*ids, *numbers, *columns)
+        columns = [f"{column}_indicator" for column in self.categorical]
+        for at, column in enumerate(columns):
+            positions = names.where(F.col("source_column") == self.categorical[at]).select("feature", "feature_pos")
+            transformed = lookup(transformed, positions.toDF(column, f"_position{at}"), [column], ids)
+        ones = f"array_compact(CAST(array({', '.join(f'_position{at}' for at in range(len(columns)))}) AS array<int>))"
+        vector = f"struct({names.count()} AS size, {ones} AS indices, array_repeat(1D, size({ones})) AS values)"
+        return transformed.selectExpr(*ids, *map(quoted, self.layout.numeric), f"{vector} AS indicators")
 
     def kept_feature_count(self) -> int:
         return len(self.scalers) + self.vocabulary.count() - sum(self.dropped_indicators)
 
     def feature_names(self) -> DataFrame:
-        """``(feature_pos, feature)`` for the kept features in matrix order."""
+        """``(feature_pos, feature, source_column)`` for the kept features in matrix order; numbers have no source."""
         spark, numeric = self.vocabulary.sparkSession, list(enumerate(self.layout.numeric))
         kept = number_indicators(self.vocabulary.where(_IS_KEPT), "feature_pos", start=len(numeric))
-        indicators = kept.selectExpr("feature_pos", FEATURE_NAME)
-        return small_table(spark, numeric, "feature_pos int, feature string").union(indicators)
+        indicators = kept.selectExpr("feature_pos", FEATURE_NAME, "source_column")
+        return small_table(spark, numeric, "feature_pos int, feature string, source_column string").union(indicators)
 
     def selection_report(self) -> DataFrame:
         """``(feature_pos, feature, decision, correlated_with)`` for every candidate feature."""

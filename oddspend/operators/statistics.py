@@ -64,7 +64,7 @@ def small_table(spark: SparkSession, records: Sequence[tuple], schema: str) -> D
     """Fitted values as a local relation, which needs no Python worker to be read."""
     fields = arrow_schema(schema)
     rows = [dict(zip(fields.names, record)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields), schema)
 
 
 _PAIR_SUMS = "a int, b int, n bigint, sum_a double, sum_b double, aa double, bb double, ab double"

@@ -67,11 +67,13 @@ def write_matrix(transactions: DataFrame, output_dir: str, recipe: Recipe = STAN
     features = features_with_quarantine(transactions, output_dir, TXN_ID, recipe)
     state = fit_feature_state(features)
     transformed = state.transform_training_rows(features.rows, TXN_ID)
+
+    def write_encoded() -> None:
+        names = write_table(state.feature_names(), f"{output_dir}/feature_names")
+        write_table(state.encode(transformed, TXN_ID, names), f"{output_dir}/matrix")
+
     concurrently(
-        transactions.sparkSession,
-        lambda: write_table(state.widen(transformed, TXN_ID), f"{output_dir}/matrix"),
-        lambda: write_table(state.feature_names(), f"{output_dir}/feature_names"),
-        lambda: save_feature_state(state, f"{output_dir}/feature_state"),
+        transactions.sparkSession, write_encoded, lambda: save_feature_state(state, f"{output_dir}/feature_state")
     )
     return transformed
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 
-from oddspend.operators import preparation
 from oddspend.operators.preparation import fit_feature_state
 from oddspend.operators.recipes import Features, Recipe
 from oddspend.operators.scaling import fit_scalers
@@ -52,25 +52,47 @@ def test_selection_uses_signed_correlation_with_any_earlier_feature(spark):
     }
 
 
+def check_written_matrix(spark, named, output) -> list[str]:
+    """The written rows say the same as the ``named`` ones, given only the written names. Returns those names."""
+    features = [row.feature for row in sorted(spark.read.parquet(f"{output}/feature_names").collect())]
+    written, named = spark.read.parquet(f"{output}/matrix"), {row.txn_id: row.asDict() for row in named.collect()}
+    numbers = written.columns[1:-1]
+    assert numbers == features[: len(numbers)] and written.count() == len(named)
+    for txn_id, *values, indicators in written.collect():
+        ones = {name for column, name in named[txn_id].items() if column.endswith("_indicator")}
+        assert values == [named[txn_id][feature] for feature in numbers]
+        np.testing.assert_array_equal(SparseVector(*indicators).toArray(), [feature in ones for feature in features])
+        assert ones - {None} <= set(features)
+    return features
+
+
 def test_written_matrix_has_the_kept_features_in_order(spark, odd_dir, tmp_path):
-    named = matrices.feature_matrix(spark, odd_dir, tmp_path).toPandas().set_index("txn_id").sort_index()
-    dense = spark.read.parquet(f"{tmp_path}/matrix").toArrow().to_pandas().set_index("txn_id").sort_index()
-    features = [row.feature for row in sorted(spark.read.parquet(f"{tmp_path}/feature_names").collect())]
-    assert [name.removesuffix(f"#{at}") for at, name in enumerate(dense.columns)] == features
+    features = check_written_matrix(spark, matrices.feature_matrix(spark, odd_dir, tmp_path), tmp_path)
     assert features[:3] == ["amount_zscore", "hour_of_day_sin", "hour_of_day_cos"]
-    assert {"location_Leeds", "location_leeds"} & set(features)
-    for feature, column in zip(features, dense.columns):
-        expected = named[feature] if feature in named else (named.filter(like="_indicator") == feature).any(axis=1)
-        np.testing.assert_array_equal(dense[column], expected)
+    matrices.feature_selection(spark, odd_dir, tmp_path)
+    kept = f"SELECT feature_pos, feature FROM ({matrices_sql.SELECTION}) WHERE decision = 'kept'"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/kept_features"), run_sql(kept, odd_dir))
+    assert sorted(features) == sorted(run_sql(kept, odd_dir)["feature"].to_pylist())
+
+
+def test_written_matrix_has_the_same_columns_for_any_vocabulary(spark, odd_dir, tmp_path):
+    schemas = set()
+    for devices in (20, 1100):
+        device = f"if(row_number() OVER () % 2 = 0, 'x', 'X') || row_number() OVER () // 2 % {devices // 2}"
+        rows = f"SELECT * REPLACE ({device} AS device) FROM txn_history WHERE user_id NOT NULL AND timestamp NOT NULL"
+        folder, output = put_table(tmp_path / str(devices), "txn_history", run_sql(rows, odd_dir)), tmp_path / "out"
+        features = check_written_matrix(spark, matrices.exploratory_matrix(spark, folder, output), output)
+        assert sum(feature.startswith("device_") for feature in features) == devices
+        assert {"device_x1", "device_X1"} <= set(features)
+        schemas.add(spark.read.parquet(f"{output}/matrix").schema.json())
+    assert len(schemas) == 1
 
 
-def test_a_large_vocabulary_stays_a_table(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_large_vocabulary_stays_a_table(spark, odd_dir, tmp_path):
     free_text = "SELECT * REPLACE (if(txn_id % 20 = 0, 'serial ' || txn_id, device) AS device) FROM txn_history"
     folder = put_table(tmp_path, "txn_history", run_sql(free_text, odd_dir))
     put_table(tmp_path, "txn_feed", read_arrow(odd_dir, "txn_feed"))
-    monkeypatch.setattr(preparation, "MAX_INDICATOR_COLUMNS", 50)
     with settings(spark, {BROADCAST_BYTES: 0}):
-        assert_same_rows(
-            matrices.feature_matrix(spark, folder, tmp_path / "out"), run_sql(matrices_sql.MODEL_MATRIX, folder)
-        )
-    assert spark.read.parquet(f"{tmp_path}/out/matrix").columns[-1] == "device_indicator"
+        named = matrices.feature_matrix(spark, folder, tmp_path / "out")
+        assert_same_rows(named, run_sql(matrices_sql.MODEL_MATRIX, folder))
+    check_written_matrix(spark, named, tmp_path / "out")
