@@ -1,37 +1,21 @@
-"""Find the values that dominate a column without counting all the rare ones."""
+"""Find the values that dominate a column."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspend.functions.literals import double, quoted
 
-def frequent_values(rows: DataFrame, column: str, error: float) -> DataFrame:
-    """``(value, estimate, total)`` for each text that fills at least ``2 * error`` of the non-empty cells.
 
-    Each batch passes on only the values above a share of ``error`` (lossy counting; Manku and
-    Motwani, 2002). An estimate is therefore low by at most ``error * total``, and no value with a
-    share below ``error`` is listed. ``total`` is exact; it travels under the null value.
-    """
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0).filter(pc.not_equal(batch.column(0), ""))
-            counts = pa.RecordBatch.from_struct_array(pc.value_counts(texts)).rename_columns(["value", "n"])
-            yield counts.filter(pc.greater(counts["n"], error * len(texts)))
-            yield pa.record_batch([[None], [len(texts)]], schema=counts.schema)
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """``(value, count, total)`` for each text that fills at least ``share`` of the non-empty cells.
 
-    partial = rows.select(column).mapInArrow(count_batches, "value string, n bigint")
-    top = (
-        partial.groupBy("value")
-        .agg(F.expr("sum(n) AS estimate"))
-        .orderBy(F.desc("estimate"))
-        .limit(math.ceil(1 / error) + 1)
-    )
-    with_total = top.selectExpr("*", "max(estimate) OVER () AS total")
-    return with_total.where(f"value IS NOT NULL AND estimate >= {error} * total")
+    The total is counted in the same pass under the null value, and only the ``1 / share`` largest counts meet it.
+    """
+    cells = rows.selectExpr(f"{quoted(column)} AS value").rollup("value")
+    counted = cells.agg(F.expr("count_if(value != '') AS count"))
+    largest = counted.orderBy(F.desc("count")).limit(math.ceil(1 / share) + 1)
+    return largest.selectExpr("*", "max(count) OVER () AS total").where(f"value != '' AND count >= {double(share)} * total")

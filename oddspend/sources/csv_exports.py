@@ -30,13 +30,13 @@ def number_votes(lines: DataFrame, header: Sequence[str], columns: Sequence[str]
     """For each of ``columns``, by how many its numeric cells outnumber its other filled cells."""
     cells = [F.col(f"_cells.c{header.index(column)}") for column in columns]
     votes = [2 * F.count(csv_fields.number_cell(cell)) - F.count(csv_fields.text_cell(cell)) for cell in cells]
-    return dict(zip(columns, _with_cells(lines.where("line_no > 1"), header).agg(*votes).first()))
+    return dict(zip(columns, _with_cells(lines, header).agg(*votes).first()))
 
 
 def parse_export_lines(lines: DataFrame, header: Sequence[str], extras: Mapping[str, str]) -> DataFrame:
-    """Add the typed fields and ``reject_reason`` to the numbered lines of files that share ``header``.
+    """Add the typed fields and ``reject_reason`` to the lines of files that share ``header``.
 
-    Invalid times and numbers become null and short lines are padded. Only the header, blank lines
+    Invalid times and numbers become null and short lines are padded. Only blank lines
     and lines with too many cells are rejected. An extra that this header lacks is null.
     """
     fields = [
@@ -45,9 +45,6 @@ def parse_export_lines(lines: DataFrame, header: Sequence[str], extras: Mapping[
         else F.lit(None).cast(data_type).alias(name)
         for name, data_type in {**TRANSACTION_TYPES, **extras}.items()
     ]
-    reason = (
-        F.when(F.expr("line_no = 1"), "header")
-        .when(F.expr("line = ''"), "blank")
-        .when(csv_fields.cell_count("line") > len(header), "too_many_fields")
-    )
+    is_overlong = csv_fields.cell_count("line") > len(header)
+    reason = F.when(F.expr("line = ''"), "blank").when(is_overlong, "too_many_fields")
     return _with_cells(lines, header).select(*lines.columns, *fields, reason.alias("reject_reason"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+# What writers and file systems leave beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\..*\.(crc|oddspend)|\.DS_Store")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
@@ -26,6 +31,28 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input path not found: {path}")
 
 
+def refuse_unreadable_names(spark: SparkSession, path: str) -> None:
+    """Fail, naming them, if there are files under ``path`` that Spark's readers would pass over or trip over.
+
+    The listing stays in the JVM, one level of folders at a time; only names that look hidden come out of it.
+    """
+    file_system, pattern = locate(spark, path)
+    advice = "rename them, or deliver them as parts in folders called file_name=<name>"
+    given = (status.getPath() for status in file_system.globStatus(pattern) if status.isFile())
+    hidden = [file.toString() for file in given if file.getName().startswith(("_", "."))]
+    try:
+        for depth in itertools.count():
+            folders = pattern.suffix("/*" * depth)
+            if not file_system.globStatus(folders.suffix("/*")):
+                break
+            hidden += [status.getPath().toString() for status in file_system.globStatus(folders.suffix("/[_.]*"))]
+    except IllegalArgumentException as error:
+        raise ValueError(f"A name under {path} has a colon, which Spark cannot read; {advice}: {error}") from error
+    markers = tuple(f"{name}/" for name in hidden if _MARKER.fullmatch(name.rpartition("/")[2]))
+    if lost := [name for name in hidden if not f"{name}/".startswith(markers)]:
+        raise ValueError(f"Spark passes over {len(lost)} names that start with _ or a dot; {advice}: {lost[:20]}")
+
+
 def literal(path: str) -> str:
     """``path`` in the form that readers, which expand globs, take as it is."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))

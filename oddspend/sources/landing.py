@@ -1,4 +1,7 @@
-"""One reader for a landing folder that may mix raw logs and structured exports."""
+"""One reader for a landing folder that may mix raw logs and structured exports.
+
+The headers are read first. The lines are then parsed as they are scanned, stored once, and numbered last.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspend.functions.literals import quoted
 from oddspend.operators.joins import lookup
-from oddspend.operators.parsing import rejected_lines, without_parsed_text
+from oddspend.operators.parsing import rejected_lines
 from oddspend.runtime import materialize
 from oddspend.schema import TRANSACTION_COLUMNS
+from oddspend.session import FILE_HEADERS
 from oddspend.sources import csv_exports, raw_logs
-from oddspend.sources.text_lines import read_lines
+from oddspend.sources.text_lines import SERIAL, SPLIT, STORED_AS, number_lines, open_text, scan_splits, with_file
 
-MAX_LAYOUTS = 100
 _OWN_COLUMNS = ("source_format", "file_path", "file_name", "line_no", "line", "reject_reason")
 
 
@@ -27,63 +31,100 @@ class Landed(NamedTuple):
 
     records: DataFrame
     rejected_lines: DataFrame
+    names_repeat: bool
 
     def records_by_line(self) -> DataFrame:
         """The records, identified by ``file_name`` and ``line_no`` alone. If two files share a name, paths stand in."""
-        headers = self.rejected_lines.where("line_no = 1")
-        is_unique = headers.groupBy("file_name").count().where("count > 1").isEmpty()
-        named = self.records if is_unique else self.records.withColumn("file_name", F.col("file_path"))
+        named = self.records.withColumn("file_name", F.col("file_path")) if self.names_repeat else self.records
         return named.drop("source_format", "file_path")
 
 
+class _Layout(NamedTuple):
+    """The lines of all files that start with the same line."""
+
+    first_line: str
+    lines: DataFrame
+
+    @property
+    def header(self) -> list[str]:
+        return next(csv.reader([self.first_line]), [])
+
+    @property
+    def is_log(self) -> bool:
+        return raw_logs.HEADER_COLUMN in self.header
+
+
 def read_landing_folder(
-    spark: SparkSession, path: str, extras: Mapping[str, str] | None = None, skip_lines: int = raw_logs.METADATA_LINES
+    spark: SparkSession,
+    path: str,
+    extras: Mapping[str, str] | None = None,
+    skip_lines: int = raw_logs.METADATA_LINES,
+    exports_only: bool = False,
 ) -> Landed:
     """Read every file under ``path`` into one typed table, choosing its reader by its first line.
 
     ``extras`` declares further export columns as ``string`` or ``double``. One that is not declared
-    is a number if most of its filled cells are.
+    is a number if most of its filled cells are. With ``exports_only``, a raw log is an error.
     """
-    layouts = _split_by_header(read_lines(spark, path))
+    layouts, names_repeat = _split_by_header(open_text(spark, path), exports_only)
     if not layouts:
         raise ValueError(f"No file under {path} has a header")
-    exports = [(header, lines) for header, lines in layouts if raw_logs.HEADER_COLUMN not in header]
-    types = _extra_types(exports, extras or {})
-
-    def parse(header: list[str], lines: DataFrame) -> DataFrame:
-        if raw_logs.HEADER_COLUMN not in header:
-            return csv_exports.parse_export_lines(lines.withColumn("source_format", F.lit("structured")), header, types)
-        parsed = raw_logs.parse_log_lines(lines.withColumn("source_format", F.lit("raw")), skip_lines)
-        return parsed.drop("parser").select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
-
-    parsed = reduce(DataFrame.unionByName, (parse(*layout) for layout in layouts))
-    parsed = materialize(without_parsed_text(parsed, "line"))
+    types = _extra_types([layout for layout in layouts if not layout.is_log], extras or {})
+
+    def parse(layout: _Layout) -> DataFrame:
+        lines = layout.lines.withColumn("source_format", F.lit("raw" if layout.is_log else "structured"))
+        if not layout.is_log:
+            parsed = csv_exports.parse_export_lines(lines, layout.header, types)
+            is_needed = F.col("reject_reason").isNotNull() | (F.col("line") == layout.first_line)
+            return parsed.withColumn("line", F.when(is_needed, F.col("line")))
+        parsed = raw_logs.parse_log_lines(lines)
+        return parsed.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+
+    lines = number_lines(materialize(reduce(DataFrame.unionByName, map(parse, layouts))))
+    reason = f"""CASE WHEN source_format = 'raw' AND line_no <= {skip_lines} THEN 'skipped'
+                      WHEN source_format != 'raw' AND line_no = 1 THEN 'header' ELSE reject_reason END"""
+    lines = lines.withColumn("reject_reason", F.expr(reason))
+    fields = ("file_path", "file_name", "line_no", "source_format", *TRANSACTION_COLUMNS, *map(quoted, types))
     return Landed(
-        records=parsed.where("reject_reason IS NULL").drop("line", "reject_reason"),
-        rejected_lines=rejected_lines(parsed, "file_path", "file_name", "line_no", "line"),
+        records=lines.where("reject_reason IS NULL").select(*fields),
+        rejected_lines=rejected_lines(lines, "file_path", "file_name", "line_no", "line"),
+        names_repeat=names_repeat,
     )
 
 
-def _split_by_header(lines: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """Each distinct header, checked, with the lines of the files that start with it."""
-    first_lines = lines.where("line_no = 1")
-    found = first_lines.groupBy("line").agg(F.min("file_name")).take(MAX_LAYOUTS + 1)
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"The files start with over {MAX_LAYOUTS} different lines; do they lack headers?")
-    headers = {text: next(csv.reader([text]), []) for text, _ in sorted(found)}
-    for text, example_file in found:
-        if raw_logs.HEADER_COLUMN not in headers[text]:
-            csv_exports.check_header(headers[text], example_file, _OWN_COLUMNS)
-    if len(headers) <= 1:
-        return [(header, lines) for header in headers.values()]
-    tagged = lookup(lines, first_lines.selectExpr("file_path", "line AS _header"), ["file_path"], ["line_no"])
-    return [(header, tagged.where(F.col("_header") == text).drop("_header")) for text, header in headers.items()]
-
-
-def _extra_types(exports: list[tuple[list[str], DataFrame]], declared: Mapping[str, str]) -> dict[str, str]:
+def _split_by_header(opened: DataFrame, exports_only: bool) -> tuple[list[_Layout], bool]:
+    """Each distinct header, checked, with its lines, and whether two files share a name. Reads only first splits."""
+    lines, first_splits = scan_splits(opened), scan_splits(opened.where("_metadata.file_block_start = 0"))
+    openings = with_file(first_splits.groupBy(*SPLIT).agg(F.min_by("line", SERIAL).alias("line")))
+    files = openings.repartition("file_name").selectExpr(
+        STORED_AS,
+        "file_name",
+        "first(line) OVER (PARTITION BY file_name, file_path ORDER BY _order) AS _header",
+        "file_path != min(file_path) OVER (PARTITION BY file_name) AS name_repeats",
+    )
+    limit = FILE_HEADERS.of(lines.sparkSession)
+    found = files.groupBy("_header").agg(F.min("file_name"), F.bool_or("name_repeats")).orderBy("_header").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"The files start with over {limit} different lines; if all are headers, raise {FILE_HEADERS.key}")
+    if len(found) > 1:
+        lines = lookup(lines, materialize(files.select(STORED_AS, "_header")), [STORED_AS], ["_block", "line"])
+
+    layouts = []
+    for text, example_file, _ in found:
+        layout = _Layout(text, lines.where(F.col("_header") == text).drop("_header") if len(found) > 1 else lines)
+        if exports_only and layout.is_log:
+            raise ValueError(f"{example_file} is a raw log, but only transaction exports are expected")
+        if not layout.is_log:
+            csv_exports.check_header(layout.header, example_file, _OWN_COLUMNS)
+        layouts.append(layout)
+    return layouts, any(name_repeats for *_, name_repeats in found)
+
+
+def _extra_types(exports: list[_Layout], declared: Mapping[str, str]) -> dict[str, str]:
     votes = Counter()
-    for header, lines in exports:
-        undeclared = [column for column in header if column and column not in (*TRANSACTION_COLUMNS, *declared)]
+    for layout in exports:
+        undeclared = [column for column in layout.header if column and column not in (*TRANSACTION_COLUMNS, *declared)]
         if undeclared:
-            votes.update(csv_exports.number_votes(lines, header, undeclared))
+            rows = layout.lines.where(F.col("line") != layout.first_line)
+            votes.update(csv_exports.number_votes(rows, layout.header, undeclared))
     return {**declared, **{column: "double" if lead > 0 else "string" for column, lead in votes.items()}}

@@ -9,8 +9,7 @@ from oddspend.functions.log_fields import is_junk
 from oddspend.functions.text import strip
 from oddspend.operators.parsing import parse_lines
 from oddspend.runtime import spread_if_small
-from oddspend.schema import LINE_KEY
-from oddspend.sources.text_lines import read_lines
+from oddspend.sources.text_lines import SERIAL, read_lines
 
 HEADER_COLUMN = "raw_log"
 METADATA_LINES = 2
@@ -22,7 +21,6 @@ def scan_logs(spark: SparkSession, path: str, skip_lines: int = METADATA_LINES)
     return lines.select("file_name", "line_no", strip("line").alias("line"))
 
 
-def parse_log_lines(lines: DataFrame, skip_lines: int = METADATA_LINES) -> DataFrame:
-    """Parse numbered lines; the first ``skip_lines`` of each file are rejected as ``skipped``."""
-    reason = F.when(F.col("line_no") <= skip_lines, "skipped").otherwise(F.col("reject_reason"))
-    return parse_lines(spread_if_small(lines, *LINE_KEY), "line").withColumn("reject_reason", reason)
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Parse all lines of ``scan_splits``; which of them are metadata shows only once they are numbered."""
+    return parse_lines(spread_if_small(lines, SERIAL), "line").drop("parser")

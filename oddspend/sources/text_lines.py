@@ -1,28 +1,71 @@
-"""Read text files as numbered physical lines."""
+"""Read text files as numbered physical lines.
+
+A large file is read in parallel splits. Each split orders its own lines, and the sizes of the splits before it
+give the offset, so the numbers do not depend on how files are split.
+
+A file may also arrive in parts, the way Spark writes text that is partitioned by a column ``file_name``: a folder
+``file_name=<name>`` is one file of that name, and its ``part-<number>`` files follow each other in number order.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddspend.operators.ordering import number_slices
+from oddspend.functions.literals import quoted
+from oddspend.operators.joins import lookup
 from oddspend.runtime import materialize
 from oddspend.sources import files
 
+STORED_AS = "_stored_as"
+SPLIT = [STORED_AS, "_block"]
+SERIAL = "_serial"
+_PART = r"r'(/file_name=[^/]*)/part-(\d+)[^/]*$'"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under ``path`` as ``(file_path, file_name, line_no, line)``, without its LF or CRLF.
 
-    A large file is read in parallel splits. Each split numbers its own lines, and the sizes of
-    the splits before it give the offset, so the numbers do not depend on how files are split.
-    """
+def open_text(spark: SparkSession, path: str) -> DataFrame:
+    """All files under ``path`` as Spark's text source gives them. None is passed over silently."""
     files.require(spark, path)
-    text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(str(path))
-    splits = text.selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS _slice",
-        "monotonically_increasing_id() AS _serial",
+    files.refuse_unreadable_names(spark, path)
+    return spark.read.options(lineSep="\n", recursiveFileLookup="true").text(str(path))
+
+
+def scan_splits(text: DataFrame) -> DataFrame:
+    """Every ``line`` of opened files, without its LF or CRLF, with its ``SPLIT`` and a ``SERIAL`` that counts up in it."""
+    return text.selectExpr(
+        f"_metadata.file_path AS {STORED_AS}",
+        "_metadata.file_block_start AS _block",
+        f"monotonically_increasing_id() AS {SERIAL}",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    lines = number_slices(materialize(splits), "line_no", within=["file_path"])
-    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
-    return lines.selectExpr("file_path", file_name, "line_no", "line")
+
+
+def with_file(splits: DataFrame) -> DataFrame:
+    """Add the ``file_path`` and ``file_name`` that each split belongs to, and its ``_order`` within that file."""
+
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    part = f"try_cast(regexp_extract({STORED_AS}, {_PART}, 2) AS bigint)"
+    name = decoded("substring_index(file_path, '/', -1)")
+    return splits.selectExpr(
+        "*",
+        f"regexp_replace({STORED_AS}, {_PART}, '$1') AS file_path",
+        f"if({part} IS NULL, {name}, {decoded(f'substr({name}, {len("file_name=") + 1})')}) AS file_name",
+        f"struct({part}, {', '.join(SPLIT)}) AS _order",
+    )
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Turn the splits and serials of all stored lines of a scan into ``file_path``, ``file_name`` and ``line_no``."""
+    sizes = with_file(stored.groupBy(*SPLIT).agg(F.expr("count(*) AS _size"), F.max(SERIAL).alias("_last")))
+    shift = "sum(_size) OVER (PARTITION BY file_path ORDER BY _order) - _last AS _shift"
+    shifts = materialize(sizes.selectExpr(*SPLIT, "file_path", "file_name", shift))
+    others = (quoted(name) for name in stored.columns if name not in (*SPLIT, SERIAL))
+    numbered = lookup(stored, shifts, SPLIT, [SERIAL], "inner")
+    return numbered.selectExpr("file_path", "file_name", f"{SERIAL} + _shift AS line_no", *others)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` as ``(file_path, file_name, line_no, line)``."""
+    return number_lines(materialize(scan_splits(open_text(spark, path))))

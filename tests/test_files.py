@@ -43,6 +43,30 @@ def test_files_of_the_same_name_are_told_apart(spark, tmp_path):
     assert len({row[:2] for row in read_landing_folder(spark, tmp_path).records_by_line().collect()}) == 2
 
 
+@pytest.mark.parametrize("name", ["_b.log", ".b.log", "_day/c.log", "day/_c.log", "2025-03-09T07:00.log"])
+def test_a_file_that_spark_cannot_see_is_named_instead_of_lost(spark, tmp_path, name):
+    put_files(tmp_path, dict.fromkeys(["a.log", "_SUCCESS", "_temporary/0/_x", "day/.z.log.crc"], "raw_log"))
+    assert [row.file_name for row in read_lines(spark, tmp_path).collect()] == ["a.log"]
+    with pytest.raises(ValueError, match=name.removesuffix("/c.log")):
+        read_lines(spark, put_files(tmp_path, {name: "raw_log"}))
+
+
+def test_a_file_of_any_name_may_arrive_in_parts(spark, tmp_path):
+    parts = {"part-99999-a.txt": f"raw_log\n{RECORD}\n", "part-100000-a.txt": f"{RECORD}\nraw_log\n"}
+    put_files(tmp_path, {f"file_name=_07%3A00 %25+.log/{part}": content for part, content in parts.items()})
+    landed = read_landing_folder(spark, put_files(tmp_path, {"part-1.csv": f"{HEADER}\n,u2"}))
+    assert sorted(landed.records.select("file_name", "line_no").collect()) == [("_07:00 %+.log", 3), ("part-1.csv", 2)]
+    assert sorted(landed.rejected_lines.select("reject_reason", "line").collect()) == [
+        ("empty_record", "raw_log"), ("header", HEADER), ("skipped", RECORD), ("skipped", "raw_log")
+    ]
+
+
+def test_the_export_reader_refuses_a_raw_log(spark, tmp_path):
+    source = put_files(tmp_path / "in", {"a.csv": HEADER, "b.csv": f"raw_log\n\n{RECORD}"})
+    with pytest.raises(ValueError, match="b.csv is a raw log"):
+        read_transaction_files(spark, source, f"{tmp_path}/quarantine")
+
+
 def test_missing_path_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_landing_folder(spark, tmp_path / "nowhere")
