@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.operators.features import with_all_features, with_sequence_features
-from oddspend.operators.joins import lookup
+from oddspend.operators.joins import lookup, matching
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS, TRAILING_SPAN
 from oddspend.operators.validation import usable
 from oddspend.runtime import materialize
@@ -41,24 +41,22 @@ def newer_versions(versions: DataFrame, stored: DataFrame, *stored_columns: str)
 
 def touched_users(before: DataFrame, versions: DataFrame) -> DataFrame:
     """The users who gain a usable row from ``versions`` or whose usable row they replace."""
-    replaced = usable(before).join(versions, "txn_id", "left_semi")
+    replaced = matching(usable(before), versions, TXN_ID)
     return replaced.select("user_id").union(usable(versions).select("user_id")).distinct()
 
 
-def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The usable rows of the distinct ``users``."""
-    return lookup(usable(rows), users, ["user_id"], TXN_ID, "inner")
+def corrected_rows(history: DataFrame, versions: DataFrame, users: DataFrame) -> DataFrame:
+    """The usable rows of ``users``, who include those of the usable ``versions``, once the versions are applied.
 
-
-def feed_features(history: DataFrame, versions: DataFrame, users: DataFrame) -> DataFrame:
-    """All features of those ``versions`` that belong to ``users``, seen against each user's corrected history."""
-    return with_all_features(rows_of_users(apply_versions(history, versions), users)).where("from_feed")
+    The history is cut down to these users first, so the rows of all others are never shuffled.
+    """
+    return usable(apply_versions(matching(history, users, ["user_id"]), versions))
 
 
 def delivered_features(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """All features of the feed's usable latest versions. Users whom the feed does not name cost only the scan."""
+    """All features of the feed's usable latest versions, seen against each user's corrected history."""
     versions = materialize(latest_versions(feed))
-    return feed_features(history, versions, usable(versions).select("user_id").distinct())
+    return with_all_features(materialize(corrected_rows(history, versions, usable(versions)))).where("from_feed")
 
 
 def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -75,7 +73,9 @@ def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataF
     spans = changes.groupBy("user_id").agg(F.expr("min(timestamp) AS _first"), F.expr("max(timestamp) AS _last"))
     side = f"int(timestamp >= _last + {TRAILING_SPAN}) - int(timestamp <= _first - {TRAILING_SPAN})"
     features = f"struct({', '.join(SEQUENCE_FEATURES)})"
-    staying = stored if removed is None else stored.join(removed, "txn_id", "left_anti")
+    staying = matching(stored, changes, ["user_id"])
+    if removed is not None:
+        staying = staying.join(removed, "txn_id", "left_anti")
     staying = lookup(staying, spans, ["user_id"], TXN_ID, "inner").selectExpr(
         "user_id",
         f"{side} AS _side",

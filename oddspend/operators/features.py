@@ -21,7 +21,7 @@ from oddspend.functions.literals import quoted
 from oddspend.operators.joins import lookup
 from oddspend.operators.profiles import user_profiles
 from oddspend.operators.timeline import sequence_by_slice, sequence_by_user, user_timeline
-from oddspend.runtime import input_bytes, materialize, materialize_counted
+from oddspend.runtime import materialize, materialize_counted
 from oddspend.schema import TXN_ID
 from oddspend.session import GROUP_ROWS, STAGE_TASKS
 
@@ -36,7 +36,6 @@ _DEVIATIONS = (
     "try_divide(txn_amount - avg_user_transaction_amount, std_user_transaction_amount) AS amount_zscore",
     "try_divide(txn_amount, avg_user_transaction_amount) AS amount_to_avg_ratio",
 )
-_STORED_BYTES_PER_ROW = 16
 
 
 def with_sequence_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> DataFrame:
@@ -71,8 +70,8 @@ def _in_lanes(
 ) -> DataFrame:
     spark = rows.sparkSession
     limit = GROUP_ROWS.of(spark)
-    if input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        # Too small to hold a busy user, and so small that adaptive execution would leave cores idle.
+    if rows.count() <= limit:
+        # Too few rows for a busy user, and so few that adaptive execution would leave cores idle.
         return ordinary(rows.repartition(spark.sparkContext.defaultParallelism, "user_id"))
     sizes = rows.groupBy("user_id").agg(F.expr("count(*) AS _user_rows"))
     busy_users, found = materialize_counted(sizes.where(f"_user_rows > {limit}"))

@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when one key owns a large share of the rows."""
+"""Joins of a large table to a smaller one that hold up when one key owns a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspend.functions.literals import quoted
 from oddspend.runtime import estimated_bytes, materialize, materialize_counted
 from oddspend.session import BROADCAST_BYTES, GROUP_ROWS
 
+# A Bloom filter of 2 ** 20 words, 8 MB, lets about one row in a hundred through for five million keys.
+_FILTER_WORD_BITS = 20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
@@ -43,3 +47,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequ
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = table.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``on`` columns occur in the stored table ``keys``. The others cost no more than the scan.
+
+    Keys that are too many to broadcast are first folded into a Bloom filter of fixed size, and only the rows that
+    pass it are shuffled.
+    """
+    keys, columns = keys.select(*on), list(map(quoted, rows.columns))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi").select(*columns)
+    hashed = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {dict(rows.dtypes)[name]})' for name in on)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12, 18))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passed = rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND _bits = (_bits | {bits})"), "left_semi")
+    return passed.join(keys.distinct(), list(on), "left_semi").select(*columns)

@@ -34,7 +34,7 @@ def _open_with_versions(
 
 def merge_versions(table: KeyedTable, versions: DataFrame) -> None:
     """Upsert transactions by id. A version that is not later than the stored one changes nothing."""
-    winners = changes.newer_versions(versions, table.read(), "merge_action")
+    winners = changes.newer_versions(versions, table.read(versions), "merge_action")
     action = "if(stored IS NULL OR stored.merge_action = 'inserted', 'inserted', 'updated') AS merge_action"
     table.upsert(winners.selectExpr("txn_id", *TRANSACTION_COLUMNS, action, "delivery_id", "received_at"), "feed")
 
@@ -63,7 +63,7 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: user_profiles(usable(past)).selectExpr(*PROFILE_COLUMNS, "false AS is_touched"),
     )
     users = materialize(changes.touched_users(past, versions))
-    profiles = user_profiles(changes.rows_of_users(changes.apply_versions(past, versions), users))
+    profiles = user_profiles(changes.corrected_rows(past, versions, users))
     refreshed = users.join(profiles, "user_id", "left")
     table.upsert(
         refreshed.selectExpr(*PROFILE_COLUMNS, "true AS is_touched", f"txn_count IS NULL AS {DELETED}"), "feed"
@@ -79,7 +79,7 @@ def backfill_sequence_features(spark: SparkSession, data_dir: str, output_dir: s
         spark, data_dir, path, "txn_id", lambda: with_sequence_features(past).select(*columns, *SEQUENCE_FEATURES)
     )
     stored, added = table.read(), usable(versions).select(*columns)
-    replaced = materialize(stored.join(versions, "txn_id", "left_semi"))
+    replaced = materialize(table.read(versions))
     features = f"struct({', '.join(SEQUENCE_FEATURES)})"
 
     revised = changes.revise_sequence_features(stored, added, replaced)

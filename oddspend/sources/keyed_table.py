@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend.functions.literals import quoted
+from oddspend.operators.joins import matching
+from oddspend.runtime import shuffle_partitions
 from oddspend.sources import files
 
 DELETED = "_deleted"
-_FOLDER = re.compile(r"/(\d+)-(snapshot|changes)-([^/]+)$")
-
-
-@dataclass(frozen=True)
-class Commit:
-    folder: str
-    is_snapshot: bool
-    label: str
+_PART = "_part"
+_COMMIT = re.compile(r"/(\d+)-(snapshot|changes)-[^/]+$")
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot folder and the change folders written after it.
+    """A table with one row per key, dealt into ``parts`` by the hash of the key or of its ``group`` columns.
 
-    A commit writes only its own rows, to a new folder, and counts once Spark has marked that folder
-    with ``_SUCCESS``. A job that stops midway therefore leaves the earlier table readable. Every
-    ``compact_after`` commits a new snapshot is written; the folders before it are then unused and
-    can be left to the storage's retention rules. One job writes to a table at a time.
+    A commit writes only its own rows, to a new folder with a subfolder per part, and counts once Spark has
+    marked that folder with ``_SUCCESS``. A job that stops midway therefore leaves the earlier table readable.
+    A part is its last snapshot and the changes after it, and gets a new snapshot after ``compact_after``
+    changes of its own; its older subfolders can then be left to the storage's retention rules. One job writes
+    to a table at a time.
 
-    With a ``schema``, the table reads as empty until its first commit.
+    The first commit fixes ``parts``, by default at the session's shuffle partitions. With a ``schema``, the
+    table reads as empty until then.
     """
 
     def __init__(
@@ -41,67 +40,88 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: str | StructType | None = None,
+        *,
+        group: Sequence[str] | None = None,
+        parts: int | None = None,
         compact_after: int = 16,
     ):
-        self.spark, self.path, self.key = spark, str(path), list(key)
-        self.schema, self.compact_after = schema, compact_after
-        self._stored_schema: StructType | None = None
-
-    def commits(self) -> list[Commit]:
-        named = ((files.literal(folder), _FOLDER.search(folder)) for folder in files.completed(self.spark, self.path))
-        return [Commit(folder, name[2] == "snapshot", name[3]) for folder, name in named if name]
+        self.spark, self.path, self.key, self.group = spark, str(path), list(key), list(group or key)
+        self.schema, self._wanted_parts, self.compact_after = schema, parts, compact_after
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return bool(files.completed(self.spark, self.path, "*-snapshot-*"))
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label is complete, which is how a replayed batch is recognised."""
         return bool(files.completed(self.spark, self.path, f"*-{{snapshot,changes}}-{label}"))
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes are ranked; the snapshot just loses the keys they name."""
-        if self.schema and not self.exists():
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the groups of the stored table ``touched``, from just their parts."""
+        if not self.exists():
+            if not self.schema:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot, *changes = self._live_commits()
-        reader = self.spark.read.schema(self._columns())
-        rows = reader.parquet(snapshot.folder)
-        if changes:
-            changed = reader.parquet(*(commit.folder for commit in changes))
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            age = F.row_number().over(newest_first) if len(changes) > 1 else F.lit(1)
-            latest = changed.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}")
-            same_key = F.expr(" AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in self.key))
-            rows = rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(latest.drop("_age"))
-        return rows.drop("_version", DELETED)
+        parts = None if touched is None else [part for (part,) in touched.select(self._part()).distinct().collect()]
+        return self._merged(self._live_folders(parts), touched).where(f"NOT {DELETED}").drop(DELETED)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key; a row whose ``_deleted`` column is true removes its key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self._commit(rows.where(f"NOT {DELETED}"), "snapshot", label)
+            self._layout = {"parts": self._wanted_parts or shuffle_partitions(self.spark), "columns": rows.dtypes}
+            files.write_json(self.spark, f"{self.path}/layout.json", self._layout)
+            self._commit(rows, "snapshot", label)
             return
-        stored = {field.name: field.dataType.simpleString() for field in self._columns() if field.name != "_version"}
-        if dict(rows.dtypes) != stored:
+        if dict(rows.dtypes) != (stored := dict(self._layout["columns"])):
             raise ValueError(f"The table at {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        self._commit(rows, "changes", label)
-        if len(self._live_commits()) > self.compact_after:
-            self._commit(self.read().withColumn(DELETED, F.lit(False)), "snapshot", label)
-
-    def _columns(self) -> StructType:
-        if self._stored_schema is None:
-            self._stored_schema = self.spark.read.parquet(self._live_commits()[0].folder).schema
-        return self._stored_schema
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        return commits[max(at for at, commit in enumerate(commits) if commit.is_snapshot) :]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        begun = map(_FOLDER.search, files.matching(self.spark, self.path, "*"))
+        if self._commit(rows, "changes", label) > self.compact_after:
+            crowded = [folders for folders in self._live_folders() if len(folders) > self.compact_after]
+            if crowded:
+                self._commit(self._merged(crowded), "snapshot", label)
+
+    @cached_property
+    def _layout(self) -> dict:
+        return files.read_json(self.spark, f"{self.path}/layout.json")
+
+    def _part(self) -> Column:
+        types = dict(self._layout["columns"])
+        hashed = F.xxhash64(*(F.col(quoted(name)).cast(types[name]) for name in self.group))
+        return F.pmod(hashed, F.lit(self._layout["parts"])).alias(_PART)
+
+    def _live_folders(self, parts: Sequence[int] | None = None) -> list[list[str]]:
+        """For each part that has rows, its oldest folder that still counts and then the later ones."""
+        complete, by_part = set(files.completed(self.spark, self.path)), defaultdict(list)
+        wanted = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+        for folder in files.matching(self.spark, self.path, f"*/{_PART}={wanted}"):
+            commit, _, part = folder.rpartition("/")
+            if commit in complete:
+                if _COMMIT.search(commit)[2] == "snapshot":
+                    by_part[part].clear()
+                by_part[part].append(folder)
+        return list(by_part.values())
+
+    def _merged(self, parts: list[list[str]], touched: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key. Only the changes are ranked; the oldest folder just loses the keys they name."""
+        columns = self._layout["columns"]
+        schema = ", ".join(["_version int", *(f"{quoted(name)} {data_type}" for name, data_type in columns)])
+
+        def load(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(files.literal, folders), recursiveFileLookup=True)
+            return rows if touched is None else matching(rows, touched, self.group)
+
+        rows = load([folders[0] for folders in parts]).where(f"NOT {DELETED}")
+        if later := [folder for folders in parts for folder in folders[1:]]:
+            changed, newest_first = load(later), Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            age = F.row_number().over(newest_first) if max(map(len, parts)) > 2 else F.lit(1)
+            latest = changed.withColumn("_age", age).where("_age = 1").drop("_age")
+            same_key = F.expr(" AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in self.key))
+            rows = rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(latest)
+        return rows.select(*(quoted(name) for name, _ in columns))
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
+        begun = map(_COMMIT.search, files.matching(self.spark, self.path, "*"))
         version = 1 + max((int(name[1]) for name in begun if name), default=0)
-        versioned = rows.withColumn("_version", F.lit(version))
-        versioned.write.parquet(f"{self.path}/{version:09d}-{kind}-{label}")
-        self._stored_schema = versioned.schema
+        dealt = rows.select("*", F.lit(version).alias("_version"), self._part()).hint("rebalance", _PART)
+        dealt.write.partitionBy(_PART).parquet(f"{self.path}/{version:09d}-{kind}-{label}")
+        return version

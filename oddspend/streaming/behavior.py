@@ -1,4 +1,4 @@
-"""Keep behaviour features current while transactions arrive, each once but in any order."""
+"""Keep behaviour features current while transactions arrive in any order. A resent transaction counts once."""
 
 from __future__ import annotations
 
@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.operators import validation
 from oddspend.operators.changes import TIMELINE_COLUMNS, revise_sequence_features
 from oddspend.operators.features import with_sequence_features
-from oddspend.operators.joins import lookup
 from oddspend.operators.profiles import PROFILE_COLUMNS, TALLY_KEY, merge_tallies, profiles_from_tallies, tallies
 from oddspend.operators.statistics import small_table
 from oddspend.operators.timeline import SEQUENCE_FEATURES
 from oddspend.runtime import concurrently
 from oddspend.sources.keyed_table import KeyedTable
-from oddspend.streaming.runner import TRANSACTION_SCHEMA, Arrivals, StreamJob, append_once, for_each_batch, upsert_once
+from oddspend.streaming.runner import (
+    TRANSACTION_SCHEMA,
+    Arrivals,
+    StreamJob,
+    append_once,
+    for_each_first_arrival,
+    upsert_once,
+)
 
 
 def _follow(spark: SparkSession, arrivals: Arrivals, output_dir: str, table: KeyedTable, update) -> StreamJob:
@@ -26,7 +32,8 @@ def _follow(spark: SparkSession, arrivals: Arrivals, output_dir: str, table: Key
             lambda: append_once(validation.rejects(rows), f"{output_dir}/quarantine", label),
         )
 
-    return StreamJob(for_each_batch(arrivals.read(spark, TRANSACTION_SCHEMA), arrivals, output_dir, handle), table.read)
+    stream = arrivals.read(spark, TRANSACTION_SCHEMA)
+    return StreamJob(for_each_first_arrival(stream, "txn_id", arrivals, output_dir, handle), table.read)
 
 
 def keep_user_profiles(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamJob:
@@ -40,15 +47,12 @@ def keep_user_profiles(spark: SparkSession, arrivals: Arrivals, output_dir: str)
         return profiles_from_tallies(tallied).select(*PROFILE_COLUMNS, "most_common_location")
 
     no_tallies = tallies(small_table(spark, [], TRANSACTION_SCHEMA))
-    running = KeyedTable(spark, f"{output_dir}/tallies", TALLY_KEY, no_tallies.schema)
+    running = KeyedTable(spark, f"{output_dir}/tallies", TALLY_KEY, no_tallies.schema, group=["user_id"])
     profiles = KeyedTable(spark, f"{output_dir}/profiles", ["user_id"], to_profiles(no_tallies).schema)
 
     def update(rows: DataFrame, label: str) -> None:
-        def of_these_users() -> DataFrame:
-            return lookup(running.read(), rows.select("user_id").distinct(), ["user_id"], TALLY_KEY, "inner")
-
-        upsert_once(running, label, lambda: merge_tallies(of_these_users(), tallies(rows)))
-        upsert_once(profiles, label, lambda: to_profiles(of_these_users()))
+        upsert_once(running, label, lambda: merge_tallies(running.read(rows), tallies(rows)))
+        upsert_once(profiles, label, lambda: to_profiles(running.read(rows)))
 
     return _follow(spark, arrivals, output_dir, profiles, update)
 
@@ -60,10 +64,12 @@ def keep_sequence_features(spark: SparkSession, arrivals: Arrivals, output_dir:
         return with_sequence_features(rows).select(*TIMELINE_COLUMNS, *SEQUENCE_FEATURES)
 
     schema = from_scratch(small_table(spark, [], TRANSACTION_SCHEMA)).schema
-    table = KeyedTable(spark, f"{output_dir}/sequence_features", ["txn_id"], schema)
+    table = KeyedTable(spark, f"{output_dir}/sequence_features", ["user_id", "txn_id"], schema, group=["user_id"])
 
     def revised(rows: DataFrame) -> DataFrame:
-        return revise_sequence_features(table.read(), rows).drop("is_added") if table.exists() else from_scratch(rows)
+        if not table.exists():
+            return from_scratch(rows)
+        return revise_sequence_features(table.read(rows), rows).drop("is_added")
 
     return _follow(
         spark, arrivals, output_dir, table, lambda rows, label: upsert_once(table, label, lambda: revised(rows))

@@ -1,26 +1,25 @@
 """Follow the feed of deliveries.
 
 A delivery may be resent at any time and nothing is dropped for being late, so these jobs set no
-watermark and remember every delivery id. Give a long-running one the RocksDB state store.
+watermark. What they remember lies in their tables, none of it in the executors' memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.operators.changes import latest_versions
 from oddspend.operators.encoding import stack_categories
 from oddspend.operators.joins import lookup
+from oddspend.operators.statistics import small_table
 from oddspend.operators.validation import IS_USABLE
 from oddspend.runtime import materialize
 from oddspend.schema import MISSING_TOKEN, NO_DATA, TRANSACTION_COLUMNS
 from oddspend.sources.keyed_table import KeyedTable
-from oddspend.streaming.runner import DELIVERY_SCHEMA, Arrivals, StreamJob, for_each_batch, keep_table, upsert_once
+from oddspend.streaming.runner import DELIVERY_SCHEMA, Arrivals, StreamJob, for_each_first_arrival, upsert_once
 
 _CONTEXT = ("location", "device")
 _QUALITY_CHECKS = {
@@ -34,30 +33,38 @@ _QUALITY_CHECKS = {
 }
 
 
-def _distinct_deliveries(spark: SparkSession, arrivals: Arrivals) -> DataFrame:
-    """A stream drops duplicates only after the shuffle, so a storm of resent copies is thinned before it."""
+def _keep(
+    table: KeyedTable, arrivals: Arrivals, output_dir: str, changed_rows: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    """Upsert the rows that each batch's new deliveries change."""
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
+    def handle(deliveries: DataFrame, label: str) -> None:
+        upsert_once(table, label, lambda: changed_rows(deliveries))
 
-    return (
-        arrivals.read(spark, DELIVERY_SCHEMA).mapInArrow(first_copies, DELIVERY_SCHEMA).dropDuplicates(["delivery_id"])
-    )
+    stream = arrivals.read(table.spark, DELIVERY_SCHEMA)
+    return StreamJob(for_each_first_arrival(stream, "delivery_id", arrivals, output_dir, handle), table.read)
 
 
 def keep_current_transactions(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> StreamJob:
     """Keep the latest version of each transaction, and how many versions it has had, in ``transactions``."""
-    current = latest_versions(_distinct_deliveries(spark, arrivals), "count(*) AS version_count")
-    current = current.select("txn_id", "delivery_id", "received_at", *TRANSACTION_COLUMNS, "version_count")
-    return keep_table(current, arrivals, output_dir, "transactions", "txn_id")
+
+    def latest(versions: DataFrame) -> DataFrame:
+        current = latest_versions(versions, "sum(version_count) AS version_count")
+        return current.select("txn_id", "delivery_id", "received_at", *TRANSACTION_COLUMNS, "version_count")
+
+    def changed_rows(deliveries: DataFrame) -> DataFrame:
+        return latest(deliveries.selectExpr("*", "1L AS version_count").unionByName(table.read(deliveries)))
+
+    schema = latest(small_table(spark, [], f"{DELIVERY_SCHEMA}, version_count bigint")).schema
+    table = KeyedTable(spark, f"{output_dir}/transactions", ["txn_id"], schema)
+    return _keep(table, arrivals, output_dir, changed_rows)
 
 
 def watch_feed_quality(spark: SparkSession, arrivals: Arrivals, output_dir: str, history: DataFrame) -> StreamJob:
     """Count in ``hours`` the deliveries that are late or unusable, or whose place or device is missing or new."""
     known = materialize(stack_categories(history, _CONTEXT).distinct())
     schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _QUALITY_CHECKS)])
-    hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], schema)
+    hours = KeyedTable(spark, f"{output_dir}/hours", ["hour_start"], schema, parts=1)
 
     def changed_hours(deliveries: DataFrame) -> DataFrame:
         for name in _CONTEXT:
@@ -76,7 +83,4 @@ def watch_feed_quality(spark: SparkSession, arrivals: Arrivals, output_dir: str,
             .drop("_changed")
         )
 
-    def handle(deliveries: DataFrame, label: str) -> None:
-        upsert_once(hours, label, lambda: changed_hours(deliveries))
-
-    return StreamJob(for_each_batch(_distinct_deliveries(spark, arrivals), arrivals, output_dir, handle), hours.read)
+    return _keep(hours, arrivals, output_dir, changed_hours)

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from oddspend.runtime import materialize, scratch_scope
+from oddspend.runtime import materialize, scratch_scope, shuffle_partitions
 from oddspend.schema import TRANSACTION_TYPES
 from oddspend.sources import files
 from oddspend.sources.keyed_table import KeyedTable
 from oddspend.sources.sinks import write_table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in TRANSACTION_TYPES.items())
 LOG_LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_log string"
 TRANSACTION_SCHEMA = f"txn_id bigint, {_FIELDS}"
@@ -45,15 +44,18 @@ class Arrivals:
         # By default the source ignores files that are a week older than its newest one.
         return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(str(self.path))
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+    def stateful_session(self, spark: SparkSession) -> SparkSession:
+        """A copy of the session with the ``state_partitions``, so that no other job sees that setting."""
+        own = spark.newSession()
+        for key, value in spark.conf.getAll.items():
+            if own.conf.isModifiable(key) or key.startswith("spark.oddspend."):
+                own.conf.set(key, value)
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions or shuffle_partitions(spark))
+        return own
+
+    def start(self, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        usual_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        # A query copies the session's settings as it starts.
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual_partitions)
-        try:
-            return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual_partitions)
+        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,27 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(materialize(batch, spark), f"batch{batch_id}")
 
-    return arrivals.start(spark, stream.writeStream.outputMode("update").foreachBatch(process), output_dir)
+    return arrivals.start(stream.writeStream.outputMode("update").foreachBatch(process), output_dir)
+
+
+def for_each_first_arrival(
+    stream: DataFrame, row_id: str, arrivals: Arrivals, output_dir: str, handle: Callable[[DataFrame, str], None]
+) -> StreamingQuery:
+    """Like ``for_each_batch``, but a row that is resent, however late, reaches ``handle`` only the first time.
+
+    The ids are remembered in the table ``seen`` and not as streaming state, which would grow without end.
+    """
+    spark = stream.sparkSession
+    seen = KeyedTable(spark, f"{output_dir}/seen", [row_id], stream.select(row_id).schema)
+
+    def handle_new(rows: DataFrame, label: str) -> None:
+        # The ids go last: until they are committed, a replay finds the same rows to be new.
+        if not seen.has(label):
+            new = materialize(rows.dropDuplicates([row_id]).join(seen.read(rows), row_id, "left_anti"))
+            handle(new, label)
+            seen.upsert(new.select(row_id), label)
+
+    return for_each_batch(stream, arrivals, output_dir, handle_new)
 
 
 def upsert_once(table: KeyedTable, label: str, rows: Callable[[], DataFrame]) -> None:

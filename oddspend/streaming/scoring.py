@@ -9,10 +9,11 @@ from oddspend.functions.literals import double, quoted
 from oddspend.functions.sentences import DEFAULT_REASONS
 from oddspend.operators import changes, validation
 from oddspend.operators.explanation import with_explanations
+from oddspend.operators.features import with_all_features
 from oddspend.operators.forest import Detector
 from oddspend.operators.matrix import Matrix
 from oddspend.runtime import concurrently, materialize
-from oddspend.sources import files
+from oddspend.schema import TRANSACTION_COLUMNS
 from oddspend.sources.keyed_table import DELETED, KeyedTable
 from oddspend.sources.model_store import load_model
 from oddspend.streaming.runner import DELIVERY_SCHEMA, Arrivals, StreamJob, for_each_batch, keep_table, upsert_once
@@ -37,17 +38,24 @@ def _scaled_rows(spark: SparkSession, arrivals: Arrivals, detector: Detector) ->
 def raise_alerts(
     spark: SparkSession, arrivals: Arrivals, output_dir: str, detector: Detector, top_n: int = DEFAULT_REASONS
 ) -> StreamJob:
-    """Append one explained alert per flagged row to ``alerts``. The job has no state and no shuffle."""
+    """Keep one explained alert per flagged row in ``alerts``, also if it is resent. Only alerts are shuffled."""
     explained = with_explanations(detector.anomalies(_scaled_rows(spark, arrivals, detector)), detector.forest, top_n)
     alerts = explained.select("row_id", "user_id", "timestamp", "anomaly_score", "explanation")
-    path = f"{output_dir}/alerts"
-    query = arrivals.start(spark, alerts.writeStream.format("parquet").option("path", path), output_dir)
-    return StreamJob(query, lambda: spark.read.schema(alerts.schema).parquet(files.literal(path)))
+    table = KeyedTable(spark, f"{output_dir}/alerts", ["row_id"], alerts.schema, parts=1)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        upsert_once(table, f"batch{batch_id}", lambda: batch.dropDuplicates(["row_id"]))
+
+    return StreamJob(arrivals.start(alerts.writeStream.foreachBatch(add), output_dir), table.read)
 
 
 def track_daily_rate(spark: SparkSession, arrivals: Arrivals, output_dir: str, detector: Detector) -> StreamJob:
-    """Keep each day's alert rate in ``days``. A rate far from the one the forest was fitted for is a sign of drift."""
-    days = detector.score(_scaled_rows(spark, arrivals, detector)).groupBy(F.expr("date(timestamp) AS txn_date"))
+    """Keep each day's alert rate over all arrivals in ``days``.
+
+    A rate far from the one the forest was fitted for is a sign of drift.
+    """
+    rows = _scaled_rows(arrivals.stateful_session(spark), arrivals, detector)
+    days = detector.score(rows).groupBy(F.expr("date(timestamp) AS txn_date"))
     rate = "count_if(anomaly_score < 0) / count(*)"
     rates = days.agg(
         F.expr("count(*) AS txn_count"),
@@ -65,33 +73,45 @@ def score_feed(
     """Keep in ``scores`` the score of every delivered transaction, in its latest version.
 
     A delivery changes its user's profile and timeline, so that user's other delivered transactions
-    are scored again, as are those of a user from whom a correction takes a transaction away.
+    are scored again, as are those of a user from whom a correction takes a transaction away. The first
+    start lays the history out as ``versions`` by id and ``timelines`` by user, and a batch reads only its
+    own parts of the two.
     """
-    model = load_model(spark, model_path)
-    versions = KeyedTable(spark, f"{output_dir}/versions", ["txn_id"], DELIVERY_SCHEMA)
+    model, columns = load_model(spark, model_path), ("txn_id", *TRANSACTION_COLUMNS)
+    versions = KeyedTable(spark, f"{output_dir}/versions", ["txn_id"])
+    timelines = KeyedTable(spark, f"{output_dir}/timelines", ["user_id", "txn_id"], group=["user_id"])
     scores = KeyedTable(spark, f"{output_dir}/scores", ["txn_id"], _SCORE_SCHEMA)
-    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["delivery_id"])
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["delivery_id"], parts=1)
+
+    past = validation.usable(history)
+    unversioned = ("CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS delivery_id")
+    concurrently(
+        spark,
+        lambda: upsert_once(versions, "history", lambda: past.selectExpr("txn_id", "user_id", *unversioned)),
+        lambda: upsert_once(timelines, "history", lambda: past.selectExpr(*columns, "false AS from_feed")),
+    )
 
     def merge_and_score(deliveries: DataFrame, label: str) -> None:
         if versions.has(label):
             return
-        before = versions.read()
-        winners = materialize(changes.newer_versions(changes.latest_versions(deliveries), before, "user_id"))
+        latest = changes.latest_versions(deliveries)
+        winners = materialize(changes.newer_versions(latest, versions.read(deliveries), "user_id"))
+        arrived = validation.usable(winners).selectExpr(*columns, "true AS from_feed", f"false AS {DELETED}")
+        left = winners.where(f"stored.user_id IS NOT NULL AND NOT ({validation.IS_USABLE} AND user_id = stored.user_id)")
+        moves = arrived.unionByName(
+            left.selectExpr("txn_id", "stored.user_id", f"true AS {DELETED}"), allowMissingColumns=True
+        )
 
         def revised_scores() -> DataFrame:
-            losers = winners.select("stored.user_id").dropna()
-            users, current = concurrently(
-                spark,
-                lambda: materialize(changes.touched_users(history, winners).union(losers).distinct()),
-                lambda: materialize(before.join(winners, "txn_id", "left_anti").unionByName(winners.drop("stored"))),
-            )
-            scored = model.verdicts(changes.feed_features(history, current, users)).withColumn(DELETED, F.lit(False))
+            delivered = with_all_features(materialize(timelines.read(moves))).where("from_feed")
+            scored = model.verdicts(delivered).withColumn(DELETED, F.lit(False))
             withdrawn = validation.rejects(winners).selectExpr("txn_id", f"true AS {DELETED}")
             return scored.unionByName(withdrawn, allowMissingColumns=True)
 
         # The versions go last: until they are committed, a replay finds the same winners.
+        upsert_once(timelines, label, lambda: moves)
         upsert_once(scores, label, revised_scores)
-        versions.upsert(winners.drop("stored"), label)
+        versions.upsert(winners.select("txn_id", "user_id", *changes.VERSION), label)
 
     def handle(deliveries: DataFrame, label: str) -> None:
         concurrently(

@@ -97,3 +97,17 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as output:
         rows.explain()
     return output.getvalue()
+
+
+def most_shuffled_rows(rows: DataFrame) -> int:
+    """Run ``rows`` and return the number of rows in its largest shuffle."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+    pending, most = [planned._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+    return most

@@ -70,6 +70,13 @@ def test_busy_users_get_the_same_features_in_slices(spark, skewed_dir, job, sql,
         assert_same_rows(job(spark, skewed_dir), run_sql(sql, skewed_dir))
 
 
+def test_a_busy_user_is_found_however_well_the_rows_compress(spark, tmp_path):
+    fields = "TIMESTAMP '2025-03-01' AS timestamp, 'u' AS user_id, 'a' AS txn_type, 1::DOUBLE AS txn_amount"
+    rows = run_sql(f"SELECT range AS txn_id, {fields}, 'b' AS location, 'c' AS device FROM range(5000)", str(tmp_path))
+    with settings(spark, {GROUP_ROWS: 4000}):
+        assert "_slice" in physical_plan(behavior.txn_count_24hr(spark, put_table(tmp_path, "txn_history", rows)))
+
+
 def test_ordinary_users_take_one_shuffle_and_only_the_needed_columns(spark, small_dir):
     assert physical_plan(behavior.review_queue(spark, small_dir)).count("Exchange") == 1
     assert "device" not in physical_plan(behavior.txn_count_24hr(spark, small_dir))

@@ -29,8 +29,9 @@ AS_IF_LARGE = {
 def test_salted_lookup_equals_a_join_and_spreads_the_hot_key(spark, how):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 500 END AS key")
     table = spark.range(400).selectExpr("id AS key", "id * 2 AS twice")
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {GROUP_ROWS: 50}):
         joined = lookup(rows, table, ["key"], ["id"], how).withColumn("task", F.spark_partition_id()).toArrow()
+    assert joined.to_pandas().query("key > 0").groupby("key").task.nunique().max() == 1
     assert_same_rows(joined.drop_columns("task"), rows.join(table, "key", how))
     assert joined.to_pandas().query("key == 0").task.value_counts().max() < 600
 

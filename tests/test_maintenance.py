@@ -1,14 +1,28 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from oddspend.operators import changes
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS
+from oddspend.operators.validation import usable
 from oddspend.plans import behavior_sql, maintenance, maintenance_sql
+from oddspend.plans.common import history
+from oddspend.runtime import materialize
+from oddspend.session import BROADCAST_BYTES
 from oddspend.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, job_name, put_table, read_arrow, run_sql
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    job_name,
+    most_shuffled_rows,
+    put_table,
+    read_arrow,
+    run_sql,
+    settings,
+)
 
 
 def test_keyed_table_upserts_deletes_compacts_and_survives_a_failed_write(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path / "t[1]", ["key"], "key int, value int", compact_after=2)
+    table = KeyedTable(spark, tmp_path / "t[1]", ["key"], "key int, value int", parts=1, compact_after=2)
 
     def upsert(label: str, values: str) -> dict:
         table.upsert(spark.sql(f"FROM VALUES {values} AS rows(key, value, _deleted)"), label)
@@ -21,12 +35,35 @@ def test_keyed_table_upserts_deletes_compacts_and_survives_a_failed_write(spark,
         table.upsert(spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 0) AS value"), "c")
     assert dict(table.read().collect()) == {2: 2, None: 4} and not table.has("c")
     assert upsert("c", "(1, 5, false)") == {1: 5, 2: 2, None: 4}
-    assert table.commits()[-1].is_snapshot and table.has("b")
+    assert all("-snapshot-c/" in file for file in table.read().inputFiles()) and table.has("b")
     assert upsert("d", "(2, 0, true)") == {1: 5, None: 4}
     with pytest.raises(ValueError, match="has the columns"):
         upsert("e", "(2, 'text', false)")
 
 
+def test_only_the_touched_parts_are_read_and_compacted(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["user", "id"], group=["user"], parts=8, compact_after=2)
+    table.upsert(spark.range(400).selectExpr("id % 40 AS user", "id", "0 AS version"), "all")
+    for version in (1, 2):
+        change = spark.sql(f"SELECT 7L AS user, 47L AS id, {version} AS version")
+        table.upsert(change, f"v{version}")
+    own = table.read(change)
+    assert sorted(own.collect()) == [(7, row_id, 2 * (row_id == 47)) for row_id in range(7, 400, 40)]
+    assert len(own.inputFiles()) == 1 and len(table.read().inputFiles()) == 8
+    assert len(list(tmp_path.glob("*-snapshot-v2/*/*.parquet"))) == 1 and table.read().count() == 400
+    assert table.read(change.limit(0)).collect() == []
+
+
+def test_rows_of_untouched_users_are_not_shuffled_even_without_broadcasts(spark):
+    past = history(spark, data_dir("sf0.01"))
+    quiet_user = past.groupBy("user_id").count().where("count BETWEEN 20 AND 60").orderBy("user_id").first()
+    versions = materialize(usable(past).where(past.user_id == quiet_user.user_id).limit(3))
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        users = changes.touched_users(past, versions)
+        assert most_shuffled_rows(users) <= 2 * versions.count()
+        assert 0 < most_shuffled_rows(changes.corrected_rows(past, versions, materialize(users))) <= quiet_user["count"]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -24,7 +24,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def run_with_a_crash(spark, odd_dir, tmp_path, output):
-    def run(job, table: str, *arguments):
+    def run(job, table: str, *arguments, resend: bool = False):
         rows, inbox = read_arrow(odd_dir, table), tmp_path / "inbox"
         first, *later = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
         arrivals = Arrivals(str(inbox), files_per_batch=1, state_partitions=2)
@@ -34,11 +34,12 @@ def run_with_a_crash(spark, odd_dir, tmp_path, output):
         job(spark, arrivals, output, *arguments).result()
         for acknowledgement in (output / "checkpoint/commits").glob("*1*"):
             acknowledgement.unlink()
-        pq.write_table(rows.take(later[1]), inbox / "2.parquet")
+        pq.write_table(rows.take(np.concatenate([later[1], *[first, later[1]] * resend])), inbox / "2.parquet")
         resumed = job(spark, arrivals, output, *arguments)
         result = resumed.result()
         assert [progress.batchId for progress in resumed.query.recentProgress] == [1, 2]
         assert all(state.numShufflePartitions == 2 for state in resumed.query.lastProgress.stateOperators)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
         return result
 
     return run
@@ -52,7 +53,7 @@ def test_parsing(spark, odd_dir, output, run_with_a_crash):
 
 
 def test_current_transactions(odd_dir, run_with_a_crash):
-    found = run_with_a_crash(feed.keep_current_transactions, "txn_feed")
+    found = run_with_a_crash(feed.keep_current_transactions, "txn_feed", resend=True)
     assert_same_rows(found, run_sql(results_sql.CURRENT_TRANSACTIONS, odd_dir))
 
 
@@ -62,19 +63,20 @@ def test_feed_quality(spark, odd_dir, run_with_a_crash):
 
 
 def test_user_profiles(spark, odd_dir, output, run_with_a_crash):
-    found = run_with_a_crash(behavior.keep_user_profiles, "txn_history")
+    found = run_with_a_crash(behavior.keep_user_profiles, "txn_history", resend=True)
     assert_same_rows(found, run_sql(results_sql.PROFILES_WITH_PLACE, odd_dir))
     rejected = read_appended(spark, f"{output}/quarantine", TRANSACTION_SCHEMA)
     assert_same_rows(rejected, run_sql(f"FROM txn_history WHERE {UNUSABLE}", odd_dir))
 
 
 def test_sequence_features(odd_dir, run_with_a_crash):
-    found = run_with_a_crash(behavior.keep_sequence_features, "txn_history").drop("location", "device")
+    found = run_with_a_crash(behavior.keep_sequence_features, "txn_history", resend=True).drop("location", "device")
     assert_same_rows(found, run_sql(results_sql.SEQUENCE_FEATURES, odd_dir))
 
 
 def test_alerts(spark, odd_dir, run_with_a_crash):
-    found = run_with_a_crash(scoring.raise_alerts, "scaled_rows", matrix_and_stored_detector(spark, odd_dir)[1])
+    _, detector = matrix_and_stored_detector(spark, odd_dir)
+    found = run_with_a_crash(scoring.raise_alerts, "scaled_rows", detector, resend=True)
     assert_same_rows(found, explanations.explain_with_saved_model(spark, odd_dir).drop("anomaly_label"))
 
 
