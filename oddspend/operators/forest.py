@@ -25,11 +25,12 @@ from oddspend.operators.matrix import CATEGORIES, NUMBERS, Layout, Matrix
 from oddspend.operators.quantiles import exact_quantiles
 from oddspend.operators.sampling import draw, is_sampled
 from oddspend.operators.trees import NODE_SCHEMA, Trees, compile_trees, dense_cells, expected_depth
-from oddspend.runtime import materialize_counted, ship_package
+from oddspend.runtime import materialize, materialize_counted, ship_package
 from oddspend.schema import ANOMALY, NORMAL
 from oddspend.session import FOREST_NODES
 
-_POOL_ROWS = 65_536
+# The pool from which the trees draw holds so many times the rows that they need together.
+_POOL_FACTOR = 5
 _CUT_SAMPLE_ROWS = 8192
 
 
@@ -46,12 +47,14 @@ class ForestParams:
 class Forest:
     """A checked forest for matrices with ``layout``. ``params.max_samples`` is the sample size really used."""
 
-    def __init__(self, spark: SparkSession, nodes: pa.Table, layout: Layout, params: ForestParams):
+    def __init__(
+        self, spark: SparkSession, nodes: pa.Table, layout: Layout, params: ForestParams, allow_damaged: bool = False
+    ):
         self.spark, self.nodes, self.layout, self.params = spark, nodes, layout, params
-        self.trees: Trees = compile_trees(nodes, layout, params.n_estimators)
+        self.trees: Trees = compile_trees(nodes, layout, params.n_estimators, allow_damaged)
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, layout: Layout, params: ForestParams) -> Forest:
+    def from_table(cls, nodes: DataFrame, layout: Layout, params: ForestParams, allow_damaged: bool = False) -> Forest:
         """Fetch a node table, which must be within the size that may be broadcast."""
         limit = FOREST_NODES.of(nodes.sparkSession)
         if "category" not in nodes.columns:
@@ -59,7 +62,7 @@ class Forest:
         fetched = nodes.limit(limit + 1).toArrow()
         if len(fetched) > limit:
             raise ValueError(f"The forest has more than {limit} nodes; raise {FOREST_NODES.key} to allow that")
-        return cls(nodes.sparkSession, fetched, layout, params)
+        return cls(nodes.sparkSession, fetched, layout, params, allow_damaged)
 
     @cached_property
     def feature_names(self) -> list[str]:
@@ -146,9 +149,9 @@ def _grow(cells: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int,
 def _tree_samples(matrix: Matrix, params: ForestParams) -> DataFrame:
     """Candidates for every tree; those with a tree's lowest ``_draw`` are a uniform sample of all rows.
 
-    One filter thins the table to a pool of bounded size, so only the pool is multiplied by the trees.
+    One filter thins the table to a pool that grows with the forest, so only the pool is multiplied by the trees.
     """
-    pool_rows = min(max(_POOL_ROWS, 16 * params.max_samples), matrix.size)
+    pool_rows = min(_POOL_FACTOR * params.n_estimators * params.max_samples + 1000, matrix.size)
     drawn = matrix.rows.select(NUMBERS, CATEGORIES, draw(matrix.ids, params.seed).alias("_row"))
     offered = drawn.where(is_sampled(F.col("_row"), pool_rows, matrix.size)).withColumn(
         "tree_id", F.expr(f"explode(sequence(0L, {params.n_estimators - 1}L))")
@@ -236,3 +239,13 @@ def fit_detector(matrix: Matrix, params: ForestParams = ForestParams()) -> tuple
     (offset,) = exact_quantiles(tail, ["raw_score"], [position / (size - 1)], {"raw_score": size})["raw_score"]
     detector = Detector(forest, offset)
     return detector, detector.label(tail).where(f"anomaly_label = {ANOMALY}")
+
+
+def fit_and_score(matrix: Matrix, keep: Sequence[str], params: ForestParams = ForestParams()) -> tuple[Detector, DataFrame]:
+    """The detector of ``fit_detector``, and the ``keep`` columns of all rows with their scores, from one scoring pass."""
+    check_scorable(matrix, [params.contamination])
+    forest = fit_forest(matrix, params)
+    scored = materialize(forest.with_raw_scores(matrix.rows).select(*keep, "raw_score"))
+    (offset,) = exact_quantiles(scored, ["raw_score"], [params.contamination], {"raw_score": matrix.size})["raw_score"]
+    detector = Detector(forest, offset)
+    return detector, detector.label(scored)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +23,6 @@ _CACHE_FRIENDLY_CELLS = 25_000
 
 # For indices that are valid by construction: leaving out the bounds check doubles the speed.
 gather = partial(np.ndarray.take, mode="wrap")
-log = logging.getLogger(__name__)
 
 
 def expected_depth(rows: np.ndarray | int) -> np.ndarray:
@@ -95,19 +93,35 @@ def _levels(nodes: pd.DataFrame, splits: np.ndarray) -> Iterator[np.ndarray]:
         level = by_id.get_indexer(parents[["left_id", "right_id"]].to_numpy(np.int64).ravel())
 
 
-def compile_trees(table: pa.Table, layout: Layout, expected_trees: int) -> Trees:
-    """Check a node table against the matrix it is to score and lay it out as arrays."""
+def _as_frame(table: pa.Table) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The nodes by tree, which of them split, and which are damaged: they have only part of a split."""
     nodes = table.sort_by("tree_id").to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+    filled = nodes[_SPLIT].notna().to_numpy()
+    return nodes, filled.all(axis=1), filled.any(axis=1) & ~filled.all(axis=1)
+
+
+def lost_nodes(table: pa.Table) -> pa.Table:
+    """The nodes that are ``damaged`` or that no row can reach (``cut_off``), with that ``reject_reason``."""
+    nodes, splits, damaged = _as_frame(table)
+    cut_off = ~np.isin(np.arange(len(nodes)), np.concatenate(list(_levels(nodes, splits))))
+    reasons = pa.array(np.where(damaged, "damaged", "cut_off"))
+    return table.sort_by("tree_id").append_column("reject_reason", reasons).filter(damaged | cut_off)
+
+
+def compile_trees(table: pa.Table, layout: Layout, expected_trees: int, allow_damaged: bool = False) -> Trees:
+    """Check a node table against the matrix it is to score and lay it out as arrays.
+
+    With ``allow_damaged``, a node that has only part of a split is read as a leaf.
+    """
+    nodes, splits, damaged = _as_frame(table)
     roots = nodes.tree_id[nodes.depth == 0]
     if not len(roots) == roots.nunique() == expected_trees > 0:
         raise ValueError(f"The model should have {expected_trees} trees but has {roots.nunique()}")
     width = len(layout.numeric) + len(layout.categorical)
     if ((nodes.feature_pos < 0) | (nodes.feature_pos >= width)).any():
         raise ValueError(f"The model uses a feature that the matrix, with its {width} columns, lacks")
-    filled = nodes[_SPLIT].notna().sum(axis=1).to_numpy()
-    splits = filled == len(_SPLIT)
-    if damaged := np.count_nonzero(filled[~splits]):
-        log.warning("%d nodes have an incomplete split and are read as leaves", damaged)
+    if damaged.any() and not allow_damaged:
+        raise ValueError(f"The model has {damaged.sum()} damaged nodes; pass allow_damaged to read them as leaves")
 
     levels = list(_levels(nodes, splits))
     sizes = nodes.n_samples.to_numpy(float)

@@ -31,10 +31,12 @@ def scaled_matrix(spark: SparkSession, data_dir: str, spread: bool = False) -> M
     return Matrix.of_scaled_table(read_table(spark, data_dir, "scaled_rows", spread=spread))
 
 
-def model_archive(spark: SparkSession, data_dir: str, layout: Layout) -> ModelArchive:
-    return ModelArchive(
-        read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes"), layout
-    )
+def model_archive(
+    spark: SparkSession, data_dir: str, layout: Layout, allow_damaged: bool = True, quarantine_dir: str | None = None
+) -> ModelArchive:
+    """The stored forests. The reports on them go on with what is left of a damaged one, and quarantine the rest."""
+    models, nodes = (read_table(spark, data_dir, name) for name in ("saved_models", "forest_nodes"))
+    return ModelArchive(models, nodes, layout, allow_damaged, quarantine_dir)
 
 
 def matrix_and_stored_detector(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[Matrix, Detector]:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double
 from oddspend.functions.sentences import DEFAULT_REASONS
-from oddspend.operators.changes import delivered_features
-from oddspend.operators.density import noise_rows
-from oddspend.operators.detection import fit_model
+from oddspend.operators.changes import apply_versions, delivered_features, latest_versions
+from oddspend.operators.density import MIN_SAMPLES, RADIUS, noise_rows
+from oddspend.operators.detection import TransactionModel, fit_model
 from oddspend.operators.distributions import count_values, describe
 from oddspend.operators.explanation import with_explanations
-from oddspend.operators.forest import ForestParams, fit_detector
+from oddspend.operators.forest import ForestParams, fit_and_score, fit_detector
 from oddspend.operators.preparation import fit_feature_state
 from oddspend.operators.recipes import EXPLORATORY, STANDARD, build_features
 from oddspend.operators.statistics import small_table
@@ -49,17 +49,17 @@ def detect_and_explain(
     Writes the ``report`` as CSV in user and time order, the ``model`` and the ``quarantine``, and
     returns the report.
     """
-    spark = transactions.sparkSession
-    features = features_with_quarantine(transactions, output_dir, ids, STANDARD.with_extras_of(transactions, ids))
-    model, flagged = fit_model(features, params)
+    spark, recipe = transactions.sparkSession, STANDARD.with_extras_of(transactions, ids)
+    with scratch_scope(spark) as keep:
+        model, flagged = fit_model(features_with_quarantine(transactions, output_dir, ids, recipe), params)
 
-    def write_report() -> DataFrame:
-        explained = with_explanations(flagged, model.detector.forest, top_n)
-        report = materialize(explained.select("transaction.*", "anomaly_score", "anomaly_label", "explanation"))
-        write_csv(report.orderBy("user_id", "timestamp", *ids), f"{output_dir}/report")
-        return report
+        def write_report() -> DataFrame:
+            explained = with_explanations(flagged, model.detector.forest, top_n)
+            report = keep(explained.select("transaction.*", "anomaly_score", "anomaly_label", "explanation"))
+            write_csv(report.orderBy("user_id", "timestamp", *ids), f"{output_dir}/report")
+            return report
 
-    return concurrently(spark, write_report, lambda: save_model(model, f"{output_dir}/model"))[0]
+        return concurrently(spark, write_report, lambda: save_model(model, f"{output_dir}/model"))[0]
 
 
 def detect_and_explain_files(
@@ -69,39 +69,52 @@ def detect_and_explain_files(
     top_n: int = DEFAULT_REASONS,
     extras: Mapping[str, str] | None = None,
     skip_lines: int = METADATA_LINES,
+    params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """Run ``detect_and_explain`` on raw logs or CSV exports. Lines without a record go to ``rejected_lines``."""
-    landed = read_landing_folder(spark, input_path, extras, skip_lines)
-    report, _ = concurrently(
-        spark,
-        lambda: detect_and_explain(landed.records_by_line(), output_dir, top_n, LINE_KEY),
-        lambda: write_table(landed.rejected_lines, f"{output_dir}/rejected_lines"),
-    )
+    with scratch_scope(spark) as keep:
+        landed = read_landing_folder(spark, input_path, extras, skip_lines)
+        report, _ = concurrently(
+            spark,
+            lambda: keep(detect_and_explain(landed.records_by_line(), output_dir, top_n, LINE_KEY, params)),
+            lambda: write_table(landed.rejected_lines, f"{output_dir}/rejected_lines"),
+        )
     return report
 
 
 def detect_and_explain_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = DEFAULT_REASONS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = DEFAULT_REASONS,
+    params: ForestParams = ForestParams(),
 ) -> DataFrame:
-    """The most unusual 1% of the history, each explained in a sentence."""
-    return detect_and_explain(history(spark, data_dir), output_folder(spark, output_dir, "detection"), top_n)
+    """The most unusual transactions of the history, by default 1%, each explained in a sentence."""
+    output = output_folder(spark, output_dir, "detection")
+    return detect_and_explain(history(spark, data_dir), output, top_n, params=params)
 
 
-def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: ForestParams = ForestParams()
+) -> DataFrame:
     """Every usable transaction of the history with its score and label, written to ``scored``."""
     output = output_folder(spark, output_dir, "scoring")
-    features = features_with_quarantine(history(spark, data_dir), output, TXN_ID)
-    model, _ = fit_model(features)
-    scored = model.score(features.rows).select("transaction.*", "raw_score", "anomaly_score", "anomaly_label")
-    return write_table(scored, f"{output}/scored")
+    with scratch_scope(spark):
+        features = features_with_quarantine(history(spark, data_dir), output, TXN_ID)
+        matrix = fit_feature_state(features).matrix(features.rows, TXN_ID, features.size)
+        return write_table(fit_and_score(matrix, ["transaction.*"], params)[1], f"{output}/scored")
 
 
 def top_anomalies_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = TOP_ANOMALIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = TOP_ANOMALIES,
+    params: ForestParams = ForestParams(),
 ) -> DataFrame:
     """The most unusual flagged transactions under the exploratory features, exported with those features as CSV."""
     features = build_features(history(spark, data_dir), recipe=EXPLORATORY)
-    _, flagged = fit_model(features)
+    _, flagged = fit_model(features, params)
     top = flagged.orderBy("anomaly_score", "txn_id").limit(count)
     derived = [name for name in (*EXPLORATORY.numeric, *EXPLORATORY.categorical) if name not in TRANSACTION_COLUMNS]
     rank = "row_number() OVER (ORDER BY anomaly_score, txn_id) AS score_rank"
@@ -112,7 +125,14 @@ def top_anomalies_csv(
     return ranking.drop(*derived)
 
 
-def consensus_investigation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def consensus_investigation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: ForestParams = ForestParams(),
+    radius: float = RADIUS,
+    min_samples: int = MIN_SAMPLES,
+) -> DataFrame:
     """The transactions that both the forest and density clustering reject, explained for an analyst.
 
     Also writes the three ``counts``, a ``numeric_summary`` of their unscaled features and their ``category_counts``.
@@ -121,7 +141,9 @@ def consensus_investigation(spark: SparkSession, data_dir: str, output_dir: str
     features = features_with_quarantine(history(spark, data_dir), output, TXN_ID, EXPLORATORY)
     matrix = fit_feature_state(features).matrix(features.rows, TXN_ID, features.size)
     (detector, flagged), (noise, noise_count) = concurrently(
-        spark, lambda: fit_detector(matrix), lambda: materialize_counted(noise_rows(matrix))
+        spark,
+        lambda: fit_detector(matrix, params),
+        lambda: materialize_counted(noise_rows(matrix, radius, min_samples)),
     )
     explained = with_explanations(detector.anomalies(noise), detector.forest, exploratory=True)
     consensus, consensus_count = materialize_counted(explained)
@@ -177,6 +199,52 @@ def train_and_save(transactions: DataFrame, model_path: str, params: ForestParam
         save_model(model, model_path)
 
 
+def retrain(
+    past: DataFrame,
+    deliveries: DataFrame,
+    output_dir: str,
+    old_model_path: str | None = None,
+    new_model_path: str | None = None,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Refit the whole model on the history with the feed applied, and list the alerts raised, kept and withdrawn.
+
+    The old model is loaded, or else fitted on ``past``. The new one is saved, by default as ``model``, only once
+    it is fitted, so a failure leaves the old one as it was. Also writes the ``alerts`` and the ``quarantine``.
+    """
+    spark = past.sparkSession
+    with scratch_scope(spark):
+        merged = materialize(apply_versions(past, materialize(latest_versions(deliveries))).drop("from_feed"))
+        features = features_with_quarantine(merged, output_dir, TXN_ID)
+        old, state = concurrently(
+            spark,
+            lambda: load_model(spark, old_model_path) if old_model_path else fit_model(build_features(past))[0],
+            lambda: fit_feature_state(features),
+        )
+        detector, scores = fit_and_score(state.matrix(features.rows, TXN_ID, features.size), TXN_ID, params)
+        before = old.state.with_unseen_values(old.score(features.rows), TXN_ID).selectExpr(
+            "txn_id", *TRANSACTION_COLUMNS, "unseen_values", "anomaly_score AS old_score"
+        )
+        change = "CASE WHEN old_score >= 0 THEN 'raised' WHEN new_score < 0 THEN 'kept' ELSE 'withdrawn' END"
+        both = before.join(scores.selectExpr("txn_id", "anomaly_score AS new_score"), "txn_id")
+        changes = both.where("old_score < 0 OR new_score < 0").withColumn("alert_change", F.expr(change))
+        alerts = write_table(changes, f"{output_dir}/alerts")
+        save_model(TransactionModel(state, detector), new_model_path or f"{output_dir}/model")
+    return alerts
+
+
+def retrain_after_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    old_model_path: str | None = None,
+    params: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Run ``retrain`` on the history and the feed."""
+    output = output_folder(spark, output_dir, "retraining")
+    return retrain(history(spark, data_dir), feed(spark, data_dir), output, old_model_path, params=params)
+
+
 def retrain_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model per calendar month on that month alone, and list the versions in the ``registry``.
 

@@ -26,9 +26,12 @@ _COMPARISON_SCHEMA = (
 )
 
 
-def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's path length, score and label under the newest stored forest."""
-    matrix, detector = matrix_and_stored_detector(spark, data_dir)
+def saved_model_scores(
+    spark: SparkSession, data_dir: str, allow_damaged: bool = True, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Every row's path length, score and label under the newest stored forest. See ``ModelArchive`` for the options."""
+    matrix = scaled_matrix(spark, data_dir)
+    detector = model_archive(spark, data_dir, matrix.layout, allow_damaged, quarantine_dir).newest()
     return detector.score(matrix.rows).select(
         "row_id", "mean_path_length", "raw_score", "anomaly_score", "anomaly_label"
     )

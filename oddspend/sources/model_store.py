@@ -6,6 +6,7 @@ before anything else is written and completed last, so a save that stopped midwa
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict
 
@@ -17,12 +18,13 @@ from oddspend.operators.forest import Detector, Forest, ForestParams
 from oddspend.operators.matrix import Layout
 from oddspend.operators.preparation import Decision, FeatureState
 from oddspend.operators.scaling import Scaler
-from oddspend.operators.trees import NODE_SCHEMA
-from oddspend.runtime import concurrently
+from oddspend.operators.trees import NODE_SCHEMA, lost_nodes
+from oddspend.runtime import concurrently, output_folder
 from oddspend.sources import files
 from oddspend.sources.sinks import write_table
 
 _VOCABULARY_SCHEMA = "column_pos int, source_column string, value string, correlated_with string"
+log = logging.getLogger(__name__)
 
 
 class IncompleteModelError(RuntimeError):
@@ -107,10 +109,22 @@ def load_model(spark: SparkSession, path: str) -> TransactionModel:
 
 
 class ModelArchive:
-    """Forests kept in two tables: one row per model, and one row per tree node of all models."""
-
-    def __init__(self, models: DataFrame, nodes: DataFrame, layout: Layout):
-        self._models, self._nodes, self._layout = models, nodes, layout
+    """Forests kept in two tables: one row per model, and one row per tree node of all models.
+
+    A model with damaged nodes is refused. With ``allow_damaged`` they are read as leaves, and they and the nodes
+    that they cut off are written to a table for that model in ``quarantine_dir``, by default a new folder.
+    """
+
+    def __init__(
+        self,
+        models: DataFrame,
+        nodes: DataFrame,
+        layout: Layout,
+        allow_damaged: bool = False,
+        quarantine_dir: str | None = None,
+    ):
+        self._models, self._nodes, self._layout, self._allow_damaged = models, nodes, layout, allow_damaged
+        self._quarantine_dir = output_folder(nodes.sparkSession, quarantine_dir, "damaged-nodes")
 
     def entries(self, limit: int | None = None) -> list[Row]:
         """The rows of the model table, newest (highest ``model_id``) first."""
@@ -124,7 +138,12 @@ class ModelArchive:
         """Fails if the model lacks a tree or uses a feature that the layout lacks."""
         params = ForestParams(entry.n_estimators, entry.max_samples, entry.contamination)
         nodes = self._nodes.where(f"model_id = {entry.model_id}").drop("model_id")
-        return Detector(Forest.from_table(nodes, self._layout, params), entry.score_offset)
+        forest = Forest.from_table(nodes, self._layout, params, self._allow_damaged)
+        if self._allow_damaged and len(lost := lost_nodes(forest.nodes)):
+            path = f"{self._quarantine_dir}/model_id={entry.model_id}"
+            write_table(forest.spark.createDataFrame(lost).coalesce(1), path)
+            log.warning("Model %d has %d damaged or unreachable nodes; see %s", entry.model_id, len(lost), path)
+        return Detector(forest, entry.score_offset)
 
     def newest(self) -> Detector:
         return self.load(self.entries(1)[0])

@@ -29,6 +29,26 @@ def mean_path_length(node_rows: list[dict], row: list) -> float:
     return float(np.mean([_worth(nodes, node, row, None) for node in node_rows if node["depth"] == 0]))
 
 
+def isolation_scores(points: np.ndarray, samples: int = 128, trees: int = 600) -> np.ndarray:
+    """Raw scores under a large forest that shares no code and no random draws with the library."""
+    random, lengths, samples = np.random.default_rng(7), np.zeros(len(points)), min(samples, len(points))
+
+    def isolate(training: np.ndarray, rows: np.ndarray, depth: int) -> None:
+        low, high = training.min(axis=0), training.max(axis=0)
+        if 2**depth >= samples or (low == high).all():
+            lengths[rows] += depth + expected_depth(len(training))
+            return
+        column = random.choice(np.flatnonzero(low < high))
+        cut = random.uniform(low[column], high[column])
+        for side in (np.less_equal, np.greater):
+            if len(part := training[side(training[:, column], cut)]):
+                isolate(part, rows[side(points[rows, column], cut)], depth + 1)
+
+    for _ in range(trees):
+        isolate(random.choice(points, samples, replace=False), np.arange(len(points)), 0)
+    return -(2 ** (-lengths / trees / expected_depth(samples)))
+
+
 def shapley_values(node_rows: list[dict], row: list) -> dict[tuple, float]:
     """The Shapley value of each ``(feature_pos, category)``, by going through all coalitions of each tree."""
     nodes, values = {node["node_id"]: node for node in node_rows}, {}

@@ -5,12 +5,18 @@ import math
 import shutil
 from datetime import date
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from oddspend.__main__ import main
-from oddspend.plans import detection, matrices_sql
-from oddspend.plans.common import history
+from oddspend.operators.detection import fit_model
+from oddspend.operators.forest import ForestParams
+from oddspend.operators.recipes import EXPLORATORY, build_features
+from oddspend.operators.shapley import shapley_for
+from oddspend.plans import detection, explanations_sql, maintenance_sql, matrices_sql
+from oddspend.plans.common import feed, history
 from oddspend.sources.model_store import IncompleteModelError, load_model
 from tests import brute_force
 from tests.support import assert_same_rows, put_table, read_arrow, read_csv_rows, run_sql
@@ -42,6 +48,25 @@ def check_scores(found: list[dict], matrix: pd.DataFrame, model) -> None:
         assert row["anomaly_score"] == pytest.approx(raw_score - model.detector.offset)
 
 
+def check_sentences(found: pa.Table, matrix: pd.DataFrame, forest, sentences_sql: str, folder) -> None:
+    """Each sentence is the one that SQL makes of the strongest attributions of that very row."""
+    ones = pd.get_dummies(matrix, prefix="", prefix_sep="").fillna(0)
+    cells = ones.loc[found["txn_id"].to_numpy(), forest.feature_names].to_numpy(float)
+    requests = {
+        "request_id": found["txn_id"],
+        "top_n": [3] * len(found),
+        "feature_names": [forest.feature_names] * len(found),
+        "feature_values": cells.tolist(),
+        "attributions": shapley_for(forest.trees).values(cells).tolist(),
+    }
+    expected = run_sql(sentences_sql, put_table(folder, "explain_requests", pa.table(requests)))
+    assert_same_rows(found.select(["txn_id", "explanation"]), expected.rename_columns(["txn_id", "explanation"]))
+
+
+def independent_scores(matrix: pd.DataFrame) -> pd.Series:
+    return pd.Series(brute_force.isolation_scores(pd.get_dummies(matrix).fillna(0).to_numpy(float)), matrix.index)
+
+
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
     return tmp_path_factory.mktemp("detection")
@@ -67,6 +92,44 @@ def test_report_explains_each_flagged_row_by_its_own_features(spark, odd_dir, ou
         assert all(any(text.lower().replace("_", " ") in reason for text in own) for reason in reasons)
 
 
+def test_reasons_are_the_strongest_attributions(spark, odd_dir, output, report, tmp_path):
+    matrix = run_sql(matrices_sql.MODEL_MATRIX, odd_dir).to_pandas().set_index("txn_id")
+    forest = load_model(spark, f"{output}/model").detector.forest
+    check_sentences(report, matrix, forest, explanations_sql.SENTENCES, tmp_path)
+
+
+def test_flagged_rows_also_score_low_under_a_large_independent_forest(odd_dir, report):
+    scores = independent_scores(run_sql(matrices_sql.MODEL_MATRIX, odd_dir).to_pandas().set_index("txn_id"))
+    assert np.mean(scores[report["txn_id"].to_numpy()] <= scores.quantile(0.1)) >= 2 / 3
+
+
+def test_retraining_equals_a_fit_on_the_merged_table(spark, odd_dir, output, report, tmp_path):
+    params = ForestParams(50, 64, 0.02)
+    alerts = detection.retrain_after_feed(spark, odd_dir, tmp_path / "out", f"{output}/model", params)
+    merged = run_sql(f"SELECT * EXCLUDE (merge_action, delivery_id) FROM ({maintenance_sql.MERGED_HISTORY})", odd_dir)
+    refitted = detection.score_transactions(spark, put_table(tmp_path, "txn_history", merged), params=params)
+    assert_same_rows(
+        alerts.where("alert_change != 'withdrawn'").select(*merged.column_names, "new_score"),
+        refitted.where("anomaly_label = -1").selectExpr(*merged.column_names, "anomaly_score AS new_score"),
+    )
+    listed, delivered = alerts.toArrow().to_pylist(), run_sql(matrices_sql.FEED_MATRIX, odd_dir).to_pandas()
+    delivered = delivered.set_index("txn_id")
+    assert {(row["old_score"] < 0, row["new_score"] < 0, row["alert_change"]) for row in listed} == {
+        (True, True, "kept"), (False, True, "raised"), (True, False, "withdrawn")
+    }
+    from_feed = [row | {"anomaly_score": row["old_score"]} for row in listed if row["txn_id"] in delivered.index]
+    check_scores(from_feed, delivered, load_model(spark, f"{output}/model"))
+    assert from_feed and all(row["unseen_values"] == delivered.unseen_values[row["txn_id"]] for row in from_feed)
+    assert load_model(spark, f"{tmp_path}/out/model").detector.forest.params == params
+
+
+def test_retraining_without_deliveries_keeps_every_alert(spark, odd_dir, output, report, tmp_path):
+    alerts = detection.retrain(history(spark, odd_dir), feed(spark, odd_dir).limit(0), tmp_path, f"{output}/model")
+    kept = alerts.where("alert_change = 'kept' AND old_score = new_score")
+    assert_same_rows(kept.select("txn_id"), report.select(["txn_id"]))
+    assert alerts.count() == len(report)
+
+
 def test_report_is_written_in_user_and_time_order(spark, output, report):
     ordered = report.sort_by([(column, "ascending") for column in ("user_id", "timestamp", "txn_id")])
     written = [(int(row["txn_id"]), row["explanation"]) for row in read_csv_rows(output / "report")]
@@ -153,6 +216,8 @@ def test_consensus_is_the_noise_among_the_top_anomalies(spark, odd_dir, tmp_path
     consensus = detection.consensus_investigation(spark, odd_dir, tmp_path).toArrow()
     assert set(consensus["txn_id"].to_pylist()) == set(noise) & set(top["txn_id"].to_pylist()) != set()
     check_rows_are_unchanged(consensus, odd_dir)
+    model, _ = fit_model(build_features(history(spark, odd_dir), recipe=EXPLORATORY))
+    check_sentences(consensus, matrix, model.detector.forest, explanations_sql.EXPLORATORY_SENTENCES, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/counts").collect() == [(len(top), len(noise), len(consensus))]
     assert spark.read.parquet(f"{tmp_path}/numeric_summary").count() == 14
     assert spark.read.parquet(f"{tmp_path}/category_counts").toPandas().txn_count.sum() == 5 * len(consensus)
@@ -168,6 +233,8 @@ def test_monthly_training_goes_on_with_the_months_not_yet_saved(spark, small_dir
         len(run_sql(matrices_sql.MODEL_MATRIX, march)), run_sql(matrices_sql.SELECTION, march)["decision"].to_pylist()
     )
     assert first[:4] == (date(2025, 3, 1), rows, kept.count("kept"), flag_count(rows))
+    scores = independent_scores(run_sql(matrices_sql.MODEL_MATRIX, march).to_pandas().set_index("txn_id"))
+    assert first.score_offset == pytest.approx(scores.quantile(0.01), abs=0.04)
     saved_at = (output / "models/2025-03/manifest.json").stat().st_mtime_ns
 
     one_row_of_may = "txn_id = (SELECT max_by(txn_id, timestamp) FROM txn_history)"

@@ -7,13 +7,14 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from oddspend.operators.forest import Forest, fit_detector, fit_forest
+from oddspend.operators.forest import Forest, ForestParams, _tree_samples, fit_detector, fit_forest
 from oddspend.operators.matrix import Layout, Matrix, assemble
-from oddspend.plans import monitoring, scoring_sql, training
+from oddspend.operators.tuning import Grid
+from oddspend.plans import detection, matrices_sql, monitoring, scoring_sql, training
 from oddspend.plans.common import matrix_and_stored_detector, scaled_matrix
-from oddspend.sources.model_store import load_detector
+from oddspend.sources.model_store import ModelArchive, load_detector
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, read_arrow, run_sql
+from tests.support import assert_same_rows, data_dir, put_table, read_arrow, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -147,17 +148,58 @@ def test_a_stored_model_is_checked(spark, small_dir):
         Forest(spark, forest.nodes, Layout(forest.layout.numeric[:-1]), forest.params)
 
 
-def test_a_node_with_half_a_split_is_read_as_a_leaf(spark, small_dir, caplog):
-    forest = matrix_and_stored_detector(spark, small_dir)[1].forest
-    thresholds = pc.if_else(pc.equal(forest.nodes["depth"], 0), None, forest.nodes["threshold"])
-    stumps = Forest(
-        spark,
-        forest.nodes.drop_columns("threshold").append_column("threshold", thresholds),
-        forest.layout,
-        forest.params,
-    )
-    assert stumps.trees.mean_path_lengths(np.zeros((2, 38)), [100]) == pytest.approx(brute_force.expected_depth(256))
-    assert "100 nodes have an incomplete split" in caplog.text
+def test_a_damaged_forest_is_refused_unless_that_is_allowed(spark, small_dir, tmp_path):
+    newest = "model_id = (SELECT max(model_id) FROM saved_models)"
+    first_tree = f"tree_id = (SELECT min(tree_id) FROM forest_nodes WHERE {newest})"
+    damaged = f"SELECT * REPLACE (if({first_tree} AND depth = 0, NULL, threshold) AS threshold) FROM forest_nodes"
+    folder = put_table(tmp_path, "forest_nodes", run_sql(damaged, small_dir))
+    for name in ("saved_models", "scaled_rows"):
+        put_table(tmp_path, name, read_arrow(small_dir, name))
+    models, nodes = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("saved_models", "forest_nodes"))
+    with pytest.raises(ValueError, match="1 damaged nodes"):
+        ModelArchive(models, nodes, scaled_matrix(spark, folder).layout).newest()
+
+    scores = monitoring.saved_model_scores(spark, folder, allow_damaged=True, quarantine_dir=f"{tmp_path}/lost")
+    assert_same_rows(scores, run_sql(scoring_sql.STORED_MODEL_SCORES, folder))
+    lost = f"SELECT node_id, if(depth = 0, 'damaged', 'cut_off') AS reject_reason FROM forest_nodes WHERE {first_tree}"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/lost").select("node_id", "reject_reason"), run_sql(lost, folder))
+
+
+def test_a_larger_forest_draws_from_more_rows(spark):
+    matrix = Matrix(assemble(spark.range(300_000), ["id"]), ("id",), Layout(("a",)))
+    assert _tree_samples(matrix, ForestParams(40, 2048)).select("_row").distinct().count() > 100_000
+
+
+def test_scores_are_close_to_those_of_a_large_independent_forest(spark, odd_dir, scores):
+    points = read_arrow(odd_dir, "scaled_rows").to_pandas().set_index("row_id").loc[scores.index].iloc[:, 2:]
+    expected = {samples: brute_force.isolation_scores(points.to_numpy(), samples) for samples in (128, 256)}
+    assert np.sqrt(np.mean(np.square(scores.raw_score - expected[128]))) < 0.02
+    assert np.mean(expected[128][scores.anomaly_label == -1] <= np.quantile(expected[128], 0.05)) >= 2 / 3
+    for row in training.forest_grid(spark, odd_dir).collect():
+        raw = expected[row.max_samples]
+        assert row.mean_score == pytest.approx(raw.mean() - np.quantile(raw, row.contamination), abs=0.04)
+
+
+def test_tuning_takes_any_grid_and_any_setting_for_detection(spark, small_dir, tmp_path):
+    grid, params = Grid((10, 30), (16,), (0.1,)), ForestParams(20, 32, 0.05)
+    flagged = training.tune_and_detect(spark, small_dir, tmp_path, grid, params).select("row_id", "anomaly_score")
+    scored = training.forest_scores(spark, small_dir, params)
+    assert_same_rows(flagged, scored.where("anomaly_label = -1").select(flagged.columns))
+    rows = {row["row_id"]: row for row in read_arrow(small_dir, "scaled_rows").to_pylist()}
+    results = sorted(spark.read.parquet(f"{tmp_path}/grid").collect())
+    assert [(*row[:3], row.num_flagged) for row in results] == [(10, 16, 0.1, 30), (30, 16, 0.1, 30)]
+    assert all(shown.features.asDict().items() <= rows[shown.row_id].items() for shown in results[0].preview)
+
+
+def test_tuning_report_shows_the_top_transactions_before_and_after_scaling(spark, odd_dir, tmp_path):
+    report = training.tuning_report(spark, odd_dir, tmp_path)
+    default = report.where("n_estimators = 100 AND max_samples = 128 AND contamination = 0.01")
+    shared = ("txn_id", "score_rank", "timestamp", "user_id", "txn_amount", "anomaly_score")
+    assert_same_rows(default.select(*shared), detection.top_anomalies_csv(spark, odd_dir, count=3).select(*shared))
+    assert report.count() == 24 and spark.read.parquet(f"{tmp_path}/results").count() == 8
+    scaled = spark.read.parquet(f"{tmp_path}/preview").select("txn_id", "scaled.*").distinct().toArrow()
+    matrix = run_sql(matrices_sql.EXPLORATORY_MATRIX, odd_dir)
+    assert_same_rows(scaled, matrix.filter(pc.is_in(matrix["txn_id"], scaled["txn_id"])))
 
 
 def test_recalibrated_thresholds_are_within_their_ranks(spark):
