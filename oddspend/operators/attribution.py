@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, string
 from oddspend.operators.batches import to_lists
+from oddspend.operators.encoding import FEATURE_NAME, number_indicators
 from oddspend.operators.forest import Forest
 from oddspend.operators.matrix import CATEGORIES, NUMBERS, Matrix
 from oddspend.operators.sampling import draw, is_sampled
@@ -22,7 +23,9 @@ ATTRIBUTIONS = "_attributions"
 
 _FIRST_SAMPLE = 8192
 _STANDARD_ERRORS = 4.5
-_RUNNING_SUMS = ("count(*)", "sum(abs(attribution))", "sum(attribution * attribution)")
+# Sums and extremes over the values ``v`` of a feature and their attributions ``a``.
+_SUMS = ("n", "abs_a", "a", "aa", "v", "vv", "va")
+_EXTREMES = ("min_a", "max_a", "min_v", "max_v")
 
 
 def with_attributions(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -57,6 +60,28 @@ def attribution_table(matrix: Matrix, forest: Forest) -> DataFrame:
     )
 
 
+def _totals(rows: DataFrame, forest: Forest) -> DataFrame:
+    """``feature_pos`` with the ``_SUMS`` and ``_EXTREMES``. A batch hands on one row per feature, however long it is."""
+    shared = forest.broadcast
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = shared.value
+        # Values are measured from one of their feature's thresholds, which keeps their squares precise.
+        splits = np.isfinite(trees.threshold)
+        for batch in batches:
+            v = dense_cells(batch[NUMBERS], batch[CATEGORIES], trees.indicators)
+            a, origin = shapley_for(trees).values(v), np.zeros(v.shape[1])
+            origin[trees.column[splits]] = trees.threshold[splits]
+            v -= origin
+            sums = [cells.sum(axis=0) for cells in (np.ones_like(a), np.abs(a), a, a * a, v, v * v, v * a)]
+            extremes = [extreme(cells, axis=0) for cells in (a, v) for extreme in (np.min, np.max)]
+            yield pa.record_batch([np.arange(v.shape[1]), *sums, *extremes], ["feature_pos", *_SUMS, *_EXTREMES])
+
+    schema = ", ".join(["feature_pos bigint", *(f"{name} double" for name in (*_SUMS, *_EXTREMES))])
+    measures = [*(f"sum({name}) AS {name}" for name in _SUMS), *(f"{name[:3]}({name}) AS {name}" for name in _EXTREMES)]
+    return rows.select(NUMBERS, CATEGORIES).mapInArrow(add_up, schema).groupBy("feature_pos").agg(*map(F.expr, measures))
+
+
 def _ranked(importances: DataFrame) -> DataFrame:
     """The window sees one row per feature."""
     return importances.selectExpr("*", "row_number() OVER (ORDER BY importance DESC, feature_pos) AS importance_rank")
@@ -64,17 +89,26 @@ def _ranked(importances: DataFrame) -> DataFrame:
 
 def feature_importance(matrix: Matrix, forest: Forest) -> DataFrame:
     """Per feature, the mean absolute and signed attribution over all rows, and its correlation with the value."""
-    r = "try_divide(covar_pop(value, attribution), stddev_pop(value) * stddev_pop(attribution))"
-    both_vary = "min(value) < max(value) AND min(attribution) < max(attribution)"
-    by_feature = attribution_table(matrix, forest).groupBy("feature_pos", "feature")
-    measured = by_feature.agg(
-        F.expr("avg(abs(attribution)) AS importance"),
-        F.expr("avg(attribution) AS mean_attribution"),
-        F.expr(f"if({both_vary}, {clamped(r)}, NULL) AS value_correlation"),
+    r = "try_divide(va - v * a / n, sqrt(greatest((vv - v * v / n) * (aa - a * a / n), 0)))"
+    measured = _totals(matrix.rows, forest).selectExpr(
+        "feature_pos",
+        f"{name_at(forest.feature_names, 'feature_pos')} AS feature",
+        "abs_a / n AS importance",
+        "a / n AS mean_attribution",
+        f"if(min_v < max_v AND min_a < max_a, {clamped(r)}, NULL) AS value_correlation",
     )
     return _ranked(measured).select("feature", "importance", "importance_rank", "mean_attribution", "value_correlation")
 
 
+def with_unused_indicators(importances: DataFrame, forest: Forest, vocabulary: DataFrame) -> DataFrame:
+    """Append the indicators of ``vocabulary`` that no tree splits on. They have no influence and rank last."""
+    used = small_table(forest.spark, [(name,) for name in forest.feature_names], "feature string")
+    unused = vocabulary.selectExpr("*", FEATURE_NAME).join(F.broadcast(used), "feature", "left_anti")
+    ranked = number_indicators(unused, "importance_rank", start=len(forest.feature_names) + 1)
+    listed = ranked.selectExpr("feature", "0D AS importance", "importance_rank", "0D AS mean_attribution")
+    return importances.unionByName(listed, allowMissingColumns=True)
+
+
 def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05, of_largest: float = 0.01) -> DataFrame:
     """The mean absolute attributions from a sample that grows until they are precise enough.
 
@@ -84,8 +118,8 @@ def estimate_importance(matrix: Matrix, forest: Forest, relative: float = 0.05,
     sums = np.zeros((len(forest.feature_names), 3))
     while True:
         is_new = is_sampled(drawn, wanted, matrix.size) & ~is_sampled(drawn, taken, matrix.size)
-        added = attribution_table(replace(matrix, rows=matrix.rows.where(is_new)), forest).groupBy("feature_pos")
-        for at, *totals in added.agg(*map(F.expr, _RUNNING_SUMS)).collect():
+        added = _totals(matrix.rows.where(is_new), forest).select("feature_pos", "n", "abs_a", "aa")
+        for at, *totals in added.collect():
             sums[at] += totals
         importance, mean_square = sums[:, 1:].T / np.maximum(sums[:, 0], 1)
         allowed = np.maximum(relative * importance, max(of_largest * importance.max(), 1e-12))

@@ -5,23 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddspend.functions.literals import double
 from oddspend.operators.attribution import ATTRIBUTIONS, with_attributions
 from oddspend.operators.forest import Forest
 from oddspend.operators.matrix import Matrix
 from oddspend.operators.statistics import small_table
-from oddspend.runtime import materialize
+from oddspend.runtime import materialize_counted
 
-_FAMILY_SCHEMA = "_cluster int, family_id int, family_size bigint, family_causes string, family_mark string"
+_FAMILY_SCHEMA = "_cluster bigint, family_id int, family_size bigint, family_causes string, family_mark string"
 _NAMED_CAUSES = 3
+# Directions are whole numbers, so their sums do not depend on the order in which rows are added.
+_UNIT_LENGTH = 1 << 20
+
+
+def _means(rows: DataFrame, cluster: Column, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers, sizes and mean directions of the clusters that have rows."""
+    cells = rows.withColumn("_cluster", cluster).selectExpr("_cluster", "posexplode(_direction) AS (at, part)")
+    totals = cells.groupBy("_cluster", "at").agg(F.count("*"), F.sum("part")).collect()
+    clusters, _, sizes, sums = np.array(sorted(totals), np.int64).reshape(-1, width, 4).transpose(2, 0, 1)
+    return clusters[:, 0], sizes[:, 0], sums / sizes
+
+
+def _nearest(centers: np.ndarray) -> Column:
+    listed = ", ".join(f"array({', '.join(map(double, center))})" for center in centers)
+    distance = "aggregate(zip_with(_direction, center, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part)"
+    distances = f"transform(CAST(array({listed}) AS array<array<double>>), (center, at) -> struct({distance}, at AS at))"
+    return F.expr(f"bigint(array_min({distances}).at)")
 
 
 def with_families(
-    flagged: Matrix, forest: Forest, keep: Sequence[str], max_families: int = 8, min_share: float = 0.03
+    flagged: Matrix, forest: Forest, keep: Sequence[str], min_share: float = 0.03, refinements: int = 8
 ) -> DataFrame:
     """The ``keep`` columns with ``family_id`` (0 is the largest), ``family_size`` and a description.
 
@@ -29,40 +45,33 @@ def with_families(
     the one that sets it apart from the other families.
 
     Rows are clustered by k-means on the direction of their negative attributions. Two rows thus
-    belong together if the same features isolate them, whatever their other values. There are as
-    many families as features that are the main cause for at least ``min_share`` of the rows.
+    belong together if the same features isolate them, whatever their other values. One family starts
+    from the most common main cause, and one from each other that is the main cause for at least
+    ``min_share`` of the rows. Row order and partitioning have no influence.
     """
     suspicion = f"transform({ATTRIBUTIONS}, attribution -> greatest(-attribution, 0D))"
     length = "greatest(sqrt(aggregate(_suspicion, 0D, (total, part) -> total + part * part)), 1e-12)"
-    rows = materialize(
+    rows, size = materialize_counted(
         with_attributions(flagged.rows, forest)
         .withColumn("_suspicion", F.expr(suspicion))
         .withColumn("_length", F.expr(length))
-        .withColumn("_suspicion", F.expr("transform(_suspicion, part -> part / _length)"))
-        .repartition(*flagged.ids)
-        .sortWithinPartitions(*flagged.ids)
-        .select(*keep, "_suspicion")
-    ).withColumn("_direction", array_to_vector(F.col("_suspicion")))
-
-    main_cause = F.expr("array_position(_suspicion, array_max(_suspicion))")
-    causes = [count for _, count in rows.groupBy(main_cause).count().collect()]
-    if len(causes) < 2:
-        width = len(forest.feature_names)
-        centers = [rows.selectExpr(*(f"coalesce(avg(_suspicion[{at}]), 0D)" for at in range(width))).first()]
-        assigned, sizes = rows.withColumn("_cluster", F.lit(0)), [sum(causes)]
-    else:
-        families = min(max(sum(count >= min_share * sum(causes) for count in causes), 2), max_families)
-        model = KMeans(
-            featuresCol="_direction", predictionCol="_cluster", k=families, seed=forest.params.seed, tol=0.01
-        ).fit(rows)
-        centers, assigned, sizes = model.clusterCenters(), model.transform(rows), model.summary.clusterSizes
+        .select(*keep, F.expr(f"transform(_suspicion, part -> int({_UNIT_LENGTH} * part / _length)) AS _direction"))
+    )
+    width = len(forest.feature_names)
+    _, sizes, means = _means(rows, F.expr("array_position(_direction, array_max(_direction))"), width)
+    means = means[sizes >= min(min_share * size, sizes.max(initial=0))]
+    for _ in range(1 + refinements):
+        centers = means
+        clusters, sizes, means = _means(rows, _nearest(centers), width)
+        if np.array_equal(means, centers):
+            break
 
-    def describe(center) -> tuple[str, str | None]:
-        strongest = np.argsort(np.negative(center), kind="stable")[:_NAMED_CAUSES].tolist()
-        mark = forest.feature_names[np.argmax(center - np.mean(centers, axis=0))] if len(centers) > 1 else None
-        return ", ".join(forest.feature_names[at] for at in strongest if center[at] >= max(center) / 2), mark
+    def describe(mean: np.ndarray) -> tuple[str, str | None]:
+        strongest = np.argsort(-mean, kind="stable")[:_NAMED_CAUSES].tolist()
+        mark = forest.feature_names[np.argmax(mean - means.mean(axis=0))] if len(means) > 1 else None
+        return ", ".join(forest.feature_names[at] for at in strongest if mean[at] >= mean.max() / 2), mark
 
-    by_size = sorted(range(len(centers)), key=lambda cluster: -sizes[cluster])
-    records = [(cluster, family, sizes[cluster], *describe(centers[cluster])) for family, cluster in enumerate(by_size)]
-    named = assigned.join(F.broadcast(small_table(forest.spark, records, _FAMILY_SCHEMA)), "_cluster")
-    return named.drop("_cluster", "_suspicion", "_direction")
+    ranked = sorted(zip((-sizes).tolist(), map(describe, means), clusters.tolist()))
+    records = [(cluster, family, -negated, *words) for family, (negated, words, cluster) in enumerate(ranked)]
+    families = F.broadcast(small_table(forest.spark, records, _FAMILY_SCHEMA))
+    return rows.withColumn("_cluster", _nearest(centers)).join(families, "_cluster").drop("_cluster", "_direction")

@@ -48,13 +48,12 @@ def shap_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that drive a forest fitted on the history's exploratory matrix.
-
-    An indicator that no tree splits on has no influence and is not listed.
-    """
+    """All features of the history's exploratory matrix, ranked by how much they drive a forest fitted on it."""
     features = build_features(history(spark, data_dir), recipe=EXPLORATORY)
-    matrix = fit_feature_state(features).matrix(features.rows, features.ids, features.size)
-    return attribution.feature_importance(matrix, fit_forest(matrix))
+    state = fit_feature_state(features)
+    matrix = state.matrix(features.rows, features.ids, features.size)
+    forest = fit_forest(matrix)
+    return attribution.with_unused_indicators(attribution.feature_importance(matrix, forest), forest, state.vocabulary)
 
 
 def explain_matrix(
@@ -92,11 +91,14 @@ def leading_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomaly_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flagged row with the family of rows that are suspicious for the same reasons."""
+def anomaly_families(spark: SparkSession, data_dir: str, min_share: float = 0.03) -> DataFrame:
+    """Each flagged row with the family of rows that are suspicious for the same reasons.
+
+    A lower ``min_share`` lets rarer causes start families of their own.
+    """
     matrix, detector = matrix_and_stored_detector(spark, data_dir)
     kept = ("row_id", "user_id", "timestamp", "anomaly_score")
-    return with_families(replace(matrix, rows=detector.anomalies(matrix.rows)), detector.forest, kept)
+    return with_families(replace(matrix, rows=detector.anomalies(matrix.rows)), detector.forest, kept, min_share)
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

@@ -122,7 +122,8 @@ def test_exploratory_importance_ranks_numbers_and_indicators(spark, odd_dir):
     matrix = run_sql(matrices_sql.EXPLORATORY_MATRIX, odd_dir).to_pandas()
     indicators = matrix.filter(like="_indicator").stack().value_counts()
     numbers = set(matrix.select_dtypes(float))
-    assert numbers | set(indicators[indicators > 100].index) <= set(found.feature) <= numbers | set(indicators.index)
+    assert set(found.feature) == numbers | set(indicators.index) and found.importance.iloc[-1] == 0
+    assert found.importance_rank.tolist() == list(range(1, len(found) + 1))
     assert found.importance.is_monotonic_decreasing
     # Having a rare category isolates a row.
     assert (found[found.feature.map(indicators).between(20, 200)].value_correlation < 0).all()
