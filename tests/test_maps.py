@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -10,10 +11,11 @@ from oddspend.operators.embedding import embed
 from oddspend.operators.families import with_families
 from oddspend.operators.forest import fit_forest
 from oddspend.operators.matrix import Layout, Matrix, assemble
-from oddspend.operators.projection import principal_components
-from oddspend.plans import clustering, clustering_sql, explanations, scoring_sql
+from oddspend.operators.projection import with_principal_components
+from oddspend.operators.recipes import EXPLORATORY
+from oddspend.plans import clustering, clustering_sql, detection, explanations, matrices_sql, scoring_sql
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, read_arrow, run_sql
+from tests.support import assert_same_rows, data_dir, read_arrow, read_csv_rows, run_sql, settings
 
 
 def features_by_row(folder: str):
@@ -50,35 +52,81 @@ def test_each_scope_has_its_own_components(spark, odd_dir):
 @pytest.mark.parametrize("size", [0, 1, 2, 5])
 def test_rows_on_a_line(spark, size):
     matrix = Matrix(assemble(spark.range(size), ["0.1 - 3 * id", "4 * id"]), ("id",), Layout(("a", "b")))
-    found = matrix.rows.withColumns(principal_components(matrix)).collect()
+    found = with_principal_components(matrix).collect()
     assert [(row.x, row.y) for row in found] == [(pytest.approx(5 * (at - (size - 1) / 2)), 0) for at in range(size)]
     places = embed(matrix).select("x", "y").collect()
     assert len(set(places)) == size and np.isfinite(places).all()
 
 
+@pytest.mark.parametrize("devices", [5, 600])
+def test_components_take_in_every_indicator(spark, devices):
+    random = np.random.default_rng(1)
+    device = np.where(random.random(1500) < 0.5, 0, random.integers(devices, size=1500))
+    rows = pd.DataFrame({"a": device % 7 / 5 + random.random(1500), "b": random.random(1500) / 2})
+    rows = rows.assign(device=device.astype(str), place=random.choice(["x", "y", None], 1500))
+    table = assemble(spark.createDataFrame(pa.table(rows.reset_index())), "ab", ["device", "place"])
+    found = with_principal_components(Matrix(table, ("index",), Layout(("a", "b"), ("device", "place"))))
+    expected = brute_force.principal_components(pd.get_dummies(rows).to_numpy(float))
+    np.testing.assert_allclose(found.orderBy("index").select("x", "y").collect(), expected, atol=1e-7)
+
+
+def test_transactions_are_clustered_and_mapped_with_their_categories(spark, odd_dir, tmp_path):
+    matrix = run_sql(matrices_sql.EXPLORATORY_MATRIX, odd_dir).to_pandas().set_index("txn_id").sort_index()
+    points = pd.get_dummies(matrix).fillna(0).to_numpy(float)
+    found = clustering.cluster_transactions(spark, odd_dir, tmp_path, radius=2.2, min_samples=6).toPandas()
+    found, (roles, labels) = found.sort_values("txn_id"), brute_force.dbscan(points, 2.2, 6)
+    assert found.txn_id.tolist() == matrix.index.tolist()
+    assert found.point_role.tolist() == roles and found.anomaly_label_dbscan.tolist() == labels.tolist()
+    np.testing.assert_allclose(found.kth_distance, np.sort(brute_force.distances(points))[:, 5], atol=1e-7)
+    np.testing.assert_allclose(found[["x", "y"]], brute_force.principal_components(points), atol=1e-7)
+    assert pd.read_parquet(tmp_path / "curve").kth_distance.tolist() == sorted(found.kth_distance)
+    sizes = pd.read_parquet(tmp_path / "clusters").set_index("anomaly_label_dbscan").row_count
+    assert sizes.to_dict() == found.anomaly_label_dbscan.value_counts().to_dict()
+
+
+def test_flagged_transactions_are_mapped_by_their_unscaled_numbers(spark, odd_dir, tmp_path):
+    found = clustering.flagged_transaction_map(spark, odd_dir).toPandas().sort_values(["anomaly_score", "txn_id"])
+    detection.top_anomalies_csv(spark, odd_dir, tmp_path)
+    top = pd.DataFrame(read_csv_rows(tmp_path / "top_anomalies"))
+    assert found.txn_id.tolist() == top.txn_id.astype(int).tolist()
+    points = top[[*EXPLORATORY.numeric, "anomaly_score"]].replace("", "0").to_numpy(float)
+    np.testing.assert_allclose(found[["x", "y"]], brute_force.principal_components(points), rtol=1e-6)
+
+
 def kept_neighbors(points: np.ndarray, places: np.ndarray, count: int = 10) -> float:
-    """The share of each row's nearest rows that are also its nearest on the map."""
-    before, after = (np.argsort(brute_force.distances(space), axis=1)[:, 1 : count + 1] for space in (points, places))
-    return np.mean([len(set(a) & set(b)) for a, b in zip(before, after)]) / count
+    """The share of a row's nearest rows that are also its nearest on the map, over some hundred rows."""
 
+    def nearest(space: np.ndarray, row: int) -> set[int]:
+        return set(np.argsort(np.square(space - space[row]).sum(axis=1))[1 : count + 1])
 
-def test_the_neighbor_map_keeps_more_neighbors_than_a_linear_one(spark):
-    folder = data_dir("sf0.01")
-    maps = clustering.neighbor_embedding(spark, folder).toPandas()
+    probes = range(0, len(points), 1 + len(points) // 400)
+    return np.mean([len(nearest(points, row) & nearest(places, row)) for row in probes]) / count
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_neighbor_map_keeps_a_third_of_the_neighbors_at_any_size(spark, scale):
+    folder = data_dir(scale)
+    maps = clustering.neighbor_embedding(spark, folder).toPandas().sort_values("row_id")
     check_scopes(maps, folder)
     for name, scope in maps.groupby("scope"):
         points = features_by_row(folder).loc[scope.row_id].to_numpy()
-        linear = kept_neighbors(points, brute_force.principal_components(points))
-        assert kept_neighbors(points, scope[["x", "y"]].to_numpy()) > (2 * linear if name == "all" else 0.7)
+        kept = kept_neighbors(points, scope[["x", "y"]].to_numpy())
+        assert kept > (0.7 if len(points) < 100 else 1 / 3)
+        assert name != "all" or kept > 2 * kept_neighbors(points, brute_force.principal_components(points))
 
 
-def test_families_cover_the_flagged_rows(spark):
+def test_families_cover_the_flagged_rows_whatever_the_partitioning(spark):
     folder = data_dir("sf0.01")
-    found = explanations.anomaly_families(spark, folder).toPandas()
+    found = explanations.anomaly_families(spark, folder).toArrow()
+    with settings(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(explanations.anomaly_families(spark, folder), found)
+    found = found.to_pandas()
     sizes = found.groupby("family_id").size()
     assert sorted(found.row_id) == sorted(flagged_ids(folder))
     assert len(sizes) > 1 and sizes.is_monotonic_decreasing
     assert (found.family_size == found.family_id.map(sizes)).all()
+    for min_share, counts in ((1.0, range(1, 2)), (0.0, range(9, 39))):
+        assert explanations.anomaly_families(spark, folder, min_share).toPandas().family_id.nunique() in counts
 
 
 def test_planted_causes_become_families(spark):
