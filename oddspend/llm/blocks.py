@@ -98,10 +98,14 @@ def word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside & ~continued[:-1])
 
 
-def word_ends(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, end to end and numbered by their bytes, and the offsets of the texts in them."""
+    data, offsets = raw_bytes(texts)
+    inside = in_word(data)
     continued = np.concatenate([inside, [False]])
     continued[offsets] = False
-    return np.flatnonzero(inside & ~continued[1:]) + 1
+    starts, ends = word_starts(inside, offsets), np.flatnonzero(inside & ~continued[1:]) + 1
+    return as_binary(data[inside], offsets_of(ends - starts)).dictionary_encode(), np.searchsorted(starts, offsets)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

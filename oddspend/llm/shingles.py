@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
-from oddspend.llm.blocks import in_blocks, in_word, offsets_of, owners_of, raw_bytes, scramble, word_ends, word_starts
+from oddspend.llm.blocks import coded_words, in_blocks, offsets_of, owners_of, scramble
 
 SKETCH_TOKENS = 128
 _BASE = 0x9E3779B97F4A7C15
@@ -16,29 +16,14 @@ _PERMUTATIONS = (scramble(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)) >> 3
 _CELLS_PER_PRODUCT = 1 << 22
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A polynomial hash of each word, taken from running sums over all bytes, and the offsets of the texts."""
-    data, offsets = raw_bytes(texts)
-    inside = in_word(data)
-    starts, ends = word_starts(inside, offsets), word_ends(inside, offsets)
-    powers, inverses = _powers(max(20, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(powers[: len(data)] * data, out=sums[1:])
-    polynomials = (sums[ends] - sums[starts]) * inverses[starts]
-    return scramble(polynomials + ((ends - starts) << 32).view(np.uint64)), np.searchsorted(starts, offsets)
-
-
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``width`` words, and the offsets of the texts in them.
 
     A text with fewer words, or none, has one shingle that holds them all.
     """
-    words, first_words = _word_hashes(texts)
+    coded, first_words = coded_words(texts)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
     counts = np.diff(first_words)
     slots = offsets_of(np.maximum(counts, width))
     padded = np.zeros(slots[-1], np.uint64)

@@ -9,17 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from oddspend.llm.blocks import (
-    as_binary,
-    in_word,
-    offsets_of,
-    owners_of,
-    per_block,
-    raw_bytes,
-    scramble,
-    word_ends,
-    word_starts,
-)
+from oddspend.llm.blocks import coded_words, in_word, owners_of, per_block, raw_bytes, scramble, word_starts
 from oddspend.llm.columns import whole_text
 
 _WINDOW_WORDS = 8
@@ -37,11 +27,6 @@ def _count_between(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(positions, offsets))
 
 
-def _codes(values: pa.Array) -> np.ndarray:
-    """Numbers that are equal exactly where the values are."""
-    return values.dictionary_encode().indices.to_numpy()
-
-
 def _count_distinct(codes: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     pairs = np.sort(owners << 32 | codes)
     return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32, minlength=texts)
@@ -56,10 +41,10 @@ def _in_repeated_window(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     windows = np.flatnonzero(owners[:-last] == owners[last:])
     windows = windows[np.argsort(hashes[windows])]
     tied = np.flatnonzero(np.diff(hashes[windows]) == 0)
-    first, second = (windows[at][:, None] + np.arange(_WINDOW_WORDS) for at in (tied, tied + 1))
-    equal = (words[first] == words[second]).all(axis=1)
-    covered = np.zeros(len(words), bool)
-    covered[first[equal]] = covered[second[equal]] = True
+    first, second, covered = windows[tied], windows[tied + 1], np.zeros(len(words), bool)
+    equal = np.all([words[first + step] == words[second + step] for step in range(_WINDOW_WORDS)], axis=0)
+    for step in range(_WINDOW_WORDS):
+        covered[first[equal] + step] = covered[second[equal] + step] = True
     return np.flatnonzero(covered)
 
 
@@ -68,20 +53,18 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     has_word = pc.match_substring_regex(split.flatten(), r"[^\x20\x09-\x0D]")
     owners = split.value_parent_indices().filter(has_word).to_numpy()
     lines = np.bincount(owners, minlength=len(texts))
-    distinct = _count_distinct(_codes(split.flatten().filter(has_word)), owners, len(texts))
-    return {"n_lines": lines, "n_dup_lines": lines - distinct}
+    codes = split.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
+    return {"n_lines": lines, "n_dup_lines": lines - _count_distinct(codes, owners, len(texts))}
 
 
 def _describe(block: pa.RecordBatch) -> pa.Array:
     data, offsets = raw_bytes(block["text"])
-    inside = in_word(data)
-    starts = word_starts(inside, offsets)
-    word_offsets, first_words = offsets_of(word_ends(inside, offsets) - starts), np.searchsorted(starts, offsets)
-    codes, owners = _codes(as_binary(data[inside], word_offsets)), owners_of(first_words)
-    continuation_bytes = _count_between(np.flatnonzero(data & 0xC0 == 0x80), offsets)
+    words, first_words = coded_words(block["text"])
+    codes, owners = words.indices.to_numpy(), owners_of(first_words)
+    no_word_chars = np.flatnonzero(~in_word(data) | (data & 0xC0 == 0x80))
     counts = {
         "n_words": np.diff(first_words),
-        "word_chars": np.diff(word_offsets[first_words]) - continuation_bytes,
+        "word_chars": np.diff(offsets) - _count_between(no_word_chars, offsets),
         "n_distinct_words": _count_distinct(codes, owners, len(block)),
         "n_repeat_words": _count_between(_in_repeated_window(codes, owners), first_words),
         **{name: _count_between(np.flatnonzero(table.take(data)), offsets) for name, table in _IS_IN_SET.items()},
