@@ -23,9 +23,13 @@ _ORIGIN = r"^(?:(?i:https?)://)?((?:[^/?#]*://)?[^/?#]*)"
 
 
 def address(url: Column) -> Column:
-    """A URL without what never changes the resource: http or https, the host's case, a default port, the fragment."""
+    """A URL without what does not change the resource; null if it has no ``://``.
+
+    That is http or https, the case of the host, a default port, campaign parameters and the fragment.
+    """
     origin = F.regexp_replace(ascii_lower(F.regexp_extract(url, _ORIGIN, 1)), r":(?:80|443)\z", "")
-    return F.when(url.contains("://"), F.concat(origin, F.lit("/"), F.regexp_extract(url, _ORIGIN + "/?([^#]*)", 2)))
+    rest = F.regexp_replace(F.regexp_extract(url, _ORIGIN + "/?([^#]*)", 2), "(?<=[?&])utm_[^&]*&?", "")
+    return F.when(url.contains("://"), F.concat(origin, F.lit("/"), F.rtrim(rest, F.lit("?&"))))
 
 
 def _absolute(base: str | None, reference: str) -> str | None:

@@ -43,7 +43,7 @@ def test_a_block_reaches_all_aliases_but_not_one_that_is_allowed(spark):
     pages = [
         (1, "https://mirror.test/a", '<LINK href="http://bad.test/x?p=1&amp;q=2" rel="canonical">'),
         (2, "https://mirror.test/dir/b", "<meta http-equiv=refresh content='0; URL=../a'>"),
-        (3, "http://MIRROR.test:80/dir/b#top", ""),
+        (3, "http://MIRROR.test:80/dir/b?utm_source=feed&utm_medium=rss#top", ""),
         (4, "https://good.test/c", '<link rel=canonical href="//mirror.test/a">'),
         (5, "https://short.test/0", None),
         (6, "https://other.test/", '<!-- <link rel="canonical" href="http://bad.test/"> --><link href="//bad.test/">'),
@@ -52,7 +52,8 @@ def test_a_block_reaches_all_aliases_but_not_one_that_is_allowed(spark):
         (9, "https://moved.test", ""),
     ]
     hops = [f"https://short.test/{at}" for at in range(40)] + ["https://mirror.test/a"]
-    redirects = spark.createDataFrame([*zip(hops, hops[1:]), (hops[7], hops[0]), (None, hops[0])], "url string, target string")
+    followed = [*zip(hops, hops[1:]), (hops[7], hops[0]), (None, hops[0])]
+    redirects = spark.createDataFrame(followed, "url string, target string")
     with settings(spark, {GROUP_ROWS: 25}):
         judged = judge_urls(spark.createDataFrame(pages, PAGES), spark.createDataFrame(rules, RULE_SCHEMA), redirects)
     through_mirror = ("block", "http://bad.test/x?p=1&q=2")
