@@ -7,6 +7,7 @@ consensus are all linked with one another. That core is counted without comparin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from oddspend.llm.shingles import overlaps, shingle_sets
 from oddspend.operators.components import unite
 from oddspend.operators.joins import lookup
-from oddspend.runtime import materialize_counted
+from oddspend.runtime import materialize_measured, shuffle_partitions
 
 # A short text counts as so many shingles, which bounds the number of texts in a block.
-_LEAST_COST = 512
+_COST = "greatest(shingles, 512)"
+_SMALLEST_BLOCK = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,7 @@ class LinkCounter:
         roots = unite(np.arange(len(tile)), a, b)
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    def _blocks(self, condition: str = "true") -> str:
-        return f"ceil(sum(if({condition}, greatest(shingles, {_LEAST_COST}), 0)) / {self.block_shingles})"
-
-    def _with_core(self, members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("component").agg(F.expr(f"{self._blocks()} AS blocks"))
-        sizes, any_large = materialize_counted(sizes.where("blocks > 1"))
-        if not any_large:
-            return members.withColumn("core", F.lit(False))
+    def _with_core(self, members: DataFrame, sizes: DataFrame) -> DataFrame:
         large = lookup(members, sizes, ["component"], ["node"], "inner")
         one_block = large.where("pmod(xxhash64(node), blocks) = pmod(xxhash64(component), blocks)")
         centers = one_block.groupBy("component").applyInArrow(
@@ -86,10 +81,17 @@ class LinkCounter:
         A node's ``links`` add up, over its rows, to the ``copies`` of all nodes similar to it, and each
         ``root`` is connected with it.
         """
-        members = self._with_core(members)
+        costs = members.groupBy("component").agg(F.expr(f"sum({_COST}) AS cost"), F.expr("count(*) AS texts"))
+        costs, (work, largest) = materialize_measured(costs, "sum(double(cost) * cost)", "max(cost)")
+        # Blocks shrink until the tiles of the large neighbourhoods can keep all tasks busy.
+        balanced = math.sqrt((work or 0) / (4 * shuffle_partitions(members.sparkSession)))
+        capacity = min(self.block_shingles, max(round(balanced), _SMALLEST_BLOCK))
+        sizes = costs.selectExpr("component", f"least(texts, ceil(cost / {capacity})) AS blocks").where("blocks > 1")
+        has_large = (largest or 0) > capacity
+        members = self._with_core(members, sizes) if has_large else members.withColumn("core", F.lit(False))
         layouts = members.groupBy("component").agg(
-            F.expr(f"least({self._blocks('NOT core')}, count_if(NOT core)) AS rim_blocks"),
-            F.expr(f"least({self._blocks('core')}, count_if(core)) AS core_blocks"),
+            F.expr(f"least(ceil(sum(if(core, 0, {_COST})) / {capacity}), count_if(NOT core)) AS rim_blocks"),
+            F.expr(f"least(ceil(sum(if(core, {_COST}, 0)) / {capacity}), count_if(core)) AS core_blocks"),
             F.expr("sum(if(core, copies, 0)) AS core_copies"),
             F.expr("min(if(core, node, NULL)) AS core_root"),
         )
