@@ -128,7 +128,8 @@ class ChosenPathSearch:
             groups = members.groupBy("path", handful).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
             # Near copies meet in many buckets with the same members, of which one is enough.
             groups = groups.select("nodes").distinct().selectExpr("xxhash64(nodes) AS group", "explode(nodes) AS node")
-            groups = groups.join(sets, "node").groupBy("group").agg(F.expr("collect_list(struct(node, sketch)) AS members"))
+            sketched = F.collect_list(F.struct("node", "sketch")).alias("members")
+            groups = groups.join(sets, "node").groupBy("group").agg(sketched)
             known = keep(connected_components(groups.mapInArrow(self._brute_force, "a long, b long").union(known)))
 
             large = members.where(is_large).select("path", "node")

@@ -20,7 +20,7 @@ class Signature:
 
 
 def _tier(priority: int, confidence: float, *rows: tuple[str, str, str]) -> tuple[Signature, ...]:
-    return tuple(Signature(label, tuple(words.split()), pattern, priority, confidence) for label, words, pattern in rows)
+    return tuple(Signature(label, tuple(keys.split()), pattern, priority, confidence) for label, keys, pattern in rows)
 
 
 _L = "licen[sc]e"
@@ -63,7 +63,7 @@ _WORDINGS = _tier(
     ("zlib", "misrepresented origin", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("beerware", "beer stuff", "you think this stuff is worth it you can buy me a beer"),
-    ("apache-2.0", "apache contributor", "licensed to the apache software foundation asf under one or more contributor"),
+    ("apache-2.0", "asf contributor", "licensed to the apache software foundation asf under one or more contributor"),
     ("mpl-2.0", "mpl distributed", "if a copy of the mpl was not distributed with this file"),
     ("gpl", "copyleft gnu", f"the gnu {_GPL} is a free copyleft {_L}"),
     ("agpl", "cooperation network", "to ensure cooperation with the community in the case of network server software"),

@@ -37,7 +37,8 @@ DETECTORS = (
     Detector(
         "identifier",
         "identifier",
-        r"(?i:user(?:_?name|_?id)?|login|(?:client|app|tenant|key)_?id|account_?(?:name|s?id))" + _ASSIGNED + r"[\w.@-]+",
+        r"(?i:user(?:_?name|_?id)?|login|(?:client|app|tenant|key)_?id|account_?(?:name|s?id))"
+        rf"{_ASSIGNED}[\w.@-]+",
     ),
     Detector("account", "identifier", r"A(?<!\wA)(?:SIA[A-Z0-9]{16}|C[0-9a-f]{32})\b"),
     Detector(

@@ -93,7 +93,8 @@ def _exchange_again(pieces: DataFrame, splitters: DataFrame, ranges: int, span:
     """Merge the pieces of each task, whose part of the order has ``span`` ranges, and cut them into finer parts."""
     finer = span // fan_out
     inner = splitters.where(f"range % {finer} = 0 AND range % {span} != 0")
-    parts = inner.groupBy(F.expr(f"int(range - range % {span}) AS first")).agg(F.collect_list("splitter").alias("inner"))
+    first = F.expr(f"int(range - range % {span}) AS first")
+    parts = inner.groupBy(first).agg(F.collect_list("splitter").alias("inner"))
     by_task = parts.selectExpr(f"explode(sequence(first, first + {span - 1})) AS task", "inner")
 
     def refine(own: pa.Table, given: pa.Table) -> pa.Table:
@@ -146,7 +147,8 @@ class SuffixSort:
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    marked = spans.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     maximal = numbered.groupBy(*TEXT_KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return maximal.groupBy(*TEXT_KEY).agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
 

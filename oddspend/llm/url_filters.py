@@ -34,7 +34,7 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _alias_classes(links: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(address, alias_of, blocked_by)`` for the ends of ``links``: the smallest address and blocked URL of its class."""
+    """``(address, alias_of, blocked_by)`` for each end of ``links``: its class's first address and blocked URL."""
     ends = links.selectExpr("explode(array(url, target)) AS url").distinct()
     blocked = F.min(F.when(~F.col("allows"), F.col("url"))).alias("blocked")
     nodes = _with_rule(materialize(ends), rules).groupBy(address(F.col("url")).alias("address")).agg(blocked)

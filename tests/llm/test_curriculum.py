@@ -44,12 +44,14 @@ def test_sources_come_near_their_targets(spark, corpus_dir):
 
 def test_a_rerun_with_other_partitions_agrees(spark, small_dir):
     first = sorted(queries.source_mix(spark, small_dir).collect())
-    with settings(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    partitioning = {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, partitioning):
         assert sorted(queries.source_mix(spark, small_dir).collect()) == first
 
 
 def test_the_order_follows_the_schedules(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "array('early', 'late', 'middle', 'unlisted')[id % 4] AS source")
+    source = "array('early', 'late', 'middle', 'unlisted')[id % 4] AS source"
+    docs = spark.range(9000).selectExpr("id AS doc_id", source)
     shapes = {"early": [2.0, 0.0], "late": [0.0, 0.0, 1.0, 3.0], "middle": [0.0, 2.0, 0.0]}
     schedules = spark.createDataFrame(list(shapes.items()), SCHEDULES)
     ordered = training_order(assign_times(docs, F.expr("1 + doc_id % 7"), schedules, budget_share=0.5))
@@ -69,7 +71,8 @@ def test_the_order_follows_the_schedules(spark):
 def test_rows_come_back_whole_and_a_budget_beyond_all_caps_takes_everything(spark):
     docs = with_clashing_columns(as_docs(spark, ODD_ROWS))
     schedules = docs.select("source", F.lit([1, 1]).alias("schedule"))
-    mix = unpacked(training_order(assign_times(docs, F.length("text"), schedules, budget_share=9, max_epochs=3))).collect()
+    timed = assign_times(docs, F.length("text"), schedules, budget_share=9, max_epochs=3)
+    mix = unpacked(training_order(timed)).collect()
     assert Counter(row[:3] for row in mix) == Counter(row for row in 3 * ODD_ROWS if row[1])
     assert all(map(keeps_clashing_columns, mix))
     assert queries.timed_mix(docs.limit(0), F.length("text")).collect() == []

@@ -30,7 +30,8 @@ def words_of(text: str) -> list[str]:
 
 def plain_phrases(text: str) -> tuple:
     words = words_of(text)
-    places = {at: label for p, label in PHRASES.items() for at in range(len(words)) if tuple(words[at : at + len(p)]) == p}
+    starting = ((at, tuple(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+    places = {at: PHRASES[phrase] for at, phrase in starting if phrase in PHRASES}
     labels = ",".join(sorted(set(places.values())))
     return len(words), len(places), min(places, default=None), max(places, default=None), labels
 
@@ -55,7 +56,8 @@ def plain_labels(text: str) -> list[str]:
 
 
 def test_plain_phrases_are_found_at_their_words(spark, corpus, tmp_path):
-    rows = corpus + list(enumerate([*STATEMENTS, "MİT LICENSE mit\u00a0license", "_MIT__license_apache\nLicense"], 1000))
+    texts = [*STATEMENTS, "MİT LICENSE mit\u00a0license", "_MIT__license_apache\nLicense"]
+    rows = corpus + list(enumerate(texts, 1000))
     rows += [(5000, "é MIT license, " * 20_000), (5001, None)]
     found = queries.license_labels(spark, put_table(tmp_path, "documents", as_table(rows))).collect()
     assert Counter(row[:6] for row in found) == Counter((doc_id, *plain_phrases(text or "")) for doc_id, text in rows)

@@ -22,6 +22,9 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, small_dir, tmp_pat
     assert {row.doc_id for row in mix if row.source == "a"} == {103, *range(3, 30, 3)}
     assert {row.doc_id for row in mix} <= {103, *range(1, 30)}
     assert Counter(row.source for row in mix) == {"a": 20, "b": 8, "c": 17}
+    in_order = sorted(mix, key=lambda row: row.position)
+    assert [row.position for row in in_order] == list(range(1, 46))
+    assert Counter(row.source for row in in_order[:15])["a"] > Counter(row.source for row in in_order[30:])["a"]
     library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     assert all(row.token_ids == library.encode(rows[row.doc_id], add_special_tokens=False).ids for row in mix)
 

@@ -65,7 +65,8 @@ def test_learned_rules_are_accurate_on_unseen_documents(spark):
 
 def test_kept_rows_come_back_whole_and_odd_labels_are_passed_over(spark):
     docs = with_clashing_columns(as_docs(spark, ODD_ROWS))
-    labels = spark.createDataFrame([(-5, 0), (-5, 1), (None, 0), (-4, None), (-6, 1), (9, 0)], "doc_id long, quality int")
+    odd_labels = [(-5, 0), (-5, 1), (None, 0), (-4, None), (-6, 1), (9, 0)]
+    labels = spark.createDataFrame(odd_labels, "doc_id long, quality int")
     assert learn_quality_rules(docs, labels) == learn_quality_rules(docs.limit(0), labels) == ()
     kept = keep_good_documents(docs).collect()
     assert Counter(row[:3] for row in kept) == Counter(row for row in ODD_ROWS if not plain_counts(row[1] or "")[-1])

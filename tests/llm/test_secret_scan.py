@@ -29,7 +29,8 @@ def plain_spans(text: str) -> list[str]:
 
 def test_sure_kinds_equal_a_plain_search(spark, corpus, tmp_path):
     draw = random.Random(0)
-    parts = ["token", "API_KEY", "paſſword", "Secret", "=", " : ", '"', "AKIA", "ABCD1234", "0123abcd" * 2, " ", "😀", "\n"]
+    parts = ["token", "API_KEY", "paſſword", "Secret", "=", " : ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "ABCD1234", "0123abcd" * 2]
     rows = corpus + [(1000 + at, "".join(draw.choices(parts, k=40))) for at in range(400)]
     rows += [(5000, f"é token={'0a' * 16} " * 20_000), (5001, None)]
     found = queries.secret_spans(spark, put_table(tmp_path, "documents", as_table(rows))).collect()

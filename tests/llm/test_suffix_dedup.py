@@ -73,7 +73,8 @@ def test_a_known_prefix_is_compared_only_while_the_tree_is_built(monkeypatch):
 def test_anchored_suffixes_show_every_repeat(texts, length, demote):
     frequent = Anchoring(length, NO_SLOTS).gram_hashes(np.frombuffer(texts[0], np.uint8)) % GRAM_SLOTS
     anchoring = Anchoring(length, frequent if demote else NO_SLOTS)
-    runs = [run for at in range(0, len(texts), 2) for run in anchoring.sorted_runs([as_batch(texts[at : at + 2], at)], 9)]
+    partitions = ([as_batch(texts[at : at + 2], at)] for at in range(0, len(texts), 2))
+    runs = [run for partition in partitions for run in anchoring.sorted_runs(partition, 9)]
     halves = [(run, *half) for run in runs for n in [len(run.suffixes)] for half in ((0, n // 2), (n // 2, n))]
     pieces = [Run.decoded(run.front_coded(start, end)) for run, start, end in halves if start < end]
     masks = [np.zeros(len(text), bool) for text in texts]
@@ -105,10 +106,12 @@ def test_report_equals_counting_every_window(spark, corpus_dir, corpus):
 def test_several_exchanges_and_repeats_near_the_length(spark):
     draw, passage = random.Random(0), prose(300, 0).replace("é", "e")
     cuts = [(draw.randrange(0, 600, 50), draw.choice([399, 400, 401, 460])) for _ in range(60)]
-    texts = [f"{prose(70, at)}{at}{passage[start : start + size]}{at}{prose(9, -at)}" for at, (start, size) in enumerate(cuts)]
+    quotes = (passage[start : start + size] for start, size in cuts)
+    texts = [f"{prose(70, at)}{at}{quote}{at}{prose(9, -at)}" for at, quote in enumerate(quotes)]
     texts += ["ab" * 200, "cd" * 201, passage[1000:1200], passage[1200:1500], passage[1000:1500]]
     docs, encoded = with_clashing_columns(as_docs(spark, enumerate(texts))), [text.encode() for text in texts]
     found = sorted(remove_repeats(docs, sort=SuffixSort(task_bytes=3000, max_fan_out=3)).collect())
-    assert [(row.removed, row.kept_bytes) for row in found] == list(map(spans_and_rest, encoded, plain_masks(encoded, 400)))
+    expected = list(map(spans_and_rest, encoded, plain_masks(encoded, 400)))
+    assert [(row.removed, row.kept_bytes) for row in found] == expected
     assert all(keeps_clashing_columns(row, "removed") for row in found)
     assert remove_repeats(docs.limit(0)).collect() == []

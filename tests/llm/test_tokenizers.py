@@ -20,9 +20,13 @@ from oddspend.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_ROWS, as_docs, keeps_clashing_columns, sha256, with_clashing_columns
 from tests.support import physical_plan
 
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'", "'s", "'LL", "re", " ", "  ", "\n", "\t", "\x1c", "\x85"]
-TRICKY += ["\u00a0", "\u3000", "\u200b", "a", "aaaaa", "!", "1", "²", "Σ", "İ", "e\u0301", "\u0338", "😀", "\x00", "the"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=30)
+TRICKY = [
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'", "'s", "'LL", "re"),
+    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000", "\u200b"),
+    *("a", "aaaaa", "!", "1", "²", "Σ", "İ", "e\u0301", "\u0338", "😀", "\x00", "the"),
+]
+TEXT = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=30)
 
 
 @cache
@@ -88,7 +92,8 @@ def test_round_trip_report(spark, corpus_dir, corpus):
 
 def test_length_report(spark, corpus_dir, corpus):
     counts = ((doc_id, len(text.encode()), len(library_ids(BYTE_TOKENIZER, text))) for doc_id, text in corpus)
-    assert Counter(queries.token_lengths(spark, corpus_dir).collect()) == Counter((*row, row[2] > 512) for row in counts)
+    expected = Counter((*row, row[2] > 512) for row in counts)
+    assert Counter(queries.token_lengths(spark, corpus_dir).collect()) == expected
 
 
 def test_byte_level_tokens_give_the_text_back_without_a_shuffle(spark):
@@ -104,7 +109,8 @@ def test_byte_level_tokens_give_the_text_back_without_a_shuffle(spark):
 
 def test_decoding_passes_over_what_is_no_token(spark):
     rows = spark.createDataFrame([(None,), ([],), ([64, None, -1, 99_999, 65],), ([127],)], "token_ids array<long>")
-    assert [row.decoded for row in bpe.decode(rows, tokenizer_path(BYTE_TOKENIZER)).collect()] == ["", "", "ab", "\ufffd"]
+    decoded = bpe.decode(rows, tokenizer_path(BYTE_TOKENIZER))
+    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "\ufffd"]
 
 
 def test_tokenizers_that_cannot_be_matched_are_refused():
