@@ -1,17 +1,18 @@
 """From raw documents to a tokenized training mix: filter, deduplicate twice, mix and encode.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the last
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given, whatever those are, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.literals import quoted
 from oddspend.llm import bpe
-from oddspend.llm.columns import unpacked
+from oddspend.llm.columns import packed, unpacked
 from oddspend.llm.curriculum import training_order
 from oddspend.llm.exact_dedup import TextIndex
 from oddspend.llm.near_duplicates import drop_near_duplicates
@@ -19,33 +20,47 @@ from oddspend.llm.pre_tokens import tokenizer_path
 from oddspend.llm.quality import keep_good_documents, learn_quality_rules
 from oddspend.llm.queries import WORD_TOKENIZER, timed_mix
 from oddspend.llm.text_statistics import word_count
+from oddspend.operators.ordering import with_stored_position
 from oddspend.runtime import scratch_scope
 from oddspend.sources.tables import read_table
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or those learned from ``labels`` reject, which includes null and empty texts."""
-    return keep_good_documents(docs, learn_quality_rules(docs, read_table(spark, data_dir, "labels")))
+    return keep_good_documents(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the largest id. A null text equals the empty one."""
     return TextIndex.build(docs).kept_documents().select(*map(quoted, docs.columns))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts, the one with the smallest id. Texts without words form a group."""
     return drop_near_duplicates(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the mix takes it, up to twice, in training order. Texts without words go."""
     return unpacked(training_order(timed_mix(docs, word_count())))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids``, ``n_tokens`` and the digest of what the ids decode to."""
-    coded = bpe.encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER))
+def _with_position(docs: DataFrame) -> DataFrame:
+    """Spark reads files in any order, so the order in which the mix is stored has to become a column."""
+    try:
+        docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return docs.withColumn("position", F.lit(None).cast("long"))
+    return unpacked(with_stored_position(docs.select(packed(docs.columns)), "position"), "position")
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and the digest of what the ids decode to.
+
+    ``position`` is the row's place in training, from 1, and null unless ``docs`` is a stored table. A null text has
+    no tokens, and the added columns replace any of the same names.
+    """
+    coded = bpe.encode_and_decode(_with_position(docs), tokenizer_path(WORD_TOKENIZER))
     summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return coded.withColumns(summary).drop("text", "decoded")
 
