@@ -61,7 +61,7 @@ def attribution_table(matrix: Matrix, forest: Forest) -> DataFrame:
 
 
 def _totals(rows: DataFrame, forest: Forest) -> DataFrame:
-    """``feature_pos`` with the ``_SUMS`` and ``_EXTREMES``. A batch hands on one row per feature, however long it is."""
+    """``feature_pos`` with the ``_SUMS`` and ``_EXTREMES``. A batch of any length hands on one row per feature."""
     shared = forest.broadcast
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,8 @@ def _totals(rows: DataFrame, forest: Forest) -> DataFrame:
 
     schema = ", ".join(["feature_pos bigint", *(f"{name} double" for name in (*_SUMS, *_EXTREMES))])
     measures = [*(f"sum({name}) AS {name}" for name in _SUMS), *(f"{name[:3]}({name}) AS {name}" for name in _EXTREMES)]
-    return rows.select(NUMBERS, CATEGORIES).mapInArrow(add_up, schema).groupBy("feature_pos").agg(*map(F.expr, measures))
+    partial = rows.select(NUMBERS, CATEGORIES).mapInArrow(add_up, schema)
+    return partial.groupBy("feature_pos").agg(*map(F.expr, measures))
 
 
 def _ranked(importances: DataFrame) -> DataFrame:

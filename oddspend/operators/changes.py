@@ -9,7 +9,7 @@ from oddspend.operators.features import with_all_features, with_sequence_feature
 from oddspend.operators.joins import lookup, matching
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS, TRAILING_SPAN
 from oddspend.operators.validation import usable
-from oddspend.runtime import materialize
+from oddspend.runtime import materialize, materialize_counted
 from oddspend.schema import TRANSACTION_COLUMNS, TXN_ID
 
 VERSION = ("received_at", "delivery_id")
@@ -56,7 +56,8 @@ def corrected_rows(history: DataFrame, versions: DataFrame, users: DataFrame) ->
 def delivered_features(history: DataFrame, feed: DataFrame) -> DataFrame:
     """All features of the feed's usable latest versions, seen against each user's corrected history."""
     versions = materialize(latest_versions(feed))
-    return with_all_features(materialize(corrected_rows(history, versions, usable(versions)))).where("from_feed")
+    rows, size = materialize_counted(corrected_rows(history, versions, usable(versions)))
+    return with_all_features(rows, max_rows=size).where("from_feed")
 
 
 def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.literals import double, quoted
 from oddspend.operators.encoding import FEATURE_NAME, number_indicators
 from oddspend.operators.joins import lookup
-from oddspend.operators.statistics import Summary, clamped, name_at, pairwise_moments, summarize
+from oddspend.operators.statistics import Summary, clamped, name_at, pairwise_moments
 from oddspend.runtime import materialize
 
 _PARTNERS_PER_ROW = 4096
@@ -73,9 +73,11 @@ def one_side(indicators: DataFrame, side: str, *columns: str) -> DataFrame:
     return indicators.selectExpr(*(f"{column} AS {column}_{side}" for column in ("column_pos", "value", *columns)))
 
 
-def all_correlations(rows: DataFrame, row_count: int, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    """``(feature_a, feature_b, pair_count, r)`` for every two features, numeric ones first. Scans ``rows`` thrice."""
-    summaries = summarize(rows, numeric)
+def all_correlations(
+    rows: DataFrame, row_count: int, summaries: Mapping[str, Summary], categorical: Sequence[str]
+) -> DataFrame:
+    """``(feature_a, feature_b, pair_count, r)`` for every two features, numeric ones first. Scans ``rows`` twice."""
+    numeric = list(summaries)
     name_a, name_b = (f"{name_at(numeric, side)} AS feature_{side}" for side in "ab")
     moments = pairwise_moments(rows, {column: stats.mean for column, stats in summaries.items()})
     both_numeric = moments.where("a < b").selectExpr(name_a, name_b, "pair_count", "r")

@@ -32,8 +32,8 @@ def _means(rows: DataFrame, cluster: Column, width: int) -> tuple[np.ndarray, np
 def _nearest(centers: np.ndarray) -> Column:
     listed = ", ".join(f"array({', '.join(map(double, center))})" for center in centers)
     distance = "aggregate(zip_with(_direction, center, (a, b) -> (a - b) * (a - b)), 0D, (sum, part) -> sum + part)"
-    distances = f"transform(CAST(array({listed}) AS array<array<double>>), (center, at) -> struct({distance}, at AS at))"
-    return F.expr(f"bigint(array_min({distances}).at)")
+    distances = f"transform(CAST(array({listed}) AS array<array<double>>), center -> {distance})"
+    return F.expr(f"bigint(array_min(transform({distances}, (distance, at) -> struct(distance, at AS at))).at)")
 
 
 def with_families(

@@ -21,7 +21,7 @@ from oddspend.functions.literals import quoted
 from oddspend.operators.joins import lookup
 from oddspend.operators.profiles import user_profiles
 from oddspend.operators.timeline import sequence_by_slice, sequence_by_user, user_timeline
-from oddspend.runtime import materialize, materialize_counted
+from oddspend.runtime import input_bytes, materialize, materialize_counted
 from oddspend.schema import TXN_ID
 from oddspend.session import GROUP_ROWS, STAGE_TASKS
 
@@ -36,6 +36,8 @@ _DEVIATIONS = (
     "try_divide(txn_amount - avg_user_transaction_amount, std_user_transaction_amount) AS amount_zscore",
     "try_divide(txn_amount, avg_user_transaction_amount) AS amount_to_avg_ratio",
 )
+# A larger input goes straight to the count by user.
+_BYTES_WORTH_COUNTING = 64 << 20
 
 
 def with_sequence_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> DataFrame:
@@ -55,22 +57,31 @@ def with_habit_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> DataFra
     return habits.selectExpr("*", *_DEVIATIONS)
 
 
-def with_all_features(rows: DataFrame, ids: Sequence[str] = TXN_ID) -> DataFrame:
-    """Add all numeric features and the user's usual place. Windows whose columns go unused are pruned."""
+def with_all_features(rows: DataFrame, ids: Sequence[str] = TXN_ID, max_rows: int | None = None) -> DataFrame:
+    """Add all numeric features and the user's usual place. Windows whose columns go unused are pruned.
+
+    ``max_rows`` is a known bound on the number of rows, which saves counting them.
+    """
     behavior = _in_lanes(
         rows,
         ordinary=lambda lane: _habits_by_window(sequence_by_user(lane, ids), ids),
         busy=lambda lane, slices: _habits_by_join(materialize(sequence_by_slice(lane, ids, slices))),
+        max_rows=max_rows,
     )
     return behavior.selectExpr("*", *_DEVIATIONS).withColumns(time_features())
 
 
 def _in_lanes(
-    rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame, int], DataFrame]
+    rows: DataFrame,
+    ordinary: Callable[[DataFrame], DataFrame],
+    busy: Callable[[DataFrame, int], DataFrame],
+    max_rows: int | None = None,
 ) -> DataFrame:
     spark = rows.sparkSession
     limit = GROUP_ROWS.of(spark)
-    if rows.count() <= limit:
+    if max_rows is None and input_bytes(rows) < _BYTES_WORTH_COUNTING:
+        max_rows = rows.count()
+    if max_rows is not None and max_rows <= limit:
         # Too few rows for a busy user, and so few that adaptive execution would leave cores idle.
         return ordinary(rows.repartition(spark.sparkContext.defaultParallelism, "user_id"))
     sizes = rows.groupBy("user_id").agg(F.expr("count(*) AS _user_rows"))

@@ -241,8 +241,10 @@ def fit_detector(matrix: Matrix, params: ForestParams = ForestParams()) -> tuple
     return detector, detector.label(tail).where(f"anomaly_label = {ANOMALY}")
 
 
-def fit_and_score(matrix: Matrix, keep: Sequence[str], params: ForestParams = ForestParams()) -> tuple[Detector, DataFrame]:
-    """The detector of ``fit_detector``, and the ``keep`` columns of all rows with their scores, from one scoring pass."""
+def fit_and_score(
+    matrix: Matrix, keep: Sequence[str], params: ForestParams = ForestParams()
+) -> tuple[Detector, DataFrame]:
+    """The detector of ``fit_detector`` and the ``keep`` columns of all rows with their scores, from one pass."""
     check_scorable(matrix, [params.contamination])
     forest = fit_forest(matrix, params)
     scored = materialize(forest.with_raw_scores(matrix.rows).select(*keep, "raw_score"))

@@ -18,4 +18,5 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     cells = rows.selectExpr(f"{quoted(column)} AS value").rollup("value")
     counted = cells.agg(F.expr("count_if(value != '') AS count"))
     largest = counted.orderBy(F.desc("count")).limit(math.ceil(1 / share) + 1)
-    return largest.selectExpr("*", "max(count) OVER () AS total").where(f"value != '' AND count >= {double(share)} * total")
+    with_total = largest.selectExpr("*", "max(count) OVER () AS total")
+    return with_total.where(f"value != '' AND count >= {double(share)} * total")

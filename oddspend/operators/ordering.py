@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddspend.operators.joins import lookup
+from oddspend.operators.joins import fits_broadcast, lookup
 from oddspend.runtime import materialize
 
 
+def in_order(stored: DataFrame, *order: str) -> DataFrame:
+    """Sort a stored table. One that is small enough to broadcast is spared the sampling and the shuffle."""
+    return stored.coalesce(1).sortWithinPartitions(*order) if fits_broadcast(stored) else stored.orderBy(*order)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Sort ``rows`` into consecutive ranges and store them with ``_slice`` and a rising ``_serial``.
 

@@ -15,8 +15,8 @@ from oddspend.operators.joins import lookup
 from oddspend.operators.matrix import Layout, Matrix, assemble
 from oddspend.operators.recipes import Features
 from oddspend.operators.scaling import Scaler, fit_scalers
-from oddspend.operators.statistics import Summary, small_table, summarize
-from oddspend.runtime import concurrently, materialize
+from oddspend.operators.statistics import small_table
+from oddspend.runtime import concurrently, materialize_measured
 
 _IS_KEPT = "correlated_with IS NULL"
 
@@ -72,7 +72,8 @@ class FeatureState:
     def with_unseen_values(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Add ``unseen_values``: how many of a row's categories the fit never saw."""
         rows = self._look_up(rows, ids, self.vocabulary, range(len(self.categorical)))
-        unseen = (f"int({quoted(name)} IS NOT NULL AND _is_kept{at} IS NULL)" for at, name in enumerate(self.categorical))
+        columns = enumerate(map(quoted, self.categorical))
+        unseen = (f"int({column} IS NOT NULL AND _is_kept{at} IS NULL)" for at, column in columns)
         return rows.withColumn("unseen_values", F.expr(" + ".join(unseen)))
 
     def encode(self, transformed: DataFrame, ids: Sequence[str], names: DataFrame) -> DataFrame:
@@ -137,26 +138,25 @@ class FeatureState:
 def fit_feature_state(features: Features) -> FeatureState:
     """Learn the vocabulary, the selection and the scalers."""
     rows, recipe = features.rows, features.recipe
-    summaries = summarize(rows, recipe.numeric)
     if recipe.prune:
-        return _fit_with_pruning(features, summaries)
+        return _fit_with_pruning(features)
     return FeatureState(
         decisions=tuple(Decision(feature, "kept") for feature in recipe.numeric),
-        scalers=tuple(fit_scalers(rows, summaries)),
+        scalers=tuple(fit_scalers(rows, features.summaries)),
         categorical=recipe.categorical,
         vocabulary=stack_categories(rows, recipe.categorical, "string(NULL) AS correlated_with").distinct(),
         dropped_indicators=(0,) * len(recipe.categorical),
     )
 
 
-def _fit_with_pruning(features: Features, summaries: dict[str, Summary]) -> FeatureState:
+def _fit_with_pruning(features: Features) -> FeatureState:
     rows, recipe = features.rows, features.recipe
-    varied = selection.varied_features(summaries, recipe.min_variance)
+    varied = selection.varied_features(features.summaries, recipe.min_variance)
 
-    def screen_indicators() -> tuple[DataFrame, dict[int, int]]:
+    def screen_indicators() -> tuple[DataFrame, list[int]]:
         screened = selection.screen_indicators(rows, features.size, varied, recipe.categorical, recipe.max_correlation)
-        stored = materialize(screened)
-        return stored, dict(stored.where(f"NOT {_IS_KEPT}").groupBy("column_pos").count().collect())
+        counts = (f"count_if(column_pos = {at} AND NOT {_IS_KEPT})" for at in range(len(recipe.categorical)))
+        return materialize_measured(screened, *counts)
 
     (vocabulary, dropped), scalers, repeated = concurrently(
         rows.sparkSession,
@@ -175,5 +175,5 @@ def _fit_with_pruning(features: Features, summaries: dict[str, Summary]) -> Feat
         scalers=tuple(scaler for scaler in scalers if scaler.feature not in repeated),
         categorical=recipe.categorical,
         vocabulary=vocabulary,
-        dropped_indicators=tuple(dropped.get(at, 0) for at in range(len(recipe.categorical))),
+        dropped_indicators=tuple(dropped),
     )

@@ -11,8 +11,8 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from oddspend.functions.literals import quoted
 from oddspend.operators.features import with_all_features
 from oddspend.operators.selection import MAX_CORRELATION, MIN_VARIANCE
+from oddspend.operators.statistics import Summary, materialize_summarized
 from oddspend.operators.validation import check_columns, fill_categories, usable
-from oddspend.runtime import materialize_counted
 from oddspend.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, TRANSACTION_COLUMNS, TXN_ID
 
 _COMPUTED_COLUMNS = {
@@ -63,9 +63,12 @@ class Features:
     size: int
     ids: tuple[str, ...]
     recipe: Recipe
+    summaries: dict[str, Summary]
 
 
-def build_features(transactions: DataFrame, ids: Sequence[str] = TXN_ID, recipe: Recipe = STANDARD) -> Features:
+def build_features(
+    transactions: DataFrame, ids: Sequence[str] = TXN_ID, recipe: Recipe = STANDARD, max_rows: int | None = None
+) -> Features:
     """Compute the features of the usable rows once, for the several passes that fitting makes."""
     rows = usable(check_columns(transactions))
     as_given = {column: quoted(column) for column in rows.columns}
@@ -74,6 +77,7 @@ def build_features(transactions: DataFrame, ids: Sequence[str] = TXN_ID, recipe:
         rows = fill_categories(rows.selectExpr("*", *was_missing))
         as_given |= {column: f"if(_no_{column}, NULL, {column}) AS {column}" for column in CATEGORY_COLUMNS}
     columns = dict.fromkeys((*rows.columns, *recipe.numeric, *recipe.categorical))
-    stored, size = materialize_counted(with_all_features(rows, ids).select(*map(quoted, columns)))
+    computed = with_all_features(rows, ids, max_rows).select(*map(quoted, columns))
+    stored, size, summaries = materialize_summarized(computed, recipe.numeric)
     transaction = f"struct({', '.join(as_given.values())}) AS transaction"
-    return Features(stored.selectExpr("*", transaction), size, tuple(ids), recipe)
+    return Features(stored.selectExpr("*", transaction), size, tuple(ids), recipe, summaries)

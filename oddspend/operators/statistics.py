@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.literals import double, quoted, string
 from oddspend.operators.batches import arrow_schema, to_matrix
-from oddspend.runtime import ship_package
+from oddspend.runtime import materialize_measured, ship_package
+
+_MEASURES = ("count", "avg", "var_pop", "min", "max")
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,24 @@ def name_at(names: Iterable[str], position: str = "position") -> str:
     return f"string(get(array({', '.join(map(string, names))}), int({position})))"
 
 
+def _summary(count: int, mean: float | None, variance: float | None, low: float | None, high: float | None) -> Summary:
+    """Equal values give an exact mean and a variance of exactly 0, however the partial sums were merged."""
+    return Summary(count, *((low, 0.0) if count and low == high else (mean, variance)), low, high)
+
+
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """Count, mean, variance and extremes of each column, in one pass."""
-    measures = (F.expr(f"{measure}(value)") for measure in ("count", "avg", "var_pop", "min", "max"))
+    measures = (F.expr(f"{measure}(value)") for measure in _MEASURES)
     results = stack_numbers(rows, map(quoted, columns)).groupBy("position").agg(*measures).collect()
     summaries = dict.fromkeys(columns, Summary(0, None, None, None, None))
-    for at, count, mean, variance, low, high in results:
-        summaries[columns[at]] = Summary(count, *((low, 0.0) if low == high else (mean, variance)), low, high)
-    return summaries
+    return summaries | {columns[at]: _summary(*values) for at, *values in results}
+
+
+def materialize_summarized(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int, dict[str, Summary]]:
+    """Store ``rows``, and count and summarise them in the same pass."""
+    measures = (f"{measure}(double({quoted(column)}))" for column in columns for measure in _MEASURES)
+    stored, (size, *values) = materialize_measured(rows, "count(*)", *measures)
+    return stored, size, {column: _summary(*own) for column, own in zip(columns, batched(values, len(_MEASURES)))}
 
 
 def small_table(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:

@@ -51,12 +51,12 @@ def quarantine(transactions: DataFrame, output_dir: str) -> None:
 
 
 def features_with_quarantine(
-    transactions: DataFrame, output_dir: str, ids: Sequence[str], recipe: Recipe = STANDARD
+    transactions: DataFrame, output_dir: str, ids: Sequence[str], recipe: Recipe = STANDARD, max_rows: int | None = None
 ) -> Features:
     """Build the features of the usable rows while the others are quarantined."""
     features, _ = concurrently(
         transactions.sparkSession,
-        lambda: build_features(transactions, ids, recipe),
+        lambda: build_features(transactions, ids, recipe, max_rows),
         lambda: quarantine(transactions, output_dir),
     )
     return features

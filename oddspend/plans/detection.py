@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,9 @@ from oddspend.operators.detection import TransactionModel, fit_model
 from oddspend.operators.distributions import count_values, describe
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import ForestParams, fit_and_score, fit_detector
+from oddspend.operators.ordering import in_order
 from oddspend.operators.preparation import fit_feature_state
-from oddspend.operators.recipes import EXPLORATORY, STANDARD, build_features
+from oddspend.operators.recipes import EXPLORATORY, STANDARD, Features, build_features
 from oddspend.operators.statistics import small_table
 from oddspend.operators.validation import usable
 from oddspend.plans.common import features_with_quarantine, feed, history
@@ -36,6 +37,20 @@ _REGISTRY_SCHEMA = (
 )
 
 
+def _write_report(
+    features: Features, output_dir: str, top_n: int, params: ForestParams, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    model, flagged = fit_model(features, params)
+
+    def explain() -> DataFrame:
+        explained = with_explanations(flagged, model.detector.forest, top_n)
+        report = keep(explained.select("transaction.*", "anomaly_score", "anomaly_label", "explanation"))
+        write_csv(in_order(report, "user_id", "timestamp", *features.ids), f"{output_dir}/report")
+        return report
+
+    return concurrently(features.rows.sparkSession, explain, lambda: save_model(model, f"{output_dir}/model"))[0]
+
+
 def detect_and_explain(
     transactions: DataFrame,
     output_dir: str,
@@ -49,17 +64,9 @@ def detect_and_explain(
     Writes the ``report`` as CSV in user and time order, the ``model`` and the ``quarantine``, and
     returns the report.
     """
-    spark, recipe = transactions.sparkSession, STANDARD.with_extras_of(transactions, ids)
-    with scratch_scope(spark) as keep:
-        model, flagged = fit_model(features_with_quarantine(transactions, output_dir, ids, recipe), params)
-
-        def write_report() -> DataFrame:
-            explained = with_explanations(flagged, model.detector.forest, top_n)
-            report = keep(explained.select("transaction.*", "anomaly_score", "anomaly_label", "explanation"))
-            write_csv(report.orderBy("user_id", "timestamp", *ids), f"{output_dir}/report")
-            return report
-
-        return concurrently(spark, write_report, lambda: save_model(model, f"{output_dir}/model"))[0]
+    with scratch_scope(transactions.sparkSession) as keep:
+        features = features_with_quarantine(transactions, output_dir, ids, STANDARD.with_extras_of(transactions, ids))
+        return _write_report(features, output_dir, top_n, params, keep)
 
 
 def detect_and_explain_files(
@@ -74,12 +81,14 @@ def detect_and_explain_files(
     """Run ``detect_and_explain`` on raw logs or CSV exports. Lines without a record go to ``rejected_lines``."""
     with scratch_scope(spark) as keep:
         landed = read_landing_folder(spark, input_path, extras, skip_lines)
-        report, _ = concurrently(
+        records = landed.records_by_line()
+        recipe = STANDARD.with_extras_of(records, LINE_KEY)
+        features, _ = concurrently(
             spark,
-            lambda: keep(detect_and_explain(landed.records_by_line(), output_dir, top_n, LINE_KEY, params)),
+            lambda: features_with_quarantine(records, output_dir, LINE_KEY, recipe, landed.line_count),
             lambda: write_table(landed.rejected_lines, f"{output_dir}/rejected_lines"),
         )
-    return report
+        return _write_report(features, output_dir, top_n, params, keep)
 
 
 def detect_and_explain_table(

@@ -13,7 +13,7 @@ from oddspend.operators.features import with_all_features
 from oddspend.operators.preparation import fit_feature_state
 from oddspend.operators.recipes import EXPLORATORY, STANDARD, Recipe, build_features
 from oddspend.operators.scaling import fit_scalers
-from oddspend.operators.statistics import small_table, summarize
+from oddspend.operators.statistics import materialize_summarized, small_table
 from oddspend.operators.validation import usable
 from oddspend.plans.common import features_with_quarantine, feed, history
 from oddspend.runtime import concurrently, materialize, output_folder
@@ -40,7 +40,7 @@ def count_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every two features, indicators included, on the rows that have both."""
     features = build_features(history(spark, data_dir))
-    return all_correlations(features.rows, features.size, NUMERIC_FEATURES, CATEGORY_COLUMNS)
+    return all_correlations(features.rows, features.size, features.summaries, CATEGORY_COLUMNS)
 
 
 def feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +53,9 @@ def feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def scaler_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The centre and divisor of every numeric feature's scaler. Saves them as ``scalers``."""
-    rows = materialize(with_all_features(usable(history(spark, data_dir))).select(*NUMERIC_FEATURES))
-    scalers = list(map(astuple, fit_scalers(rows, summarize(rows, NUMERIC_FEATURES))))
+    numbers = with_all_features(usable(history(spark, data_dir))).select(*NUMERIC_FEATURES)
+    rows, _, summaries = materialize_summarized(numbers, NUMERIC_FEATURES)
+    scalers = list(map(astuple, fit_scalers(rows, summaries)))
     table = small_table(spark, scalers, "feature string, scaler string, center double, divisor double")
     return write_table(table.coalesce(1), f"{output_folder(spark, output_dir, 'scalers')}/scalers")
 

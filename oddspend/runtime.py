@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import tempfile
 import threading
+import time
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -14,11 +15,13 @@ from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from oddspend.sources import files
 
 _BYTES_WORTH_A_SCAN_TASK = 16 << 20
+_SECONDS_TO_AWAIT_MEASURES = 20
 
 _lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
@@ -92,10 +95,25 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _stored(rows, scratch_path(rows.sparkSession), reader or rows.sparkSession)
 
 
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+    """Materialise ``rows`` and evaluate the aggregates ``measures`` on the way, which saves a pass over them.
+
+    They are taken in the tasks that write, of which Spark counts one attempt each, so retries do not distort them.
+    """
+    observation, names = Observation(), [f"measure{at}" for at in range(len(measures))]
+    stored = materialize(rows.observe(observation, *(F.expr(text).alias(name) for text, name in zip(measures, names))))
+    # The values travel as an event, which an overloaded application may drop.
+    deadline = time.monotonic() + _SECONDS_TO_AWAIT_MEASURES
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return stored, list(stored.selectExpr(*measures).first())
+        time.sleep(0.002)
+    return stored, list(map(observation.get.get, names))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``rows`` and count them, which reads only the files' footers."""
-    stored = materialize(rows)
-    return stored, stored.count()
+    stored, (size,) = materialize_measured(rows, "count(*)")
+    return stored, size
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.literals import quoted
 from oddspend.operators.joins import lookup
 from oddspend.operators.parsing import rejected_lines
-from oddspend.runtime import materialize
+from oddspend.runtime import materialize, materialize_counted
 from oddspend.schema import TRANSACTION_COLUMNS
 from oddspend.session import FILE_HEADERS
 from oddspend.sources import csv_exports, raw_logs
@@ -32,6 +32,7 @@ class Landed(NamedTuple):
     records: DataFrame
     rejected_lines: DataFrame
     names_repeat: bool
+    line_count: int
 
     def records_by_line(self) -> DataFrame:
         """The records, identified by ``file_name`` and ``line_no`` alone. If two files share a name, paths stand in."""
@@ -80,15 +81,16 @@ def read_landing_folder(
         parsed = raw_logs.parse_log_lines(lines)
         return parsed.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
 
-    lines = number_lines(materialize(reduce(DataFrame.unionByName, map(parse, layouts))))
+    stored, line_count = materialize_counted(reduce(DataFrame.unionByName, map(parse, layouts)))
     reason = f"""CASE WHEN source_format = 'raw' AND line_no <= {skip_lines} THEN 'skipped'
                       WHEN source_format != 'raw' AND line_no = 1 THEN 'header' ELSE reject_reason END"""
-    lines = lines.withColumn("reject_reason", F.expr(reason))
+    lines = number_lines(stored).withColumn("reject_reason", F.expr(reason))
     fields = ("file_path", "file_name", "line_no", "source_format", *TRANSACTION_COLUMNS, *map(quoted, types))
     return Landed(
         records=lines.where("reject_reason IS NULL").select(*fields),
         rejected_lines=rejected_lines(lines, "file_path", "file_name", "line_no", "line"),
         names_repeat=names_repeat,
+        line_count=line_count,
     )
 
 
@@ -103,9 +105,10 @@ def _split_by_header(opened: DataFrame, exports_only: bool) -> tuple[list[_Layou
         "file_path != min(file_path) OVER (PARTITION BY file_name) AS name_repeats",
     )
     limit = FILE_HEADERS.of(lines.sparkSession)
-    found = files.groupBy("_header").agg(F.min("file_name"), F.bool_or("name_repeats")).orderBy("_header").take(limit + 1)
+    headers = files.groupBy("_header").agg(F.min("file_name"), F.bool_or("name_repeats"))
+    found = headers.orderBy("_header").take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"The files start with over {limit} different lines; if all are headers, raise {FILE_HEADERS.key}")
+        raise ValueError(f"The files start with over {limit} different lines; for headers, raise {FILE_HEADERS.key}")
     if len(found) > 1:
         lines = lookup(lines, materialize(files.select(STORED_AS, "_header")), [STORED_AS], ["_block", "line"])
 

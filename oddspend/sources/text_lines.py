@@ -31,7 +31,7 @@ def open_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_splits(text: DataFrame) -> DataFrame:
-    """Every ``line`` of opened files, without its LF or CRLF, with its ``SPLIT`` and a ``SERIAL`` that counts up in it."""
+    """Every ``line`` of opened files, without its LF or CRLF, with its ``SPLIT`` and a ``SERIAL`` that counts up."""
     return text.selectExpr(
         f"_metadata.file_path AS {STORED_AS}",
         "_metadata.file_block_start AS _block",

@@ -97,7 +97,8 @@ def score_feed(
         latest = changes.latest_versions(deliveries)
         winners = materialize(changes.newer_versions(latest, versions.read(deliveries), "user_id"))
         arrived = validation.usable(winners).selectExpr(*columns, "true AS from_feed", f"false AS {DELETED}")
-        left = winners.where(f"stored.user_id IS NOT NULL AND NOT ({validation.IS_USABLE} AND user_id = stored.user_id)")
+        stays = f"{validation.IS_USABLE} AND user_id = stored.user_id"
+        left = winners.where(f"stored.user_id IS NOT NULL AND NOT ({stays})")
         moves = arrived.unionByName(
             left.selectExpr("txn_id", "stored.user_id", f"true AS {DELETED}"), allowMissingColumns=True
         )

@@ -43,7 +43,8 @@ def test_selection_uses_signed_correlation_with_any_earlier_feature(spark):
     }
     texts = {"parity": "string(id % 2)", "city": "string(id % 5)", "shop": "if(id % 5 = 0, 'a', NULL)"}
     rows = spark.range(100).selectExpr(*(f"{value} AS {name}" for name, value in (numbers | texts).items()))
-    report = fit_feature_state(Features(rows, 100, ("x",), Recipe(tuple(numbers), tuple(texts)))).selection_report()
+    features = Features(rows, 100, ("x",), Recipe(tuple(numbers), tuple(texts)), summarize(rows, list(numbers)))
+    report = fit_feature_state(features).selection_report()
     assert {row.feature: row[2:] for row in report.collect() if row.decision != "kept"} == {
         "flat": ("low_variance", None),
         "twice": ("correlated", "x"),

@@ -75,7 +75,10 @@ CASES = [
         matrices.one_hot_encode,
         "txn_id indicator_pos feature",
         "txn_id IN (3, 5)",
-        [(3, 2, "txn_type_withdrawal"), (3, 4, "location_B"), (3, 6, "device_x"), (5, 3, "location_A"), (5, 7, "device_y")],
+        [
+            *((3, 2, "txn_type_withdrawal"), (3, 4, "location_B"), (3, 6, "device_x")),
+            *((5, 3, "location_A"), (5, 7, "device_y")),
+        ],
     ),
     (
         profiling.value_counts,
@@ -154,4 +157,5 @@ def test_preview_holds_the_first_five_transactions(spark, folder, tmp_path):
 
 def test_density_jobs_take_their_settings(spark, folder):
     assert sorted(clustering.dbscan_summary(spark, folder, 1.0, 4).collect()) == [(-1, 4, 0, 3, 0.5), (0, 4, 4, 1, 0.5)]
-    assert [row.row_id for row in clustering.consensus_anomalies(spark, folder, radius=9, min_samples=2).collect()] == [7]
+    consensus = clustering.consensus_anomalies(spark, folder, radius=9, min_samples=2)
+    assert [row.row_id for row in consensus.collect()] == [7]
