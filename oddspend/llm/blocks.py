@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,6 +19,13 @@ SMALL_BLOCK = 1 << 19
 _ROW_OVERHEAD = 16
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and its allocators would keep the peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = SMALL_BLOCK) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks with about ``size`` bytes, or list items, in ``column``. No row is ever cut."""
     held, room = [], size
@@ -37,9 +46,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = SMALL_
 
 
 def per_block(
-    kernel: Callable[[pa.RecordBatch], pa.Array], returns: str, columns: dict[str, Column], size: int = SMALL_BLOCK
+    kernel: Callable[[pa.RecordBatch], pa.Array | Iterator[pa.Array]],
+    returns: str,
+    columns: dict[str, Column],
+    size: int = SMALL_BLOCK,
 ) -> Column:
-    """The column that ``kernel`` computes from blocks of ``columns``, the first of which decides a block's size.
+    """The column that ``kernel`` computes, whole or in slices, from blocks of ``columns``, sized by the first of them.
 
     All other columns stay in the JVM.
     """
@@ -47,7 +59,9 @@ def per_block(
     measured = next(iter(columns))
 
     def apply(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(kernel, in_blocks(map(pa.RecordBatch.from_struct_array, rows), measured, size))
+        for result in map(kernel, in_blocks(map(pa.RecordBatch.from_struct_array, rows), measured, size)):
+            yield from [result] if isinstance(result, pa.Array) else result
+        release_memory()
 
     # The optimiser would evaluate a deterministic function once more for each filter on its result.
     function = F.arrow_udf(apply, returns).asNondeterministic()

@@ -7,7 +7,7 @@ together through one pair index. Nothing is shuffled, and only the tokenizer fil
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.llm.blocks import as_lists, offsets_of, per_block, raw_bytes
+from oddspend.llm.blocks import as_lists, offsets_of, per_block, raw_bytes, release_memory
 from oddspend.llm.columns import packed, unpacked, whole_text
 from oddspend.llm.pair_index import MergeTable, PairIndex
 from oddspend.llm.pre_tokens import read_tokenizer, spell, splitter_for, unspell
@@ -47,17 +47,20 @@ class Codec:
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)], pa.binary())
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        release_memory()
         data, offsets = raw_bytes(pieces)
         symbols, last = self._inner_bytes[data], offsets[1:] - 1
         symbols[last] = self._final_bytes[data[last]]
         merged = as_lists(*PairIndex(symbols, offsets, self._table).merge_all())
+        release_memory()
         specials = self._splitter.specials
         special_ids = pa.array([[number] for number in specials.values()], merged.type)
         which = pc.index_in(pieces, pa.array(list(specials), pa.binary())).fill_null(-1).to_numpy()
         chosen = np.where(which < 0, np.arange(len(pieces)), len(pieces) + which)
         return pa.concat_arrays([merged, special_ids]).take(chosen)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts, merged all at once but handed out in slices, which keeps a worker small."""
         return self._splitter.flat_map(texts, self._merge)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -69,9 +72,9 @@ class Codec:
             offsets, tokens = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets], tokens.drop_null()
         return pc.binary_join(as_lists(tokens, offsets), pa.scalar(self._separator))
 
-    def round_trip(self, texts: pa.Array) -> pa.Array:
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in self.encode(texts):
+            yield pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
 
 @lru_cache(maxsize=2)
@@ -79,9 +82,7 @@ def _worker_codec(content: str) -> Codec:
     return Codec(json.loads(content))
 
 
-def _coded(
-    rows: DataFrame, tokenizer: str, step: Callable[[Codec, pa.Array], pa.Array], given: Column, returns: str, size: int
-) -> Column:
+def _coded(rows: DataFrame, tokenizer: str, step: Callable, given: Column, returns: str, size: int) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(read_tokenizer(rows.sparkSession, tokenizer))
     return per_block(lambda block: step(_worker_codec(shared.value), block["given"]), returns, {"given": given}, size)
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.llm.blocks import in_blocks, offsets_of, owners_of, raw_bytes, scramble
+from oddspend.llm.blocks import in_blocks, offsets_of, owners_of, raw_bytes, release_memory, scramble
 from oddspend.llm.shingles import SKETCH_TOKENS
 from oddspend.operators.components import connected_components, unite
 from oddspend.operators.joins import lookup
@@ -91,6 +91,7 @@ class ChosenPathSearch:
                 rows, draws = rows[parents], scramble(paths[parents] + births.view(np.uint64) * _GOLDEN)
                 paths = scramble(draws + tokens[rows, draws % SKETCH_TOKENS])
             yield pa.record_batch({"path": paths.view(np.int64), "node": block["node"].take(rows)})
+        release_memory()
 
     def _flood(self, members: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
         """Spanning edges of one bucket. Each set in turn is compared with all that no earlier one has reached."""
@@ -113,6 +114,7 @@ class ChosenPathSearch:
             edges = [edge for bucket in np.split(sets, offsets[1:-1]) for edge in self._flood(bucket, tokens)]
             roots = nodes[unite(np.arange(len(nodes)), *np.array(edges, np.int64).reshape(-1, 2).T)]
             yield pa.record_batch({"a": nodes, "b": roots}).filter(nodes != roots)
+        release_memory()
 
     def _split(self, frontier: DataFrame, sets: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split the buckets of ``frontier`` and compare within their children.

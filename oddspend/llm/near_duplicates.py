@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.llm.blocks import in_blocks, scramble
+from oddspend.llm.blocks import in_blocks, release_memory, scramble
 from oddspend.llm.chosen_path import ChosenPathSearch
 from oddspend.llm.columns import TEXT_KEY, packed, text_key, unpacked, whole_text
 from oddspend.llm.link_counts import LinkCounter
@@ -36,6 +36,7 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
                 "sketch": pack(sketches(hashes, offsets)),
             }
             yield pa.record_batch({name: block[name] for name in ("doc_id", *TEXT_KEY)} | described)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), *text_key(), whole_text().alias("text"))
     return texts.mapInArrow(describe, _SKETCHED).withColumn("row", F.monotonically_increasing_id())

@@ -7,6 +7,7 @@ import heapq
 import numpy as np
 
 _GONE = -1
+_POSITIONS_AT_A_TIME = 1 << 17
 
 
 class MergeTable:
@@ -46,7 +47,8 @@ class PairIndex:
         self._next[offsets[1:] - 1] = self._previous[offsets[:-1]] = edge
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._register(np.arange(edge))
+        for start in range(0, edge, _POSITIONS_AT_A_TIME):
+            self._register(np.arange(start, min(start + _POSITIONS_AT_A_TIME, edge)))
 
     def _register(self, positions: np.ndarray) -> None:
         """File the pairs that start at ``positions`` under their ranks."""

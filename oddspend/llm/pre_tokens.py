@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from oddspend.llm.blocks import as_binary, as_lists, raw_bytes
+from oddspend.llm.blocks import as_binary, as_lists, in_blocks, raw_bytes
 from oddspend.sources import files
 
 Expand = Callable[[pa.Array], pa.ListArray]
@@ -63,11 +63,18 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
     return json.dumps(spec)
 
 
-def _through(lists: pa.ListArray, expand: Expand) -> pa.ListArray:
-    """Replace every item of ``lists`` by the items that ``expand``, which sees each distinct one once, gives for it."""
-    coded = lists.flatten().dictionary_encode()
-    parts = expand(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
+def _through(slices: list[pa.ListArray], expand: Expand) -> Iterator[pa.ListArray]:
+    """Replace every item in the ``slices`` by those that ``expand``, which sees each distinct one once, gives it."""
+    coded = pa.concat_arrays([lists.flatten() for lists in slices]).dictionary_encode()
+    expanded, done = expand(coded.dictionary), 0
+    for lists in slices:
+        parts = expanded.take(coded.indices.slice(done, lists.offsets[-1].as_py()))
+        done += len(parts)
+        yield pa.ListArray.from_arrays(parts.offsets.take(lists.offsets), parts.values)
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (block["text"] for block in in_blocks([pa.record_batch({"text": texts})], "text"))
 
 
 class _Splitter:
@@ -146,11 +153,15 @@ class ByteLevelSplitter(_Splitter):
             cut[start + 1 : end] = False
         return np.flatnonzero(cut[: len(data) + 1])
 
-    def flat_map(self, texts: pa.Array, expand: Expand) -> pa.ListArray:
-        """For each text, what ``expand`` gives for its pre-tokens, end to end."""
-        data, offsets = raw_bytes(texts)
-        borders = self.borders(data, offsets)
-        return _through(as_lists(as_binary(data, borders), np.searchsorted(borders, offsets)), expand)
+    def cut(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The pre-tokens of each text, in slices of the texts."""
+        for data, offsets in map(raw_bytes, _slices(texts)):
+            borders = self.borders(data, offsets)
+            yield as_lists(as_binary(data, borders), np.searchsorted(borders, offsets))
+
+    def flat_map(self, texts: pa.Array, expand: Expand) -> Iterator[pa.ListArray]:
+        """For each text, in slices of them, what ``expand`` gives for its pre-tokens, end to end."""
+        return _through(list(self.cut(texts)), expand)
 
 
 class WordSplitter(_Splitter):
@@ -178,9 +189,13 @@ class WordSplitter(_Splitter):
         pieces = pa.concat_arrays([self._cut_latin(words.filter(latin)), pa.array(others, pa.list_(pa.binary()))])
         return pieces.take(np.where(latin, np.cumsum(latin), latin.sum() + np.cumsum(~latin)) - 1)
 
-    def flat_map(self, texts: pa.Array, expand: Expand) -> pa.ListArray:
-        """For each text, what ``expand`` gives for its pre-tokens, end to end."""
-        return _through(pc.ascii_split_whitespace(texts), lambda words: _through(self._cut(words), expand))
+    def flat_map(self, texts: pa.Array, expand: Expand) -> Iterator[pa.ListArray]:
+        """For each text, in slices of them, what ``expand`` gives for its pre-tokens, end to end."""
+
+        def expand_words(distinct: pa.Array) -> pa.ListArray:
+            return pa.concat_arrays(list(_through(list(map(self._cut, _slices(distinct))), expand)))
+
+        return _through(list(map(pc.ascii_split_whitespace, _slices(texts))), expand_words)
 
 
 def _is_byte_level(step: dict, *, splitting: bool) -> bool:

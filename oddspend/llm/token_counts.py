@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from oddspend.llm.blocks import as_binary, in_blocks, offsets_of, per_block, raw_bytes
+from oddspend.llm.blocks import as_binary, offsets_of, per_block, raw_bytes
 from oddspend.llm.columns import whole_text
 from oddspend.llm.pre_tokens import ByteLevelSplitter, read_tokenizer, spell, splitter_for
 
@@ -85,10 +85,7 @@ class TokenCounter:
 
     def frequent_table(self, sample: pa.Array) -> LengthTable:
         """The table of the pre-tokens that the ``sample`` of texts holds more than once."""
-        pieces = []
-        for block in in_blocks([pa.record_batch({"text": sample})], "text"):
-            data, offsets = raw_bytes(block["text"])
-            pieces.append(as_binary(data, self._splitter.borders(data, offsets)))
+        pieces = [lists.flatten() for lists in self._splitter.cut(sample)]
         seen = pa.chunked_array(pieces, pa.binary()).value_counts().sort("descending", by="counts")
         frequent = seen.field("values").filter(seen.field("counts").to_numpy() > 1)
         return LengthTable.of(frequent, self._lengths(frequent))

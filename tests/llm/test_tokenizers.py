@@ -49,7 +49,8 @@ def library_ids(name: str, text: str) -> list[int]:
 
 
 def check_codec(name: str, texts: list[str]) -> None:
-    ids, expected = codec(name).encode(pa.array(texts)), [library_ids(name, text) for text in texts]
+    ids = pa.concat_arrays(list(codec(name).encode(pa.array(texts))))
+    expected = [library_ids(name, text) for text in texts]
     assert ids.to_pylist() == expected
     decoded = [library(name).decode(own, skip_special_tokens=False).encode() for own in expected]
     assert codec(name).decode(ids).to_pylist() == decoded
