@@ -111,5 +111,6 @@ def learn_rules(
         precise = all(positive[rows].sum() >= min_precision * rows.sum() for rows in (covered, covered & held_out))
         if covered.sum() < min_support or not precise:
             return tuple(rules)
-        rules.append(rule)
+        # A later threshold on the same side of a feature implies the earlier one.
+        rules.append(Rule(tuple({(test.feature, test.above): test for test in rule.conditions}.values())))
         left &= ~covered

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from oddspend.llm.columns import packed, unpacked, whole_text
 from oddspend.operators.joins import lookup
 from oddspend.runtime import materialize, scratch_path, scratch_scope, ship_package, shuffle_partitions
+from oddspend.session import STAGE_TASKS
 from oddspend.sources import files
 
 _KEY_BITS = 63
@@ -30,6 +31,7 @@ _MAX_DEPTH = 24
 _ENTRY_BYTES = 64
 _SMALLEST_BUCKET = 1 << 16
 _BUCKETS_PER_OWNER = 4
+_BYTES_PER_OWNER = 256 << 20
 _CHAIN_COLUMNS = "text string, link int, keep_id long, group_size long, kept boolean"
 
 
@@ -118,7 +120,7 @@ class TextIndex:
         with scratch_scope(spark):
             loads = materialize(entries.groupBy("key").agg(F.sum(size).alias("bytes")))
             total = loads.agg(F.sum("bytes")).first()[0] or 0
-            owners = shuffle_partitions(spark)
+            owners = max(shuffle_partitions(spark), min(total // _BYTES_PER_OWNER, STAGE_TASKS.of(spark)))
             capacity = min(bucket_bytes, max(_SMALLEST_BUCKET, total // (_BUCKETS_PER_OWNER * owners)))
             pages = F.ceil(2 * F.col("bytes") / capacity)
             directory = _directory(loads.where(pages == 1), total, capacity)
