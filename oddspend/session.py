@@ -29,6 +29,8 @@ CELL_POINTS = Limit("spark.oddspend.cellPoints", 65_536)
 CELL_FANOUT = Limit("spark.oddspend.cellFanout", 256)
 # The most tasks that one stage is given, however large the input.
 STAGE_TASKS = Limit("spark.oddspend.maxStageTasks", 50_000)
+# The parts of a new keyed table; 0 gives it one for each core.
+TABLE_PARTS = Limit("spark.oddspend.tableParts", 0)
 # The most different headers in one landing folder; more suggest that the files have none.
 FILE_HEADERS = Limit("spark.oddspend.maxFileHeaders", 100)
 # The largest forest that is broadcast for scoring.

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from oddspend.functions.literals import quoted
 from oddspend.operators.joins import matching
-from oddspend.runtime import shuffle_partitions
+from oddspend.session import TABLE_PARTS
 from oddspend.sources import files
 
 DELETED = "_deleted"
@@ -30,8 +30,8 @@ class KeyedTable:
     changes of its own; its older subfolders can then be left to the storage's retention rules. One job writes
     to a table at a time.
 
-    The first commit fixes ``parts``, by default at the session's shuffle partitions. With a ``schema``, the
-    table reads as empty until then.
+    The first commit fixes ``parts``, by default at ``TABLE_PARTS``. With a ``schema``, the table
+    reads as empty until then.
     """
 
     def __init__(
@@ -69,7 +69,8 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self._layout = {"parts": self._wanted_parts or shuffle_partitions(self.spark), "columns": rows.dtypes}
+            parts = self._wanted_parts or TABLE_PARTS.of(self.spark) or self.spark.sparkContext.defaultParallelism
+            self._layout = {"parts": parts, "columns": rows.dtypes}
             files.write_json(self.spark, f"{self.path}/layout.json", self._layout)
             self._commit(rows, "snapshot", label)
             return

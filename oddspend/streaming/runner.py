@@ -48,7 +48,7 @@ class Arrivals:
         """A copy of the session with the ``state_partitions``, so that no other job sees that setting."""
         own = spark.newSession()
         for key, value in spark.conf.getAll.items():
-            if own.conf.isModifiable(key) or key.startswith("spark.oddspend."):
+            if own.conf.get(key, None) != value:
                 own.conf.set(key, value)
         own.conf.set("spark.sql.shuffle.partitions", self.state_partitions or shuffle_partitions(spark))
         return own

@@ -91,6 +91,19 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
     assert outside.is_relative_to(urlparse(runtime.shared_folder(spark)).path)
 
 
+@pytest.mark.parametrize("patience", [20, -1])
+def test_measures_are_taken_with_or_without_their_event(spark, monkeypatch, patience):
+    monkeypatch.setattr(runtime, "_SECONDS_TO_AWAIT_MEASURES", patience)
+    assert runtime.materialize_measured(spark.range(5), "count(*)", "max(id)")[1] == [5, 4]
+    assert runtime.materialize_measured(spark.range(0), "count(*)", "max(id)")[1] == [0, None]
+
+
+def test_a_kept_result_outlives_its_scope(spark):
+    with runtime.scratch_scope(spark) as keep:
+        kept = keep(runtime.materialize(spark.range(3)))
+    assert kept.count() == 3
+
+
 def test_code_shipped_inside_a_scope_stays_for_later_executors(spark, monkeypatch):
     shipped = []
     monkeypatch.setattr(runtime, "_shipped_to", set())
