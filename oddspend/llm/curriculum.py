@@ -23,6 +23,7 @@ from oddspend.runtime import materialize, shuffle_partitions
 _AREAS = """aggregate(
     sequence(1, size(schedule) - 1), array(0D),
     (areas, i) -> array_append(areas, element_at(areas, -1) + (schedule[i - 1] + schedule[i]) / 2))"""
+_ORDER = ("time", "doc.source", "doc.doc_id")
 
 
 def _source_key() -> Column:
@@ -115,10 +116,18 @@ def assign_times(
     return placed.select("doc", "size", "source_size", "target", F.transform(demands, _due_time).alias("times"))
 
 
+def _uses(timed: DataFrame) -> DataFrame:
+    return timed.select("*", F.posexplode("times").alias("epoch", "time")).drop("times")
+
+
 def training_order(timed: DataFrame) -> DataFrame:
     """One row per use of a document of ``assign_times``, with its ``epoch`` and ``time``, range-sorted by time.
 
     Written out, the files hold the mix in training order when they are read by name.
     """
-    uses = timed.select("*", F.posexplode("times").alias("epoch", "time")).drop("times")
-    return uses.orderBy("time", "doc.source", "doc.doc_id")
+    return _uses(timed).orderBy(*_ORDER)
+
+
+def training_positions(timed: DataFrame) -> DataFrame:
+    """The same rows with their ``position`` in that order, from 1, for readers that do not keep an order."""
+    return with_position(_uses(timed), _ORDER, "position")

@@ -22,7 +22,6 @@ from oddspend.llm.suffix_dedup import remove_repeats
 from oddspend.llm.text_statistics import word_count
 from oddspend.llm.token_counts import count_tokens
 from oddspend.llm.url_filters import judge_urls
-from oddspend.operators.ordering import number_slices
 from oddspend.runtime import materialize
 from oddspend.sources.tables import read_table
 
@@ -138,11 +137,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     row = F.monotonically_increasing_id()
     sized = _documents(spark, data_dir).select("doc_id", "source", word_count().alias("words"), row.alias("row"))
     timed = materialize(timed_mix(materialize(sized), F.col("words")))
-    ordered = curriculum.training_order(timed).select("doc.row", "size")
-    ordered = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": row}))
     uses = (
-        number_slices(ordered, "position", start=0)
-        .groupBy("row")
+        curriculum.training_positions(timed)
+        .groupBy("doc.row")
         .agg(F.sum("size").alias("taken"), F.min("position").alias("first"), F.max("position").alias("last"))
     )
     return timed.join(uses, F.col("doc.row") == F.col("row"), "left").selectExpr(

@@ -39,7 +39,7 @@ def test_sources_come_near_their_targets(spark, corpus_dir):
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
     positions = {position for row in mix if row.taken for position in (row.first_position, row.last_position)}
-    assert positions == set(range(sum(row.taken // row.size for row in mix if row.size)))
+    assert positions == set(range(1, 1 + sum(row.taken // row.size for row in mix if row.size)))
 
 
 def test_a_rerun_with_other_partitions_agrees(spark, small_dir):
