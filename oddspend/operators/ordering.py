@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddspend.operators.joins import fits_broadcast, lookup
-from oddspend.runtime import materialize
+from oddspend.operators.joins import lookup
+from oddspend.runtime import estimated_bytes, materialize
+from oddspend.session import BROADCAST_BYTES
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    """One task sorts a tenth of what may be broadcast sooner than range borders can be sampled."""
+    return 10 * estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def in_order(stored: DataFrame, *order: str) -> DataFrame:
-    """Sort a stored table. One that is small enough to broadcast is spared the sampling and the shuffle."""
-    return stored.coalesce(1).sortWithinPartitions(*order) if fits_broadcast(stored) else stored.orderBy(*order)
+    """Sort a stored table."""
+    return stored.coalesce(1).sortWithinPartitions(*order) if _is_tiny(stored) else stored.orderBy(*order)
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
@@ -45,6 +51,9 @@ def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
     """Add each row's place in ``order``: ``row_number`` for groups too large for one task."""
+    if _is_tiny(rows):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return rows.withColumn(name, place.cast("long") + (start - 1))
     return number_slices(sorted_slices(rows, [*within, *order]), name, within, start)
 
 

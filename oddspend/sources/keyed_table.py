@@ -123,6 +123,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
         begun = map(_COMMIT.search, files.matching(self.spark, self.path, "*"))
         version = 1 + max((int(name[1]) for name in begun if name), default=0)
-        dealt = rows.select("*", F.lit(version).alias("_version"), self._part()).hint("rebalance", _PART)
+        dealt = rows.select("*", F.lit(version).alias("_version"), self._part())
+        if self._layout["parts"] > 1:
+            dealt = dealt.hint("rebalance", _PART)
         dealt.write.partitionBy(_PART).parquet(f"{self.path}/{version:09d}-{kind}-{label}")
         return version
