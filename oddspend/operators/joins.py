@@ -23,13 +23,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def _thinned(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that pass a Bloom filter of ``keys``. Its size is fixed, so it can always be broadcast."""
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {types[name]})' for name in on)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12, 18))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND _bits = (_bits | {bits})"), "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how="left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key; ``how`` is left or inner.
 
     The table is broadcast if its size allows. Otherwise the key columns of ``rows`` are counted
     first. A key with too many rows for one task is dealt over several salts by the hash of the
     ``spread_by`` columns, which should tell its rows apart, and only such a key's table row is
-    copied. Rows with a null key match nothing and are spread freely.
+    copied. Rows with a null key match nothing and are spread freely. An inner join also drops most
+    rows without a partner before the shuffle.
     """
     keys = list(on)
     if not fits_broadcast(table):
@@ -37,6 +48,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequ
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    if how == "inner":
+        rows = _thinned(rows, table, keys)
     salts = F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession)).alias("_salts")
     hot, hot_keys = materialize_counted(rows.groupBy(*keys).agg(salts).where("_salts > 1"))
     if not hot_keys:
@@ -58,9 +71,4 @@ def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     keys, columns = keys.select(*on), list(map(quoted, rows.columns))
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), "left_semi").select(*columns)
-    hashed = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {dict(rows.dtypes)[name]})' for name in on)})"
-    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12, 18))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passed = rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND _bits = (_bits | {bits})"), "left_semi")
-    return passed.join(keys.distinct(), list(on), "left_semi").select(*columns)
+    return _thinned(rows, keys, on).join(keys.distinct(), list(on), "left_semi").select(*columns)
