@@ -11,8 +11,9 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from oddspend.functions.literals import quoted
 from oddspend.operators.features import with_all_features
 from oddspend.operators.selection import MAX_CORRELATION, MIN_VARIANCE
-from oddspend.operators.statistics import Summary, materialize_summarized
+from oddspend.operators.statistics import Summary, summarize
 from oddspend.operators.validation import check_columns, fill_categories, usable
+from oddspend.runtime import materialize_counted
 from oddspend.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, TRANSACTION_COLUMNS, TXN_ID
 
 _COMPUTED_COLUMNS = {
@@ -77,7 +78,6 @@ def build_features(
         rows = fill_categories(rows.selectExpr("*", *was_missing))
         as_given |= {column: f"if(_no_{column}, NULL, {column}) AS {column}" for column in CATEGORY_COLUMNS}
     columns = dict.fromkeys((*rows.columns, *recipe.numeric, *recipe.categorical))
-    computed = with_all_features(rows, ids, max_rows).select(*map(quoted, columns))
-    stored, size, summaries = materialize_summarized(computed, recipe.numeric)
+    stored, size = materialize_counted(with_all_features(rows, ids, max_rows).select(*map(quoted, columns)))
     transaction = f"struct({', '.join(as_given.values())}) AS transaction"
-    return Features(stored.selectExpr("*", transaction), size, tuple(ids), recipe, summaries)
+    return Features(stored.selectExpr("*", transaction), size, tuple(ids), recipe, summarize(stored, recipe.numeric))
