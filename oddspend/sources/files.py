@@ -69,6 +69,13 @@ def completed(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]
     return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, f"{pattern}/_SUCCESS")]
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = locate(spark, path)
     stream = file_system.create(target, True)

@@ -21,7 +21,7 @@ from oddspend.operators.scaling import Scaler
 from oddspend.operators.trees import NODE_SCHEMA, lost_nodes
 from oddspend.runtime import concurrently, output_folder
 from oddspend.sources import files
-from oddspend.sources.sinks import write_table
+from oddspend.sources.sinks import make_room, write_table
 
 _VOCABULARY_SCHEMA = "column_pos int, source_column string, value string, correlated_with string"
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ class IncompleteModelError(RuntimeError):
 
 
 def _save(spark: SparkSession, path: str, manifest: dict, *writes: Callable[[], object]) -> None:
+    make_room(spark, f"{path}/manifest.json")
     files.write_json(spark, f"{path}/manifest.json", {"complete": False})
     concurrently(spark, *writes)
     files.write_json(spark, f"{path}/manifest.json", manifest | {"complete": True})

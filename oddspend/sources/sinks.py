@@ -1,11 +1,14 @@
-"""Writers for job outputs. A rerun replaces the job's own earlier output, and nothing else."""
+"""Writers for job outputs. A rerun takes the place of the job's own earlier output, which is kept beside it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.sources import files
 
+EARLIER_RUNS = ".earlier-runs.oddspend"
 # Standard double quoting, with white space kept and times written without a zone.
 CSV_FORMAT = {
     "header": "true",
@@ -16,20 +19,26 @@ CSV_FORMAT = {
 }
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may replace ``path``. A hidden marker beside the folder tells it from somebody else's."""
-    spark, (parent, _, name) = rows.sparkSession, str(path).rstrip("/").rpartition("/")
-    marker = f"{parent or '.'}/.{name}.oddspend"
-    if not files.exists(spark, marker):
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} exists and was not written by this library, so it is left alone")
+def make_room(spark: SparkSession, path: str) -> None:
+    """Free ``path`` for a new output without deleting anything, so that a rerun that fails loses no result.
+
+    An earlier output moves to the folder ``EARLIER_RUNS`` beside it. A hidden marker tells it from somebody else's
+    files, which are refused.
+    """
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    marker = f"{parent}{slash}.{name}.oddspend"
+    if not files.exists(spark, path):
         files.write_bytes(spark, marker, b"")
-    return rows.write.mode("overwrite")
+    elif files.exists(spark, marker):
+        files.move(spark, path, f"{parent}{slash}{EARLIER_RUNS}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}")
+    else:
+        raise FileExistsError(f"{path} exists and was not written by this library, so it is left alone")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table."""
-    _replacing(rows, path).parquet(path)
+    make_room(rows.sparkSession, path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
@@ -38,7 +47,8 @@ def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
 
     Sorted rows stay sorted when the files are taken in name order.
     """
-    _replacing(rows, path).options(**CSV_FORMAT, nullValue=missing).csv(path)
+    make_room(rows.sparkSession, path)
+    rows.write.options(**CSV_FORMAT, nullValue=missing).csv(path)
 
 
 def read_csv_verbatim(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

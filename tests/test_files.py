@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from oddspend.plans.ingestion import convert_logs_to_csv, load_landing_folder, read_transaction_files
 from oddspend.sources.landing import read_landing_folder
 from oddspend.sources.raw_logs import scan_logs
+from oddspend.sources.sinks import EARLIER_RUNS, write_table
 from oddspend.sources.text_lines import read_lines
 from tests.support import read_csv_rows, settings
 
@@ -103,6 +105,16 @@ def test_a_folder_that_somebody_else_made_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "out/parsed/notes.txt").read_text() == "keep"
 
 
+def test_a_rerun_keeps_the_earlier_output_even_if_it_fails(spark, tmp_path):
+    path = f"{tmp_path}/ids"
+    write_table(spark.range(3), path)
+    assert write_table(spark.range(5), path).count() == 5
+    with pytest.raises(Exception, match="stopped midway"):
+        write_table(spark.range(7).where("assert_true(id < 0, 'stopped midway') IS NULL"), path)
+    assert [pq.read_table(folder).num_rows for folder in sorted((tmp_path / EARLIER_RUNS).iterdir())] == [3, 5]
+    assert write_table(spark.range(9), path).count() == 9
+
+
 def test_export_cells_are_typed(spark, tmp_path):
     lines = [
         f"\ufeff{HEADER},channel,fee",
