@@ -3,6 +3,9 @@
 A neighbourhood that is too large for one task is dealt into blocks, and each two blocks meet in a tile. Jaccard
 distance obeys the triangle inequality, so the texts within half the allowed distance of the neighbourhood's
 consensus are all linked with one another. That core is counted without comparing any of its pairs.
+
+Chains of versions and pages on one template form neighbourhoods with many blocks but few links. There a text only
+meets the blocks that the prefix filter leaves (Chaudhuri, Ganti and Kaushik, 2006), which loses no link.
 """
 
 from __future__ import annotations
@@ -14,17 +17,22 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddspend.llm.blocks import as_lists, offsets_of, per_block
 from oddspend.llm.shingles import overlaps, shingle_sets
 from oddspend.operators.components import unite
 from oddspend.operators.joins import lookup
-from oddspend.runtime import materialize_measured, shuffle_partitions
+from oddspend.runtime import materialize, materialize_measured, scratch_scope, shuffle_partitions
 
 # A short text counts as so many shingles, which bounds the number of texts in a block.
 _COST = "greatest(shingles, 512)"
 _SMALLEST_BLOCK = 1 << 15
+# Up to so many blocks, sending a text to all of them costs less than finding out where it is needed.
+_FEW_BLOCKS = 32
+# The most texts that are gathered under one shingle. Those of a more frequent one meet every block.
+_MOST_HOLDERS = 1024
 
 
 @dataclass(frozen=True)
@@ -75,6 +83,35 @@ class LinkCounter:
         core = lookup(large, centers, ["component"], ["node"]).mapInArrow(self._near_center, "node long")
         return lookup(members, core.withColumn("core", F.lit(True)), ["node"], ["node"]).fillna({"core": False})
 
+    def _shingles(self, block: pa.RecordBatch) -> pa.Array:
+        sets = list(shingle_sets(block["text"], self.width))
+        return as_lists(np.concatenate(sets).view(np.int64), offsets_of([len(own) for own in sets]))
+
+    def routes(self, dealt: DataFrame) -> DataFrame:
+        """``(node, partner)``: the blocks that each of ``dealt (component, node, block, reach, text)`` has to meet.
+
+        Linked texts share at least the threshold's share of either one's shingles, so the rarest shingle that they
+        share is among the rarest of both. Only blocks numbered below a text's ``reach`` are named.
+        """
+        own = per_block(self._shingles, "array<long>", {"text": F.col("text")})
+        sets = dealt.select("component", "node", "block", "reach", own.alias("own"))
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+        is_rare = rank * self.threshold.denominator >= F.col("size") * self.threshold.numerator
+        is_listed = F.expr(f"holders <= least(reach, {_MOST_HOLDERS})")
+        with scratch_scope(dealt.sparkSession) as keep:
+            held = materialize(sets).selectExpr("*", "bigint(size(own)) AS size").withColumn("own", F.explode("own"))
+            held = held.selectExpr("node", "block", "reach", "size", "xxhash64(component, own) AS shingle")
+            shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+            ranked = lookup(held, shared, ["shingle"], ["node"], "inner").withColumn("rare", is_rare)
+            rare = materialize(ranked.where("rare"))
+
+            blocks = F.collect_set("block").over(Window.partitionBy("shingle"))
+            listed = rare.where(f"holders <= {_MOST_HOLDERS}").withColumn("blocks", blocks).where(is_listed)
+            unlisted = rare.where(~is_listed).select("node", "reach").distinct()
+            wanted = listed.select("node", "reach", "blocks").union(unlisted.selectExpr("*", "sequence(0, reach - 1)"))
+            met = wanted.withColumn("partner", F.explode("blocks")).where("partner < reach")
+            return keep(met.select("node", "partner").distinct())
+
     def count(self, members: DataFrame) -> DataFrame:
         """``(node, root, links)`` for the stored ``members (node, component, copies, shingles, text)``.
 
@@ -99,9 +136,13 @@ class LinkCounter:
         within_core = placed.where("core").selectExpr("node", "core_root AS root", "core_copies - copies AS links")
 
         block = "if(core, rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks)) AS block"
-        partner = "explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1)) AS partner"
-        dealt = placed.where("rim_blocks > 0").selectExpr("component", "node", "copies", "text", block, partner)
-        tiles = dealt.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        dealt = placed.where("rim_blocks > 0").selectExpr("*", block, "rim_blocks + if(core, 0, core_blocks) AS reach")
+        sent = dealt.selectExpr("*", "explode(sequence(0, reach - 1)) AS partner")
+        if (largest or 0) > _FEW_BLOCKS * capacity:
+            wide = dealt.where(f"rim_blocks > {_FEW_BLOCKS}")
+            sent = sent.where(f"rim_blocks <= {_FEW_BLOCKS}").unionByName(wide.join(self.routes(wide), "node"))
+        corners = ("least(block, partner) AS low", "greatest(block, partner) AS high")
+        tiles = sent.selectExpr("component", "node", "copies", "text", "block", *corners)
         compared = tiles.groupBy("component", "low", "high").applyInArrow(
             lambda tile: self._compare_tile(tile), "node long, root long, links long"
         )

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 
 from oddspend.llm import queries
 from oddspend.llm.chosen_path import ChosenPathSearch
+from oddspend.llm.link_counts import LinkCounter
 from oddspend.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from oddspend.llm.shingles import shingle_hashes, sketches
 from tests.llm.corpus import ODD_ROWS, WORD, as_docs, keeps_clashing_columns, prose, with_clashing_columns
@@ -54,6 +56,33 @@ def test_large_groups_chains_and_a_common_passage(spark):
     assert Counter(row[:4] for row in found.collect()) == plain_classes(rows)
 
 
+def versions(count: int, seed: int) -> list[str]:
+    """A text that drifts, so that each version is linked with just the one before and the one after it."""
+    words = prose(8 * count + 92, seed).split()
+    return [" ".join(words[start : start + 100]) for start in range(0, 8 * count, 8)]
+
+
+def test_a_neighbourhood_of_many_blocks_loses_no_link(spark):
+    chain = versions(150, 1)
+    texts = chain + [edited(chain[0], 1 + at % 3, at) for at in range(150)] + [chain[0]] * 5
+    texts += [f"{chain[-1]} {prose(8 + at % 20, 1000 + at)}" for at in range(80)]
+    rows = list(enumerate(texts))
+    found = similarity_classes(as_docs(spark, rows), block_shingles=3000)
+    assert Counter(row[:4] for row in found.collect()) == plain_classes(rows)
+
+
+def test_versions_and_filled_templates_meet_only_the_blocks_of_their_neighbours(spark):
+    texts = versions(300, 501) + [f"{prose(100, 502)} {prose(30, 1000 + at)}" for at in range(300)]
+    texts += pairs_at_the_threshold(50)
+    place = ("0 AS component", "doc_id AS node", "doc_id % 100 AS block", "100L AS reach")
+    dealt = as_docs(spark, enumerate(texts)).selectExpr(*place, "text")
+    routes = set(LinkCounter(Fraction(4, 5), 5, 3000).routes(dealt).collect())
+    for node in (*range(299), *range(600, 700, 2)):
+        assert {(node, (node + 1) % 100), (node + 1, node % 100)} <= routes
+    met = Counter(node for node, _ in routes)
+    assert max(met.values()) < 25 and not met.keys() & range(300, 600)
+
+
 def pairs_at_the_threshold(count: int) -> list[str]:
     """Each two texts share 40 of 50 shingles."""
     sources = (prose(54, seed).split() for seed in range(count))
