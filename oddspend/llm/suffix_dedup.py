@@ -109,18 +109,26 @@ def _exchange_again(pieces: DataFrame, splitters: DataFrame, ranges: int, span:
 @dataclass(frozen=True)
 class SuffixSort:
     """A task sorts or merges the suffixes of about ``task_bytes`` of text at a time, and cuts a run into at most
-    ``max_fan_out`` pieces. Neither changes a result."""
+    ``max_fan_out`` pieces. Neither changes a result.
+
+    Even pieces of five suffixes compress only a quarter worse than long ones, which is far cheaper than another
+    exchange. The defaults therefore sort 64 GB of text in one exchange and 512 TB in two.
+    """
 
     task_bytes: int = 8 << 20
-    max_fan_out: int = 1024
+    max_fan_out: int = 8192
+
+    def exchanges(self, text_bytes: int, least_ranges: int = 1) -> tuple[int, int]:
+        """How many exchanges sort so much text, and into how many pieces each of them cuts a run."""
+        ranges = max(math.ceil(text_bytes / self.task_bytes), min(least_ranges, self.max_fan_out))
+        levels = max(1, math.ceil(math.log(ranges, self.max_fan_out)))
+        return levels, math.ceil(ranges ** (1 / levels))
 
     def repeated_spans(self, texts: DataFrame, length: int) -> DataFrame:
         """Spans, which may overlap, that cover exactly the repeated windows of ``length`` bytes."""
         texts = texts.where(F.octet_length("text") >= length)
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        wanted = max(math.ceil(total / self.task_bytes), min(shuffle_partitions(texts.sparkSession), self.max_fan_out))
-        levels = max(1, math.ceil(math.log(wanted, self.max_fan_out)))
-        fan_out = math.ceil(wanted ** (1 / levels))
+        levels, fan_out = self.exchanges(total, shuffle_partitions(texts.sparkSession))
         ranges, span = fan_out**levels, fan_out ** (levels - 1)
 
         sampled_bytes = max(_LEAST_SAMPLED_BYTES, total * _SAMPLED_SHARE)

@@ -95,6 +95,16 @@ def test_a_frequent_line_draws_no_anchors():
     assert largest_crowd(wary) < 40 < 190 < largest_crowd(plain)
 
 
+def test_one_exchange_of_tiny_pieces_moves_less_than_two_of_long_ones():
+    texts = [prose(500, seed).encode() for seed in range(400)]
+    (run,) = Anchoring(400, NO_SLOTS).sorted_runs([as_batch(texts)], 10**6)
+    size = len(run.suffixes)
+    tiny, long = ([run.front_coded(at, min(at + step, size)) for at in range(0, size, step)] for step in (5, 500))
+    assert sum(map(len, tiny)) < 1.5 * sum(map(len, long))
+    assert merge([Run.decoded(piece) for piece in sorted(tiny)]).suffixes == run.suffixes
+    assert [SuffixSort().exchanges(text_bytes)[0] for text_bytes in (0, 64 << 30, 65 << 30, 500 << 40)] == [1, 1, 2, 2]
+
+
 def test_report_equals_counting_every_window(spark, corpus_dir, corpus):
     texts, expected = [text.encode() for _, text in corpus], Counter()
     for (doc_id, _), text, mask in zip(corpus, texts, plain_masks(texts, 400)):
