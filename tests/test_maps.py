@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from oddspend.operators import embedding
 from oddspend.operators.embedding import embed
 from oddspend.operators.families import with_families
 from oddspend.operators.forest import fit_forest
@@ -14,8 +15,9 @@ from oddspend.operators.matrix import Layout, Matrix, assemble
 from oddspend.operators.projection import with_principal_components
 from oddspend.operators.recipes import EXPLORATORY
 from oddspend.plans import clustering, clustering_sql, detection, explanations, matrices_sql, scoring_sql
+from oddspend.runtime import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, read_arrow, read_csv_rows, run_sql, settings
+from tests.support import assert_same_rows, data_dir, most_shuffled_rows, read_arrow, read_csv_rows, run_sql, settings
 
 
 def features_by_row(folder: str):
@@ -115,6 +117,20 @@ def test_the_neighbor_map_keeps_a_third_of_the_neighbors_at_any_size(spark, scal
         assert name != "all" or kept > 2 * kept_neighbors(points, brute_force.principal_components(points))
 
 
+def test_a_round_of_the_neighbor_map_shuffles_rows_and_not_edges(spark, monkeypatch):
+    size, shuffled = 600, []
+
+    def measured(rows):
+        if rows.columns == ["id", "x", "y"]:
+            shuffled.append(most_shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(embedding, "materialize", measured)
+    rows = assemble(spark.range(size).repartition(2), ["sin(id)", "cos(3 * id)", "id / 200"])
+    assert embed(Matrix(rows, ("id",), Layout(("a", "b", "c")))).count() == size
+    assert size <= max(shuffled) <= 2 * size
+
+
 def test_families_cover_the_flagged_rows_whatever_the_partitioning(spark):
     folder = data_dir("sf0.01")
     found = explanations.anomaly_families(spark, folder).toArrow()
