@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddspend.functions.literals import quoted
-from oddspend.operators.joins import matching
+from oddspend.operators.joins import fits_broadcast, matching, without
+from oddspend.runtime import materialize
 from oddspend.session import TABLE_PARTS
 from oddspend.sources import files
 
@@ -61,6 +62,9 @@ class KeyedTable:
             if not self.schema:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
+        if touched is not None and self.group != self.key and not fits_broadcast(touched.select(*self.group)):
+            # Many rows name few groups, and broadcasting those spares the table a shuffle.
+            touched = materialize(touched.select(*self.group).distinct())
         parts = None if touched is None else [part for (part,) in touched.select(self._part()).distinct().collect()]
         return self._merged(self._live_folders(parts), touched).where(f"NOT {DELETED}").drop(DELETED)
 
@@ -116,8 +120,7 @@ class KeyedTable:
             changed, newest_first = load(later), Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             age = F.row_number().over(newest_first) if max(map(len, parts)) > 2 else F.lit(1)
             latest = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-            same_key = F.expr(" AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in self.key))
-            rows = rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(latest)
+            rows = without(rows, changed, self.key, null_matches=True).unionByName(latest)
         return rows.select(*(quoted(name) for name, _ in columns))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> int:

@@ -54,6 +54,20 @@ def test_only_the_touched_parts_are_read_and_compacted(spark, tmp_path):
     assert table.read(change.limit(0)).collect() == []
 
 
+def test_reading_for_a_large_batch_does_not_shuffle_the_unchanged_rows(spark, tmp_path):
+    def rows(count: int, version: int):
+        return spark.range(count).selectExpr("md5(string(id % 50)) AS user", "id", f"{version} AS version")
+
+    table = KeyedTable(spark, tmp_path, ["user", "id"], group=["user"], parts=2)
+    table.upsert(rows(100_000, 0), "all")
+    table.upsert(rows(1000, 1), "some")
+    batch = materialize(rows(100_000, 2))
+    with settings(spark, {BROADCAST_BYTES: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        current = table.read(batch)
+        assert most_shuffled_rows(current) < 2000
+        assert dict(current.groupBy("version").count().collect()) == {0: 99_000, 1: 1000}
+
+
 def test_rows_of_untouched_users_are_not_shuffled_even_without_broadcasts(spark):
     past = history(spark, data_dir("sf0.01"))
     quiet_user = past.groupBy("user_id").count().where("count BETWEEN 20 AND 60").orderBy("user_id").first()
