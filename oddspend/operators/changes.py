@@ -72,12 +72,14 @@ def revise_sequence_features(stored: DataFrame, added: DataFrame, removed: DataF
     if removed is not None:
         changes = changes.union(removed.select("user_id", "timestamp"))
     spans = changes.groupBy("user_id").agg(F.expr("min(timestamp) AS _first"), F.expr("max(timestamp) AS _last"))
+    spans = materialize(spans)
     side = f"int(timestamp >= _last + {TRAILING_SPAN}) - int(timestamp <= _first - {TRAILING_SPAN})"
     features = f"struct({', '.join(SEQUENCE_FEATURES)})"
-    staying = matching(stored, changes, ["user_id"])
+    staying = lookup(stored, spans, ["user_id"], TXN_ID, "inner")
     if removed is not None:
         staying = staying.join(removed, "txn_id", "left_anti")
-    staying = lookup(staying, spans, ["user_id"], TXN_ID, "inner").selectExpr(
+    # Both the rows within the spans and those beyond them come from here.
+    staying = materialize(staying).selectExpr(
         "user_id",
         f"{side} AS _side",
         f"struct(timestamp, txn_id, location, device, {features} AS _before, timestamp >= _first AS _in_reach) AS _row",

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from oddspend.operators import changes
+from oddspend.operators.features import with_sequence_features
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS
 from oddspend.operators.validation import usable
 from oddspend.plans import behavior_sql, maintenance, maintenance_sql
@@ -106,3 +107,21 @@ def test_backfill_repairs_exactly_what_differs(spark, odd_dir, tmp_path):
     rebuilt = behavior_sql.features_of(f"({maintenance_sql.MERGED_HISTORY})")
     expected = run_sql(f"SELECT {', '.join(TIMELINE_COLUMNS + SEQUENCE_FEATURES)} FROM ({rebuilt})", odd_dir)
     assert_same_rows(KeyedTable(spark, tmp_path / "sequence_features", ["txn_id"]).read(), expected)
+
+
+def test_a_large_batch_finds_its_stretches_without_shuffling_the_timelines(spark, monkeypatch):
+    when = "timestamp_ntz '2025-03-01' + make_dt_interval(0, 0, int(id)) AS timestamp"
+    rows = spark.range(40_000).selectExpr(
+        "id AS txn_id", "string(id % 21) AS user_id", when, "'here' AS location", "'phone' AS device"
+    )
+    stored, added = materialize(with_sequence_features(rows.where("txn_id % 2 = 0"))), rows.where("txn_id % 2 = 1")
+    shuffled = []
+
+    def measured(table):
+        shuffled.append(most_shuffled_rows(table))
+        return materialize(table)
+
+    monkeypatch.setattr(changes, "materialize", measured)
+    with settings(spark, {BROADCAST_BYTES: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert changes.revise_sequence_features(stored, materialize(added)).where("is_added").count() == 20_000
+    assert max(shuffled) < 1000
