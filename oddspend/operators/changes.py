@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.operators.features import with_all_features, with_sequence_features
-from oddspend.operators.joins import lookup, matching
+from oddspend.operators.joins import lookup, matching, without
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS, TRAILING_SPAN
 from oddspend.operators.validation import usable
 from oddspend.runtime import materialize, materialize_counted
@@ -28,7 +28,7 @@ def latest_versions(feed: DataFrame, *measures: str) -> DataFrame:
 def apply_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
     """The history with ``versions``, one per transaction, in place of its own rows; ``from_feed`` marks them."""
     columns = ("txn_id", *TRANSACTION_COLUMNS)
-    kept = history.join(versions, "txn_id", "left_anti").selectExpr(*columns, "false AS from_feed")
+    kept = without(history, versions, TXN_ID).selectExpr(*columns, "false AS from_feed")
     return kept.unionByName(versions.selectExpr(*columns, "true AS from_feed"))
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.literals import double
+from oddspend.functions.literals import double, quoted
 from oddspend.functions.sentences import DEFAULT_REASONS
 from oddspend.operators.changes import apply_versions, delivered_features, latest_versions
 from oddspend.operators.density import MIN_SAMPLES, RADIUS, noise_rows
@@ -18,7 +18,7 @@ from oddspend.operators.distributions import count_values, describe
 from oddspend.operators.explanation import with_explanations
 from oddspend.operators.forest import ForestParams, fit_and_score, fit_detector
 from oddspend.operators.ordering import in_order
-from oddspend.operators.preparation import fit_feature_state
+from oddspend.operators.preparation import FeatureState, fit_feature_state
 from oddspend.operators.recipes import EXPLORATORY, STANDARD, Features, build_features
 from oddspend.operators.statistics import small_table
 from oddspend.operators.validation import usable
@@ -222,21 +222,28 @@ def retrain(
     it is fitted, so a failure leaves the old one as it was. Also writes the ``alerts`` and the ``quarantine``.
     """
     spark = past.sparkSession
-    with scratch_scope(spark):
+
+    def prepare_merged() -> tuple[Features, FeatureState]:
         merged = materialize(apply_versions(past, materialize(latest_versions(deliveries))).drop("from_feed"))
         features = features_with_quarantine(merged, output_dir, TXN_ID)
-        old, state = concurrently(
+        return features, fit_feature_state(features)
+
+    with scratch_scope(spark):
+        old, (features, state) = concurrently(
             spark,
             lambda: load_model(spark, old_model_path) if old_model_path else fit_model(build_features(past))[0],
-            lambda: fit_feature_state(features),
-        )
-        detector, scores = fit_and_score(state.matrix(features.rows, TXN_ID, features.size), TXN_ID, params)
-        before = old.state.with_unseen_values(old.score(features.rows), TXN_ID).selectExpr(
-            "txn_id", *TRANSACTION_COLUMNS, "unseen_values", "anomaly_score AS old_score"
+            prepare_merged,
         )
+        # The old score travels with each row through the new fit, so the two scorings are never joined.
+        rows = old.score(features.rows).selectExpr(*map(quoted, features.rows.columns), "anomaly_score AS old_score")
+        columns = ("txn_id", *TRANSACTION_COLUMNS)
+        kept = list(map(quoted, dict.fromkeys((*columns, *old.state.categorical, "old_score"))))
+        detector, scores = fit_and_score(state.matrix(rows, TXN_ID, features.size), kept, params)
+        flagged = scores.withColumnRenamed("anomaly_score", "new_score").where("old_score < 0 OR new_score < 0")
         change = "CASE WHEN old_score >= 0 THEN 'raised' WHEN new_score < 0 THEN 'kept' ELSE 'withdrawn' END"
-        both = before.join(scores.selectExpr("txn_id", "anomaly_score AS new_score"), "txn_id")
-        changes = both.where("old_score < 0 OR new_score < 0").withColumn("alert_change", F.expr(change))
+        changes = old.state.with_unseen_values(flagged, TXN_ID).selectExpr(
+            *columns, "unseen_values", "old_score", "new_score", f"{change} AS alert_change"
+        )
         alerts = write_table(changes, f"{output_dir}/alerts")
         save_model(TransactionModel(state, detector), new_model_path or f"{output_dir}/model")
     return alerts

@@ -8,6 +8,7 @@ from oddspend.operators.validation import usable
 from oddspend.plans import behavior_sql, maintenance, maintenance_sql
 from oddspend.plans.common import history
 from oddspend.runtime import materialize
+from oddspend.schema import TRANSACTION_TYPES
 from oddspend.session import BROADCAST_BYTES
 from oddspend.sources.keyed_table import KeyedTable
 from tests.support import (
@@ -125,3 +126,15 @@ def test_a_large_batch_finds_its_stretches_without_shuffling_the_timelines(spark
     with settings(spark, {BROADCAST_BYTES: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert changes.revise_sequence_features(stored, materialize(added)).where("is_added").count() == 20_000
     assert max(shuffled) < 1000
+
+
+def test_applying_few_versions_does_not_shuffle_the_history(spark):
+    fields = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in TRANSACTION_TYPES.items()]
+    past, versions = (
+        materialize(ids.selectExpr("nullif(id, 0) AS txn_id", *fields))
+        for ids in (spark.range(50_000), spark.range(0, 60_000, 1000))
+    )
+    with settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = changes.apply_versions(past, versions)
+        assert most_shuffled_rows(merged) < 200
+        assert dict(merged.groupBy("from_feed").count().collect()) == {False: 50_000 - 49, True: 60}
