@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 from oddspend.operators import changes
 from oddspend.operators.features import with_sequence_features
+from oddspend.operators.profiles import merge_tallies, tallies
 from oddspend.operators.timeline import SEQUENCE_FEATURES, TIMELINE_COLUMNS
 from oddspend.operators.validation import usable
 from oddspend.plans import behavior_sql, maintenance, maintenance_sql
@@ -138,3 +139,10 @@ def test_applying_few_versions_does_not_shuffle_the_history(spark):
         merged = changes.apply_versions(past, versions)
         assert most_shuffled_rows(merged) < 200
         assert dict(merged.groupBy("from_feed").count().collect()) == {False: 50_000 - 49, True: 60}
+
+
+def test_amounts_are_tallied_once_per_user_and_not_per_category(spark):
+    rows = spark.sql("FROM VALUES ('a', 'here', 1D), ('a', 'here', 3D) AS rows(user_id, location, txn_amount)")
+    once = materialize(tallies(rows, ["location"]))
+    twice = merge_tallies(once, once).select("facet", "txn_count", "avg_user_transaction_amount")
+    assert sorted(twice.collect()) == [("all", 4, 2.0), ("location", 4, None)]
