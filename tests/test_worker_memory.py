@@ -8,8 +8,11 @@ import pyarrow as pa
 
 from oddspend.operators.batches import pack
 from oddspend.operators.geometry import Encounter
+from oddspend.operators.neighbors import Search
 
 FEATURES = 38
+# A pool must outlive every buffer that was taken from it.
+_COUNTING_POOLS = []
 
 
 def points_of(vectors: np.ndarray, **columns) -> pa.Table:
@@ -26,8 +29,26 @@ def with_peak_bytes(work: Callable[[], object]) -> tuple[object, int]:
         tracemalloc.stop()
 
 
+def peak_arrow_bytes(work: Callable[[], object]) -> int:
+    """The most that Arrow held for ``work`` at one time."""
+    usual = pa.default_memory_pool()
+    _COUNTING_POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_COUNTING_POOLS[-1])
+    try:
+        work()
+        return _COUNTING_POOLS[-1].max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def test_preparing_a_cell_takes_less_room_than_the_cell():
     vectors = np.random.default_rng(0).normal(size=(30_000, FEATURES))
     cell = points_of(vectors)
     _, peak = with_peak_bytes(lambda: Encounter(cell, cell))
     assert peak < vectors.nbytes
+
+
+def test_looking_for_equal_points_does_not_copy_the_cell():
+    vectors = np.random.default_rng(1).normal(size=(30_000, FEATURES))
+    seekers, hosts = points_of(vectors[:5]), points_of(vectors)
+    assert peak_arrow_bytes(lambda: Search(4).scan(seekers, hosts, np.full(5, 16.0))) < vectors.nbytes / 4
