@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 
 from oddspend.operators.batches import pack
+from oddspend.operators.cells import _receive
 from oddspend.operators.geometry import Encounter
 from oddspend.operators.neighbors import Search
+from oddspend.operators.parcels import wrap
 
 FEATURES = 38
 # A pool must outlive every buffer that was taken from it.
@@ -52,3 +54,19 @@ def test_looking_for_equal_points_does_not_copy_the_cell():
     vectors = np.random.default_rng(1).normal(size=(30_000, FEATURES))
     seekers, hosts = points_of(vectors[:5]), points_of(vectors)
     assert peak_arrow_bytes(lambda: Search(4).scan(seekers, hosts, np.full(5, 16.0))) < vectors.nbytes / 4
+
+
+def test_a_lot_of_visitors_is_let_go_before_the_next_is_unwrapped():
+    piece, parcels, met = points_of(np.zeros((1000, FEATURES))), [], []
+    for cell in ("/0", "/1"):
+        (parcel,) = wrap([piece.append_column("cell", pa.repeat(cell, len(piece)))])
+        for is_guest in [False] * 10 + [True] * 29:
+            address = {"cell": [cell], "shift": [0], "is_guest": [is_guest]}
+            parcels.append(pa.record_batch(address | {"content": parcel["content"]}))
+
+    def count(guests: pa.Table, hosts: pa.Table) -> list[tuple[int, int]]:
+        return [(len(guests), len(hosts))]
+
+    peak = peak_arrow_bytes(lambda: met.extend(_receive(iter(parcels), count, 10_000)))
+    assert met == [(10_000, 10_000), (10_000, 10_000), (9_000, 10_000)] * 2
+    assert peak < 3.5 * 10 * piece.nbytes
