@@ -154,7 +154,8 @@ def consensus_investigation(
         lambda: fit_detector(matrix, params),
         lambda: materialize_counted(noise_rows(matrix, radius, min_samples)),
     )
-    explained = with_explanations(detector.anomalies(noise), detector.forest, exploratory=True)
+    # A task that both scored and explained would start a second Python worker on every core.
+    explained = with_explanations(materialize(detector.anomalies(noise)), detector.forest, exploratory=True)
     consensus, consensus_count = materialize_counted(explained)
 
     counts = flagged.selectExpr(

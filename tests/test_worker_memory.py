@@ -11,6 +11,8 @@ from oddspend.operators.cells import _receive
 from oddspend.operators.geometry import Encounter
 from oddspend.operators.neighbors import Search
 from oddspend.operators.parcels import wrap
+from oddspend.plans import detection
+from tests.support import physical_plan, put_table
 
 FEATURES = 38
 # A pool must outlive every buffer that was taken from it.
@@ -70,3 +72,29 @@ def test_a_lot_of_visitors_is_let_go_before_the_next_is_unwrapped():
     peak = peak_arrow_bytes(lambda: met.extend(_receive(iter(parcels), count, 10_000)))
     assert met == [(10_000, 10_000), (10_000, 10_000), (9_000, 10_000)] * 2
     assert peak < 3.5 * 10 * piece.nbytes
+
+
+def test_an_investigation_explains_with_one_worker_per_task(spark, tmp_path, monkeypatch):
+    # These transactions are made up for the test.
+    random, size = np.random.default_rng(2), 300
+    history = {
+        "txn_id": np.arange(size),
+        "timestamp": np.datetime64("2025-03-01", "us") + random.integers(0, 10**6, size) * 10**6,
+        "user_id": random.choice([f"user{number}" for number in range(12)], size),
+        "txn_type": random.choice(["purchase", "deposit", "refund"], size),
+        "txn_amount": random.lognormal(3, 1.5, size),
+        "location": random.choice(["North", "South"], size),
+        "device": random.choice(["Phone", "Tablet"], size),
+    }
+    folder = put_table(tmp_path / "data", "txn_history", pa.table(history))
+    explain, plans = detection.with_explanations, []
+
+    def recorded(*arguments, **options):
+        explained = explain(*arguments, **options)
+        plans.append(physical_plan(explained))
+        return explained
+
+    monkeypatch.setattr(detection, "with_explanations", recorded)
+    rows = detection.consensus_investigation(spark, folder).collect()
+    assert rows and all(row.explanation for row in rows)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
