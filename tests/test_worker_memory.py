@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from oddspend.operators.batches import pack
 from oddspend.operators.cells import _receive
+from oddspend.operators.clusters import _contacts
 from oddspend.operators.geometry import Encounter
 from oddspend.operators.neighbors import Search
 from oddspend.operators.parcels import wrap
@@ -98,3 +99,14 @@ def test_an_investigation_explains_with_one_worker_per_task(spark, tmp_path, mon
     rows = detection.consensus_investigation(spark, folder).collect()
     assert rows and all(row.explanation for row in rows)
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
+def test_two_dense_groups_meet_without_a_vector_for_every_pair():
+    random, size = np.random.default_rng(3), 600
+    hosts, visitors = (
+        points_of(random.random((size, FEATURES)) / 4, leader=np.full(size, group), rank=np.full(size, group))
+        for group in (0, 1)
+    )
+    contacts, peak = with_peak_bytes(lambda: pa.concat_tables(_contacts(visitors, hosts, 9.0)))
+    assert contacts.to_pylist() == [{"a": 1, "b": 0, "in_doubt": False, "count_all": size**2}]
+    assert peak < size * hosts["vector"].nbytes / 4
